@@ -79,7 +79,9 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     def kind(data_type: pa.DataType) -> str:
         return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 
-    assert [(f.name, kind(f.type)) for f in actual.schema] == [(f.name, kind(f.type)) for f in expected.schema]
+    assert [(f.name, kind(f.type)) for f in actual.schema] == [(f.name, kind(f.type)) for f in expected.schema], (
+        f"{actual.schema}\nis not\n{expected.schema}"
+    )
     assert_same_rows(actual, expected)
 
 

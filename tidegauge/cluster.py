@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,8 +47,27 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A scan that already occupies half the cores, as any large table does, is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores / 2 <= splits <= cores * 2:
+        # Spark cuts a mid-sized file into a split per core, but only those with a row group get rows.
+        splits = scan.select().select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits < cores / 2 else scan
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of a block. A stream that starts in the block keeps them."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable, parallelism: int = 4) -> list:

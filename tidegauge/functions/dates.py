@@ -15,6 +15,7 @@ MONTH_KEY = "yyyyMM"
 ISO_DAY = "yyyy-MM-dd"
 
 _MONTH = "^[1-9][0-9]{3}(?:0[1-9]|1[0-2])"
+_FIRST_DAY, _LAST_DAY = "1000-01-01", "9999-12-31"
 
 
 def month_start(key: ColumnOrName) -> Column:
@@ -37,12 +38,16 @@ def date_of(key: ColumnOrName) -> Column:
 
 
 def format_day(day: Column, pattern: str | None = DAY_KEY) -> Column:
-    """Write a date as text. The key patterns are cut from the ISO form, so no time zone is involved."""
-    iso = day.cast("string")
-    digits = F.replace(iso, F.lit("-"))
-    direct = {None: day, ISO_DAY: iso, DAY_KEY: digits, MONTH_KEY: digits.substr(1, 6)}
-    result = direct[pattern] if pattern in direct else F.date_format(day, pattern)
-    return F.when(F.year(day).between(1000, 9999), result)
+    """Write a date as text. The key patterns are written as numbers, so no time zone is involved."""
+    month = F.year(day) * 100 + F.month(day)
+    direct = {ISO_DAY: day, MONTH_KEY: month, DAY_KEY: month * 100 + F.dayofmonth(day)}
+    if pattern is None:
+        result = day
+    else:
+        result = direct[pattern].cast("string") if pattern in direct else F.date_format(day, pattern)
+    # With both uses of the day outside any branch, Spark computes it once for the whole expression.
+    in_range = F.least(F.datediff(day, F.lit(_FIRST_DAY)), F.datediff(F.lit(_LAST_DAY), day)) >= 0
+    return F.when(in_range, result)
 
 
 def shift_days(key: ColumnOrName, days: Column | int = 0, pattern: str | None = DAY_KEY) -> Column:

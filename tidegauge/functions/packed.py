@@ -1,5 +1,7 @@
 """Packed feature strings: numbers joined by ``_``, where field i holds the feature ``num{i}``."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,15 +27,17 @@ def field_count(features: ColumnOrName) -> Column:
 def parse_int(field: ColumnOrName) -> Column:
     """Read a plain decimal, cut toward zero, as a 32-bit integer.
 
-    Blanks, words, exponents and overflows give null, with or without ANSI mode. Blank and all-digit
-    fields, which are nearly all, are settled before any regular expression runs.
+    Blanks, words, exponents and overflows give null, with or without ANSI mode. Regular expressions and failing
+    casts are both slow, so short plain numbers, which are nearly all fields, are settled without either.
     """
     text = as_column(field)
-    digit_ends = (text >= "0") & (text < ":") & text.substr(-1, 1).between("0", "9")
+    size, whole = F.octet_length(text), F.substring_index(text, ".", 1)
+    plain = F.btrim(text, F.lit(string.digits)).isin("", "-", ".") & ~text.startswith(".")
+    fits = F.abs(whole.try_cast("double")) <= 2.0**31
     return (
-        F.when(text == "", F.lit(None).cast("int"))
-        .when(digit_ends & ~text.contains("."), text.try_cast("int"))
-        .when(text.rlike(_WITH_WHOLE_PART), F.substring_index(text, ".", 1).try_cast("int"))
+        F.when(size <= 1, F.when((text >= "0") & (text <= "9"), text.try_cast("int")).when(text == ".", 0))
+        .when((size <= 9) & plain, whole.try_cast("int"))
+        .when(text.rlike(_WITH_WHOLE_PART) & fits, whole.try_cast("int"))
         .when(text.rlike(_FRACTION_ONLY), 0)
     )
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from tidegauge.functions.common import ColumnOrName, as_column, bind, is_finite
 
+TEXT = "libsvm_feature"
+KEY = "feature_key"
+
 # The spellings of an explicit zero, and the value stored for them. Other zeros mean absent.
 ZERO_SPELLINGS = ("0", "0.0")
 EXPLICIT_ZERO = 0.000001
@@ -35,7 +38,11 @@ def _value(pair: Column) -> Column:
 
 
 def _is_last_of_key(ordered: Column, index: Column) -> Column:
-    return ~F.get(ordered, index + 1)["feature_key"].eqNullSafe(F.get(ordered, index)["feature_key"])
+    return ~F.get(ordered, index + 1)[KEY].eqNullSafe(F.get(ordered, index)[KEY])
+
+
+def _repeats_a_key(pairs: Column) -> Column:
+    return F.size(F.array_distinct(pairs[KEY])) < F.size(pairs)
 
 
 def named_keys(text: ColumnOrName) -> Column:
@@ -44,45 +51,50 @@ def named_keys(text: ColumnOrName) -> Column:
 
 
 def entries(text: ColumnOrName) -> Column:
-    """The row's present features as ``(feature_key, value)`` structs, in key order."""
+    """The row's present features as ``(feature_key, value)`` structs. Only rows that repeat a key are sorted."""
 
-    def numbered(pair: Column, index: Column) -> Column:
-        return F.struct(_key(pair).alias("feature_key"), index.alias("place"), _value(pair).alias("value"))
+    def entry(key: Column, value: Column) -> Column:
+        return F.struct(key.alias(KEY), value.alias("value"))
 
-    def present(ordered: Column) -> Column:
-        return F.filter(ordered, lambda pair, index: (pair["value"] != 0) & _is_last_of_key(ordered, index))
+    def last_of_each_key(pairs: Column) -> Column:
+        finite = F.filter(pairs, lambda pair: is_finite(pair["value"]))
+        numbered = F.transform(finite, lambda pair, index: F.struct(pair[KEY].alias(KEY), index, pair.alias("pair")))
+        return bind(F.sort_array(numbered), lambda row: F.filter(row, lambda _, i: _is_last_of_key(row, i)))["pair"]
 
-    pairs = F.transform(F.regexp_extract_all(_text(text), F.lit(_NUMERIC_PAIR), 0), numbered)
-    kept = bind(F.sort_array(F.filter(pairs, lambda pair: is_finite(pair["value"]))), present)
-    return F.transform(kept, lambda pair: pair.dropFields("place"))
+    def present(pairs: Column) -> Column:
+        winners = F.when(_repeats_a_key(pairs), last_of_each_key(pairs)).otherwise(pairs)
+        return F.filter(winners, lambda pair: (pair["value"] != 0) & is_finite(pair["value"]))
+
+    tokens = F.regexp_extract_all(_text(text), F.lit(_NUMERIC_PAIR), 0)
+    return bind(F.transform(tokens, lambda token: entry(_key(token), _value(token))), present)
 
 
 def rejected_tokens(text: ColumnOrName) -> Column:
-    """The non-empty tokens that :func:`entries` loses, as ``(feature_key, token_no, token, reason)`` structs.
+    """The non-empty tokens that :func:`entries` loses, as ``(token_no, token, reason)`` structs.
 
     The reasons are ``no_colon``, ``many_colons``, ``bad_value`` and ``overwritten``.
     """
 
     def inspect(token: Column, index: Column) -> Column:
-        sound = token.rlike(_NUMERIC_PAIR) & is_finite(_value(token))
-        return F.struct(F.when(sound, _key(token)).alias("feature_key"), index.alias("token_no"), token.alias("token"))
-
-    def lost(ordered: Column) -> Column:
-        def is_lost(item: Column, index: Column) -> Column:
-            return (item["token"] != "") & (item["feature_key"].isNull() | ~_is_last_of_key(ordered, index))
+        sound = token.rlike(rf"^[^:]*+:{_NUMBER}\z") & is_finite(_value(token))
+        return F.struct(F.when(sound, _key(token)).alias(KEY), index.alias("token_no"), token.alias("token"))
 
-        return F.filter(ordered, is_lost)
+    def lost(items: Column) -> Column:
+        faulty = F.filter(items, lambda item: item[KEY].isNull() & (item["token"] != ""))
+        ordered = F.sort_array(F.filter(items, lambda item: item[KEY].isNotNull()))
+        overwritten = bind(ordered, lambda row: F.filter(row, lambda _, i: ~_is_last_of_key(row, i)))
+        return F.when(_repeats_a_key(items), F.concat(faulty, overwritten)).otherwise(faulty)
 
     def explain(item: Column) -> Column:
         reason = (
-            F.when(item["feature_key"].isNotNull(), "overwritten")
+            F.when(item[KEY].isNotNull(), "overwritten")
             .when(~item["token"].contains(":"), "no_colon")
             .when(item["token"].rlike(":[^:]*+:"), "many_colons")
             .otherwise("bad_value")
         )
-        return item.withField("reason", reason)
+        return F.struct(item["token_no"].alias("token_no"), item["token"].alias("token"), reason.alias("reason"))
 
-    return F.transform(bind(F.sort_array(F.transform(F.split(_text(text), " "), inspect)), lost), explain)
+    return F.transform(bind(F.transform(F.split(_text(text), " "), inspect), lost), explain)
 
 
 def ml_vector(size: Column | int, indices: ColumnOrName, values: ColumnOrName) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.common import is_binary_label
-from tidegauge.operators.sparse import KEY, build_dictionary, extend_dictionary, stack_matrix, token_rejects
+from tidegauge.functions.sparse import KEY
+from tidegauge.operators.sparse import build_dictionary, extend_dictionary, stack_matrix, token_rejects
 from tidegauge.sources.models import DICTIONARY_SCHEMA
 from tidegauge.sources.tables import write_parquet
 from tidegauge.sources.versions import VersionedTable, new_version

@@ -1,11 +1,15 @@
 """Jobs that send prompts to a chat service and store the answers, so that reading them makes no calls."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize
+from tidegauge.cluster import materialize, new_run_folder
 from tidegauge.operators.enrichment import PROMPT, ChatService, ask, logged_answers
 from tidegauge.operators.lookup import join_lookup
+from tidegauge.sources.tables import PartitionedTable
 from tidegauge.sources.versions import VersionedTable, next_number
 
 OUTPUT_VIEW = "output_data"
@@ -30,7 +34,7 @@ def enrich_distinct_prompts(prompts: DataFrame, service: ChatService, folder: st
     distinct = prompts.groupBy(PROMPT).agg(F.min("prompt_id").alias("asked_id"))
     answers = stored.add(ask(distinct, service).withColumnRenamed(PROMPT, "source"))
 
-    def digest(text: str):
+    def digest(text: str) -> Column:
         return F.coalesce(F.sha2(text, 256), F.lit("")).alias("digest")
 
     shared = answers.select(digest("source"), "asked_id", "response", "status", "attempts")
@@ -73,8 +77,21 @@ def resume_enrichment(
     recovered = logged_answers(reply_log).join(unanswered(prompts), "prompt_id", "left_semi")
     upsert(recovered.withColumn("status", F.lit("ok")), "log")
 
-    waiting = materialize(unanswered(prompts.select("prompt_id", PROMPT)))
-    steps = -(-waiting.count() // prompts_per_step)
-    for step in range(steps):
-        upsert(ask(waiting.where(F.pmod(F.xxhash64("prompt_id"), steps) == step), service), "call")
-    return prompts.select("prompt_id", F.col(PROMPT).alias("source")).join(stored_responses(spark, folder), "prompt_id")
+    for step in _steps(unanswered(prompts.select("prompt_id", PROMPT)), prompts_per_step):
+        upsert(ask(step, service), "call")
+    sources = prompts.select("prompt_id", F.col(PROMPT).alias("source"))
+    return sources.join(stored_responses(spark, folder), "prompt_id")
+
+
+def _steps(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All of ``prompts`` as they are now, in parts of about ``size`` that can each be read without the others."""
+    fixed = materialize(prompts)
+    count = math.ceil(fixed.count() / size)
+    if count == 1:
+        yield fixed
+    elif count:
+        folder = new_run_folder(prompts.sparkSession, "waiting-prompts")
+        parts = PartitionedTable(prompts.sparkSession, folder, f"{fixed.schema.toDDL()}, step bigint", ["step"])
+        parts.replace_partitions(fixed.withColumn("step", F.pmod(F.xxhash64("prompt_id"), count)).repartition("step"))
+        stored = parts.read()
+        yield from (stored.where(F.col("step") == step) for step in range(count))

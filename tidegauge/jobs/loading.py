@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize
+from tidegauge.cluster import materialize, side_by_side, task_count
 from tidegauge.functions.packed import field_count
 from tidegauge.operators.lookup import join_lookup
 from tidegauge.operators.packed import usual_dimensions
-from tidegauge.sources.tables import packed_quarantine, packed_table
+from tidegauge.sources.tables import PartitionedTable, packed_quarantine, packed_table
 
 _PARTITION = ["ds", "source"]
 _CLEARED = "cleared"
 
 
-def load_packed_rows(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
+def load_packed_rows(raw: DataFrame, table: str, quarantine: str, rows_per_file: int = 2_000_000) -> DataFrame:
     """Write the rows that have their month's and source's usual length, and quarantine the others.
 
     Both tables are replaced partition by partition. If a corrected delivery has no rejects, one row with the
@@ -25,21 +25,30 @@ def load_packed_rows(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     reason = F.when(F.isnull("features"), "null_features").when(
         field_count("features") != F.col("dimension"), "wrong_dimension"
     )
-    judged = join_lookup(raw, report.select(*_PARTITION, "dimension"), _PARTITION).withColumn("reason", reason)
-    # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-    packed_table(spark, table).replace_partitions(judged.where(F.isnull("reason")).hint("rebalance", *_PARTITION))
-
-    rejects = packed_quarantine(spark, quarantine)
-    rejected = judged.where(F.isnotnull("reason"))
+    rejected_rows = F.col("null_rows") + F.col("wrong_rows")
+    sizes = report.select(*_PARTITION, "dimension", "loaded_rows", rejected_rows.alias("rejected_rows"))
+    judged = join_lookup(raw, sizes, _PARTITION).withColumn("reason", reason)
+    rejects, rejected = packed_quarantine(spark, quarantine), judged.where(F.isnotnull("reason"))
     if rejects.exists():
-        clean = report.where(F.col("null_rows") + F.col("wrong_rows") == 0)
-        corrected = clean.join(rejects.read().select(*_PARTITION).distinct(), _PARTITION)
+        corrected = report.where(rejected_rows == 0).join(rejects.read().select(*_PARTITION).distinct(), _PARTITION)
         cleared = materialize(corrected.select(*_PARTITION, F.lit(_CLEARED).alias("reason")))
         rejected = rejected.unionByName(cleared, allowMissingColumns=True)
-    rejects.replace_partitions(rejected.hint("rebalance", *_PARTITION))
+
+    writes = [
+        (packed_table(spark, table), _into_files(judged.where(F.isnull("reason")), "loaded_rows", rows_per_file)),
+        (rejects, _into_files(rejected, "rejected_rows", rows_per_file)),
+    ]
+    side_by_side(spark, lambda write: PartitionedTable.replace_partitions(*write), writes)
     return report
 
 
+def _into_files(rows: DataFrame, partition_size: str, rows_per_file: int) -> DataFrame:
+    """Gather a small partition in one task, and deal a large one out to as many tasks as it needs files."""
+    draw = F.xxhash64(F.spark_partition_id(), "user_id", "features")
+    file_no = F.pmod(draw, F.ceil(F.col(partition_size) / rows_per_file))
+    return rows.withColumn("file_no", file_no).repartition(task_count(rows.sparkSession), *_PARTITION, "file_no")
+
+
 def read_rejected_rows(spark: SparkSession, quarantine: str) -> DataFrame:
     """The rows that the latest load of each month and source set aside."""
     return packed_quarantine(spark, quarantine).read().where(F.col("reason") != _CLEARED)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tidegauge.cluster import materialize, side_by_side
 from tidegauge.functions.dates import add_to_month
+from tidegauge.functions.sparse import KEY, TEXT
 from tidegauge.operators.boosting import BoostingParameters, fit_model, prepare_training
 from tidegauge.operators.psi import UNSTABLE_ABOVE
 from tidegauge.operators.ranking import class_totals, evaluate_groups, mean_over_groups
-from tidegauge.operators.sparse import KEY, TEXT, encode_vectors, key_drift
+from tidegauge.operators.sparse import encode_vectors, key_drift
 from tidegauge.operators.trees import with_score
 from tidegauge.sources.models import SavedModel, find_model, save_model
 from tidegauge.sources.versions import VersionedTable
@@ -38,11 +39,6 @@ def train_classifier(
     return save_model(fit_model(data, parameters), folder), data.samples
 
 
-def score_samples(samples: DataFrame, trees: DataFrame) -> DataFrame:
-    """Score a table with stored trees: its columns without the text, and ``score``."""
-    return with_score(samples, trees).drop(TEXT)
-
-
 def train_score_evaluate(
     training: DataFrame,
     later: DataFrame,
@@ -58,7 +54,7 @@ def train_score_evaluate(
     model = find_model(spark, f"{folder}/model")
     if model is None:
         model, _ = train_classifier(training, f"{folder}/model", parameters, seed)
-    scored = VersionedTable(spark, f"{folder}/scores", _SCORED_SCHEMA).add(score_samples(later, model.trees()))
+    scored = VersionedTable(spark, f"{folder}/scores", _SCORED_SCHEMA).add(with_score(later, model.trees()))
     means = mean_over_groups(evaluate_groups(scored)).first()
     return scored.withColumns({name: F.lit(means[name]).cast("double") for name in ("avg_auc", "avg_ks")})
 
@@ -145,7 +141,6 @@ def retrain_on_stable_keys(
     stable = F.coalesce(F.col("psi_score") <= unstable_above, F.lit(False)) & (F.col("predict_rows") > 0)
     VersionedTable(training.sparkSession, f"{folder}/left_out", _LEFT_OUT_SCHEMA).add(drift.where(~stable))
     model, _ = train_classifier(training, f"{folder}/model", parameters, seed, drift.where(stable).select(KEY))
-    scored = with_score(later, model.trees())
-    return encode_vectors(scored, model.dictionary(), ["label", "score"]).select(
-        "sample_id", "label", F.size("indices").alias("stable_keys"), "score"
-    )
+    counted = encode_vectors(later, model.dictionary()).select("sample_id", F.size("indices").alias("stable_keys"))
+    scored = with_score(later.select("sample_id", "label", TEXT), model.trees())
+    return scored.join(counted, "sample_id").select("sample_id", "label", "stable_keys", "score")

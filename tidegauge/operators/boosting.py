@@ -1,6 +1,7 @@
 """Fitting boosted trees on sparse samples with Spark ML, and turning them into a table of nodes."""
 
 import math
+import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -8,16 +9,18 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize, new_run_folder, spread
+from tidegauge.cluster import materialize, spread
 from tidegauge.functions.common import is_binary_label
-from tidegauge.functions.sparse import ml_vector
+from tidegauge.functions.sparse import KEY, TEXT, ml_vector
 from tidegauge.operators.holdout import with_holdout
 from tidegauge.operators.ranking import class_totals
-from tidegauge.operators.sparse import KEY, TEXT, build_dictionary, encode_vectors
+from tidegauge.operators.sparse import build_dictionary, encode_vectors
 from tidegauge.operators.trees import PATIENCE, auc_by_round, stop_early
 
 _ROWS_PER_TASK = 250_000
 
+_LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
 _NODE = pa.schema(
     [
         ("tree_no", pa.int32()),
@@ -143,22 +146,18 @@ def node_table(spark: SparkSession, model: GBTClassificationModel, columns: list
     Spark ML reads an absent key as 0, sends values up to and including a threshold left, and works in half
     log-odds.
     """
-    folder = new_run_folder(spark, "boosted-trees")
-    model.save(folder)
-    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
-    tree_weights = model.treeWeights
-    waiting = [(tree, 0, 0) for tree in range(len(tree_weights))]
     nodes = []
-    while waiting:
-        tree, saved_id, number = waiting.pop()
-        node = saved[tree, saved_id]
-        weight = 2 * tree_weights[tree] * node.prediction
-        if node.leftChild < 0:
-            nodes.append((tree, number, None, 0.0, False, weight))
-            continue
-        key, highest_left = columns[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-        nodes.append((tree, number, key, math.nextafter(highest_left, math.inf), highest_left >= 0, weight))
-        waiting += [(tree, node.leftChild, 2 * number + 1), (tree, node.rightChild, 2 * number + 2)]
+    for tree, (listing, tree_weight) in enumerate(zip(model.toDebugString.split("  Tree ")[1:], model.treeWeights)):
+        # A tree is listed depth first, left before right.
+        waiting = [0]
+        for column, highest_left, prediction in _LISTED_NODE.findall(listing):
+            number = waiting.pop()
+            if prediction:
+                nodes.append((tree, number, None, 0.0, False, 2 * tree_weight * float(prediction)))
+            else:
+                threshold = math.nextafter(float(highest_left), math.inf)
+                nodes.append((tree, number, columns[int(column)], threshold, threshold > 0, 0.0))
+                waiting += [2 * number + 2, 2 * number + 1]
     return _node_frame(spark, nodes)
 
 

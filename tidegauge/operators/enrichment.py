@@ -1,11 +1,13 @@
 """Asking a chat service about every row (``prompt_id, input_dimension``), and reading logs of such calls."""
 
 import json
-import threading
 import time
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -71,6 +73,17 @@ def _call(client: ChatClient, body: str, max_attempts: int, pause_seconds: float
     return "error", max_attempts, None, problem
 
 
+def _drain(waiting: deque, call: Callable[[ChatClient, str], tuple], client: ChatClient) -> list[tuple[int, tuple]]:
+    """One caller's work: take numbered requests from the shared queue until none is left."""
+    results = []
+    while True:
+        try:
+            row, body = waiting.popleft()
+        except IndexError:
+            return results
+        results.append((row, call(client, body)))
+
+
 def ask(prompts: DataFrame, service: ChatService) -> DataFrame:
     """Call the service once per row, adding ``response``, ``status``, ``attempts`` and ``error_text``.
 
@@ -80,21 +93,16 @@ def ask(prompts: DataFrame, service: ChatService) -> DataFrame:
     """
     tasks = min(service.callers, task_count(prompts.sparkSession))
     new_client, callers = service.client_factory, service.callers
-    retries = (service.max_attempts, service.pause_seconds)
+    call = partial(_call, max_attempts=service.max_attempts, pause_seconds=service.pause_seconds)
 
     @F.arrow_udf(_CALL_SCHEMA)
     def call_service(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        caller = threading.local()
-
-        def call(body: str) -> tuple:
-            if not hasattr(caller, "client"):
-                caller.client = new_client()
-            return _call(caller.client, body, *retries)
-
-        threads = len(range(TaskContext.get().partitionId() % tasks, callers, tasks))
-        with ThreadPoolExecutor(threads) as pool:
+        clients = [new_client() for _ in range(TaskContext.get().partitionId() % tasks, callers, tasks)]
+        with ThreadPoolExecutor(len(clients)) as pool:
             for bodies in batches:
-                yield pa.array(list(pool.map(call, bodies.to_pylist())), _CALL_TYPE)
+                waiting = deque(enumerate(bodies.to_pylist()))
+                done = dict(chain.from_iterable(pool.map(partial(_drain, waiting, call), clients)))
+                yield pa.array([done[row] for row in range(len(bodies))], _CALL_TYPE)
 
     body = request_body(service.build_prompt(F.col(PROMPT)), service.model)
     refusal = F.concat(F.lit(REFUSED_PREFIX), F.coalesce(PROMPT, F.lit(NO_TEXT)))

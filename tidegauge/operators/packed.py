@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.cluster import materialize, session_settings
 from tidegauge.functions.common import is_binary_label
 from tidegauge.functions.dates import add_to_month, days_after_month_end, month_end
 from tidegauge.functions.packed import NAME_PREFIX, feature_name, field_count, is_blank, parse_int, split_fields
@@ -15,6 +16,10 @@ GRACE_DAYS = 5
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# Beyond this many groups, 128 by default, a task sorts its values. 4,096 pairs of sketches take 128 MB at most.
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_SKETCHES_PER_TASK = 4096
+
 
 class DimensionError(ValueError):
     """The rows of a run are missing or do not all have the same number of fields."""
@@ -146,7 +151,7 @@ def estimate_cardinality(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     def distinct(column: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS))
 
-    return (
+    estimates = (
         explode_features(packed, [*keys, "user_id"])
         .groupBy(*keys, "position")
         .agg(
@@ -156,6 +161,8 @@ def estimate_cardinality(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
             distinct(F.when(F.isnotnull("value"), F.col("user_id"))).alias("distinct_users"),
         )
     )
+    with session_settings(packed.sparkSession, {_GROUPS_IN_MEMORY: _SKETCHES_PER_TASK}):
+        return materialize(estimates)
 
 
 def feature_auc_ks(samples: DataFrame, packed: DataFrame) -> DataFrame:

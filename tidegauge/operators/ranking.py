@@ -52,7 +52,7 @@ def _with_hits(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _product(left: Column, right: Column) -> Column:
+def exact_product(left: Column, right: Column) -> Column:
     """Multiply two row counts exactly; their product outgrows 64 bits at a few billion rows."""
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
 
@@ -79,16 +79,17 @@ def auc_ks(counts: DataFrame, keys: Sequence[str], *extra: Column, with_threshol
     positives, negatives = F.coalesce(F.sum(pos), F.lit(0)), F.coalesce(F.sum(neg), F.lit(0))
     judged = (positives > 0) & (negatives > 0) & (F.count("*") > 1)
     pairs = positives.cast("double") * negatives
-    half_wins = F.sum(_product(neg, 2 * tp - pos))
-    gap = _product(tp, F.col("neg_total")) - _product(fp, F.col("pos_total"))
+    half_wins = F.sum(neg * (2.0 * tp - pos))
+    gap = tp.cast("double") * F.col("neg_total") - fp.cast("double") * F.col("pos_total")
     metrics = [
         positives.alias("positives"),
         negatives.alias("negatives"),
-        F.when(judged, half_wins.cast("double") / (2 * pairs)).otherwise(UNJUDGED_AUC).alias("auc"),
-        F.when(judged, F.max(gap).cast("double") / pairs).otherwise(UNJUDGED_KS).alias("ks"),
+        F.when(judged, half_wins / (2 * pairs)).otherwise(UNJUDGED_AUC).alias("auc"),
+        F.when(judged, F.max(gap) / pairs).otherwise(UNJUDGED_KS).alias("ks"),
     ]
     if with_threshold:
-        metrics.append(F.when(judged, F.max(F.struct(gap, "value"))["value"]).alias("ks_threshold"))
+        exact_gap = exact_product(tp, F.col("neg_total")) - exact_product(fp, F.col("pos_total"))
+        metrics.append(F.when(judged, F.max(F.struct(exact_gap, "value"))["value"]).alias("ks_threshold"))
     return _with_hits(counts, keys).groupBy(*keys).agg(*metrics, *extra)
 
 

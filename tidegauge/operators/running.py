@@ -12,55 +12,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tidegauge.cluster import task_count
-from tidegauge.functions.common import bind
 
 _SLICES_PER_TASK = 16
 _ROWS_PER_SLICE = 500_000
 _MOST_SLICES = 100_000
 
+Slices = Column | DataFrame | None
+
 
 def integer_slices(column: str) -> Column:
     """Slices for a 32-bit column: at most 65,536 of them, each with at most 65,536 distinct values."""
     return F.shiftright(column, 16)
 
 
-def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Slices of similar size for any order, cut at randomly drawn rows.
+def _with_balanced_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], similar: DataFrame
+) -> DataFrame:
+    """Add ``_slice``, cutting the order at rows drawn at random from ``similar``.
 
     A large group is cut many times and a small one hardly ever. The cuts only balance the work and have no
-    effect on any result. Drawing them reads the key and order columns, so materialize costly input first.
+    effect on any result.
     """
     point = F.struct(*([F.xxhash64(*keys).alias("_group")] if keys else []), *order)
-    total = max(rows.count(), 1)
+    total = max(similar.count(), 1)
     wanted = max(_SLICES_PER_TASK * task_count(rows.sparkSession), total // _ROWS_PER_SLICE)
-    drawn = rows.select(point.alias("cut")).sample(min(wanted, _MOST_SLICES, total) / total, seed=0)
+    drawn = similar.sample(min(wanted, _MOST_SLICES, total) / total, seed=0).select(point.alias("cut"))
     found = F.sort_array(F.collect_set("cut"))
     cut_count, cuts_json = drawn.agg(F.size(found), F.to_json(found)).first()
     cuts = F.from_json(F.lit(cuts_json), ArrayType(drawn.schema["cut"].dataType))
-    strides = F.lit([2**power for power in reversed(range(max(cut_count, 1).bit_length()))])
-
-    def cuts_passed(here: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= here, passed + stride).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), advance)
-
-    return bind(point, cuts_passed)
+    # A binary search with one projection per step, so that it runs in generated code.
+    sliced, passed = rows.withColumns({"_point": point, "_slice": F.lit(0)}), F.col("_slice")
+    for power in reversed(range(cut_count.bit_length())):
+        further = passed + 2**power
+        reached = F.get(cuts, further - 1) <= F.col("_point")
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
+    return sliced.drop("_point")
 
 
 def with_running_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    amounts: Sequence[str],
-    slices: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], slices: Slices = None
 ) -> DataFrame:
     """Add ``{amount}_through`` and ``{amount}_total`` for each of the non-null columns ``amounts``.
 
     The first sums the row's group in ascending ``order`` up to and including the row and its ties; the
-    second sums the whole group. ``slices`` must never fall as the order rises within a group.
+    second sums the whole group. ``rows`` is read more than once, so materialize costly input first.
+
+    ``slices`` may be a column that never falls as the order rises within a group. Otherwise slices of similar
+    size are drawn from ``rows``, or from the cheaper frame with the same keys and order given as ``slices``.
     """
-    sliced = rows.withColumn("_slice", balanced_slices(rows, keys, order) if slices is None else slices)
+    if isinstance(slices, Column):
+        sliced = rows.withColumn("_slice", slices)
+    else:
+        sliced = _with_balanced_slices(rows, keys, order, rows if slices is None else slices)
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -84,11 +88,12 @@ def with_running_sums(
         .withColumns(sums | totals)
         .where(F.isnull("_opener"))
         .drop("_slice", "_opener")
+        .withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in amounts})
     )
 
 
 def with_row_numbers(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, slices: Column | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, slices: Slices = None
 ) -> DataFrame:
     """Number each group's rows from 0, without gaps. ``order`` must be unique within a group."""
     counted = with_running_sums(rows.withColumn("_one", F.lit(1)), keys, order, ["_one"], slices)

@@ -6,21 +6,18 @@ numbered in slices and joined through ``join_lookup``, never collected.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import materialize
 from tidegauge.functions.bins import MISSING_BIN
 from tidegauge.functions.common import is_binary_label
-from tidegauge.functions.sparse import entries, named_keys, rejected_tokens
+from tidegauge.functions.sparse import KEY, TEXT, entries, named_keys, rejected_tokens
 from tidegauge.operators.lookup import join_lookup, size_in_bytes
 from tidegauge.operators.psi import psi_side_by_side
 from tidegauge.operators.quantiles import with_quantile_bins
 from tidegauge.operators.ranking import auc_ks, class_totals
-from tidegauge.operators.running import balanced_slices, with_row_numbers, with_running_sums
-
-TEXT = "libsvm_feature"
-KEY = "feature_key"
+from tidegauge.operators.running import with_row_numbers, with_running_sums
 
 
 def key_counts(samples: DataFrame) -> DataFrame:
@@ -71,10 +68,9 @@ def encode_vectors(samples: DataFrame, dictionary: DataFrame, keep: Sequence[str
 
 def stack_matrix(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The samples as a compressed sparse row matrix: vectors with ``label``, ``row_no`` and ``entry_offset``."""
-    vectors = encode_vectors(samples, dictionary, ["label"])
+    vectors = materialize(encode_vectors(samples, dictionary, ["label"]))
     counted = vectors.withColumns({"rows": F.lit(1), "entries": F.size("indices")})
-    slices = balanced_slices(samples, [], ["sample_id"])
-    return with_running_sums(counted, [], ["sample_id"], ["rows", "entries"], slices).select(
+    return with_running_sums(counted, [], ["sample_id"], ["rows", "entries"], slices=samples).select(
         "sample_id",
         "label",
         (F.col("rows_through") - 1).alias("row_no"),
@@ -86,8 +82,7 @@ def stack_matrix(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def token_rejects(samples: DataFrame) -> DataFrame:
     """One row per token that encoding would lose, with the reason."""
-    lost = samples.select("sample_id", F.inline(rejected_tokens(TEXT)))
-    return lost.select("sample_id", "token_no", "token", "reason")
+    return samples.select("sample_id", F.inline(rejected_tokens(TEXT)))
 
 
 def unknown_key_report(samples: DataFrame, dictionary: DataFrame, period: str = "ds") -> DataFrame:
@@ -138,7 +133,7 @@ def key_drift(training: DataFrame, later: DataFrame) -> DataFrame:
     totals = {"base_cnt": training.count(), "cnt": later.count()}
     per_bin = _with_absent_rows(with_quantile_bins(counts, [KEY], "base_cnt"), "bin_no", MISSING_BIN, totals)
 
-    def present(amount: str):
+    def present(amount: str) -> Column:
         return F.sum(F.when(F.col("bin_no") != MISSING_BIN, F.col(amount)))
 
     drift = psi_side_by_side(

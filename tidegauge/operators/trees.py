@@ -7,6 +7,7 @@ Spark parses the text; the tasks then move whole batches through all trees at on
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import materialize
-from tidegauge.functions.common import is_binary_label
-from tidegauge.functions.sparse import entries
+from tidegauge.functions.common import ColumnOrName, as_column, is_binary_label
+from tidegauge.functions.sparse import KEY, TEXT, entries
 from tidegauge.operators.lookup import broadcast_limit
-from tidegauge.operators.ranking import auc_ks, class_counts
-from tidegauge.operators.sparse import KEY, TEXT
+from tidegauge.operators.staged_auc import staged_auc
 
 PATIENCE = 100
 
@@ -41,14 +41,14 @@ class _Forest:
         ]
         self.children = np.array(children, dtype=np.intp)
         self.roots = np.flatnonzero(nodes["node_no"].to_numpy() == 0)
-        self.depth = max(((number + 1).bit_length() - 1 for _, number in ids), default=0)
+        self.depth = max((number + 1).bit_length() - 1 for _, number in ids)
         self.keys = nodes[KEY].unique()
         self.threshold = nodes["threshold"].to_numpy()
         self.weight = nodes["weight"].to_numpy()
         # Every key has two columns, in which absence reads as +inf and -inf; a node picks the one it needs.
         self.column = 2 * pc.index_in(nodes[KEY], self.keys).to_numpy() + nodes["absent_left"].to_numpy()
 
-    def running_margins(self, samples: pa.ListArray, start: pa.Array) -> Iterator[np.ndarray]:
+    def _running_margins(self, samples: pa.ListArray, start: np.ndarray) -> Iterator[np.ndarray]:
         """The margin after each tree, beginning at ``start``, for one cache-sized run of samples at a time."""
         pairs = samples.flatten()
         found = pc.index_in(pairs.field(KEY), self.keys)
@@ -68,9 +68,23 @@ class _Forest:
                 goes_right = matrix.take(row_starts + self.column.take(node)) >= self.threshold.take(node)
                 node = self.children.take(2 * node + goes_right)
             weights = self.weight.take(node)
-            weights[:, 0] += start.slice(first, count).to_numpy()
+            weights[:, 0] += start[first : first + count]
             yield np.cumsum(weights, axis=1)
 
+    def add_to_margin(self, samples: pa.ListArray, margin: pa.Array) -> pa.Array:
+        """Each sample's ``margin`` plus the weights of these trees."""
+        runs = self._running_margins(samples, margin.to_numpy())
+        return pa.array(np.concatenate([run[:, -1].copy() for run in runs]))
+
+    def extend_margins(self, samples: pa.ListArray, margins: pa.ListArray) -> pa.ListArray:
+        """Each sample's non-empty list of ``margins``, continued by its margin after each of these trees."""
+        earlier = margins.flatten().to_numpy().reshape(len(margins), -1)
+        extended = np.hstack([earlier, np.vstack(list(self._running_margins(samples, earlier[:, -1])))])
+        return pa.ListArray.from_arrays(np.arange(len(margins) + 1) * extended.shape[1], extended.ravel())
+
+
+_Update = Callable[[_Forest, pa.ListArray, pa.Array], pa.Array]
+
 
 def _forests(trees: DataFrame) -> Iterator[_Forest]:
     """The model as one forest if it fits the broadcast limit, else as runs of whole trees that do."""
@@ -89,58 +103,55 @@ def _forests(trees: DataFrame) -> Iterator[_Forest]:
             return
 
 
-def _through_forests(rows: DataFrame, trees: DataFrame, name: str, update: Callable[[_Forest], Column]) -> DataFrame:
-    rows = rows.withColumn("_entries", entries(TEXT))
+def _update_batches(
+    forest: _Forest, name: str, update: _Update, keep: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            updated = update(forest, batch["_entries"], batch[name])
+            yield batch.set_column(batch.schema.get_field_index(name), name, updated).select(keep)
+
+
+def _through_trees(samples: DataFrame, trees: DataFrame, name: str, start: Column, update: _Update) -> DataFrame:
+    """Replace the text by the column ``name``, which begins as ``start`` and is updated by each forest in turn."""
+    rows = samples.withColumns({"_entries": entries(TEXT), name: start}).drop(TEXT)
+    carried = rows.schema.toNullable()
+    result = rows.drop("_entries")
     for number, forest in enumerate(_forests(trees)):
         if number and not rows.isStreaming:
             rows = materialize(rows)
-        rows = rows.withColumn(name, update(forest))
-    return rows.drop("_entries")
+        step = partial(_update_batches, forest, name, update)
+        # The entries come back from the tasks only if another forest follows.
+        result = rows.mapInArrow(partial(step, result.columns), result.schema.toNullable())
+        rows = rows.mapInArrow(partial(step, carried.names), carried)
+    return result
 
 
 def with_margin(samples: DataFrame, trees: DataFrame) -> DataFrame:
-    """Add ``margin``, the log-odds of label 1. No row moves, and the samples may be a stream."""
-
-    def update(forest: _Forest) -> Column:
-        @F.arrow_udf("double")
-        def margin(pairs: pa.Array, start: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([run[:, -1].copy() for run in forest.running_margins(pairs, start)]))
-
-        # The mark keeps the optimizer from copying the scoring into filters on its result.
-        return margin.asNondeterministic()("_entries", "margin")
-
-    return _through_forests(samples.withColumn("margin", F.lit(0.0)), trees, "margin", update)
+    """Replace the text by ``margin``, the log-odds of label 1. No row moves, and the samples may be a stream."""
+    return _through_trees(samples, trees, "margin", F.lit(0.0), _Forest.add_to_margin)
 
 
 def with_score(samples: DataFrame, trees: DataFrame) -> DataFrame:
-    """Add ``score``, the probability of label 1."""
+    """Replace the text by ``score``, the probability of label 1."""
     return with_margin(samples, trees).withColumn("score", 1 / (1 + F.exp(-F.col("margin")))).drop("margin")
 
 
-def comparable_margin(margin: str = "margin") -> Column:
+def comparable_margin(margin: ColumnOrName) -> Column:
     """The margin at nine decimals, so that sums which differ only by rounding noise tie."""
-    return F.when(F.abs(margin) < 1e9, F.rint(F.col(margin) * 1e9) / 1e9).otherwise(F.col(margin))
+    margin = as_column(margin)
+    return F.when(F.abs(margin) < 1e9, F.rint(margin * 1e9) / 1e9).otherwise(margin)
 
 
 def auc_by_round(samples: DataFrame, trees: DataFrame) -> DataFrame:
     """The labelled samples' ``auc`` under the first ``round_no`` trees, for every round, from one pass."""
+    rounds = trees.where(F.col("node_no") == 0).count()
 
-    def update(forest: _Forest) -> Column:
-        @F.arrow_udf("array<double>")
-        def margins(pairs: pa.Array, start: pa.Array) -> pa.Array:
-            flat = np.concatenate(list(forest.running_margins(pairs, start))).ravel()
-            return pa.ListArray.from_arrays(np.arange(len(pairs) + 1) * len(forest.roots), flat)
+    def score(rows: DataFrame) -> DataFrame:
+        staged = _through_trees(rows, trees, "margins", F.lit([0.0]), _Forest.extend_margins)
+        return staged.select("label", F.transform(F.slice("margins", 2, rounds), comparable_margin).alias("scores"))
 
-        so_far = F.coalesce(F.try_element_at("margins", F.lit(-1)), F.lit(0.0))
-        return F.concat("margins", margins.asNondeterministic()("_entries", so_far))
-
-    labelled = samples.where(is_binary_label("label")).withColumn("margins", F.array().cast("array<double>"))
-    rounds = (
-        _through_forests(labelled, trees, "margins", update)
-        .select("label", F.posexplode("margins").alias("earlier", "margin"))
-        .select("label", (F.col("earlier") + 1).alias("round_no"), comparable_margin().alias("score"))
-    )
-    return auc_ks(class_counts(rounds, ["round_no"]), ["round_no"]).select("round_no", "auc")
+    return staged_auc(samples.where(is_binary_label("label")).select("label", TEXT), score, rounds)
 
 
 def stop_early(rounds: DataFrame, patience: int = PATIENCE) -> DataFrame:

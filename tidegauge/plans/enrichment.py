@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import new_run_folder
+from tidegauge.cluster import new_run_folder, spread
 from tidegauge.functions.chat import DEFAULT_MODEL, PromptBuilder, request_body, unchanged_prompt
 from tidegauge.jobs.enrichment import enrich_distinct_prompts, enrich_prompts, resume_enrichment
 from tidegauge.operators.enrichment import PROMPT, ChatService, parse_replies, progress_report
@@ -13,6 +13,10 @@ from tidegauge.sources.inputs import load
 STAND_IN = ChatService(StandInClient, pause_seconds=0)
 
 
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "reply_log"))
+
+
 def chat_request_bodies(
     spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, build_prompt: PromptBuilder = unchanged_prompt
 ) -> DataFrame:
@@ -35,15 +39,15 @@ def enrichment_distinct_prompts(spark: SparkSession, data_dir: str, service: Cha
 
 def enrichment_resume_from_log(spark: SparkSession, data_dir: str, service: ChatService = STAND_IN) -> DataFrame:
     """Finish a stopped run without paying again for the prompts that its log answers."""
-    prompts, replies = load(spark, data_dir, "prompt_inputs"), load(spark, data_dir, "reply_log")
+    prompts, replies = load(spark, data_dir, "prompt_inputs"), _replies(spark, data_dir)
     return resume_enrichment(prompts, replies, service, new_run_folder(spark, "responses"))
 
 
 def reply_content_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged replies as clean answers, with the way in which each unusable one failed."""
-    return parse_replies(load(spark, data_dir, "reply_log"))
+    return parse_replies(_replies(spark, data_dir))
 
 
 def enrichment_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many prompts of each queue day are answered, failed or waiting, and the calls they cost."""
-    return progress_report(load(spark, data_dir, "prompt_inputs"), load(spark, data_dir, "reply_log"))
+    return progress_report(load(spark, data_dir, "prompt_inputs"), _replies(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.cluster import new_run_folder, spread
 from tidegauge.functions.common import is_binary_label
+from tidegauge.functions.sparse import TEXT
 from tidegauge.jobs import training
 from tidegauge.operators import trees
 from tidegauge.operators.boosting import BoostingParameters
@@ -35,15 +36,15 @@ def train_validation_split(
 
 def stored_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's probability of label 1 for every row to be scored."""
-    scored = training.score_samples(_later(spark, data_dir), load(spark, data_dir, "model_trees"))
-    return scored.select("sample_id", "test_type", "label", "score")
+    samples = _later(spark, data_dir).select("sample_id", "test_type", "label", TEXT)
+    return trees.with_score(samples, load(spark, data_dir, "model_trees"))
 
 
 def stored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the stored model: its AUC and KS on the later rows of each test group."""
     judged = _later(spark, data_dir).where(is_binary_label("label") & F.isnotnull("test_type"))
-    scored = trees.with_margin(judged, load(spark, data_dir, "model_trees"))
-    return evaluate_groups(scored.withColumn("score", trees.comparable_margin()))
+    scored = trees.with_margin(judged.select("test_type", "label", TEXT), load(spark, data_dir, "model_trees"))
+    return evaluate_groups(scored.withColumn("score", trees.comparable_margin("margin")))
 
 
 def stored_model_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def train_classifier_job(
     """Train and save a classifier, and score its own labelled rows with the saved model."""
     folder = new_run_folder(spark, "model")
     model, samples = training.train_classifier(_training(spark, data_dir), folder, parameters, seed)
-    return training.score_samples(samples, model.trees())
+    return trees.with_score(samples, model.trees())
 
 
 def train_score_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    system, origin = _resolve(spark, path)
+    if not system.rename(origin, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     system, target = _resolve(spark, path)
     system.create(target, False).close()

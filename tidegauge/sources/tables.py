@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegauge.cluster import session_settings
 from tidegauge.sources import files
 from tidegauge.sources.inputs import SCHEMAS, is_path
 
@@ -15,8 +16,6 @@ PSI_SCHEMA = "feature_index string, psi_between string, psi_score double, ds big
 # Hive's text format with '|' between fields.
 _PSI_TEXT_OPTIONS = {"sep": "|", "nullValue": "\\N", "header": "false"}
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -78,13 +77,9 @@ class PartitionedTable:
 
     def _insert(self, rows: DataFrame) -> None:
         """Inserts match columns by position and take their overwrite mode from the session."""
-        previous = self.spark.conf.get(_OVERWRITE_MODE)
-        self.spark.conf.set(_OVERWRITE_MODE, "dynamic")
-        try:
+        with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             in_order = rows.select(*self.spark.table(self.location).columns)
             in_order.write.insertInto(self.location, overwrite=True)
-        finally:
-            self.spark.conf.set(_OVERWRITE_MODE, previous)
 
 
 def quantile_table(spark: SparkSession, location: str) -> PartitionedTable:

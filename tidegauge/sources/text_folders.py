@@ -4,7 +4,8 @@ import codecs
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from pathlib import PurePosixPath
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -30,7 +31,8 @@ def read_text_folders(spark: SparkSession, root: str, folders: Sequence[str] | N
         "value",
     )
     numbered = with_row_numbers(scan, ["uri"], ["arrival"], "line_no", slices=F.col("split"))
-    below_root = F.substr("uri", F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
+    depth = len(PurePosixPath(urlsplit(files.qualified(spark, root)).path).parts) - 1
+    below_root = F.regexp_replace(F.parse_url("uri", F.lit("PATH")), f"^(/[^/]+){{{depth}}}/", "")
     relative = F.split(F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))), "/", 2)
     text = F.col("value")
     return numbered.select(

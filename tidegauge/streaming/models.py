@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegauge.cluster import session_settings
 from tidegauge.functions.bins import bin_label
+from tidegauge.functions.sparse import TEXT
 from tidegauge.operators.binning import bin_columns
 from tidegauge.operators.ranking import auc_ks, class_counts, counted_rows, merge_class_counts
 from tidegauge.operators.trees import with_score
 from tidegauge.sources.versions import VersionedTable
 from tidegauge.streaming.runner import append_to_table, read_appended, start
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def score_stream(
     samples: DataFrame,
@@ -22,8 +32,9 @@ def score_stream(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each sample's ``score`` and its ``bin`` among the boundaries stored for ``base`` and ``source``."""
-    banded = bin_columns(with_score(samples, trees), ["sample_id", "ds"], ["score"], boundaries, base, source)
-    return append_to_table(banded.select("sample_id", "ds", F.col("value").alias("score"), bin_label()), folder, every)
+    keep = ["sample_id", "ds"]
+    banded = bin_columns(with_score(samples.select(*keep, TEXT), trees), keep, ["score"], boundaries, base, source)
+    return append_to_table(banded.select(*keep, F.col("value").alias("score"), bin_label()), folder, every)
 
 
 def streamed_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +50,8 @@ def _metrics(spark: SparkSession, folder: str) -> VersionedTable:
 def track_auc_ks(scores: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Store every test group's exact AUC and KS after each batch, counting each ``score_id`` once.
 
-    A copy may come at any distance, so the state store remembers every id; at scale, use RocksDB for it. Each
-    batch adds its class counts per score, and the metrics come from those counts, never from earlier rows.
+    A copy may come at any distance, so every id is remembered, in RocksDB rather than in memory. Each batch adds
+    its class counts per score, and the metrics come from those counts, never from earlier rows.
     """
     spark = scores.sparkSession
     counts = VersionedTable(spark, f"{folder}/counts", "test_type string, value double, pos bigint, neg bigint")
@@ -50,8 +61,19 @@ def track_auc_ks(scores: DataFrame, folder: str, every: str | None = None) -> St
         _metrics(spark, folder).add(auc_ks(merge_class_counts(counts.read(), ["test_type"]), ["test_type"]), batch_id)
 
     usable = counted_rows(scores, "score").where(F.isnotnull("test_type"))
-    once = usable.select("score_id", "test_type", "label", "score").dropDuplicates(["score_id"])
-    return start(once.writeStream.foreachBatch(publish), folder, every)
+    once = _first_deliveries(usable.select("score_id", "test_type", "label", "score"))
+    with session_settings(spark, _STATE_ON_DISK):
+        return start(once.writeStream.outputMode("update").foreachBatch(publish), folder, every)
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them overloads no task.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 def current_auc_ks(spark: SparkSession, folder: str) -> DataFrame:
