@@ -1,16 +1,25 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
-from contextlib import contextmanager
+import uuid
+from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import tokenizers
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidegauge.cluster import session_settings
+from tidegauge.operators.enrichment import ChatService
+from tidegauge.operators.lookup import BROADCAST_LIMIT_SETTING
+from tidegauge.sources.chat_clients import StandInClient
 from tidegauge.sources.inputs import SCHEMAS
 
 
@@ -30,6 +39,54 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows), SCHEMAS.get(schema, schema))
 
 
+def packed_rows(spark: SparkSession, months: dict[int, list], source: str = "app") -> DataFrame:
+    """Packed rows of one source, from the feature strings of each month."""
+    rows = [{"features": features, "ds": ds, "source": source} for ds in months for features in months[ds]]
+    return frame(spark, "packed_features", rows)
+
+
+def prompts_of(spark: SparkSession, *texts: str | None) -> DataFrame:
+    return frame(spark, "prompt_id bigint, input_dimension string", list(enumerate(texts)))
+
+
+def evaluate(spark: SparkSession, schema: str, rows: list, expression: Column) -> list:
+    """The expression's value for each row, in order, computed by tasks. A row of one value needs no tuple."""
+    numbered = [(number, *(row if isinstance(row, tuple) else [row])) for number, row in enumerate(rows)]
+    results = frame(spark, f"row_no int, {schema}", numbered).repartition(2).select("row_no", expression)
+    return [value for _, value in sorted(results.collect())]
+
+
+class RecordedCalls:
+    """The stand-in chat service, leaving a file for every call that any task makes."""
+
+    def __init__(self, folder: Path):
+        self.folder = folder
+        folder.mkdir()
+
+    def service(self) -> ChatService:
+        folder = self.folder
+
+        class RecordingClient(StandInClient):
+            def __call__(self, request_body: str) -> tuple[int, str]:
+                (folder / uuid.uuid4().hex).write_bytes(request_body.encode())
+                return super().__call__(request_body)
+
+        return ChatService(RecordingClient, pause_seconds=0)
+
+    def counts(self) -> Counter:
+        """How often each prompt was sent."""
+        return Counter(json.loads(call.read_bytes())["messages"][0]["content"] for call in self.folder.iterdir())
+
+
+def word_tokenizer_json() -> str:
+    """A tokenizer of two words, saved with truncation and padding switched on."""
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "low": 1, "tide": 2}, "?"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.enable_truncation(8)
+    tokenizer.enable_padding(length=8)
+    return tokenizer.to_str()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -73,29 +130,28 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(f.name, f"list of {f.type.value_type}" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(folder, sql)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} are not {_columns(expected)}"
+    assert_same_rows(actual, expected)
 
-    def kind(data_type: pa.DataType) -> str:
-        return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 
-    assert [(f.name, kind(f.type)) for f in actual.schema] == [(f.name, kind(f.type)) for f in expected.schema], (
-        f"{actual.schema}\nis not\n{expected.schema}"
-    )
-    assert_same_rows(actual, expected)
+def data_files(folder: Path) -> dict[str, int]:
+    """The visible files below ``folder``, by relative path, with the time of their last change."""
+    paths = (path for path in folder.rglob("[!._]*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def broadcast_at_most(spark: SparkSession, size: int):
+    """A block in which lookups of more than ``size`` bytes count as too large to broadcast."""
+    return session_settings(spark, {BROADCAST_LIMIT_SETTING: size})

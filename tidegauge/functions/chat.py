@@ -33,14 +33,16 @@ def request_body(prompt: ColumnOrName, model: str = DEFAULT_MODEL) -> Column:
 
 def reply_content(http_status: ColumnOrName, body: ColumnOrName) -> Column:
     """The first choice's text if the status is 200, the body is valid JSON and that text is a string."""
-    # Spark ignores what follows a complete JSON value. Inside an envelope, such a tail is an error.
-    enveloped = F.concat(F.lit('{"replies":['), as_column(body), F.lit('],"closed":true}'))
-    envelope = F.from_json(enveloped, f"replies array<{REPLY_SCHEMA}>, closed boolean", _STRICT_JSON)
+    # Spark ignores what follows a complete JSON value. Inside an envelope, such a tail keeps the parser from
+    # reaching the seal, which is the body's own hash.
+    seal = F.xxhash64(body)
+    enveloped = F.concat(F.lit('{"replies":['), as_column(body), F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.from_json(enveloped, f"replies array<{REPLY_SCHEMA}>, seal bigint", _STRICT_JSON)
 
     def text_of(parsed: Column) -> Column:
         choice = F.get(F.get(parsed["replies"], 0)["choices"], 0)
         content = F.try_variant_get(choice, "$.message.content", "variant")
-        whole = parsed["closed"] & (F.array_size(parsed["replies"]) == 1)
+        whole = (parsed["seal"] == seal) & (F.array_size(parsed["replies"]) == 1)
         return F.when(whole & (F.schema_of_variant(content) == "STRING"), content.cast("string"))
 
     return F.when(as_column(http_status) == HTTP_OK, bind(envelope, text_of))

@@ -60,6 +60,11 @@ def shift_months(key: ColumnOrName, months: Column | int = 0, pattern: str | Non
     return format_day(F.add_months(month_start(key), months), pattern)
 
 
+def month_of(key: ColumnOrName) -> Column:
+    """The month key of a month or day key."""
+    return F.when(date_of(key).isNotNull(), as_column(key).cast("string").substr(1, 6))
+
+
 def month_end(key: ColumnOrName, pattern: str | None = DAY_KEY) -> Column:
     """The last day of the month of a month or day key."""
     return format_day(F.last_day(date_of(key)), pattern)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.cluster import materialize
 from tidegauge.functions.packed import feature_name
+from tidegauge.operators.binning import column_values
 from tidegauge.operators.lookup import join_lookup
-from tidegauge.operators.packed import explode_features, lengths_from_positions, require_one_dimension
+from tidegauge.operators.packed import DimensionError, explode_features, lengths_from_positions, require_one_dimension
 from tidegauge.operators.quantiles import exact_quantiles, sketched_quantiles
 from tidegauge.sources.tables import quantile_table
 from tidegauge.sources.versions import VersionedTable
@@ -17,6 +18,9 @@ METHODS = {"exact": exact_quantiles, "sketch": sketched_quantiles}
 
 _PARTITION = ["ds", "source"]
 
+# Stored boundaries are finite 32-bit floats.
+_LARGEST_FLOAT = 3.4028234e38
+
 
 def _learn(packed: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
     if method not in METHODS:
@@ -46,6 +50,22 @@ def store_quantiles(packed: DataFrame, table: str, ds: int, source: str, method:
     return read_quantiles(packed.sparkSession, table, ds, source)
 
 
+def store_column_quantiles(month: DataFrame, columns: Sequence[str], table: str, ds: int, source: str) -> DataFrame:
+    """Like :func:`store_quantiles` for the numeric ``columns`` of one month of a wide table, such as model scores."""
+    learned = materialize(exact_quantiles(column_values(month, [], columns), ["feature"]))
+    if learned.isEmpty():
+        raise DimensionError(f"source {source!r} in {ds} has no rows")
+    largest = F.lit(_LARGEST_FLOAT)
+    partition = learned.select(
+        F.col("feature").alias("feature_index"),
+        F.transform("quantiles", lambda edge: F.greatest(F.least(edge, largest), -largest)).alias("quantiles"),
+        F.lit(ds).alias("ds"),
+        F.lit(source).alias("source_name"),
+    )
+    quantile_table(month.sparkSession, table).replace_partitions(partition)
+    return read_quantiles(month.sparkSession, table, ds, source)
+
+
 def recompute_month(packed: DataFrame, table: str, ds: int, method: str = "exact") -> DataFrame:
     """Replace one month's partitions for every source that has features then, and return the whole table.
 

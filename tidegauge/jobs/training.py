@@ -56,7 +56,7 @@ def train_score_evaluate(
         model, _ = train_classifier(training, f"{folder}/model", parameters, seed)
     scored = VersionedTable(spark, f"{folder}/scores", _SCORED_SCHEMA).add(with_score(later, model.trees()))
     means = mean_over_groups(evaluate_groups(scored)).first()
-    return scored.withColumns({name: F.lit(means[name]).cast("double") for name in ("avg_auc", "avg_ks")})
+    return scored.select("*", *[F.lit(means[name]).cast("double").alias(name) for name in ("avg_auc", "avg_ks")])
 
 
 def search_parameters(
@@ -87,7 +87,8 @@ def search_parameters(
     aucs = [measured.get(number, 0.0) for number in range(len(settings))]
     best = min(range(len(settings)), key=lambda n: (-aucs[n], settings[n].max_depth, settings[n].learning_rate))
     save_model(models[best], folder)
-    return scored.withColumns({"valid_auc": F.get(F.lit(aucs), "setting"), "is_best": F.col("setting") == best})
+    valid_auc, is_best = F.get(F.lit(aucs), "setting"), F.col("setting") == best
+    return scored.select("*", valid_auc.alias("valid_auc"), is_best.alias("is_best"))
 
 
 def walk_forward(

@@ -49,16 +49,21 @@ def packed_bin_counts(packed: DataFrame, quantile_table: DataFrame, base: int) -
     return count_bins(bin_packed(packed, quantile_table, base, ["ds"]), ["source", "ds", "position"])
 
 
+def column_values(wide: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per cell of ``columns``: ``keep``, the column's name as ``feature`` and its finite or null ``value``."""
+    numbers = wide.select(*keep, *[finite_or_null(F.col(name).cast("double")).alias(name) for name in columns])
+    return numbers.unpivot(list(keep), list(columns), "feature", "value")
+
+
 def bin_columns(
     wide: DataFrame, keep: Sequence[str], columns: Sequence[str], quantile_table: DataFrame, base: int, source: str
 ) -> DataFrame:
-    """One row per cell of ``columns``, as ``feature``, ``value`` and ``bin_no``; non-finite reads as null.
+    """:func:`column_values` with ``bin_no``.
 
     Boundaries are those stored under the column's name for the month ``base`` and ``source``.
     """
-    numbers = wide.select(*keep, *[finite_or_null(F.col(name).cast("double")).alias(name) for name in columns])
     stored = quantile_table.where((F.col("ds") == base) & (F.col("source_name") == source))
-    cells = numbers.unpivot(list(keep), list(columns), "feature", "value")
+    cells = column_values(wide, keep, columns)
     return with_bins(cells, stored.withColumnRenamed("feature_index", "feature"), ["feature"])
 
 

@@ -11,6 +11,9 @@ BROADCAST_LIMIT_SETTING = "spark.tidegauge.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Hashing may put several pieces of a split key into one task, so the pieces are kept small.
+_PIECES_PER_TASK = 16
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the library sends to every executor at once."""
@@ -47,7 +50,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     tasks = task_count(rows.sparkSession)
     frequent = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(tasks)
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    hot = F.broadcast(materialize(frequent.select(*on, F.ceil(share * tasks).alias("_ways"))))
+    hot = F.broadcast(materialize(frequent.select(*on, F.ceil(share * tasks * _PIECES_PER_TASK).alias("_ways"))))
     ways = F.coalesce("_ways", F.lit(1))
     salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
     left = salted.join(hot, on, "left").withColumn("_salt", F.pmod("_salt", ways))

@@ -86,7 +86,7 @@ def dimension_report(packed: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys)
         return F.min("field_count").over(group) == F.max("field_count").over(group)
 
-    return counts.withColumns({"month_uniform": agree("source", "ds"), "source_uniform": agree("source")})
+    return counts.select("*", agree("source", "ds").alias("month_uniform"), agree("source").alias("source_uniform"))
 
 
 def usual_dimensions(packed: DataFrame, keys: Sequence[str]) -> DataFrame:

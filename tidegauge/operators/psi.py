@@ -22,7 +22,7 @@ Period = Column | int | str
 def bin_shares(counts: DataFrame, keys: Sequence[str], period: str = "ds") -> DataFrame:
     """Add ``all_cnt``, the feature's values in the period, and the bin's ``ratio`` of them."""
     total = F.sum("cnt").over(Window.partitionBy(*keys, period))
-    return counts.repartition(*keys).withColumns({"all_cnt": total, "ratio": F.col("cnt") / total})
+    return counts.repartition(*keys).select("*", total.alias("all_cnt"), (F.col("cnt") / total).alias("ratio"))
 
 
 def _sum_terms(shares: DataFrame, keys: Sequence[str], period: str, base_ratio: Column) -> DataFrame:

@@ -82,14 +82,11 @@ def with_running_sums(
     # Each slice opens with one extra row that brings in the earlier slices' sums and the group's totals.
     so_far = Window.partitionBy(*keys, "_slice").orderBy(F.desc_nulls_last("_opener"), *order)
     sums = {f"{name}_through": F.sum(name).over(so_far) for name in amounts}
-    totals = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in amounts}
-    return (
-        sliced.unionByName(openers, allowMissingColumns=True)
-        .withColumns(sums | totals)
-        .where(F.isnull("_opener"))
-        .drop("_slice", "_opener")
-        .withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in amounts})
-    )
+    sums |= {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in amounts}
+    # The union has widened the amounts to the type of their sums.
+    own = [F.col(name).cast(rows.schema[name].dataType) if name in amounts else name for name in rows.columns]
+    both = sliced.unionByName(openers, allowMissingColumns=True)
+    return both.withColumns(sums).where(F.isnull("_opener")).select(*own, *sums)
 
 
 def with_row_numbers(

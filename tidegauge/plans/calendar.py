@@ -41,7 +41,7 @@ def month_last_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's last Sunday, Monday and so on, with the scores dated then, to choose a snapshot day."""
     per_key = load(spark, data_dir, "model_scores").groupBy("date_key").count()
     return (
-        per_key.withColumn("month_key", dates.format_day(dates.date_of("date_key"), dates.MONTH_KEY))
+        per_key.withColumn("month_key", dates.month_of("date_key"))
         .where(F.isnotnull("month_key"))
         .withColumn("day_of_week", F.explode(F.sequence(F.lit(0), F.lit(7))))
         .withColumn("day_key", dates.last_weekday("month_key", F.col("day_of_week")))

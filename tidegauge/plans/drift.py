@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.cluster import new_run_folder, spread
 from tidegauge.functions.bins import bin_label
-from tidegauge.functions.dates import MONTH_KEY, date_of, format_day
+from tidegauge.functions.dates import month_of
 from tidegauge.functions.month_windows import list_compare_months
 from tidegauge.functions.packed import feature_name
 from tidegauge.jobs.drift import merge_delivery, set_up_monitoring, store_monthly_psi
@@ -118,12 +118,20 @@ def score_bin_rows(spark: SparkSession, data_dir: str, base: int = BASE_MONTH) -
     return banded.select("score_id", "feature", "value", bin_label())
 
 
+def _score_drift(spark: SparkSession, data_dir: str, base: int, months: int, wide: bool) -> DataFrame:
+    scores = load(spark, data_dir, "model_scores").withColumn("ds", month_of("date_key").cast("bigint"))
+    compared, edges = list_compare_months(base, base, months), load(spark, data_dir, "bin_edges")
+    return drift.column_drift(scores, SCORE_COLUMNS, "ds", base, compared, edges, SCORE_SOURCE, wide)
+
+
 def score_psi_monthly(spark: SparkSession, data_dir: str, base: int = BASE_MONTH, months: int = 25) -> DataFrame:
     """The drift of both models' scores in each of the ``months`` after a base month."""
-    month = format_day(date_of("date_key"), MONTH_KEY).cast("bigint")
-    scores = load(spark, data_dir, "model_scores").withColumn("ds", month)
-    compared = list_compare_months(base, base, months)
-    return drift.column_drift(scores, SCORE_COLUMNS, "ds", base, compared, load(spark, data_dir, "bin_edges"), SCORE_SOURCE)
+    return _score_drift(spark, data_dir, base, months, wide=False)
+
+
+def score_psi_wide(spark: SparkSession, data_dir: str, base: int = BASE_MONTH, months: int = 25) -> DataFrame:
+    """Both models' score drift side by side, with a row per model and a column per month."""
+    return _score_drift(spark, data_dir, base, months, wide=True)
 
 
 def score_psi_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:

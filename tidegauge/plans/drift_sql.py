@@ -9,6 +9,7 @@ from tidegauge.plans.shared_sql import (
     FIELD_COUNT,
     FIELDS,
     PSI_TERM,
+    SCORE_CELLS,
     bin_of,
     deciles_of,
     fields_of,
@@ -201,14 +202,8 @@ GROUP BY ALL
 
 _BINNED_SCORES = f"""(
     SELECT score_id, date_key, feature, value, {bin_of("value", "quantiles")} AS bin
-    FROM (
-        SELECT *, CASE WHEN isfinite(cell) THEN cell END AS value
-        FROM (
-            SELECT score_id, date_key, unnest(['score', 'challenger_score']) AS feature,
-                   unnest([score, challenger_score]) AS cell
-            FROM model_scores
-        )
-    ) LEFT JOIN bin_edges ON ds = 202305 AND source_name = 'model_scores' AND feature_index = feature)"""
+    FROM {SCORE_CELLS}
+    LEFT JOIN bin_edges ON ds = 202305 AND source_name = 'model_scores' AND feature_index = feature)"""
 
 SCORE_BIN_ROWS = f"SELECT score_id, feature, value, bin FROM {_BINNED_SCORES}"
 
@@ -222,6 +217,13 @@ LEFT JOIN (FROM shares WHERE ds = 202305) AS b USING (feature, bin)
 GROUP BY ALL
 """
 
+_SCORE_COMPARISONS = [f"psi_202305_{ds}" for ds in range(202306, 202507) if 1 <= ds % 100 <= 12]
+
+SCORE_PSI_WIDE = f"""
+SELECT feature, {", ".join(f"max(psi_score) FILTER (psi_between = '{name}') AS {name}" for name in _SCORE_COMPARISONS)}
+FROM ({SCORE_PSI_MONTHLY}) GROUP BY feature
+"""
+
 SCORE_PSI_WEEK_OVER_WEEK = f"""
 WITH dated AS (
     SELECT test_type, {DAY} AS scored_on, CASE WHEN isfinite(score) THEN score END AS value

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.dates import MONTH_KEY, date_of, format_day
+from tidegauge.functions.dates import month_of
 from tidegauge.operators import ranking
 from tidegauge.sources.inputs import load
 
@@ -37,7 +37,7 @@ def grouped_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_grouped_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test groups' mean AUC and KS month by month, to follow a model's decay."""
     keys = ["month_key", *_GROUP]
-    dated = _grouped_scores(spark, data_dir).withColumn("month_key", format_day(date_of("date_key"), MONTH_KEY))
+    dated = _grouped_scores(spark, data_dir).withColumn("month_key", month_of("date_key"))
     metrics = ranking.auc_ks(ranking.class_counts(dated, keys), keys).where(F.isnotnull("month_key"))
     return ranking.mean_over_groups(metrics, ["month_key"]).select(
         "month_key", "row_count", "groups_used", "avg_auc", "avg_ks"

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import new_run_folder, spread
+from tidegauge.functions.dates import month_of
 from tidegauge.functions.packed import feature_name
-from tidegauge.jobs.quantiles import backfill_quantiles, recompute_month, store_quantiles
+from tidegauge.jobs.quantiles import backfill_quantiles, recompute_month, store_column_quantiles, store_quantiles
 from tidegauge.operators.drift import FEATURE, FEATURE_MONTH
 from tidegauge.operators.packed import explode_features
 from tidegauge.operators.quantiles import exact_quantiles, trailing_quantiles
-from tidegauge.plans.defaults import BASE_MONTH, MAIN_SOURCE, NEW_BASE_MONTH
+from tidegauge.plans.defaults import BASE_MONTH, MAIN_SOURCE, NEW_BASE_MONTH, SCORE_COLUMNS, SCORE_SOURCE
 from tidegauge.sources.inputs import load
 from tidegauge.sources.tables import quantile_table
 
@@ -25,6 +26,20 @@ def feature_quantiles_job(
     return store_quantiles(load(spark, data_dir, "packed_features"), new_run_folder(spark, "quantiles"), ds, source)
 
 
+def feature_quantiles_sketch_job(
+    spark: SparkSession, data_dir: str, ds: int = BASE_MONTH, source: str = MAIN_SOURCE
+) -> DataFrame:
+    """Store deciles from sketches, which shuffle less than exact counts when nearly all values are distinct."""
+    packed = load(spark, data_dir, "packed_features")
+    return store_quantiles(packed, new_run_folder(spark, "quantiles"), ds, source, method="sketch")
+
+
+def score_quantiles_job(spark: SparkSession, data_dir: str, ds: int = BASE_MONTH) -> DataFrame:
+    """Store the deciles of both models' scores in one month, for score drift and score bands to use."""
+    month = load(spark, data_dir, "model_scores").where(month_of("date_key") == str(ds))
+    return store_column_quantiles(month, SCORE_COLUMNS, new_run_folder(spark, "quantiles"), ds, SCORE_SOURCE)
+
+
 def feature_deciles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact deciles of every feature in every month."""
     return exact_quantiles(_monthly_values(spark, data_dir), FEATURE_MONTH).select(

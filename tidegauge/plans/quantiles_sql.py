@@ -1,6 +1,6 @@
 """The results of the quantile queries, stated in DuckDB SQL."""
 
-from tidegauge.plans.shared_sql import FIELD_COUNT, FIELDS, deciles_of, month_after
+from tidegauge.plans.shared_sql import DATE_OR_MONTH, FIELD_COUNT, FIELDS, SCORE_CELLS, deciles_of, month_after
 
 FEATURE_DECILES_EXACT = f"SELECT * FROM {deciles_of(FIELDS, 'source, ds, feature_index')}"
 
@@ -10,6 +10,14 @@ STORED_DECILES = f"""(
 
 FEATURE_QUANTILES_JOB = f"SELECT * FROM {STORED_DECILES} WHERE ds = 202305 AND source_name = 'app_usage'"
 
+SCORE_QUANTILES_JOB = f"""
+WITH in_month AS (FROM {SCORE_CELLS} WHERE strftime({DATE_OR_MONTH}, '%Y%m') = '202305')
+SELECT feature AS feature_index,
+       list_transform(deciles, lambda edge: greatest(least(edge, 3.4028234e38), -3.4028234e38))::FLOAT[] AS quantiles,
+       202305::BIGINT AS ds, 'model_scores' AS source_name
+FROM {deciles_of("in_month", "feature")}
+"""
+
 QUANTILE_PARTITION_OVERWRITE = f"""
 WITH fresh AS (SELECT * FROM {STORED_DECILES} WHERE ds = 202401)
 SELECT * FROM fresh

@@ -92,6 +92,15 @@ MONTH_START = "make_date(ds // 100, ds % 100, 1)"
 DELAY = f"date_diff('day', last_day({MONTH_START}), loaded_at::DATE)"
 
 
+SCORE_CELLS = """(
+    SELECT *, CASE WHEN isfinite(cell) THEN cell END AS value
+    FROM (
+        SELECT score_id, date_key, unnest(['score', 'challenger_score']) AS feature,
+               unnest([score, challenger_score]) AS cell
+        FROM model_scores
+    ))"""
+
+
 def month_after(months: str) -> str:
     """``ds`` moved by a number of months."""
     return f"strftime({MONTH_START} + to_months(({months})::INTEGER), '%Y%m')::BIGINT"

@@ -37,20 +37,25 @@ def is_path(location: str) -> bool:
     return "/" in location
 
 
-def read_input(spark: SparkSession, location: str, kind: str) -> DataFrame:
-    """Read a Parquet path or a catalog table with the schema of ``kind``. Columns it lacks read as null."""
-    if is_path(location):
-        return spark.read.schema(SCHEMAS[kind]).parquet(location)
-    table = spark.table(location)
-    present = {name.lower() for name in table.columns}
+def read_catalog_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
+    """A table or view in the columns and types of ``schema``. Columns that it lacks read as null."""
+    table = spark.table(name)
+    present = {column.lower() for column in table.columns}
     return table.select(
         *[
             (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(SCHEMAS[kind])
+            for field in StructType.fromDDL(schema)
         ]
     )
 
 
+def read_input(spark: SparkSession, location: str, kind: str) -> DataFrame:
+    """Read a Parquet path or a catalog table with the schema of ``kind``."""
+    if is_path(location):
+        return spark.read.schema(SCHEMAS[kind]).parquet(location)
+    return read_catalog_table(spark, location, SCHEMAS[kind])
+
+
 def load(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Read ``{data_dir}/{kind}.parquet``."""
     return read_input(spark, f"{data_dir}/{kind}.parquet", kind)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidegauge.cluster import session_settings
 from tidegauge.sources import files
-from tidegauge.sources.inputs import SCHEMAS, is_path
+from tidegauge.sources.inputs import SCHEMAS, is_path, read_catalog_table
 
 PSI_SCHEMA = "feature_index string, psi_between string, psi_score double, ds bigint, source string"
 
@@ -51,14 +51,17 @@ class PartitionedTable:
             return files.exists(self.spark, self.location)
         return self.spark.catalog.tableExists(self.location)
 
-    def read(self) -> DataFrame:
+    def read(self, required: bool = False) -> DataFrame:
+        """All rows. A table that has not been written yet has none, or is an error if it is ``required``."""
         if not self.exists():
+            if required:
+                raise FileNotFoundError(f"there is no table at {self.location}")
             return empty_frame(self.spark, self.schema)
         if is_path(self.location):
             reader = self.spark.read.schema(self.schema).options(**self.options)
             rows = reader.load(files.literal_pattern(self.location), self.format)
         else:
-            rows = self.spark.table(self.location)
+            rows = read_catalog_table(self.spark, self.location, self.schema)
         # Spark stores an empty partition value as null.
         return conform(rows, self.schema).fillna("", list(self.partition_by))
 

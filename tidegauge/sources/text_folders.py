@@ -44,12 +44,14 @@ def read_text_folders(spark: SparkSession, root: str, folders: Sequence[str] | N
 
 
 def write_text_folders(lines: DataFrame, root: str, order: str = "line_no") -> None:
-    """Write ``text`` to ``{root}/{folder}/{file_name}`` in ``order``, each line ended by a line feed.
+    """Write ``text`` to ``{root}/{folder}/{file_name}`` in ``order``, each line ended by a line feed. ``root`` is new.
 
     Spark sorts the lines and writes them as parts of even size in the shared folder. Only the last step, which
     streams a file's finished parts together byte by byte, works file by file.
     """
     spark = lines.sparkSession
+    if files.exists(spark, root):
+        raise FileExistsError(f"{root} exists already")
     staging = new_run_folder(spark, "text-parts")
     in_order = ["folder", "file_name", order]
     (
