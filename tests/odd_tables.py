@@ -15,22 +15,23 @@ NAN, INF = float("nan"), float("inf")
 FIELDS = [
     *"0 7 007 -3 +4 3.7 -2.9 6. .5 . -. +.5 -.5 -0 - + -- 5- 1-2 .. 1.2.3 1.x 1e3 1.5e3 5L 1,200 0x1F nan １２ ٣".split(),
     *"16777217 999999999 2147483647 2147483647.9 2147483648 -2147483648 -2147483648.9 -2147483649".split(),
-    *["", " ", "\t", " 5 ", "\t8\n", "\x0b9\x0c", "8\r", "1 2", "- 1", "\x005", "5\x1f", "5\xa0", "9" * 400, "0" * 40 + "1"],
+    *["", " ", "\t", " 5 ", "\t8\n", "\x0b9\x0c", "8\r", "1 2", "- 1", "\x005", "5\x1f", "5\xa0"],
+    *["9" * 400, "0" * 40 + "1"],
 ]
-SPARSE_KEYS = ["a", "A", "b", "", "2", "10", "7", "007", "é", "é", "～", "😀", "t\tab", "new\nline", "ａ：b"]
+SPARSE_KEYS = ["a", "A", "b", "", "2", "10", "7", "007", "é", "e\u0301", "～", "😀", "t\tab", "new\nline", "ａ：b"]
 SPARSE_VALUES = [
     *"1 1 2 3 0 0.0 0.00 -0 +0 .5 3. -1.5 1e-3 1E2 0.000001 1e999 1e-999 NaN inf 1d 0x10 1_0 . e5 ١ 1:2".split(),
     *["", "1\t", "1\n"],
 ]
 DATE_KEYS = [
     *"20230501 20230508 20230515 20230601 20230608 202305 202306 20240229 20240307 202412 20250630".split(),
-    *"20230229 20231301 202313 20230100 10000101 09991231 99991231 15821010 2023051 202305011 2023-05-01 ２０２３０５".split(),
-    *[None, "", " 20230501", "20230501 ", "20230501\n", "202305\n"],
+    *"20230229 20231301 202313 20230100 10000101 09991231 99991231 15821010 2023051 202305011 2023-05-01".split(),
+    *[None, "", "２０２３０５", " 20230501", "20230501 ", "20230501\n", "202305\n"],
 ]
 SCORES = [0.0, -0.0, 0.1, 0.5, 0.5, 0.9, -1e308, 1e308, 5e-324, NAN, INF, -INF, None]
 GROUPS = ["main", "main", "main", "Main", "main ", "", None, "small"]
 LABELS = [0, 0, 0, 1, 1, 1, -1, 2, None]
-TEXT_PARTS = ["a", "b", "ab", " ", "  ", "\t", '"', "\\", "é", "é", "汉", "😀", " ", "\x85", "﻿", ".*", "\x01"]
+TEXT_PARTS = ["a", "b", "ab", " ", "  ", "\t", '"', "\\", "é", "e\u0301", "汉", "😀", "\u2028", "\x85", "\ufeff", ".*", "\x01"]
 
 _MONTHS = [202304, 202305, 202306, 202308, 202312, 202401, 202402, 202404]
 _WIDTHS = {"app_usage": [3], "device": [8, 8, 8, 2, 9], "": [1], "a/b=c %20": [2], "007": [2, 3]}

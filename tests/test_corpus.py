@@ -56,6 +56,11 @@ def test_a_large_file_makes_the_round_trip_through_many_tasks(spark, tmp_path):
         assert tuples(read_text_folders(spark, str(tmp_path / "root"))) == rows
 
 
+def test_an_empty_corpus_makes_the_round_trip(spark, tmp_path):
+    write_text_folders(frame(spark, LINES, []), str(tmp_path / "root"))
+    assert tuples(read_text_folders(spark, str(tmp_path / "root"))) == []
+
+
 def test_the_writer_leaves_an_existing_folder_alone(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_text_folders(frame(spark, LINES, [("train", "a.txt", 0, "x")]), str(tmp_path))
@@ -70,6 +75,11 @@ def test_pieces_match_longest_first(spark, pieces, limit):
     assert tuples(tokenized) == [(line, ids, [1] * len(ids)) for line, ids in enumerate(expected)]
 
 
+def test_a_long_chain_of_prefixes_still_matches_longest_first(spark):
+    tokenizer = piece_tokenizer(frame(spark, "token_pieces", [(" " * size, size) for size in range(2, 1200)]))
+    assert tuples(tokenizer(frame(spark, "text string", [(" " * 1300,)]))) == [([1, 1199, 101], [1, 1, 1])]
+
+
 def test_every_list_of_a_pretrained_tokenizer_is_kept_and_packed(spark):
     def encode(texts: list[str]) -> dict:
         return {"input_ids": [list(t.encode()) for t in texts], "places": [list(range(len(t))) for t in texts]}

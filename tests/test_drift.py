@@ -8,7 +8,7 @@ from tidegauge.functions.bins import bin_label, bin_number
 from tidegauge.jobs.drift import merge_delivery, set_up_monitoring, store_monthly_psi
 from tidegauge.jobs.drift_requests import request_ledger, run_requests
 from tidegauge.operators.binning import packed_bin_counts
-from tidegauge.operators.drift import wide_report
+from tidegauge.operators.drift import column_drift, wide_report
 from tidegauge.operators.packed import DimensionError
 
 MONTHS = {202301: ["1", "1", "3", "7", ""], 202302: ["1", "3", "3", "9"]}
@@ -56,6 +56,21 @@ def test_the_wide_report_can_be_sorted(spark, edges):
     assert len(names) == 13 and names == sorted(names)
 
 
+def test_columns_drift_by_text_periods_and_are_reported_without_rows(spark, edges):
+    rows = [(str(ds), brute_force.parse_int(field)) for ds in MONTHS for field in MONTHS[ds]]
+    for present, score in ((rows, PSI), ([], None)):
+        table = frame(spark, "month string, num0 int", present)
+        report = column_drift(table, ["num0"], "month", 202301, [202302], edges, "app")
+        assert_same_rows(report, [("num0", "psi_202301_202302", score)])
+
+
+@pytest.mark.parametrize("far_position", [9, 2**31 - 1])
+def test_features_between_stored_lists_have_no_boundaries(spark, far_position):
+    stored = frame(spark, "bin_edges", [(f"num{i}", [1.0] * (i % 5), 202301, "app") for i in (1, 4, far_position)])
+    counts = packed_bin_counts(packed_rows(spark, {202301: ["1_1_1_1_1_1"]}), stored, 202301)
+    assert tuples(counts.select("position", "bin_no")) == list(enumerate([-1, 1, -1, -1, 4, -1]))
+
+
 def test_scores_are_stored_as_one_delimited_file_per_partition(spark, edges, tmp_path):
     packed = packed_rows(spark, MONTHS)
     store_monthly_psi(packed, edges, str(tmp_path), 202302, "app", 202303, 0)

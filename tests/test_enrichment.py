@@ -57,7 +57,8 @@ def test_only_errors_are_retried_and_reading_answers_makes_no_calls(spark, tmp_p
 
 def test_the_prompt_builder_shapes_what_is_sent(spark):
     service = replace(STAND_IN, build_prompt=lambda text: F.concat(F.lit("Name "), text))
-    assert tuples(ask(prompts_of(spark, "one"), service).select("input_dimension", "response")) == [("one", "Re:Nameone")]
+    answers = ask(prompts_of(spark, "one"), service)
+    assert tuples(answers.select("input_dimension", "response")) == [("one", "Re:Nameone")]
 
 
 def test_retries_wait_for_the_pause(spark):

@@ -42,12 +42,14 @@ def test_sketched_quantiles_keep_their_rank_error(spark, groups):
 
 def test_quantile_bins_count_the_boundaries_passed(spark, groups):
     edges = {name: brute_force.deciles(values) for name, values in groups.items()}
-    for name, value, _, bin_no in tuples(with_quantile_bins(value_counts(values_of(spark, groups), ["name"]), ["name"])):
+    counts = value_counts(values_of(spark, groups), ["name"])
+    for name, value, _, bin_no in tuples(with_quantile_bins(counts, ["name"])):
         assert bin_no == (-1 if value is None else sum(edge <= value for edge in edges[name]))
 
 
 def test_the_sketch_job_stores_boundaries_near_the_deciles(spark, odd_dir):
-    sql = f"SELECT feature_index, list(value::FLOAT) FROM {FIELDS} WHERE ds = 202305 AND source = 'app_usage' GROUP BY 1"
+    month = f"(FROM {FIELDS} WHERE ds = 202305 AND source = 'app_usage')"
+    sql = f"SELECT feature_index, list(value::FLOAT) FROM {month} GROUP BY ALL"
     for folder in (odd_dir, data_dir("sf0.01")):
         stored = tuples(feature_quantiles_sketch_job(spark, folder).select("feature_index", "quantiles"))
         for (name, boundaries), (same_name, values) in zip(stored, tuples(run_sql(folder, sql)), strict=True):

@@ -9,7 +9,7 @@ from tests.odd_tables import sparse_text
 from tests.support import evaluate, frame, tuples
 from tidegauge.functions.sparse import entries, ml_vector, rejected_tokens
 from tidegauge.jobs.encoding import dictionary_table, refresh_dictionary, save_dictionary, save_matrix
-from tidegauge.operators.sparse import build_dictionary, encode_vectors
+from tidegauge.operators.sparse import build_dictionary, encode_vectors, key_auc_ks
 
 
 def samples(spark, *texts: str | None):
@@ -46,6 +46,11 @@ def test_vectors_use_code_point_order_and_keep_explicit_zeros(spark):
     ]
 
 
+def test_a_key_with_one_value_in_every_sample_cannot_be_judged(spark):
+    rows = [(1, None, 202301, "always:1 often:1", 1), (2, None, 202301, "always:1", 0)]
+    assert tuples(key_auc_ks(frame(spark, "train_samples", rows))) == [("always", 2, 0, -1), ("often", 1, 1, 1)]
+
+
 def test_a_refresh_keeps_the_old_dictionary_readable(spark, tmp_path):
     save_dictionary(samples(spark, "b:1 d:1 d:2"), str(tmp_path))
     moves = refresh_dictionary(samples(spark, "a:1 d:1"), str(tmp_path))

@@ -95,7 +95,8 @@ def test_training_tells_zero_from_absent_stops_early_and_saves_the_best_round(sp
     "rows", [[], [("a:1", 1)], [("a:1", 0), ("a:2", 0)] * 5, [(None, 0), ("", 1)] * 5], ids=lambda rows: str(rows[:2])
 )
 def test_samples_with_nothing_to_learn_still_give_a_model(spark, tmp_path, rows):
-    model, samples = training.train_classifier(samples_of(spark, [(202301, *row) for row in rows]), str(tmp_path), QUICK)
+    samples = samples_of(spark, [(202301, *row) for row in rows])
+    model, _ = training.train_classifier(samples, str(tmp_path), QUICK)
     scores = [row.score for row in with_score(samples, model.trees()).collect()]
     assert len(scores) == len(rows) and all(0 < score < 1 for score in scores)
 

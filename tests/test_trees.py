@@ -40,6 +40,11 @@ def test_a_model_without_trees_gives_even_odds(spark):
     assert tuples(auc_by_round(samples, trees)) == []
 
 
+def test_rounds_without_labelled_samples_cannot_be_judged(spark):
+    trees = frame(spark, "model_trees", [(tree, 0, None, 0.0, True, 0.1) for tree in range(2)])
+    assert tuples(auc_by_round(frame(spark, SAMPLES, [(1, None, "a:1")]), trees)) == [(1, 0.0), (2, 0.0)]
+
+
 def test_extreme_margins_stay_probabilities(spark):
     nodes = [(0, 0, "a", 1.0, True, 0.0), (0, 1, None, 0.0, True, -1e300), (0, 2, None, 0.0, True, 1e300)]
     samples, trees = frame(spark, SAMPLES, [(1, 0, None), (2, 1, "a:1")]), frame(spark, "model_trees", nodes)

@@ -28,16 +28,16 @@ def parse_int(field: ColumnOrName) -> Column:
     """Read a plain decimal, cut toward zero, as a 32-bit integer.
 
     Blanks, words, exponents and overflows give null, with or without ANSI mode. Regular expressions and failing
-    casts are both slow, so short plain numbers, which are nearly all fields, are settled without either.
+    casts are both slow, so blanks and short runs of digits, which are nearly all fields, are settled without either.
     """
     text = as_column(field)
     size, whole = F.octet_length(text), F.substring_index(text, ".", 1)
-    plain = F.btrim(text, F.lit(string.digits)).isin("", "-", ".") & ~text.startswith(".")
-    fits = F.abs(whole.try_cast("double")) <= 2.0**31
+    only_digits = F.octet_length(F.ltrim(text, F.lit(string.digits))) == 0
+    may_fit = (size <= 9) | (F.abs(whole.try_cast("double")) <= 2.0**31)
     return (
         F.when(size <= 1, F.when((text >= "0") & (text <= "9"), text.try_cast("int")).when(text == ".", 0))
-        .when((size <= 9) & plain, whole.try_cast("int"))
-        .when(text.rlike(_WITH_WHOLE_PART) & fits, whole.try_cast("int"))
+        .when((size <= 9) & only_digits, text.try_cast("int"))
+        .when(text.rlike(_WITH_WHOLE_PART) & may_fit, whole.try_cast("int"))
         .when(text.rlike(_FRACTION_ONLY), 0)
     )
 

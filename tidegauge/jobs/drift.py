@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tidegauge.cluster import materialize
 from tidegauge.functions.month_windows import DEFAULT_FURTHER_MONTHS, DEFAULT_START, list_compare_months
-from tidegauge.functions.packed import feature_name, feature_position
+from tidegauge.functions.packed import feature_name
 from tidegauge.jobs.quantiles import read_quantiles, store_quantiles
-from tidegauge.operators.binning import count_bins, packed_bin_counts, with_bins
+from tidegauge.operators.binning import bin_packed, count_bins, packed_bin_counts
 from tidegauge.operators.drift import FEATURE_MONTH
-from tidegauge.operators.packed import explode_features, require_one_dimension
+from tidegauge.operators.packed import require_one_dimension
 from tidegauge.operators.psi import psi_long
 from tidegauge.sources.tables import psi_table
 from tidegauge.sources.versions import VersionedTable
@@ -34,9 +34,8 @@ def store_monthly_psi(
     if not months:
         raise ValueError(f"{start} and the {further_months} months after it hold no month after {base}")
     needed = (F.col("ds") == base) | F.col("ds").between(months[0], months[-1])
-    values = explode_features(packed.where(needed & (F.col("source") == source)), ["ds"])
-    own = boundaries.where((F.col("ds") == base) & (F.col("source_name") == source))
-    binned = with_bins(values, own.select(feature_position(), "quantiles"), ["position"])
+    rows = packed.where(needed & (F.col("source") == source))
+    binned = bin_packed(rows, boundaries.where(F.col("source_name") == source), base, ["ds"])
     counts = materialize(count_bins(binned, ["ds", "position"]))
     positions = counts.groupBy("position").agg(F.sum("cnt").alias("row_count"))
     require_one_dimension(positions, f"source {source!r} in {base} and {months[0]} to {months[-1]}")

@@ -28,21 +28,26 @@ def run_requests(
     that it would replace at once are not computed. The requests of a step share their passes over the rows
     and enter the ledger only after their scores are written, so a stop costs at most one step.
     """
+    if requests_per_step < 1:
+        raise ValueError("requests_per_step must be at least 1")
     spark = requests.sparkSession
     stored, ledger = psi_table(spark, table), request_ledger(spark, ledger_folder)
-    waiting = requests.join(ledger.read(), "run_id", "left_anti").count()
-    for _ in range(0, waiting, requests_per_step):
+    while True:
         finished = ledger.read()
-        step = requests.join(finished, "run_id", "left_anti").orderBy("run_id").limit(requests_per_step)
-        reviewed = materialize(review_requests(step, packed))
-        owners = (
-            reviewed.select(*finished.columns)
-            .unionByName(finished)
-            .where(F.isnull("refusal"))
-            .groupBy("base", "source")
-            .agg(F.max("run_id").alias("run_id"))
-        )
-        accepted = materialize(reviewed.join(owners.select("run_id"), "run_id"))
-        stored.replace_partitions(requested_psi(accepted, packed, boundaries))
-        ledger.add(reviewed)
-    return stored.read()
+        step = requests.join(finished, "run_id", "left_anti").orderBy("run_id").limit(requests_per_step).toArrow()
+        if step.num_rows:
+            # Naming the step's sources and first month lets the scans skip all other partitions.
+            sources, earliest = step["source_name"].unique().to_pylist(), min(step["ds"].to_pylist())
+            rows = packed.where(F.col("source").isin(sources) & (F.col("ds") >= earliest))
+            reviewed = materialize(review_requests(spark.createDataFrame(step), rows))
+            stored.replace_partitions(requested_psi(materialize(_owners(reviewed, finished)), rows, boundaries))
+            ledger.add(reviewed)
+        if step.num_rows < requests_per_step:
+            return stored.read()
+
+
+def _owners(reviewed: DataFrame, finished: DataFrame) -> DataFrame:
+    """The reviewed requests that are the last accepted ones for their base month and source."""
+    accepted = reviewed.select(*finished.columns).unionByName(finished).where(F.isnull("refusal"))
+    last = accepted.groupBy("base", "source").agg(F.max("run_id").alias("run_id"))
+    return reviewed.join(last, "run_id", "left_semi")

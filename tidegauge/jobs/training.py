@@ -12,7 +12,7 @@ from tidegauge.functions.sparse import KEY, TEXT
 from tidegauge.operators.boosting import BoostingParameters, fit_model, prepare_training
 from tidegauge.operators.psi import UNSTABLE_ABOVE
 from tidegauge.operators.ranking import class_totals, evaluate_groups, mean_over_groups
-from tidegauge.operators.sparse import encode_vectors, key_drift
+from tidegauge.operators.sparse import count_known_keys, key_drift
 from tidegauge.operators.trees import with_score
 from tidegauge.sources.models import SavedModel, find_model, save_model
 from tidegauge.sources.versions import VersionedTable
@@ -142,6 +142,7 @@ def retrain_on_stable_keys(
     stable = F.coalesce(F.col("psi_score") <= unstable_above, F.lit(False)) & (F.col("predict_rows") > 0)
     VersionedTable(training.sparkSession, f"{folder}/left_out", _LEFT_OUT_SCHEMA).add(drift.where(~stable))
     model, _ = train_classifier(training, f"{folder}/model", parameters, seed, drift.where(stable).select(KEY))
-    counted = encode_vectors(later, model.dictionary()).select("sample_id", F.size("indices").alias("stable_keys"))
     scored = with_score(later.select("sample_id", "label", TEXT), model.trees())
-    return scored.join(counted, "sample_id").select("sample_id", "label", "stable_keys", "score")
+    return scored.join(count_known_keys(later, model.dictionary()), "sample_id").select(
+        "sample_id", "label", F.col("known_keys").alias("stable_keys"), "score"
+    )

@@ -2,35 +2,73 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.bins import MISSING_BIN, bin_number
 from tidegauge.functions.common import finite_or_null
 from tidegauge.functions.packed import feature_name, feature_position
-from tidegauge.operators.lookup import join_lookup, size_in_bytes
+from tidegauge.operators.lookup import broadcast_limit, join_lookup, size_in_bytes
 from tidegauge.operators.packed import explode_features
 
+_BYTES_PER_SLOT = 8
 
-def with_bins(values: DataFrame, boundaries: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add ``bin_no`` for ``value``. ``boundaries`` holds the ``on`` columns and sorted ``quantiles``.
 
-    Values without boundaries go to the Missing bin. Two lists for one key would count values twice, so
-    they are refused.
+def _measure(table: DataFrame, on: Sequence[str], *extra: Column) -> list[int]:
+    """The longest list of ``quantiles``, the table's bytes and the ``extra`` aggregates of its ``on`` columns.
+
+    Two lists for one key would count values twice, so they are refused.
     """
-    table = boundaries.select(*on, "quantiles").dropna(subset=list(on))
     per_key = table.groupBy(*on).agg(
         F.count("*").alias("lists"),
         F.max(F.array_size("quantiles")).alias("longest"),
         size_in_bytes(table).alias("bytes"),
     )
-    lists, longest, size = (n or 0 for n in per_key.agg(F.max("lists"), F.max("longest"), F.sum("bytes")).first())
+    lists, *sizes = (n or 0 for n in per_key.agg(F.max("lists"), F.max("longest"), F.sum("bytes"), *extra).first())
     if lists > 1:
         raise ValueError(f"the boundaries hold more than one list for the same {', '.join(on)}")
+    return sizes
+
+
+def with_bins(values: DataFrame, boundaries: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``bin_no`` for ``value``. ``boundaries`` holds the ``on`` columns and sorted ``quantiles``.
+
+    Values without boundaries go to the Missing bin.
+    """
+    table = boundaries.select(*on, "quantiles").dropna(subset=list(on))
+    longest, size = _measure(table, on)
     joined = join_lookup(values, table, on, "left", size)
     return joined.select(*values.columns, bin_number("value", "quantiles", longest).alias("bin_no"))
 
 
+def _lists_by_position(table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """One row per group, whose ``lists`` has the quantiles of position i, or null, as element i."""
+    stored = F.col("stored")
+
+    def after_gap(item: Column, index: Column) -> Column:
+        gap = item["position"] - F.coalesce(F.get(stored, index - 1)["position"], F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(None).cast("array<float>"), gap), F.array(item["quantiles"]))
+
+    groups = table.groupBy(*on).agg(F.sort_array(F.collect_list(F.struct("position", "quantiles"))).alias("stored"))
+    return groups.select(*on, F.flatten(F.transform(stored, after_gap)).alias("lists"))
+
+
+def bin_fields(packed: DataFrame, boundaries: DataFrame, on: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per field: the ``on`` and ``keep`` columns, ``position``, ``value`` and ``bin_no``.
+
+    ``boundaries`` holds the ``on`` columns, ``feature_index`` and ``quantiles``. If they can be broadcast, a row
+    looks up all of its lists at once, which takes half the time of joining every field.
+    """
+    table = boundaries.select(*on, feature_position(), "quantiles").dropna(subset=[*on, "position"])
+    slots = (F.max("position").cast("bigint") + 1) * F.count_distinct(*on)
+    longest, size, slot_bytes = _measure(table, [*on, "position"], slots * _BYTES_PER_SLOT)
+    if size + slot_bytes > broadcast_limit(packed.sparkSession):
+        return with_bins(explode_features(packed, [*on, *keep]), table, [*on, "position"])
+    rows = packed.join(F.broadcast(_lists_by_position(table, on)), list(on), "left")
+    number = bin_number("value", F.get("lists", "position"), longest)
+    return explode_features(rows, [*on, *keep, "lists"]).withColumn("bin_no", number).drop("lists")
+
+
 def count_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``cnt`` by ``keys`` and ``bin_no``."""
     return binned.groupBy(*keys, "bin_no").agg(F.count("*").alias("cnt"))
@@ -38,10 +76,8 @@ def count_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def bin_packed(packed: DataFrame, quantile_table: DataFrame, base: int, keep: Sequence[str]) -> DataFrame:
     """One row per field, binned by its source's boundaries of the month ``base``."""
-    boundaries = quantile_table.where(F.col("ds") == base).select(
-        F.col("source_name").alias("source"), feature_position(), "quantiles"
-    )
-    return with_bins(explode_features(packed, ["source", *keep]), boundaries, ["source", "position"])
+    boundaries = quantile_table.where(F.col("ds") == base).withColumnRenamed("source_name", "source")
+    return bin_fields(packed, boundaries, ["source"], keep)
 
 
 def packed_bin_counts(packed: DataFrame, quantile_table: DataFrame, base: int) -> DataFrame:

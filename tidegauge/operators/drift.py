@@ -124,8 +124,13 @@ def column_drift(
     """
     needed = table.where(F.col(period).isin(base, *periods))
     binned = bin_columns(needed, [period], columns, quantile_table, base, source)
+    # A row without a count keeps each column in the report even if none of the periods has rows.
+    listed = table.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("feature"))
+    counts = count_bins(binned, ["feature", period]).unionByName(
+        listed.withColumn(period, F.lit(base).cast(table.schema[period].dataType)), allowMissingColumns=True
+    )
     report = psi.psi_wide if wide else psi.psi_long
-    return report(count_bins(binned, ["feature", period]), ["feature"], base, list(periods), period)
+    return report(counts, ["feature"], base, list(periods), period)
 
 
 def daily_drift(table: DataFrame, keys: Sequence[str], column: str, day_key: str, days: int = 7) -> DataFrame:

@@ -5,6 +5,7 @@ the largest true-positive rate minus false-positive rate. Both follow from class
 summed in slices, so no pairs are formed and no task sorts a whole group.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from tidegauge.operators.quantiles import accumulate_by_value, with_quantile_bin
 UNJUDGED_AUC = 0.0
 UNJUDGED_KS = -1.0
 
+_SKETCHES_PER_MERGE = 512
+
 
 def counted_rows(scored: DataFrame, *scores: str, label: str = "label") -> DataFrame:
     """The rows that can be judged: label 0 or 1, and all of ``scores`` finite."""
@@ -77,7 +80,7 @@ def auc_ks(counts: DataFrame, keys: Sequence[str], *extra: Column, with_threshol
     """
     pos, neg, tp, fp = (F.col(name) for name in ("pos", "neg", "tp", "fp"))
     positives, negatives = F.coalesce(F.sum(pos), F.lit(0)), F.coalesce(F.sum(neg), F.lit(0))
-    judged = (positives > 0) & (negatives > 0) & (F.count("*") > 1)
+    judged = (positives > 0) & (negatives > 0) & (F.count_if(pos + neg > 0) > 1)
     pairs = positives.cast("double") * negatives
     half_wins = F.sum(neg * (2.0 * tp - pos))
     gap = tp.cast("double") * F.col("neg_total") - fp.cast("double") * F.col("pos_total")
@@ -153,43 +156,58 @@ def _share_from_top(amount: str, keys: Sequence[str], order: str) -> Column:
     return F.try_divide(F.sum(amount).over(group.orderBy(F.desc(order))), F.sum(amount).over(group))
 
 
+def _outline_counts(rows: DataFrame, keys: Sequence[str], error: float) -> DataFrame:
+    """Class counts in which evenly spaced quantiles of a class's ``value`` stand for equal shares of its rows.
+
+    The spacing moves a class's distribution function by at most error / 4 and the sketch by error / 5. A group is
+    sketched in parts, so that no task has to merge the sketches of a whole scan. Counts are scaled by the number of
+    quantiles, which keeps them whole; the lowest and highest values are always listed, if need be with counts of 0.
+    """
+    points = _outline_points(error)
+    middles = F.from_json(F.lit(str([(i + 0.5) / points for i in range(points)])), "array<double>")
+
+    def quantiles(outcome: int) -> Column:
+        found = F.percentile_approx(F.when(F.col("label") == outcome, F.col("value")), middles, math.ceil(5 / error))
+        return F.coalesce(found, F.array())
+
+    def weighted(values: Column, pos: Column, neg: Column) -> Column:
+        return F.struct(values.alias("values"), pos.alias("pos"), neg.alias("neg"))
+
+    (positives, negatives), none = class_totals(), F.lit(0).cast("bigint")
+    outlines = F.array(
+        weighted(quantiles(1), positives, none),
+        weighted(quantiles(0), none, negatives),
+        weighted(F.array(F.min("value"), F.max("value")), none, none),
+    )
+    parts = rows.withColumn("part", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+    listed = parts.groupBy(*keys, "part").agg(outlines.alias("outlines")).select(*keys, F.inline("outlines"))
+    return merge_class_counts(listed.withColumn("value", F.explode("values")), keys)
+
+
+def _outline_points(error: float) -> int:
+    return math.ceil(2 / error)
+
+
 def estimate_auc_ks(
     scored: DataFrame, keys: Sequence[str], error: float = 0.005, score: str = "score", label: str = "label"
 ) -> DataFrame:
     """Like :func:`auc_ks` within ``error``, from one pass over the rows that shuffles only sketches.
 
-    Each class is replaced by evenly spaced quantiles of its scores. Their spacing moves the class's
-    distribution function by at most error / 4 and the sketch by error / 5, for any range of scores and any
-    ties. AUC and KS move by no more than the two classes' errors together. Class sizes stay exact.
+    AUC and KS move by no more than the two classes' distribution functions together, for any range of scores and
+    any ties. Class sizes and the marks of a group that cannot be judged stay exact.
     """
-    points = round(2 / error)
-    middles = F.from_json(F.lit(str([(i + 0.5) / points for i in range(points)])), "array<double>")
-    value = F.col(score).cast("double")
-
-    def outline(outcome: int) -> Column:
-        found = F.percentile_approx(F.when(F.col(label) == outcome, value), middles, round(5 / error))
-        return F.transform(F.coalesce(found, F.array()), lambda v: F.struct(v.alias("value"), F.lit(outcome).alias("label")))
-
-    groups = counted_rows(scored, score, label=label).groupBy(*keys).agg(
-        F.count_if(F.col(label) == 1).alias("positives"),
-        F.count_if(F.col(label) == 0).alias("negatives"),
-        (F.min(value) < F.max(value)).alias("varied"),
-        F.concat(outline(1), outline(0)).alias("outline"),
+    rows = counted_rows(scored, score, label=label).select(
+        *keys, F.col(label).alias("label"), F.col(score).cast("double").alias("value")
     )
-    facts = [*keys, "positives", "negatives", "varied"]
-    curve = (
-        groups.select(*facts, F.inline("outline"))
-        .groupBy(*facts, "value")
-        .agg(*class_totals())
-        .withColumns({"tpr": _share_from_top("pos", keys, "value"), "fpr": _share_from_top("neg", keys, "value")})
+    curve = _outline_counts(rows, keys, error).withColumns(
+        {"tpr": _share_from_top("pos", keys, "value"), "fpr": _share_from_top("neg", keys, "value")}
     )
-    judged = (F.col("positives") > 0) & (F.col("negatives") > 0) & F.col("varied")
-    area = F.sum(F.col("neg") * (F.col("tpr") - F.col("pos") / (2 * points))) / points
-    return (
-        curve.groupBy(*facts)
-        .agg(
-            F.when(judged, F.least(area, F.lit(1.0))).otherwise(UNJUDGED_AUC).alias("auc"),
-            F.when(judged, F.max(F.col("tpr") - F.col("fpr"))).otherwise(UNJUDGED_KS).alias("ks"),
-        )
-        .drop("varied")
+    pos, neg, tpr = F.col("pos"), F.col("neg").cast("double"), F.col("tpr")
+    judged = (F.sum(pos) > 0) & (F.sum(neg) > 0) & (F.count("*") > 1)
+    area = (F.sum(neg * tpr) - F.sum(neg * pos) / (2 * F.sum(pos))) / F.sum(neg)
+    return curve.groupBy(*keys).agg(
+        F.expr(f"sum(pos) div {_outline_points(error)}").alias("positives"),
+        F.expr(f"sum(neg) div {_outline_points(error)}").alias("negatives"),
+        F.when(judged, F.least(area, F.lit(1.0))).otherwise(UNJUDGED_AUC).alias("auc"),
+        F.when(judged, F.max(tpr - F.col("fpr"))).otherwise(UNJUDGED_KS).alias("ks"),
     )

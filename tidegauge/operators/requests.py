@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.month_windows import compare_months, comparison_name
-from tidegauge.functions.packed import feature_name, feature_position
-from tidegauge.operators.binning import count_bins, with_bins
+from tidegauge.functions.packed import feature_name
+from tidegauge.operators.binning import bin_fields, count_bins
 from tidegauge.operators.lookup import join_lookup
-from tidegauge.operators.packed import explode_features, field_counts
+from tidegauge.operators.packed import field_counts
 from tidegauge.operators.psi import psi_against_base
 
 
@@ -63,11 +63,10 @@ def review_requests(requests: DataFrame, packed: DataFrame) -> DataFrame:
 def requested_psi(accepted: DataFrame, packed: DataFrame, boundaries: DataFrame) -> DataFrame:
     """PSI table rows for reviewed requests, at most one per base and source, from one pass over the rows."""
     feature = ["source", "base", "position"]
-    rows = join_lookup(packed.select("source", "ds", "features"), _needed_months(accepted), ["source", "ds"], "inner")
-    stored = boundaries.select(
-        F.col("source_name").alias("source"), F.col("ds").alias("base"), feature_position(), "quantiles"
-    )
-    binned = with_bins(explode_features(rows, ["source", "base", "ds"]), stored, feature)
+    needed = _needed_months(accepted)
+    rows = join_lookup(packed.select("source", "ds", "features"), needed, ["source", "ds"], "inner")
+    stored = boundaries.withColumnsRenamed({"source_name": "source", "ds": "base"})
+    binned = bin_fields(rows, stored, ["source", "base"], ["ds"])
     scores = psi_against_base(count_bins(binned, [*feature, "ds"]), feature, F.col("base"))
     wanted = accepted.select("source", "base", "dimension", F.explode("months").alias("ds")).withColumn(
         "position", F.explode(F.sequence(F.lit(0), F.col("dimension") - 1))

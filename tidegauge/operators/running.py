@@ -39,10 +39,11 @@ def _with_balanced_slices(
     drawn = similar.sample(min(wanted, _MOST_SLICES, total) / total, seed=0).select(point.alias("cut"))
     found = F.sort_array(F.collect_set("cut"))
     cut_count, cuts_json = drawn.agg(F.size(found), F.to_json(found)).first()
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(drawn.schema["cut"].dataType))
+    cut_type = drawn.schema.toNullable()["cut"].dataType
+    cuts = F.from_json(F.lit(cuts_json), ArrayType(cut_type))
 
     # A binary search with one projection per step, so that it runs in generated code.
-    sliced, passed = rows.withColumns({"_point": point, "_slice": F.lit(0)}), F.col("_slice")
+    sliced, passed = rows.withColumns({"_point": point.cast(cut_type), "_slice": F.lit(0)}), F.col("_slice")
     for power in reversed(range(cut_count.bit_length())):
         further = passed + 2**power
         reached = F.get(cuts, further - 1) <= F.col("_point")

@@ -66,6 +66,13 @@ def encode_vectors(samples: DataFrame, dictionary: DataFrame, keep: Sequence[str
     )
 
 
+def count_known_keys(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``known_keys`` by ``sample_id``: how many of the dictionary's keys are present in the sample."""
+    pairs = samples.select("sample_id", F.explode_outer(entries(TEXT)[KEY]).alias(KEY))
+    marked = join_lookup(pairs, dictionary.select(KEY, F.lit(True).alias("known")), [KEY])
+    return marked.groupBy("sample_id").agg(F.count("known").cast("int").alias("known_keys"))
+
+
 def stack_matrix(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The samples as a compressed sparse row matrix: vectors with ``label``, ``row_no`` and ``entry_offset``."""
     vectors = materialize(encode_vectors(samples, dictionary, ["label"]))

@@ -59,12 +59,15 @@ def _slice_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def staged_auc(
     rows: DataFrame, score: Callable[[DataFrame], DataFrame], rounds: int, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """``round_no`` (from 1) and ``auc``, which is 0 for a single class or a single score.
+    """``round_no`` (from 1) and ``auc``, which is 0 for no rows, a single class or a single score.
 
     ``score`` turns rows into a ``label`` of 0 or 1 and ``scores``, a list of ``rounds`` finite numbers. It is first
     applied to a few random rows, whose scores cut each round's range into slices of about ``rows_per_slice``.
     """
     total = rows.count()
+    if not total:
+        numbers = rows.sparkSession.range(1, rounds + 1)
+        return numbers.select(F.col("id").cast("int").alias("round_no"), F.lit(UNJUDGED_AUC).alias("auc"))
     cut_count = min(total // rows_per_slice, broadcast_limit(rows.sparkSession) // (8 * max(rounds, 1)))
     drawn = score(rows.sample(cut_count / total, seed=0)).toArrow()["scores"] if cut_count else []
     cuts = np.sort(_matrix(drawn.combine_chunks())) if len(drawn) else np.empty((rounds, 0))

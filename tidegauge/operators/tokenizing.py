@@ -20,6 +20,9 @@ BatchEncoder = Callable[[list[str]], Mapping[str, Sequence[Sequence[int]]]]
 
 _TOKEN_LIST = pa.list_(pa.int32())
 
+# Python compiles patterns recursively.
+_DEEPEST_NESTING = 50
+
 
 def piece_tokenizer(pieces: DataFrame) -> Tokenizer:
     """Greedy longest-match tokenization with a vocabulary of ``piece, token_code``.
@@ -40,15 +43,17 @@ def piece_tokenizer(pieces: DataFrame) -> Tokenizer:
     return tokenize
 
 
-def _alternatives(pieces: list[str]) -> list[str]:
+def _alternatives(pieces: list[str], depth: int = 0) -> list[str]:
     """Sorted pieces as patterns nested by shared prefix, which match the longest piece in one descent."""
+    if depth == _DEEPEST_NESTING:
+        return [re.escape(piece) for piece in sorted(pieces, key=len, reverse=True)]
     patterns = []
     for _, group in groupby(pieces, key=lambda piece: piece[0]):
         alike = list(group)
         prefix = commonprefix(alike)
-        endings = [piece[len(prefix) :] for piece in alike if piece != prefix]
+        endings = _alternatives([piece[len(prefix) :] for piece in alike if piece != prefix], depth + 1)
         optional = "?" if alike[0] == prefix else ""
-        patterns.append(re.escape(prefix) + (f"(?:{'|'.join(_alternatives(endings))}){optional}" if endings else ""))
+        patterns.append(re.escape(prefix) + (f"(?:{'|'.join(endings)}){optional}" if endings else ""))
     return patterns
 
 

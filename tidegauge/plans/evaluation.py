@@ -38,7 +38,7 @@ def monthly_grouped_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test groups' mean AUC and KS month by month, to follow a model's decay."""
     keys = ["month_key", *_GROUP]
     dated = _grouped_scores(spark, data_dir).withColumn("month_key", month_of("date_key"))
-    metrics = ranking.auc_ks(ranking.class_counts(dated, keys), keys).where(F.isnotnull("month_key"))
+    metrics = ranking.auc_ks(ranking.class_counts(dated.dropna(subset=keys), keys), keys)
     return ranking.mean_over_groups(metrics, ["month_key"]).select(
         "month_key", "row_count", "groups_used", "avg_auc", "avg_ks"
     )

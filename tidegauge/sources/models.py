@@ -62,8 +62,9 @@ def save_model(model: FittedModel, folder: str) -> SavedModel:
         "rounds": model.rounds,
         "parameters": spark.range(1, numPartitions=1).withColumns({k: F.lit(v) for k, v in settings.items()}),
     }
+    writers = {name: conform(rows, _PARTS[name]).write for name, rows in parts.items()}
     with new_version(spark, folder) as version:
-        side_by_side(spark, lambda name: conform(parts[name], _PARTS[name]).write.parquet(f"{version.path}/{name}"), parts)
+        side_by_side(spark, lambda name: writers[name].parquet(f"{version.path}/{name}"), writers)
     return SavedModel(spark, version.path)
 
 

@@ -16,6 +16,8 @@ from tidegauge.cluster import new_run_folder, task_count
 from tidegauge.operators.running import with_row_numbers
 from tidegauge.sources import files
 
+_PART_LISTING = "path string, modificationTime timestamp, length long, content binary, folder string, file_name string"
+
 
 def read_text_folders(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """One row per line of the files in the folders under ``root``, or in the named ones only.
@@ -61,10 +63,12 @@ def write_text_folders(lines: DataFrame, root: str, order: str = "line_no") -> N
         .write.partitionBy("folder", "file_name")
         .text(staging, compression="none", lineSep="\n")
     )
-    listing = "path string, modificationTime timestamp, length bigint, content binary, folder string, file_name string"
+    files.create_folder(spark, root)
+    if lines.isEmpty():
+        return
     part_number = F.regexp_extract("path", "/part-([0-9]+)-[^/]*$", 1).cast("bigint")
     parts = (
-        spark.read.load(files.literal_pattern(staging), "binaryFile", listing)
+        spark.read.load(files.literal_pattern(staging), "binaryFile", _PART_LISTING)
         .groupBy("folder", "file_name")
         .agg(F.sort_array(F.collect_list(F.struct(part_number, "path")))["path"].alias("parts"))
     )
@@ -76,7 +80,6 @@ def write_text_folders(lines: DataFrame, root: str, order: str = "line_no") -> N
                 _concatenate(file["parts"], target, file["folder"], file["file_name"])
             yield batch
 
-    files.create_folder(spark, root)
     parts.repartition(task_count(spark)).mapInArrow(assemble, parts.schema).count()
 
 
