@@ -31,7 +31,7 @@ DATE_KEYS = [
 SCORES = [0.0, -0.0, 0.1, 0.5, 0.5, 0.9, -1e308, 1e308, 5e-324, NAN, INF, -INF, None]
 GROUPS = ["main", "main", "main", "Main", "main ", "", None, "small"]
 LABELS = [0, 0, 0, 1, 1, 1, -1, 2, None]
-TEXT_PARTS = ["a", "b", "ab", " ", "  ", "\t", '"', "\\", "é", "e\u0301", "汉", "😀", "\u2028", "\x85", "\ufeff", ".*", "\x01"]
+TEXT_PARTS = [*'ab \t"\\é汉😀', "ab", "  ", "e\u0301", "\u2028", "\x85", "\ufeff", ".*", "\x01"]
 
 _MONTHS = [202304, 202305, 202306, 202308, 202312, 202401, 202402, 202404]
 _WIDTHS = {"app_usage": [3], "device": [8, 8, 8, 2, 9], "": [1], "a/b=c %20": [2], "007": [2, 3]}

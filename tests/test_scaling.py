@@ -41,7 +41,7 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, fixed_partitions):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_a_large_lookup_is_shuffled_with_its_hot_key_split(spark, fixed_partitions, how):
+def test_a_large_lookup_is_shuffled_without_gathering_its_hot_key(spark, fixed_partitions, how):
     rows = spark.range(8000).selectExpr("id", "CASE WHEN id < 6000 THEN 0 WHEN id < 7900 THEN id END AS key")
     table = spark.range(7000).selectExpr("id AS key", "-id AS found")
     with broadcast_at_most(spark, 1000):
@@ -60,8 +60,9 @@ def test_a_large_lookup_is_shuffled_with_its_hot_key_split(spark, fixed_partitio
     ],
     ids=["boundaries", "dictionary", "known keys", "answers"],
 )
-def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dir, query, sql):
-    with broadcast_at_most(spark, 0):
+@pytest.mark.parametrize("limit", [0, 300])
+def test_results_are_the_same_when_little_may_be_broadcast(spark, odd_dir, query, sql, limit):
+    with broadcast_at_most(spark, limit):
         assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 

@@ -41,7 +41,10 @@ def grouped(rows, *names: str) -> dict:
     return groups
 
 
-@pytest.mark.parametrize(("size", "share", "held"), [(0, 0.1, 0), (1, 0.1, 1), (30, 0.1, 3), (31, 0.1, 4), (9, 1, 9)])
+@pytest.mark.parametrize(
+    ("size", "share", "held"),
+    [(0, 0.1, 0), (1, 0.1, 1), (30, 0.1, 3), (31, 0.1, 4), (9, 0, 0), (9, 1, 9), (200_001, 0.7, 140_001)],
+)
 def test_the_held_out_count_is_exact(spark, size, share, held):
     flags = [flag for _, flag in tuples(with_holdout(spark.range(size), "id", share))]
     assert (len(flags), sum(flags)) == (size, held)

@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize, spread
+from tidegauge.cluster import materialize
 from tidegauge.functions.common import is_binary_label
 from tidegauge.functions.sparse import KEY, TEXT, ml_vector
 from tidegauge.operators.holdout import with_holdout
@@ -17,8 +17,6 @@ from tidegauge.operators.ranking import class_totals
 from tidegauge.operators.sparse import build_dictionary, encode_vectors
 from tidegauge.operators.trees import PATIENCE, auc_by_round, stop_early
 
-_ROWS_PER_TASK = 250_000
-
 _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 _NODE = pa.schema(
@@ -85,24 +83,26 @@ def prepare_training(
     no vector column. That changes no tree, and it bounds the columns by the mean number of keys per sample
     over ``min_leaf_share``, however long the tail of rare keys grows.
     """
-    spark = samples.sparkSession
     labelled = samples.where(is_binary_label("label")).select("sample_id", "label", TEXT)
-    split = spread(materialize(with_holdout(labelled, "sample_id", seed=seed)))
+    split = with_holdout(labelled, "sample_id", seed=seed)
     fitted = split.where(~F.col("held_out"))
     positives, negatives = fitted.agg(*class_totals()).first()
 
     dictionary = materialize(build_dictionary(samples, allowed_keys))
     splittable = dictionary.where(F.col("sample_count") >= min_leaf_share * (positives + negatives))
     columns = sorted(row[KEY] for row in splittable.collect()) if positives and negatives else []
-    positions = pa.table({KEY: pa.array(columns, pa.string()), "feature_position": pa.array(range(len(columns)), pa.int32())})
-    tasks = max(spark.sparkContext.defaultParallelism, (positives + negatives) // _ROWS_PER_TASK)
-    vectors = (
-        encode_vectors(fitted, spark.createDataFrame(positions), ["label"])
-        .repartition(tasks, "sample_id")
+    return TrainingData(split, dictionary, columns, materialize(_vectors(fitted, columns)), positives, negatives, seed)
+
+
+def _vectors(samples: DataFrame, columns: list[str]) -> DataFrame:
+    """``label`` and ``features`` for Spark ML, in a fixed order so that its seeded sampling is repeatable."""
+    numbers = pa.array(range(len(columns)), pa.int32())
+    positions = pa.table({KEY: pa.array(columns, pa.string()), "feature_position": numbers})
+    return (
+        encode_vectors(samples, samples.sparkSession.createDataFrame(positions), ["label"])
         .sortWithinPartitions("sample_id")
         .select("label", ml_vector(len(columns), "indices", "vector_values").alias("features"))
     )
-    return TrainingData(split, dictionary, columns, materialize(vectors), positives, negatives, seed)
 
 
 def fit_model(data: TrainingData, parameters: BoostingParameters) -> FittedModel:

@@ -1,27 +1,47 @@
 """A repeatable random split with an exact size."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import task_count
-from tidegauge.operators.running import with_running_sums
-
 HELD_OUT_SHARE = 0.1
 
+_BITS_PER_PASS = 12
+
+
+def _cut_off(draws: DataFrame, share: Fraction) -> int | None:
+    """A number that ceil(share * n) of the n distinct 64-bit values of ``draw`` do not exceed; None for none.
+
+    Each pass counts the values in 4,096 ranges and goes on within the range that holds the cut, until a range is
+    needed as a whole. A trillion uniform values take about four passes, and only counts are shuffled.
+    """
+    wanted = None
+    for shift in (*range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS), 0):
+        leading_bits = F.shiftright("draw", shift)
+        ranges = sorted(draws.groupBy(leading_bits).count().collect())
+        wanted = wanted or math.ceil(share * sum(size for _, size in ranges))
+        if not wanted:
+            return None
+        for bits, size in ranges:
+            if size >= wanted:
+                break
+            wanted -= size
+        if size == wanted:
+            return ((bits + 1) << shift) - 1
+        draws = draws.where(leading_bits == bits)
+    raise ValueError("the ids are not unique, so no split has the exact size")
+
 
 def with_holdout(rows: DataFrame, id_column: str, share: float = HELD_OUT_SHARE, seed: int = 0) -> DataFrame:
-    """Add ``held_out``, true for the ceil(share * n) rows whose unique ids have the lowest seeded hashes.
+    """Add ``held_out``, true for the ceil(share * n) rows whose unique integer ids have the lowest seeded hashes.
 
-    The choice depends only on the seed and the ids, not on how the rows are stored or on retries.
+    The choice depends only on the seed and the ids, not on how the rows are stored or on retries. No row moves.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
-    part = Fraction(share).limit_denominator(1_000_000)
-    drawn = rows.withColumns({"_draw": F.xxhash64(F.lit(seed).cast("bigint"), id_column), "_one": F.lit(1)})
-    # Hashes are uniform, so their leading bits make even slices, several for each task.
-    slices = F.shiftright("_draw", 64 - (16 * task_count(rows.sparkSession)).bit_length())
-    ranked = with_running_sums(drawn, [], ["_draw", id_column], ["_one"], slices)
-    held_out = (F.col("_one_through") - 1) * part.denominator < F.col("_one_total") * part.numerator
-    return ranked.select(*rows.columns, held_out.alias("held_out"))
+    # For a fixed seed this hash is one-to-one on 64-bit integers, so no two ids tie.
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), id_column)
+    highest = _cut_off(rows.select(draw.alias("draw")), Fraction(str(share)))
+    return rows.withColumn("held_out", F.lit(False) if highest is None else draw <= highest)

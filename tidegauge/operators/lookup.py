@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize, task_count
+from tidegauge.cluster import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tidegauge.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-# Hashing may put several pieces of a split key into one task, so the pieces are kept small.
-_PIECES_PER_TASK = 16
+_MOST_FREQUENT_KEYS = 100_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -26,33 +24,44 @@ def size_in_bytes(table: DataFrame) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    table_bytes: int | None = None,
+    typical: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` by broadcast if it is within the limit, else by a salted shuffle.
+    """Join ``rows`` to ``table``; ``how`` is ``left``, ``inner`` or ``left_semi``.
+
+    A table within the limit is broadcast. Of a larger one only the frequent keys are, so their rows never move, and
+    the rare keys that remain are shuffled without skew. Frequencies are counted in ``rows``, or in a cheaper frame of
+    ``typical`` rows; they have no effect on the result.
 
-    ``how`` is ``left``, ``inner`` or ``left_semi``. The table is read to measure it, unless ``table_bytes``
-    is given, so materialize a costly one first.
+    The table is read to measure it, unless ``table_bytes`` is given, so materialize a costly one first.
     """
+    on = list(on)
     if table_bytes is None:
         table_bytes = table.agg(size_in_bytes(table)).first()[0]
     if table_bytes <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(on), how)
+        return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
-        return rows.join(table.hint("merge"), list(on), how)
-    return _salted_join(rows, table, list(on), how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Split each of the most frequent keys over tasks in proportion to its rows.
-
-    With one such key per task, no other key can hold more than a task's fair share.
-    """
-    tasks = task_count(rows.sparkSession)
-    frequent = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(tasks)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    hot = F.broadcast(materialize(frequent.select(*on, F.ceil(share * tasks * _PIECES_PER_TASK).alias("_ways"))))
-    ways = F.coalesce("_ways", F.lit(1))
-    salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
-    left = salted.join(hot, on, "left").withColumn("_salt", F.pmod("_salt", ways))
-    right = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return left.drop("_ways").join(right.drop("_ways").hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return rows.join(table.hint("merge"), on, how)
+
+    frequent = materialize(_frequent_keys(rows if typical is None else typical, table, on))
+    head = table.join(F.broadcast(frequent), on, "left_semi")
+    marked = rows.join(F.broadcast(frequent.withColumn("_frequent", F.lit(True))), on, "left")
+    # A null key matches nothing, so its rows need not move either.
+    stays = F.greatest(F.isnotnull("_frequent"), *[F.isnull(name) for name in on])
+    in_place = marked.where(stays).join(F.broadcast(head), on, how)
+    shuffled = marked.where(~stays).join(table.hint("merge"), on, how)
+    return in_place.unionByName(shuffled).drop("_frequent")
+
+
+def _frequent_keys(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """The keys with over a hundred-thousandth of the rows, as far as their part of the table fits the limit."""
+    counts = materialize(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
+    total = counts.agg(F.sum("_rows")).scalar()
+    candidates = counts.where(F.col("_rows") > total / _MOST_FREQUENT_KEYS)
+    sizes = candidates.join(table, on, "left").groupBy(*on, "_rows").agg(size_in_bytes(table).alias("_bytes"))
+    running = sizes.withColumn("_bytes", F.sum("_bytes").over(Window.orderBy(F.desc("_rows"), *on)))
+    return running.where(F.col("_bytes") <= broadcast_limit(rows.sparkSession)).select(*on)

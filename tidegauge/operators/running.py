@@ -5,9 +5,10 @@ aggregated first, a small window turns those sums into the amount that comes bef
 are then summed slice by slice. A slice is a pure function of the row, so a recomputed task sees the same one.
 """
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,30 +26,48 @@ def integer_slices(column: str) -> Column:
     return F.shiftright(column, 16)
 
 
-def _with_balanced_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], similar: DataFrame
-) -> DataFrame:
-    """Add ``_slice``, cutting the order at rows drawn at random from ``similar``.
+def _balanced_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], typical: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``_slice``, and those of them whose group may span several slices.
 
-    A large group is cut many times and a small one hardly ever. The cuts only balance the work and have no
-    effect on any result.
+    The order is cut at rows drawn at random from ``typical``, so a large group is cut many times and a small one
+    hardly ever. The cuts only balance the work and have no effect on any result.
     """
-    point = F.struct(*([F.xxhash64(*keys).alias("_group")] if keys else []), *order)
-    total = max(similar.count(), 1)
+    group = F.xxhash64(F.lit(0), *keys)
+    point = F.struct(group.alias("_group"), *order)
+    total = max(typical.count(), 1)
     wanted = max(_SLICES_PER_TASK * task_count(rows.sparkSession), total // _ROWS_PER_SLICE)
-    drawn = similar.sample(min(wanted, _MOST_SLICES, total) / total, seed=0).select(point.alias("cut"))
-    found = F.sort_array(F.collect_set("cut"))
-    cut_count, cuts_json = drawn.agg(F.size(found), F.to_json(found)).first()
+    drawn = typical.sample(min(wanted, _MOST_SLICES, total) / total, seed=0).select(point.alias("cut"))
+    cuts_json = drawn.agg(F.to_json(F.sort_array(F.collect_set("cut")))).first()[0]
+    cut_groups = [str(cut["_group"]) for cut in json.loads(cuts_json)]
     cut_type = drawn.schema.toNullable()["cut"].dataType
     cuts = F.from_json(F.lit(cuts_json), ArrayType(cut_type))
 
     # A binary search with one projection per step, so that it runs in generated code.
     sliced, passed = rows.withColumns({"_point": point.cast(cut_type), "_slice": F.lit(0)}), F.col("_slice")
-    for power in reversed(range(cut_count.bit_length())):
+    for power in reversed(range(len(cut_groups).bit_length())):
         further = passed + 2**power
         reached = F.get(cuts, further - 1) <= F.col("_point")
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
-    return sliced.drop("_point")
+    in_cut_groups = sliced.where(f"_point._group IN ({', '.join(dict.fromkeys(cut_groups)) or 'NULL'})")
+    return sliced.drop("_point"), in_cut_groups
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    """The window's whole partition. Keeping the order lets Spark serve both frames in one pass."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _openers(sliced: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """One extra row to open each slice. Its amounts sum the earlier slices, and ``_later_{amount}`` the later ones."""
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    columns = {"_opener": F.lit(True)}
+    for name in amounts:
+        through = F.sum(name).over(by_slice)
+        columns[name] = through - F.col(name)
+        columns[f"_later_{name}"] = F.sum(name).over(_whole(by_slice)) - through
+    return sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in amounts]).withColumns(columns)
 
 
 def with_running_sums(
@@ -63,30 +82,17 @@ def with_running_sums(
     size are drawn from ``rows``, or from the cheaper frame with the same keys and order given as ``slices``.
     """
     if isinstance(slices, Column):
-        sliced = rows.withColumn("_slice", slices)
+        sliced = spanning = rows.withColumn("_slice", slices)
     else:
-        sliced = _with_balanced_slices(rows, keys, order, rows if slices is None else slices)
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openers = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            *keys,
-            "_slice",
-            F.lit(True).alias("_opener"),
-            *[F.sum(name).over(earlier).alias(name) for name in amounts],
-            *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
-        )
-    )
-    # Each slice opens with one extra row that brings in the earlier slices' sums and the group's totals.
+        sliced, spanning = _balanced_slices(rows, keys, order, rows if slices is None else slices)
+
     so_far = Window.partitionBy(*keys, "_slice").orderBy(F.desc_nulls_last("_opener"), *order)
     sums = {f"{name}_through": F.sum(name).over(so_far) for name in amounts}
-    sums |= {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in amounts}
-    # The union has widened the amounts to the type of their sums.
+    for name in amounts:
+        sums[f"{name}_total"] = F.sum(F.col(name) + F.zeroifnull(f"_later_{name}")).over(_whole(so_far))
+    # The union widens the amounts to the type of their sums.
     own = [F.col(name).cast(rows.schema[name].dataType) if name in amounts else name for name in rows.columns]
-    both = sliced.unionByName(openers, allowMissingColumns=True)
+    both = sliced.unionByName(_openers(spanning, keys, amounts), allowMissingColumns=True)
     return both.withColumns(sums).where(F.isnull("_opener")).select(*own, *sums)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.cluster import materialize
 from tidegauge.functions.bins import MISSING_BIN
-from tidegauge.functions.common import is_binary_label
+from tidegauge.functions.common import ColumnOrName, is_binary_label
 from tidegauge.functions.sparse import KEY, TEXT, entries, named_keys, rejected_tokens
 from tidegauge.operators.lookup import join_lookup, size_in_bytes
 from tidegauge.operators.psi import psi_side_by_side
@@ -19,6 +19,21 @@ from tidegauge.operators.quantiles import with_quantile_bins
 from tidegauge.operators.ranking import auc_ks, class_totals
 from tidegauge.operators.running import with_row_numbers, with_running_sums
 
+# This share of the samples is enough to tell a join which keys are frequent.
+_TYPICAL_SHARE = 0.01
+
+
+def _look_up_keys(
+    samples: DataFrame, columns: Sequence[ColumnOrName], table: DataFrame, table_bytes: int | None = None
+) -> DataFrame:
+    """Select ``columns``, which explode each sample into its keys, and left-join ``table`` on the key."""
+    typical = samples.sample(_TYPICAL_SHARE, seed=0).select(*columns)
+    return join_lookup(samples.select(*columns), table, [KEY], "left", table_bytes, typical)
+
+
+def _known(dictionary: DataFrame) -> DataFrame:
+    return dictionary.select(KEY, F.lit(True).alias("known"))
+
 
 def key_counts(samples: DataFrame) -> DataFrame:
     """Every key with ``sample_count``, the samples that name it."""
@@ -50,10 +65,9 @@ def encode_vectors(samples: DataFrame, dictionary: DataFrame, keep: Sequence[str
     """
     positions = dictionary.select(KEY, F.col("feature_position").cast("int"))
     size, table_bytes = positions.agg(F.count("*"), size_in_bytes(positions)).first()
-    pairs = samples.select("sample_id", *keep, F.inline_outer(entries(TEXT)))
     known = F.when(F.isnotnull("feature_position"), F.struct("feature_position", "value"))
     return (
-        join_lookup(pairs, positions, [KEY], "left", table_bytes)
+        _look_up_keys(samples, ["sample_id", *keep, F.inline_outer(entries(TEXT))], positions, table_bytes)
         .groupBy("sample_id", *keep)
         .agg(F.sort_array(F.collect_list(known)).alias("vector"))
         .select(
@@ -68,8 +82,7 @@ def encode_vectors(samples: DataFrame, dictionary: DataFrame, keep: Sequence[str
 
 def count_known_keys(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``known_keys`` by ``sample_id``: how many of the dictionary's keys are present in the sample."""
-    pairs = samples.select("sample_id", F.explode_outer(entries(TEXT)[KEY]).alias(KEY))
-    marked = join_lookup(pairs, dictionary.select(KEY, F.lit(True).alias("known")), [KEY])
+    marked = _look_up_keys(samples, ["sample_id", F.inline_outer(entries(TEXT))], _known(dictionary))
     return marked.groupBy("sample_id").agg(F.count("known").cast("int").alias("known_keys"))
 
 
@@ -94,8 +107,8 @@ def token_rejects(samples: DataFrame) -> DataFrame:
 
 def unknown_key_report(samples: DataFrame, dictionary: DataFrame, period: str = "ds") -> DataFrame:
     """Per period, how many samples, keys and sample-key pairs the dictionary does not cover."""
-    pairs = samples.select(period, "sample_id", F.explode_outer(named_keys(TEXT)).alias(KEY))
-    marked = join_lookup(pairs, dictionary.select(KEY, F.lit(True).alias("known")), [KEY])
+    key = F.explode_outer(named_keys(TEXT)).alias(KEY)
+    marked = _look_up_keys(samples, [period, "sample_id", key], _known(dictionary))
     per_sample = marked.groupBy(period, "sample_id").agg(
         F.count("known").alias("known"), F.collect_list(F.when(F.isnull("known"), F.col(KEY))).alias("unknown")
     )
