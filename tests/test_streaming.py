@@ -10,10 +10,14 @@ from tests.support import RecordedCalls, assert_matches_sql, data_dir, frame, pa
 from tidegauge.plans import streams, streams_sql
 from tidegauge.plans.shared_sql import FIELDS
 from tidegauge.sources.inputs import SCHEMAS
-from tidegauge.streaming import enrichment, features
+from tidegauge.streaming import enrichment, features, models
 from tidegauge.streaming.runner import replay
 
 
+def commit_file(folder: str, name: str) -> Path:
+    return Path(folder.removeprefix("file:"), "checkpoint", "commits", name)
+
+
 def stopped_before_commit(job):
     """The job, killed after it has written the output of its second batch but before it commits that batch."""
 
@@ -24,7 +28,7 @@ def stopped_before_commit(job):
         if query.lastProgress["batchId"] != 1:
             return query
         for name in ("1", ".1.crc"):
-            Path(folder.removeprefix("file:"), "checkpoint", "commits", name).unlink()
+            commit_file(folder, name).unlink()
         return job(stream, folder=folder, **arguments)
 
     return run
@@ -33,7 +37,9 @@ def stopped_before_commit(job):
 @pytest.fixture
 def with_a_stop(monkeypatch):
     def replay_with_a_stop(table, arrival, job, **arguments):
-        return replay(table, arrival, stopped_before_commit(job), **arguments)
+        folder = replay(table, arrival, stopped_before_commit(job), **arguments)
+        assert commit_file(folder, "2").exists()
+        return folder
 
     monkeypatch.setattr(streams, "replay", replay_with_a_stop)
 
@@ -51,6 +57,24 @@ def test_streamed_deciles_keep_their_rank_error_across_a_stop(spark, odd_dir, wi
             assert feature == same_feature and brute_force.are_near_deciles(boundaries, values)
 
 
+def test_rows_of_the_wrong_length_are_quarantined_once(spark):
+    packed = packed_rows(spark, {202301: ["1_2"], 202302: ["1", "1", "3_4"], 202303: [None], 202304: ["1_2_3"]})
+    expected = features.expected_dimensions(packed, 202301)
+    folder = replay(packed, "ds", stopped_before_commit(features.check_dimensions), expected=expected)
+    quarantined = features.dimension_quarantine(spark, folder).read().select("features", "verdict")
+    assert tuples(quarantined) == [(None, "null_features"), *[("1", "too_short")] * 2, ("1_2_3", "too_long")]
+
+
+def test_copies_in_later_batches_count_once(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "metrics")
+    schema = "score_id bigint, test_type string, label int, score double"
+    hit, miss, late = (1, "all", 1, 0.8), (2, "all", 0, 0.1), (3, "all", 0, 0.9)
+    for batch, metrics in (([hit, miss, hit], (1, 1, 1.0, 1.0)), ([late, miss, hit], (1, 2, 0.5, 0.5))):
+        frame(spark, schema, batch).write.parquet(inbox, mode="append")
+        models.track_auc_ks(spark.readStream.schema(schema).parquet(inbox), folder).awaitTermination()
+        assert tuples(models.current_auc_ks(spark, folder)) == [("all", *metrics)]
+
+
 def test_prompts_of_finished_batches_are_not_sent_again(spark, tmp_path):
     calls, texts = RecordedCalls(tmp_path / "calls"), [f"ask {number}" for number in range(9)]
     folder = replay(prompts_of(spark, *texts), "prompt_id", enrichment.enrich_stream, service=calls.service())

@@ -94,6 +94,16 @@ def test_training_tells_zero_from_absent_stops_early_and_saves_the_best_round(sp
     assert zero[-1] > 0.8 and absent[-1] < 0.2
 
 
+def test_training_goes_on_while_the_held_out_auc_improves(spark, tmp_path):
+    draw = random.Random(11)
+    flags = [draw.choices([1, 2], k=7) for _ in range(3000)]
+    rows = [(202301, " ".join(f"k{i}:{v}" for i, v in enumerate(row)), int(sum(row) > 10)) for row in flags]
+    parameters = BoostingParameters(max_depth=1, max_rounds=5, patience=2)
+    model, _ = training.train_classifier(samples_of(spark, rows), str(tmp_path), parameters)
+    assert [row[0::2] for row in tuples(model.rounds())] == [(number, number == 5) for number in range(1, 6)]
+    assert {row.tree_no for row in model.trees().collect()} == set(range(5))
+
+
 @pytest.mark.parametrize(
     "rows", [[], [("a:1", 1)], [("a:1", 0), ("a:2", 0)] * 5, [(None, 0), ("", 1)] * 5], ids=lambda rows: str(rows[:2])
 )

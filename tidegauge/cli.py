@@ -4,6 +4,7 @@ A location with a slash is a path; any other names a table in the catalog.
 """
 
 import argparse
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
@@ -177,4 +178,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     spark = SparkSession.builder.appName("tidegauge").getOrCreate()
+    started = time.monotonic()
     args.run(spark, args).show(args.show, truncate=100)
+    print(f"Finished in {time.monotonic() - started:.1f} s")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.common import ColumnOrName, as_column, bind
 
+# The model that a request names unless the caller chooses another.
 DEFAULT_MODEL = "deepseek-v3"
+
 HTTP_OK = 200
 
 # Choices are read as variants, since a string field would also accept a number or an object as content.

@@ -23,6 +23,11 @@ def size_in_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))), F.lit(0))
 
 
+def typical_rows(rows: DataFrame) -> DataFrame:
+    """A random hundredth of a large table, which is enough to tell its frequent keys."""
+    return rows.sample(0.01, seed=0)
+
+
 def join_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -34,8 +39,8 @@ def join_lookup(
     """Join ``rows`` to ``table``; ``how`` is ``left``, ``inner`` or ``left_semi``.
 
     A table within the limit is broadcast. Of a larger one only the frequent keys are, so their rows never move, and
-    the rare keys that remain are shuffled without skew. Frequencies are counted in ``rows``, or in a cheaper frame of
-    ``typical`` rows; they have no effect on the result.
+    the rare keys that remain are shuffled without skew. Which keys count as frequent has no effect on the result; it
+    is judged from :func:`typical_rows`, or from ``typical`` if the caller can draw those more cheaply.
 
     The table is read to measure it, unless ``table_bytes`` is given, so materialize a costly one first.
     """
@@ -47,7 +52,7 @@ def join_lookup(
     if rows.isStreaming:
         return rows.join(table.hint("merge"), on, how)
 
-    frequent = materialize(_frequent_keys(rows if typical is None else typical, table, on))
+    frequent = materialize(_frequent_keys(typical_rows(rows) if typical is None else typical, table, on))
     head = table.join(F.broadcast(frequent), on, "left_semi")
     marked = rows.join(F.broadcast(frequent.withColumn("_frequent", F.lit(True))), on, "left")
     # A null key matches nothing, so its rows need not move either.

@@ -46,11 +46,14 @@ def wide_features(packed: DataFrame, keep: Sequence[str], positions: Iterable[in
     return split.select(*keep, *[parse_int(F.get("fields", i)).alias(f"{NAME_PREFIX}{i}") for i in positions])
 
 
-def latest_rows(packed: DataFrame) -> DataFrame:
-    """The features last loaded for each known user, source and month; ties go to the greatest text."""
+def latest_rows(packed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The features last loaded for each known user, source and month; ties go to the greatest text.
+
+    The ``keep`` columns must be the same in all of those rows.
+    """
     return (
         packed.dropna(subset=["user_id", "features"])
-        .groupBy("user_id", "source", "ds")
+        .groupBy("user_id", "source", "ds", *keep)
         .agg(F.max(F.struct("loaded_at", "features"))["features"].alias("features"))
     )
 
@@ -168,13 +171,13 @@ def estimate_cardinality(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def feature_auc_ks(samples: DataFrame, packed: DataFrame) -> DataFrame:
     """How well each feature's value in the month before predicts a labelled sample of the same user.
 
-    Both sides are reduced to one row per user and month before they meet, so a shared id cannot skew the join.
+    Samples are reduced to class counts per user and month before they meet the packed rows, so a shared id multiplies
+    nothing, and only the rows that some sample needs are shuffled to find the latest.
     """
-    outcomes = (
-        samples.where(is_binary_label("label"))
-        .groupBy("user_id", add_to_month("ds", -1).alias("ds"))
-        .agg(*class_totals())
-    )
-    values = explode_features(latest_rows(packed).join(outcomes, ["user_id", "ds"]), ["source", "pos", "neg"])
+    labelled = samples.where(is_binary_label("label"))
+    outcomes = materialize(labelled.groupBy("user_id", add_to_month("ds", -1).alias("ds")).agg(*class_totals()))
+    rows = packed.select("user_id", "source", "ds", "loaded_at", "features")
+    matched = join_lookup(rows, outcomes, ["user_id", "ds"], "inner")
+    values = explode_features(latest_rows(matched, ["pos", "neg"]), ["source", "pos", "neg"])
     counts = merge_class_counts(values, ["source", "position"]).where(F.isnotnull("value"))
     return auc_ks(counts, ["source", "position"])

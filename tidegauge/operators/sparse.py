@@ -13,21 +13,18 @@ from tidegauge.cluster import materialize
 from tidegauge.functions.bins import MISSING_BIN
 from tidegauge.functions.common import ColumnOrName, is_binary_label
 from tidegauge.functions.sparse import KEY, TEXT, entries, named_keys, rejected_tokens
-from tidegauge.operators.lookup import join_lookup, size_in_bytes
+from tidegauge.operators.lookup import join_lookup, size_in_bytes, typical_rows
 from tidegauge.operators.psi import psi_side_by_side
 from tidegauge.operators.quantiles import with_quantile_bins
 from tidegauge.operators.ranking import auc_ks, class_totals
 from tidegauge.operators.running import with_row_numbers, with_running_sums
 
-# This share of the samples is enough to tell a join which keys are frequent.
-_TYPICAL_SHARE = 0.01
-
 
 def _look_up_keys(
     samples: DataFrame, columns: Sequence[ColumnOrName], table: DataFrame, table_bytes: int | None = None
 ) -> DataFrame:
     """Select ``columns``, which explode each sample into its keys, and left-join ``table`` on the key."""
-    typical = samples.sample(_TYPICAL_SHARE, seed=0).select(*columns)
+    typical = typical_rows(samples).select(*columns)
     return join_lookup(samples.select(*columns), table, [KEY], "left", table_bytes, typical)
 
 

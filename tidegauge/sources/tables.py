@@ -16,6 +16,12 @@ PSI_SCHEMA = "feature_index string, psi_between string, psi_score double, ds big
 # Hive's text format with '|' between fields.
 _PSI_TEXT_OPTIONS = {"sep": "|", "nullValue": "\\N", "header": "false"}
 
+# What an insert needs to replace only its own partitions, in Spark's table formats and in Hive's.
+_DYNAMIC_PARTITIONS = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "hive.exec.dynamic.partition.mode": "nonstrict",
+}
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -80,7 +86,7 @@ class PartitionedTable:
 
     def _insert(self, rows: DataFrame) -> None:
         """Inserts match columns by position and take their overwrite mode from the session."""
-        with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with session_settings(self.spark, _DYNAMIC_PARTITIONS):
             in_order = rows.select(*self.spark.table(self.location).columns)
             in_order.write.insertInto(self.location, overwrite=True)
 
