@@ -24,6 +24,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def other_session(spark):
+    """A session with settings and views of its own."""
+    return spark.newSession()
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """A folder with all input tables, small and full of awkward rows."""

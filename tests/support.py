@@ -122,12 +122,12 @@ def tuples(result) -> list[tuple]:
     return sorted(rows, key=lambda row: [_sort_key(row[i]) for i in order])
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, what: str = "result") -> None:
     """Equal as multisets, with floats equal up to rounding noise."""
     actual, expected = tuples(actual), tuples(expected)
     differing = [(a, e) for a, e in zip(actual, expected) if not _close(a, e)]
-    assert not differing, f"{len(differing)} of {len(expected)} rows differ, the first being {differing[0]}"
-    assert len(actual) == len(expected)
+    assert not differing, f"{what}: {len(differing)} of {len(expected)} rows differ, the first being {differing[0]}"
+    assert len(actual) == len(expected), f"{what}: {len(actual)} rows instead of {len(expected)}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -137,7 +137,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(folder, sql)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} are not {_columns(expected)}"
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, folder)
 
 
 def data_files(folder: Path) -> dict[str, int]:

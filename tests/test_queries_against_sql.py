@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from tests.support import assert_matches_sql, data_dir
+from tidegauge.cluster import side_by_side
 from tidegauge.plans.catalog import named_queries
 
 STATED = [
@@ -15,11 +16,6 @@ STATED = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_odd_rows(spark, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
-
-
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_sample_tables(spark, query, sql):
-    folder = data_dir("sf0.001")
-    assert_matches_sql(query(spark, folder), folder, sql)
+def test_on_odd_rows_and_on_sample_tables(spark, other_session, odd_dir, query, sql):
+    sessions = {odd_dir: spark, data_dir("sf0.001"): other_session}
+    side_by_side(spark, lambda folder: assert_matches_sql(query(sessions[folder], folder), folder, sql), sessions)

@@ -79,12 +79,11 @@ def test_the_node_table_scores_like_the_spark_ml_model(spark):
     )
 
 
-def test_training_tells_zero_from_absent_stops_early_and_saves_the_best_round(spark, tmp_path):
+def test_training_tells_zero_from_absent_stops_early_and_saves_the_best_round(spark, other_session, tmp_path):
     rows = [(202301, "a:0", 1), (202301, None, 0)] * 100 + [(202301, "unlabelled:1", -1)]
     parameters = BoostingParameters(max_depth=1, max_rounds=50, patience=2)
     training.train_classifier(samples_of(spark, rows), str(tmp_path), parameters, seed=7)
 
-    other_session = spark.newSession()
     model = find_model(other_session, str(tmp_path))
     assert tuples(model.rounds()) == [(1, 1.0, True), (2, 1.0, False), (3, 1.0, False)]
     assert tuples(model.dictionary()) == [("a", 0, 100), ("unlabelled", 1, 1)]
