@@ -39,6 +39,11 @@ def test_training_scoring_and_evaluation(spark, tmp_path, run):
     assert tuples(run("evaluate --scores @scores --by-group")) == [("all", 20, 20, 1.0, 1.0)]
 
 
+def test_scoring_with_a_table_of_nodes(odd_dir, run):
+    inputs = f"--samples {odd_dir}/predict_samples.parquet --trees {odd_dir}/model_trees.parquet"
+    assert run(f"score {inputs} --output @scores").where("score BETWEEN 0 AND 1").count() == 120
+
+
 def test_enrichment_of_a_view_with_only_prompts(spark, run):
     prompts_of(spark, "one", "one").select("input_dimension").createOrReplaceTempView("questions")
     answers = run("enrich --prompts questions --output @answers --stand-in")

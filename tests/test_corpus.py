@@ -4,13 +4,16 @@ import random
 from functools import partial
 
 import pytest
+import tokenizers
 
 from tests import brute_force
-from tests.support import broadcast_at_most, frame, tuples, word_tokenizer_json
+from tests.support import broadcast_at_most, data_dir, frame, tuples, word_tokenizer_json
 from tidegauge.cluster import session_settings
 from tidegauge.jobs.corpus import store_text_folder_blocks
 from tidegauge.operators.packing import pack_blocks, pack_lines
-from tidegauge.operators.tokenizing import encoder_from_json, piece_tokenizer, pretrained_tokenizer
+from tidegauge.operators.tokenizing import encoder_from_json, piece_tokenizer, pretrained_tokenizer, unigram_definition
+from tidegauge.plans.corpus import tokenize_with_pretrained_model
+from tidegauge.sources.inputs import load
 from tidegauge.sources.text_folders import read_text_folders, write_text_folders
 
 CODES = {"a": 2, "ab": 3, "abab ": 4, " ": 5, "b😀": 6, ".*": 7, "": 8}
@@ -97,6 +100,14 @@ def test_a_tokenizer_file_neither_cuts_nor_pads(spark):
     assert tuples(tokenizer(lines)) == [(0, [1, 2] * 300, [1] * 600), (1, [0], [1])]
 
 
+def test_the_corpus_is_tokenized_as_by_the_model_line_by_line(spark, odd_dir):
+    for folder in (odd_dir, data_dir("sf0.01")):
+        model = tokenizers.Tokenizer.from_str(unigram_definition(load(spark, folder, "token_pieces")))
+        encoded = [(line, model.encode(line.text)) for line in load(spark, folder, "corpus_lines").collect()]
+        expected = [(line.line_id, line.folder, tokens.ids, tokens.attention_mask) for line, tokens in encoded]
+        assert tuples(tokenize_with_pretrained_model(spark, folder)) == sorted(expected)
+
+
 @pytest.mark.parametrize("length", [1, 7, 5000])
 def test_blocks_are_cut_from_the_concatenation(spark, length):
     lists = [list(text.encode()) for text in random_texts(200)]

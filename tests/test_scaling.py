@@ -6,11 +6,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, broadcast_at_most, frame, plan_of, tuples
+from tests.support import assert_matches_sql, broadcast_at_most, frame, packed_rows, plan_of, tuples
 from tidegauge.cluster import session_settings
+from tidegauge.jobs.quantiles import store_quantiles
 from tidegauge.operators.lookup import join_lookup
 from tidegauge.operators.running import with_row_numbers, with_running_sums
 from tidegauge.plans import drift, drift_sql, enrichment, enrichment_sql, evaluation, quantiles, sparse, sparse_sql
+from tidegauge.sources.tables import packed_table
 
 
 @pytest.fixture
@@ -72,6 +74,17 @@ def test_month_filters_and_column_choice_reach_the_scan(spark, odd_dir):
     assert "struct<features:string,ds:bigint,source:string>" in plan
 
 
+def test_only_the_wanted_partitions_of_a_loaded_table_are_read(spark, tmp_path):
+    table = packed_table(spark, str(tmp_path / "features"))
+    months = {202301: ["1"], 202302: ["2"]}
+    table.replace_partitions(packed_rows(spark, months, "app").union(packed_rows(spark, months, "web")))
+    for file in tmp_path.glob("features/*/*/*.parquet"):
+        if file.parent != tmp_path / "features/ds=202301/source=app":
+            # Made up for the test: reading this file would fail the job.
+            file.write_text("corrupted")
+    assert store_quantiles(table.read(), str(tmp_path / "edges"), 202301, "app").first().quantiles == [1] * 9
+
+
 @pytest.mark.parametrize(
     "query",
     [quantiles.feature_deciles_exact, drift.psi_stability_summary, sparse.sparse_vectors, evaluation.roc_curve_points],

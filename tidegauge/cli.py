@@ -20,7 +20,7 @@ from tidegauge.operators.boosting import BoostingParameters
 from tidegauge.operators.enrichment import ChatService
 from tidegauge.operators.packing import BLOCK_LENGTH
 from tidegauge.operators.trees import with_score
-from tidegauge.plans.catalog import named_queries
+from tidegauge.plans.catalog import named_queries, query_purposes
 from tidegauge.plans.enrichment import STAND_IN
 from tidegauge.sources.chat_clients import HttpChatClient
 from tidegauge.sources.inputs import read_input
@@ -81,11 +81,14 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Score samples with the newest saved model, into a new Parquet folder."""
-    model = find_model(spark, args.model)
-    if model is None:
+    """Score samples with the newest saved model or with a table of tree nodes, into a new Parquet folder."""
+    if args.trees:
+        trees = read_input(spark, args.trees, "model_trees")
+    elif model := find_model(spark, args.model):
+        trees = model.trees()
+    else:
         raise FileNotFoundError(f"{args.model} holds no finished model")
-    return write_parquet(with_score(read_input(spark, args.samples, "predict_samples"), model.trees()), args.output)
+    return write_parquet(with_score(read_input(spark, args.samples, "predict_samples"), trees), args.output)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -150,7 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=0)
     for field in fields(BoostingParameters):
         train.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
-    add("score", _score, "samples", "model", "output")
+    model = add("score", _score, "samples", "output").add_mutually_exclusive_group(required=True)
+    model.add_argument("--model", metavar="LOCATION", help="a folder written by the train job")
+    model.add_argument("--trees", metavar="LOCATION", help="a model from elsewhere, with a row per node")
     add("evaluate", _evaluate, "scores").add_argument("--by-group", action="store_true", help="one row per group")
 
     enrich = add("enrich", _enrich, "prompts", "output")
@@ -169,8 +174,10 @@ def build_parser() -> argparse.ArgumentParser:
     blocks.add_argument("--folders", nargs="+", default=corpus.CORPUS_FOLDERS, help="the folders under the root")
     blocks.add_argument("--block-length", type=int, default=BLOCK_LENGTH)
 
-    query = add("query", _query, "data-dir")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
+    query, purposes = add("query", _query, "data-dir"), query_purposes()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {purpose}" for name, purpose in purposes.items())
+    query.add_argument("name", choices=purposes, metavar="NAME", help="one of the queries below")
     query.add_argument("--output", help="a new Parquet folder for the result")
     return parser
 

@@ -31,3 +31,8 @@ def named_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def query_purposes() -> dict[str, str]:
+    """What each named query is for, in one line."""
+    return {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}

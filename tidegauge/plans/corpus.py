@@ -1,11 +1,21 @@
 """Queries that tokenize text and pack tokens into training blocks."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.cluster import new_run_folder, spread
 from tidegauge.jobs.corpus import store_corpus_blocks
 from tidegauge.operators.packing import BLOCK_LENGTH, pack_blocks, with_block_range, with_offsets
-from tidegauge.operators.tokenizing import Tokenizer, piece_tokenizer
+from tidegauge.operators.tokenizing import (
+    BatchEncoder,
+    Tokenizer,
+    encoder_from_json,
+    piece_tokenizer,
+    pretrained_tokenizer,
+    unigram_definition,
+)
 from tidegauge.sources.inputs import load
 from tidegauge.sources.text_folders import read_text_folders, write_text_folders
 
@@ -17,10 +27,24 @@ def text_folder_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_folders(spark, root)
 
 
-def tokenize_lines(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Every corpus line as token lists, by ``tokenizer`` or else by the stored subword vocabulary."""
-    tokenizer = tokenizer or piece_tokenizer(load(spark, data_dir, "token_pieces"))
-    return tokenizer(spread(load(spark, data_dir, "corpus_lines")).select("line_id", "folder", "text"))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "corpus_lines")).select("line_id", "folder", "text")
+
+
+def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus line as token ids, by longest match in the stored subword vocabulary."""
+    return piece_tokenizer(load(spark, data_dir, "token_pieces"))(_lines(spark, data_dir))
+
+
+def tokenize_with_pretrained_model(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], BatchEncoder] | None = None
+) -> DataFrame:
+    """Every corpus line as the token lists of the user's own tokenizer.
+
+    Without ``load_model``, the stored vocabulary serves as a unigram model of the ``tokenizers`` package.
+    """
+    load_model = load_model or partial(encoder_from_json, unigram_definition(load(spark, data_dir, "token_pieces")))
+    return pretrained_tokenizer(load_model)(_lines(spark, data_dir))
 
 
 def corpus_blocks_job(

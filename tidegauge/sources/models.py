@@ -27,6 +27,11 @@ _PARTS = {
 }
 
 
+def _with_dictionary(nodes: DataFrame, dictionary: DataFrame, on: str) -> DataFrame:
+    """Add the dictionary's columns to the splits. In an inner join Spark can broadcast the few nodes."""
+    return nodes.join(dictionary, on).unionByName(nodes.where(F.isnull(on)), allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """One finished version of a model. It is plain Parquet, which any session can read."""
@@ -42,7 +47,7 @@ class SavedModel:
 
     def trees(self) -> DataFrame:
         """The table of nodes, with the dictionary's keys in place of the stored positions."""
-        nodes = self._part("trees").join(self.dictionary(), "feature_position", "left")
+        nodes = _with_dictionary(self._part("trees"), self.dictionary(), "feature_position")
         return conform(nodes, SCHEMAS["model_trees"])
 
     def rounds(self) -> DataFrame:
@@ -58,7 +63,7 @@ def save_model(model: FittedModel, folder: str) -> SavedModel:
     settings = asdict(model.parameters) | {"seed": model.seed}
     parts = {
         "dictionary": model.dictionary,
-        "trees": model.trees.join(model.dictionary, "feature_key", "left").repartition(1),
+        "trees": _with_dictionary(model.trees, model.dictionary, "feature_key").repartition(1),
         "rounds": model.rounds,
         "parameters": spark.range(1, numPartitions=1).withColumns({k: F.lit(v) for k, v in settings.items()}),
     }
