@@ -70,6 +70,14 @@ def test_load_separates_rows_and_a_rerun_replaces_them(spark, tmp_path):
     assert stored() == ([(202301, "5_6"), (202302, "1_")], [(202302, "1", "wrong_dimension")])
 
 
+def test_loads_into_catalog_tables_keep_earlier_months(spark):
+    for ds in (202301, 202302):
+        load_packed_rows(packed_rows(spark, {ds: ["1", None]}), "loaded_rows", "rejected_rows")
+    for name in ("loaded_rows", "rejected_rows"):
+        assert tuples(spark.table(name).select("ds")) == [(202301,), (202302,)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
+
+
 def test_load_deals_a_large_partition_of_equal_rows_out_to_several_tasks(spark, tmp_path):
     raw = frame(spark, "packed_features", [{"features": "1", "ds": 202301, "source": "app"}] * 400).repartition(8)
     load_packed_rows(raw, str(tmp_path / "table"), str(tmp_path / "quarantine"), rows_per_file=50)

@@ -42,6 +42,11 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, fixed_partitions):
     assert largest_task_share(with_row_numbers(crowded, ["name"], ["score"], "place")) < 0.25
 
 
+def test_the_plan_holds_each_cut_only_once_per_pass(spark):
+    names = spark.range(50).select(F.format_string("name-%03d", "id").alias("name"))
+    assert plan_of(with_row_numbers(names, [], ["name"], "place")).count("name-007") == 2
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_large_lookup_is_shuffled_without_gathering_its_hot_key(spark, fixed_partitions, how):
     rows = spark.range(8000).selectExpr("id", "CASE WHEN id < 6000 THEN 0 WHEN id < 7900 THEN id END AS key")

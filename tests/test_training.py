@@ -14,7 +14,7 @@ from tests.odd_tables import sparse_text
 from tests.support import assert_same_rows, data_dir, data_files, frame, run_sql, tuples
 from tidegauge.functions.sparse import ml_vector
 from tidegauge.jobs import training
-from tidegauge.operators.boosting import BoostingParameters, node_table
+from tidegauge.operators.boosting import BoostingParameters, node_table, prepare_training
 from tidegauge.operators.holdout import with_holdout
 from tidegauge.operators.sparse import encode_vectors
 from tidegauge.operators.trees import with_score
@@ -79,6 +79,12 @@ def test_the_node_table_scores_like_the_spark_ml_model(spark):
     )
 
 
+def test_only_keys_that_can_fill_a_leaf_become_columns(spark):
+    labelled = [(202301, f"common:1 rare{number}:1", number % 2) for number in range(50)]
+    data = prepare_training(samples_of(spark, labelled + [(202301, "unlabelled:1", None)] * 500), min_leaf_share=0.1)
+    assert data.columns == ["common"] and data.dictionary.count() == 52
+
+
 def test_training_tells_zero_from_absent_stops_early_and_saves_the_best_round(spark, other_session, tmp_path):
     rows = [(202301, "a:0", 1), (202301, None, 0)] * 100 + [(202301, "unlabelled:1", -1)]
     parameters = BoostingParameters(max_depth=1, max_rounds=50, patience=2)

@@ -8,7 +8,7 @@ from tidegauge.cluster import materialize
 from tidegauge.operators.packing import BATCH_LINES, BLOCK_LENGTH, pack_lines
 from tidegauge.operators.tokenizing import Tokenizer
 from tidegauge.sources.tables import PartitionedTable
-from tidegauge.sources.text_folders import read_text_folders
+from tidegauge.sources.text_folders import scan_text_folders
 
 CORPUS_FOLDERS = ("train_data", "eval_data")
 
@@ -35,5 +35,4 @@ def store_text_folder_blocks(
     folders: Sequence[str] = CORPUS_FOLDERS,
 ) -> DataFrame:
     """:func:`store_corpus_blocks` for ``folders`` of text files under ``root``."""
-    lines = read_text_folders(spark, root, folders).withColumnRenamed("line_no", "line_id")
-    return store_corpus_blocks(materialize(lines), tokenizer, table, length)
+    return store_corpus_blocks(materialize(scan_text_folders(spark, root, folders)), tokenizer, table, length)

@@ -35,6 +35,8 @@ def run_requests(
     while True:
         finished = ledger.read()
         step = requests.join(finished, "run_id", "left_anti").orderBy("run_id").limit(requests_per_step).toArrow()
+        if step["run_id"].null_count:
+            raise ValueError("every request needs a run_id")
         if step.num_rows:
             # Naming the step's sources and first month lets the scans skip all other partitions.
             sources, earliest = step["source_name"].unique().to_pylist(), min(step["ds"].to_pylist())

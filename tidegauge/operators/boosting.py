@@ -9,12 +9,12 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize
+from tidegauge.cluster import materialize, side_by_side
 from tidegauge.functions.common import is_binary_label
 from tidegauge.functions.sparse import KEY, TEXT, ml_vector
 from tidegauge.operators.holdout import with_holdout
 from tidegauge.operators.ranking import class_totals
-from tidegauge.operators.sparse import build_dictionary, encode_vectors
+from tidegauge.operators.sparse import build_dictionary, encode_vectors, key_counts
 from tidegauge.operators.trees import PATIENCE, auc_by_round, stop_early
 
 _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -87,11 +87,12 @@ def prepare_training(
     split = with_holdout(labelled, "sample_id", seed=seed)
     fitted = split.where(~F.col("held_out"))
     positives, negatives = fitted.agg(*class_totals()).first()
-
-    dictionary = materialize(build_dictionary(samples, allowed_keys))
-    splittable = dictionary.where(F.col("sample_count") >= min_leaf_share * (positives + negatives))
+    leaf_rows = min_leaf_share * (positives + negatives)
+    splittable = key_counts(fitted, allowed_keys).where(F.col("sample_count") >= leaf_rows)
     columns = sorted(row[KEY] for row in splittable.collect()) if positives and negatives else []
-    return TrainingData(split, dictionary, columns, materialize(_vectors(fitted, columns)), positives, negatives, seed)
+    steps = [lambda: build_dictionary(samples, allowed_keys), lambda: _vectors(fitted, columns)]
+    dictionary, vectors = side_by_side(samples.sparkSession, lambda step: materialize(step()), steps)
+    return TrainingData(split, dictionary, columns, vectors, positives, negatives, seed)
 
 
 def _vectors(samples: DataFrame, columns: list[str]) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import task_count
 from tidegauge.functions.chat import (
     DEFAULT_MODEL,
     HTTP_OK,
@@ -88,10 +87,10 @@ def ask(prompts: DataFrame, service: ChatService) -> DataFrame:
     """Call the service once per row, adding ``response``, ``status``, ``attempts`` and ``error_text``.
 
     The status is ``ok``, ``failed`` for a refusal, or ``error``; no prompt fails the job. Rows are dealt evenly
-    to the tasks, and each task waits for its share of the callers in threads. Every evaluation of the result
+    to one task per core, and each task runs its share of the callers as threads. Every evaluation of the result
     calls the service again, so store it before use.
     """
-    tasks = min(service.callers, task_count(prompts.sparkSession))
+    tasks = min(service.callers, prompts.sparkSession.sparkContext.defaultParallelism)
     new_client, callers = service.client_factory, service.callers
     call = partial(_call, max_attempts=service.max_attempts, pause_seconds=service.pause_seconds)
 

@@ -15,8 +15,8 @@ from pyspark.sql.types import ArrayType
 from tidegauge.cluster import task_count
 
 _SLICES_PER_TASK = 16
-_ROWS_PER_SLICE = 500_000
-_MOST_SLICES = 100_000
+_SMALLEST_SLICE, _LARGEST_SLICE = 10_000, 500_000
+_FEWEST_SLICES, _MOST_SLICES = 100, 50_000
 
 Slices = Column | DataFrame | None
 
@@ -26,6 +26,12 @@ def integer_slices(column: str) -> Column:
     return F.shiftright(column, 16)
 
 
+def _slice_count(row_count: int, tasks: int) -> int:
+    """Several slices for each task, as long as they become neither tiny nor large."""
+    balanced = min(_SLICES_PER_TASK * tasks, row_count // _SMALLEST_SLICE)
+    return min(max(balanced, row_count // _LARGEST_SLICE, _FEWEST_SLICES), _MOST_SLICES, row_count)
+
+
 def _balanced_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], typical: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -34,24 +40,21 @@ def _balanced_slices(
     The order is cut at rows drawn at random from ``typical``, so a large group is cut many times and a small one
     hardly ever. The cuts only balance the work and have no effect on any result.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    point = F.struct(group.alias("_group"), *order)
+    point = F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order)
     total = max(typical.count(), 1)
-    wanted = max(_SLICES_PER_TASK * task_count(rows.sparkSession), total // _ROWS_PER_SLICE)
-    drawn = typical.sample(min(wanted, _MOST_SLICES, total) / total, seed=0).select(point.alias("cut"))
-    cuts_json = drawn.agg(F.to_json(F.sort_array(F.collect_set("cut")))).first()[0]
-    cut_groups = [str(cut["_group"]) for cut in json.loads(cuts_json)]
+    share = _slice_count(total, task_count(rows.sparkSession)) / total
+    drawn = typical.sample(share, seed=0).select(point.alias("cut"))
+    cuts = drawn.agg(F.transform(F.sort_array(F.collect_set("cut")), lambda cut: F.to_json(cut))).first()[0]
     cut_type = drawn.schema.toNullable()["cut"].dataType
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(cut_type))
-
-    # A binary search with one projection per step, so that it runs in generated code.
-    sliced, passed = rows.withColumns({"_point": point.cast(cut_type), "_slice": F.lit(0)}), F.col("_slice")
-    for power in reversed(range(len(cut_groups).bit_length())):
-        further = passed + 2**power
-        reached = F.get(cuts, further - 1) <= F.col("_point")
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
-    in_cut_groups = sliced.where(f"_point._group IN ({', '.join(dict.fromkeys(cut_groups)) or 'NULL'})")
-    return sliced.drop("_point"), in_cut_groups
+
+    # A binary search in generated code. Each step is a projection that holds one level of the search tree.
+    sliced, node = rows.withColumns({"_point": point.cast(cut_type), "_slice": F.lit(0)}), F.col("_slice")
+    for power in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cuts[2**power - 1 :: 2 ** (power + 1)])
+        reached = F.get(F.from_json(F.lit(f"[{level}]"), ArrayType(cut_type)), node) <= F.col("_point")
+        sliced = sliced.withColumn("_slice", 2 * node + F.when(reached, 1).otherwise(0))
+    cut_groups = sorted({str(json.loads(cut)["_group"]) for cut in cuts}) or ["NULL"]
+    return sliced.drop("_point"), sliced.where(f"_point._group IN ({', '.join(cut_groups)})")
 
 
 def _whole(window: WindowSpec) -> WindowSpec:

@@ -32,10 +32,11 @@ def _known(dictionary: DataFrame) -> DataFrame:
     return dictionary.select(KEY, F.lit(True).alias("known"))
 
 
-def key_counts(samples: DataFrame) -> DataFrame:
-    """Every key with ``sample_count``, the samples that name it."""
+def key_counts(samples: DataFrame, allowed_keys: DataFrame | None = None) -> DataFrame:
+    """Every key, or every one among ``allowed_keys``, with ``sample_count``, the samples that name it."""
     keys = samples.select(F.explode(named_keys(TEXT)).alias(KEY))
-    return keys.groupBy(KEY).agg(F.count("*").alias("sample_count"))
+    counts = keys.groupBy(KEY).agg(F.count("*").alias("sample_count"))
+    return counts if allowed_keys is None else counts.join(allowed_keys, KEY, "left_semi")
 
 
 def _number_keys(keys: DataFrame) -> DataFrame:
@@ -45,8 +46,7 @@ def _number_keys(keys: DataFrame) -> DataFrame:
 
 def build_dictionary(samples: DataFrame, allowed_keys: DataFrame | None = None) -> DataFrame:
     """Number the samples' distinct keys, or those among ``allowed_keys``, from 0 in code-point order."""
-    keys = key_counts(samples)
-    return _number_keys(keys if allowed_keys is None else keys.join(allowed_keys, KEY, "left_semi"))
+    return _number_keys(key_counts(samples, allowed_keys))
 
 
 def extend_dictionary(dictionary: DataFrame, samples: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Partitioned output tables, kept at a path or in the catalog, whose partitions are replaced as a whole."""
 
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -21,6 +22,7 @@ _DYNAMIC_PARTITIONS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "hive.exec.dynamic.partition.mode": "nonstrict",
 }
+_INSERTING = threading.Lock()
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -85,8 +87,11 @@ class PartitionedTable:
             writer.saveAsTable(self.location)
 
     def _insert(self, rows: DataFrame) -> None:
-        """Inserts match columns by position and take their overwrite mode from the session."""
-        with session_settings(self.spark, _DYNAMIC_PARTITIONS):
+        """Inserts match columns by position and take their overwrite mode from the session.
+
+        They run one at a time: if one restored the mode under another, that one would replace its whole table.
+        """
+        with _INSERTING, session_settings(self.spark, _DYNAMIC_PARTITIONS):
             in_order = rows.select(*self.spark.table(self.location).columns)
             in_order.write.insertInto(self.location, overwrite=True)
 

@@ -12,39 +12,44 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import new_run_folder, task_count
+from tidegauge.cluster import new_run_folder
 from tidegauge.operators.running import with_row_numbers
 from tidegauge.sources import files
 
 _PART_LISTING = "path string, modificationTime timestamp, length long, content binary, folder string, file_name string"
 
 
-def read_text_folders(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
-    """One row per line of the files in the folders under ``root``, or in the named ones only.
+def scan_text_folders(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """One row per line of the files in the folders under ``root``, or in the named ones only, without a shuffle.
 
-    Lines end with LF or CRLF and are numbered from 0 in each file. ``file_name`` is the path within the folder.
-    A large file is read by many tasks: its splits are the slices in which the lines are counted.
+    Lines end with LF or CRLF. ``file_name`` is the path within the folder, and ``line_id`` sorts a file's lines: it
+    holds the byte offset of the line's ``split`` and a number that rises within the split.
     """
     paths = [files.literal_pattern(f"{root}/{folder}") for folder in folders or [""]]
-    scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("arrival"),
-        "value",
-    )
-    numbered = with_row_numbers(scan, ["uri"], ["arrival"], "line_no", slices=F.col("split"))
     depth = len(PurePosixPath(urlsplit(files.qualified(spark, root)).path).parts) - 1
-    below_root = F.regexp_replace(F.parse_url("uri", F.lit("PATH")), f"^(/[^/]+){{{depth}}}/", "")
+    below_root = F.regexp_extract("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
+    # Paths are percent-encoded, but unlike in a form, a plus sign in them stands for itself.
     relative = F.split(F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))), "/", 2)
+    line_id = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("nth"))
     text = F.col("value")
-    return numbered.select(
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.get(relative, 0).alias("folder"),
         F.get(relative, 1).alias("file_name"),
-        "line_no",
+        line_id.alias("line_id"),
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
     )
 
 
+def read_text_folders(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """:func:`scan_text_folders` with ``line_no``, which counts from 0 in each file.
+
+    A large file is read by many tasks: its splits are the slices in which the lines are counted.
+    """
+    lines, file = scan_text_folders(spark, root, folders), ["folder", "file_name"]
+    numbered = with_row_numbers(lines, file, ["line_id"], "line_no", slices=F.col("line_id.split"))
+    return numbered.select(*file, "line_no", "text")
+
+
 def write_text_folders(lines: DataFrame, root: str, order: str = "line_no") -> None:
     """Write ``text`` to ``{root}/{folder}/{file_name}`` in ``order``, each line ended by a line feed. ``root`` is new.
 
@@ -57,7 +62,7 @@ def write_text_folders(lines: DataFrame, root: str, order: str = "line_no") -> N
     staging = new_run_folder(spark, "text-parts")
     in_order = ["folder", "file_name", order]
     (
-        lines.repartitionByRange(task_count(spark), *in_order)
+        lines.repartitionByRange(*in_order)
         .sortWithinPartitions(*in_order)
         .select("folder", "file_name", "text")
         .write.partitionBy("folder", "file_name")
@@ -80,7 +85,7 @@ def write_text_folders(lines: DataFrame, root: str, order: str = "line_no") -> N
                 _concatenate(file["parts"], target, file["folder"], file["file_name"])
             yield batch
 
-    parts.repartition(task_count(spark)).mapInArrow(assemble, parts.schema).count()
+    parts.repartition(spark.sparkContext.defaultParallelism).mapInArrow(assemble, parts.schema).count()
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
