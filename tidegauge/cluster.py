@@ -8,7 +8,6 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,21 +36,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialize`, but as a compressed table, of which later steps read only the columns they need."""
+    folder = new_run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle is expected to feed."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give idle cores a share of a scan with very few splits, ahead of costly per-row work.
+    """Give idle cores a share of a scan with few splits, ahead of costly per-row work.
 
-    A scan that already occupies half the cores, as any large table does, is returned as it is.
+    A scan with a split for every core, as any large table has, is returned as it is. No rows are read here, but the
+    scan's files are listed, so filter first.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if cores / 2 <= splits <= cores * 2:
-        # Spark cuts a mid-sized file into a split per core, but only those with a row group get rows.
-        splits = scan.select().select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if splits < cores / 2 else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 @contextmanager

@@ -23,6 +23,15 @@ def size_in_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))), F.lit(0))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, to be broadcast if it measures within the limit and shuffled otherwise.
+
+    This suits joins on ids, where no key is frequent. The table is read to measure it.
+    """
+    fits = table.agg(size_in_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
+    return F.broadcast(table) if fits else table.hint("merge")
+
+
 def typical_rows(rows: DataFrame) -> DataFrame:
     """A random hundredth of a large table, which is enough to tell its frequent keys."""
     return rows.sample(0.01, seed=0)
