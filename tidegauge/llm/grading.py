@@ -1,6 +1,6 @@
 """A quality classifier that learns from graded ratings, such as 0 for junk up to 5 for excellent.
 
-A text is the set of its hashed terms. One weight vector and ordered thresholds (see :mod:`.ordinal`) give each document
+A text is the bag of its hashed terms. One weight vector and ordered thresholds (see :mod:`.ordinal`) give each document
 an expected grade, for ranking, and the probability of reaching a given grade, for selection.
 """
 
@@ -19,6 +19,7 @@ from tidegauge.llm.ordinal import fit_cumulative_link, sigmoid
 from tidegauge.llm.texts import Texts
 
 _BUCKET_BITS = 20
+_ECHO_BUCKET = 0
 _PRIOR_DOCUMENTS = 10
 
 
@@ -33,6 +34,8 @@ class GradeModel(NamedTuple):
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, bucket and value of each feature: the log count of a term, damped by the length of the text."""
     buckets, owners = texts.term_buckets(1 << _BUCKET_BITS, (1,))
+    # No word is a sign of stuttering by itself, so all terms that repeat their predecessor share one bucket.
+    buckets[1:][(buckets[1:] == buckets[:-1]) & (owners[1:] == owners[:-1])] = _ECHO_BUCKET
     keys = np.sort(owners << _BUCKET_BITS | buckets)
     starts, counts = runs(keys)
     owners, values = keys[starts] >> _BUCKET_BITS, 1 + np.log(counts.astype(np.float32))
@@ -63,7 +66,7 @@ def fit_grades(
     ratings: DataFrame,
     max_ratings: int = 10_000,
     max_features: int = 4_000_000,
-    penalty: float = 0.1,
+    penalty: float = 0.01,
     steps: int = 60,
 ) -> GradeModel:
     """Fit on ``ratings`` of ``doc_id, grade``. Grades are any numbers; only their order matters to the fit.
