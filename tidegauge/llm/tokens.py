@@ -1,6 +1,9 @@
 """Token ids from a stored ``tokenizers`` file, with each distinct word of a task encoded only once."""
 
 import os
+import re
+import string
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -11,7 +14,6 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.llm.arrays import bounds_of
 from tidegauge.llm.batches import binary_column, flat_values, with_text_columns
 from tidegauge.llm.texts import Texts
 
@@ -19,10 +21,11 @@ TOKEN_SLICE_BYTES = 2 << 20
 ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES, _CACHE_ENTRY_BYTES = 96 << 20, 120
-_WORDS_PER_CALL = 256
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x130))))
 _LARGEST_DEFINITION = 128 << 20
 _PROBES = [
     "It's 12,345.60 (or so)... isn't it?  Yes,\tno.\n\nNew line \n  indented, x.y.z",
+    " ".join(f"{letter}ab{letter}" for letter in _LATIN_LETTERS),
     " Élan déjà vu, naïve. ΟΔΟΣ é ́a  b　 日本語 🙂 a!, b?. 'll end ",
 ]
 
@@ -39,7 +42,8 @@ class Vocabulary(NamedTuple):
 def load_vocabulary(spark: SparkSession, file_name: str, end_id: int, folder: str | None = None) -> Vocabulary:
     """Read a tokenizer from ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of the file.
 
-    Texts are encoded word by word only if that gives the same ids as encoding them whole, on a set of awkward probes.
+    Texts are encoded word by word only if that gives the same ids as encoding them whole, on a set of awkward probes,
+    and if no added token could hide within a word or span two.
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text("utf-8")
     if len(definition) > _LARGEST_DEFINITION:
@@ -47,8 +51,10 @@ def load_vocabulary(spark: SparkSession, file_name: str, end_id: int, folder: st
     tokenizer = _tokenizer(definition)
     whole = [[*tokenizer.encode(probe, add_special_tokens=False).ids, end_id] for probe in _PROBES]
     by_word, _ = _Encoder(tokenizer, end_id, wordwise=True).encode(pa.array(_PROBES))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    wordwise = by_word.tolist() == sum(whole, []) and not any(re.search(r"^\w+$|[\s.,]", token) for token in added)
     size = max(*tokenizer.get_vocab().values(), end_id) + 1
-    return Vocabulary(spark.sparkContext.broadcast(definition), size, end_id, by_word.tolist() == sum(whole, []))
+    return Vocabulary(spark.sparkContext.broadcast(definition), size, end_id, wordwise)
 
 
 def _tokenizer(definition: str) -> tokenizers.Tokenizer:
@@ -75,6 +81,16 @@ class _Encoder:
         self._end = np.array([end_id], ID_TYPE).tobytes()
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
+        self._is_plain = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch
+        self._spelling = [chr(code) for code in range(ord(max(_LATIN_LETTERS)) + 1)]
+        for letter in _LATIN_LETTERS:
+            self._spelling[ord(letter)] = self._as_the_model_sees(letter)
+        self._spelling[ord(" ")] = self._as_the_model_sees(" a").removesuffix(self._spelling[ord("a")])
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts(column)
@@ -93,17 +109,18 @@ class _Encoder:
     def _ids_of(self, words: list[str]) -> list[bytes]:
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            cuts = (bounds_of(sizes) * ID_TYPE.itemsize).tolist()
-            known.update(zip(some, [ids[start:end] for start, end in zip(cuts, cuts[1:])]))
-            self._known_bytes += len(ids) + sum(map(len, some)) + _CACHE_ENTRY_BYTES * len(some)
-        return list(map(known.__getitem__, words))
+        known, model, whole = self._known, self._tokenizer.model.tokenize, self._tokenizer.encode
+        found = list(map(known.get, words))
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            # A plain word is never split, so it can skip the steps before the model, which take most of the time.
+            if self._wordwise and self._is_plain(word):
+                ids = [token.id for token in model(word.translate(self._spelling))]
+            else:
+                ids = whole(word, add_special_tokens=False).ids
+            found[place] = known[word] = array("I", ids).tobytes()
+            self._known_bytes += len(word) + ID_TYPE.itemsize * len(ids) + _CACHE_ENTRY_BYTES
+        return found
 
 
 def encoded(
