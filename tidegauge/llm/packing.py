@@ -79,10 +79,11 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024)
 def place_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25_000) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset`` for pieces with a ``doc_id``, ``start`` and ``length``.
 
-    Pieces are dealt by hash into shards of about ``shard_pieces``, each packed as one stream in hash order. The
-    result therefore does not depend on how the input is partitioned, except that pieces equal in those three columns
-    may swap places. Offsets in a sequence run from 0 without gaps; sequence ids are unique but may have gaps. Other
-    columns travel with their piece, so drop what is not needed. An empty table gives an empty one.
+    Pieces are dealt by hash into shards of about ``shard_pieces``. Each shard is packed as one stream, longest piece
+    first, so that the short ones come when there are gaps to close. The result does not depend on how the input is
+    partitioned, except that pieces equal in those three columns may swap places. Offsets in a sequence run from 0
+    without gaps; sequence ids are unique but may have gaps. Other columns travel with their piece, so drop what is not
+    needed. An empty table gives an empty one.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
     shards = max(-(-pieces.count() // shard_pieces), 1)
@@ -97,12 +98,13 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 25
                 if own != current:
                     current, packer = own, SumOfSquares(capacity)
                 places[row] = packer.place(length)
-            placed = batch.drop_columns(shard).append_column("sequence_id", pa.array(places[:, 0] * shards + own_shards))
-            yield placed.append_column("offset", pa.array(places[:, 1]))
+            sequence_ids, offsets = pa.array(places[:, 0] * shards + own_shards), pa.array(places[:, 1])
+            yield batch.drop_columns(shard).append_column("sequence_id", sequence_ids).append_column("offset", offsets)
 
     dealt = pieces.withColumn(shard, F.pmod(draw, F.lit(shards))).repartition(shards, shard)
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return dealt.sortWithinPartitions(shard, draw, "doc_id", "start").mapInArrow(place, schema.toNullable())
+    streams = dealt.sortWithinPartitions(shard, F.desc("length"), draw, "doc_id", "start")
+    return streams.mapInArrow(place, schema.toNullable())
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
