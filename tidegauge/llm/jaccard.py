@@ -150,7 +150,8 @@ def _hub_tiles(circles: DataFrame, large: DataFrame) -> DataFrame:
 def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, hub, low, high``: tiles in which each two members of a circle meet, unless both are ``settled``."""
     open_load = F.sum(F.when(~F.col("settled"), F.col("load")))
-    open_blocks, settled_blocks = _block_count(open_load, similarity), _block_count(F.sum("load") - open_load, similarity)
+    open_blocks = _block_count(open_load, similarity)
+    settled_blocks = _block_count(F.sum("load") - open_load, similarity)
     counts = members.groupBy("hub").agg(open_blocks.alias("open"), (open_blocks + settled_blocks).alias("blocks"))
     sized = join_lookup(members, stage(counts.where("open > 0"), "open-circles"), ["hub"], "inner")
 
@@ -226,8 +227,8 @@ def _components(docs: DataFrame, circles: DataFrame, copies: DataFrame, similari
     labelled = stage(labelled.withColumn("component", F.coalesce("component", "doc_id")), "large-circle-members")
     loads = labelled.groupBy("hub", "component").agg(F.sum("load").alias("load"))
     main = loads.groupBy("hub").agg(F.max(F.struct("load", "component"))["component"].alias("main"))
-    members = join_lookup(labelled, stage(main, "main-groups"), ["hub"]).withColumn("settled", F.expr("component = main"))
-    tiles = stage(_open_tiles(members, similarity), "tiles")
+    members = join_lookup(labelled, stage(main, "main-groups"), ["hub"])
+    tiles = stage(_open_tiles(members.withColumn("settled", F.expr("component = main")), similarity), "tiles")
     return components if tiles.isEmpty() else merged(components, tiles)
 
 
@@ -287,6 +288,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = special.where("stays").select(F.col("doc_id").alias(key))
     if repeated.isEmpty():
         return plain
-    rivals = docs.join(broadcast_if_small(repeated), is_listed, "left_semi").select("doc_id", F.struct("*").alias("row"))
-    winners = rivals.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    rivals = docs.join(broadcast_if_small(repeated), is_listed, "left_semi")
+    by_id = rivals.select("doc_id", F.struct("*").alias("row")).groupBy("doc_id")
+    winners = by_id.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return plain.union(winners.select("row.*"))

@@ -80,7 +80,8 @@ def plan_mixture(
     sources = stage(documents.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")), "source-sizes")
     histogram = sorted(sources.groupBy("source_tokens").count().collect())
     if not histogram:
-        return Mixture(documents, sources.withColumns({"weight": F.lit(0.0), "quota": F.col("source_tokens")}), 1.0, 0.0, 0)
+        nothing = sources.withColumns({"weight": F.lit(0.0), "quota": F.col("source_tokens")})
+        return Mixture(documents, nothing, exponent=1.0, entropy_bits=0.0, budget=0)
 
     shares = _Shares(*np.array(histogram, np.int64).T)
     if entropy_bits is None:

@@ -25,13 +25,16 @@ windows AS (
         AS eight
     FROM words
 ),
-repeated AS (SELECT doc_id, place FROM windows WHERE len(eight) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1),
+repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(eight) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1
+),
 covered AS (
-    SELECT doc_id, count(DISTINCT covers) AS n FROM (SELECT doc_id, unnest(range(place, place + 8)) AS covers FROM repeated)
-    GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT covers) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS covers FROM repeated) GROUP BY doc_id
 ),
 lined AS (
-    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines FROM worded
+    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM worded
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,

@@ -75,7 +75,7 @@ def emissions(tagger: Tagger, windows: np.ndarray, trace: list | None = None) ->
 
 
 def _undecided(tagger: Tagger, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Read all texts in overlapping windows, and yield the positions and scores of the characters that may lie in spans.
+    """Read all texts in overlapping windows; yield the positions and scores of the characters that may lie in spans.
 
     A character is scored by the window in whose core it lies, with a margin of context on both sides. If all its kinds
     score worse than any two transitions could make up for, the best path through the whole text gives it tag 0.

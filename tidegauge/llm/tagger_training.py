@@ -142,9 +142,9 @@ def train_tagger(
 ) -> Tagger:
     """Train on rows of ``text`` and ``spans`` (:data:`SPANS_TYPE`: code points, end exclusive).
 
-    The fit sees at most ``max_windows`` windows of 80 characters, drawn by hash from all texts, half of them with a span.
-    Null and empty texts, incomplete spans and what lies outside the text are ignored; null spans mean a clean text; of
-    overlapping spans the later counts; repeated rows count once. Without any span, the tagger finds nothing.
+    The fit sees at most ``max_windows`` windows of 80 characters, drawn by hash from all texts, half of them with a
+    span. Null and empty texts, incomplete spans and what lies outside the text are ignored; null spans mean a clean
+    text; of overlapping spans the later counts; repeated rows count once. Without any span, the tagger finds nothing.
     """
     rows = _sample_windows(labelled, max_windows, seed)
     kinds, random = tuple(sorted({kind for row in rows for kind in row.kinds})), np.random.default_rng(seed)

@@ -182,4 +182,5 @@ def read_token_files(spark: SparkSession, folder: str, checkpoints: DataFrame |
 
     blocks, tokens = checkpoints.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
     tasks = max(tokens // _TOKENS_PER_TASK, min(blocks, task_count(spark)), 1)
-    return map_batches(checkpoints.repartition(tasks), decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return map_batches(checkpoints.repartition(tasks), decode, schema)

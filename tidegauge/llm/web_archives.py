@@ -135,7 +135,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     ``offset`` counts from the start of the package. Indexes may be stored, deflated or gzipped. A package that is
     damaged, has no index, or whose index names no stored member fails the read.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True).load(path)
+    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True)
 
     def read(batches: Iterator[pa.RecordBatch]):
         for package in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
@@ -179,7 +179,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     total = index.agg(F.zeroifnull(F.sum("length"))).first()[0]
     tasks = max(total // _TASK_BYTES, task_count(index.sparkSession))
-    dealt = index.select("package", "offset", "length").repartition(tasks, "package", F.expr(f"offset div {_READ_BYTES}"))
+    stretch = F.expr(f"offset div {_READ_BYTES}")
+    dealt = index.select("package", "offset", "length").repartition(tasks, "package", stretch)
     return map_batches(dealt.sortWithinPartitions("package", "offset"), read, RECORD_SCHEMA)
 
 
