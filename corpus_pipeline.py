@@ -32,7 +32,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines and bring ``n_chars`` up to date. A document that thereby loses all its words goes."""
-    cleaned = recipes.without_boilerplate(_documents(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    stays = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+    cleaned = recipes.without_boilerplate(_documents(docs)).where(stays)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
