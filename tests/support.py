@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 import uuid
 from collections import Counter
 from contextlib import redirect_stdout
@@ -24,6 +25,8 @@ from tidegauge.sources.inputs import SCHEMAS
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -152,6 +155,11 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def count_nodes(result: DataFrame, name: str) -> int:
+    """How many operators of the plan have a name that begins with ``name``."""
+    return len(re.findall(rf"^\(\d+\) {name}", plan_of(result), re.MULTILINE))
+
+
 def broadcast_at_most(spark: SparkSession, size: int):
     """A block in which lookups of more than ``size`` bytes count as too large to broadcast."""
     return session_settings(spark, {BROADCAST_LIMIT_SETTING: size})

@@ -3,20 +3,20 @@
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
+from itertools import islice
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_tables import sparse_text
-from tests.support import assert_same_rows, data_dir, data_files, frame, run_sql, tuples
-from tidegauge.functions.sparse import ml_vector
+from tests.support import assert_same_rows, broadcast_at_most, data_dir, data_files, frame, run_sql, tuples
 from tidegauge.jobs import training
-from tidegauge.operators.boosting import BoostingParameters, node_table, prepare_training
+from tidegauge.operators import boosting, tree_growing
+from tidegauge.operators.boosting import fit_model, node_table, prepare_training
 from tidegauge.operators.holdout import with_holdout
-from tidegauge.operators.sparse import encode_vectors
+from tidegauge.operators.tree_growing import BoostingParameters, grow_trees
 from tidegauge.operators.trees import with_score
 from tidegauge.plans import models, sparse_sql
 from tidegauge.sources.inputs import load
@@ -65,24 +65,86 @@ def test_the_split_is_even_over_labels_months_and_ids(spark):
         assert abs(sum(row.held_out for row in part) - len(part) / 10) <= 1.5 * math.sqrt(len(part)) + 2
 
 
-def test_the_node_table_scores_like_the_spark_ml_model(spark):
+def scores_of(spark, trees, texts: list) -> list[float]:
+    return [row[-1] for row in tuples(with_score(samples_of(spark, [(202301, text, None) for text in texts]), trees))]
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """Prepared samples of odd text with random labels."""
     draw = random.Random(8)
-    samples = samples_of(spark, [(202301, sparse_text(draw), draw.randrange(2)) for _ in range(400)])
-    keys = ["", "a", "b", "😀"]
-    dictionary = frame(spark, "feature_position int, feature_key string", list(enumerate(keys)))
-    encoded = encode_vectors(samples, dictionary, ["label"])
-    vectors = encoded.withColumn("features", ml_vector(len(keys), "indices", "vector_values"))
-    model = GBTClassifier(maxIter=3, maxDepth=4).fit(vectors)
-    assert_same_rows(
-        with_score(samples, node_table(spark, model, keys)).select("sample_id", "score"),
-        model.transform(vectors).select("sample_id", vector_to_array("probability")[1]),
-    )
-
-
-def test_only_keys_that_can_fill_a_leaf_become_columns(spark):
-    labelled = [(202301, f"common:1 rare{number}:1", number % 2) for number in range(50)]
-    data = prepare_training(samples_of(spark, labelled + [(202301, "unlabelled:1", None)] * 500), min_leaf_share=0.1)
-    assert data.columns == ["common"] and data.dictionary.count() == 52
+    return prepare_training(samples_of(spark, [(202301, sparse_text(draw), draw.randrange(2)) for _ in range(400)]), 64)
+
+
+def test_each_stump_is_the_best_of_all_splits_and_scores_as_it_was_fitted(noisy):
+    nodes = tuples(node_table(noisy, list(islice(grow_trees(noisy.matrix, BoostingParameters(1, 0.5), 0), 5))))
+    rows = noisy.samples.where("NOT held_out").collect()
+    parsed = [brute_force.entries(row.libsvm_feature) for row in rows]
+
+    for tree_no in range(1, 5):
+        margins = [sum(brute_force.tree_weights(nodes[: 3 * tree_no], row.libsvm_feature)) for row in rows]
+        scores = [1 / (1 + math.exp(-margin)) for margin in margins]
+
+        def sides(key: str, threshold: float, absent_left: bool) -> list[tuple[float, float]]:
+            lefts = [own[key] < threshold if key in own else absent_left for own in parsed]
+            parts = [[(p, row.label) for p, row, left in zip(scores, rows, lefts) if left == side] for side in (1, 0)]
+            large = [part for part in parts if len(part) >= 5]
+            return [(sum(p - label for p, label in part), 1 + sum(p * (1 - p) for p, _ in part)) for part in large]
+
+        def worth(split: tuple) -> float:
+            return sum(gradient**2 / hessian for gradient, hessian in found) if len(found := sides(*split)) == 2 else 0
+
+        root, left, right = nodes[3 * tree_no : 3 * tree_no + 3]
+        every_split = {(*entry, side) for own in parsed for entry in own.items() for side in (False, True)}
+        assert worth(root[2:5]) == pytest.approx(max(map(worth, every_split)), rel=1e-3)
+        assert [left[-1], right[-1]] == pytest.approx([-0.5 * g / h for g, h in sides(*root[2:5])], abs=1e-4)
+
+
+def test_the_same_trees_grow_on_the_cluster_as_in_memory(spark, noisy, monkeypatch):
+    parameters = BoostingParameters(max_depth=2, min_leaf_rows=1, subsample=0.8, column_share=0.6, positive_weight=3)
+    in_memory = list(islice(grow_trees(noisy.matrix, parameters, 5), 3))
+    monkeypatch.setattr(tree_growing, "_TREES_PER_CHECKPOINT", 2)
+    with broadcast_at_most(spark, 0):
+        assert list(islice(grow_trees(noisy.matrix.repartition(3), parameters, 5), 3)) == in_memory
+    assert all(len(tree) > 3 for tree in in_memory) and next(grow_trees(noisy.matrix, parameters, 6)) != in_memory[0]
+    assert len(next(grow_trees(noisy.matrix, replace(parameters, min_gain=1000), 5))) == 1
+
+
+def test_a_fit_stops_by_patience_without_growing_any_tree_twice(noisy, monkeypatch):
+    grown = []
+    monkeypatch.setattr(boosting, "grow_trees", lambda *given: (grown.append(t) or t for t in grow_trees(*given)))
+    rounds = tuples(fit_model(noisy, BoostingParameters(max_rounds=1000)).rounds)
+    (best,) = [number for number, _, is_best in rounds if is_best]
+    assert len(grown) == len(rounds) == best + 100 and BoostingParameters().max_rounds > 100
+
+
+def test_keys_in_few_rows_are_learned_with_the_default_parameters(spark, tmp_path):
+    rows = [(202301, f"common:1 tag{number % 200}:1", number % 2) for number in range(20_000)]
+    model, _ = training.train_classifier(samples_of(spark, rows), str(tmp_path))
+    scores = scores_of(spark, model.trees(), [text for _, text, _ in rows[:200]])
+    assert min(scores[1::2]) > 0.5 > max(scores[0::2])
+
+
+def test_a_rare_zero_is_told_from_a_rare_absence_among_many_values(spark, tmp_path):
+    draw = random.Random(12)
+    rows = [(f"a:{draw.uniform(-50, 50)}", draw.randrange(2)) for _ in range(8730)] + [("a:0", 1), ("", 0)] * 135
+    model, _ = training.train_classifier(samples_of(spark, [(202301, *row) for row in rows]), str(tmp_path))
+    zero, absent = scores_of(spark, model.trees(), ["a:0", ""])
+    assert zero > 0.6 and absent < 0.2
+
+
+def test_the_published_tree_table_keeps_its_parameters(spark):
+    table = models.train_tree_table_job(spark, data_dir("sf0.01"))
+    nodes = {(row.tree_no, row.node_no): row for row in table.collect()}
+    labelled = load(spark, data_dir("sf0.01"), "train_samples").where("label IN (0, 1)")
+    rows = with_score(labelled, frame(spark, "model_trees", [row[:6] for row in nodes.values()])).collect()
+    for (tree_no, node_no), node in nodes.items():
+        children = [nodes[tree_no, n].row_count for n in (2 * node_no + 1, 2 * node_no + 2) if (tree_no, n) in nodes]
+        assert (len(children), sum(children)) == ((0, 0) if node.feature_key is None else (2, node.row_count))
+        assert node_no < 31 and node.row_count >= (5 if node_no else len(rows)) and math.isfinite(node.threshold)
+    assert any(node.feature_key and node.absent_left != (0 < node.threshold) for node in nodes.values())
+    error = sum((1 + 2 * row.label) * (row.score - row.label) for row in rows) / sum(1 + 2 * row.label for row in rows)
+    assert auc_of(rows) >= 0.75 and abs(error) < 0.02
 
 
 def test_training_tells_zero_from_absent_stops_early_and_saves_the_best_round(spark, other_session, tmp_path):

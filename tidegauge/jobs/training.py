@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tidegauge.cluster import materialize, side_by_side
 from tidegauge.functions.dates import add_to_month
 from tidegauge.functions.sparse import KEY, TEXT
-from tidegauge.operators.boosting import BoostingParameters, fit_model, prepare_training
+from tidegauge.operators.boosting import fit_model, prepare_training
 from tidegauge.operators.psi import UNSTABLE_ABOVE
 from tidegauge.operators.ranking import class_totals, evaluate_groups, mean_over_groups
 from tidegauge.operators.sparse import count_known_keys, key_drift
-from tidegauge.operators.trees import with_score
+from tidegauge.operators.tree_growing import BoostingParameters
+from tidegauge.operators.trees import node_visits, with_score
 from tidegauge.sources.models import SavedModel, find_model, save_model
 from tidegauge.sources.versions import VersionedTable
 
@@ -35,10 +36,22 @@ def train_classifier(
     A seeded tenth of them is held out to choose the number of trees. Returns the saved model and the labelled
     samples with their ``held_out`` flag.
     """
-    data = prepare_training(samples, parameters.min_leaf_share, seed, allowed_keys)
+    data = prepare_training(samples, parameters.max_bins, seed, allowed_keys)
     return save_model(fit_model(data, parameters), folder), data.samples
 
 
+def publish_tree_table(
+    samples: DataFrame, folder: str, parameters: BoostingParameters = DEFAULT_PARAMETERS, seed: int = 0
+) -> DataFrame:
+    """Train and save a model, and return its nodes as stored, with the ``row_count`` of labelled samples at each.
+
+    The counts include the held-out samples. They show which rules rest on few rows.
+    """
+    model, labelled = train_classifier(samples, folder, parameters, seed)
+    visits = node_visits(labelled, model.trees(), F.lit(0)).drop("group")
+    return model.trees().join(visits, ["tree_no", "node_no"], "left").fillna({"row_count": 0})
+
+
 def train_score_evaluate(
     training: DataFrame,
     later: DataFrame,
@@ -67,10 +80,11 @@ def search_parameters(
     The best has the highest ``valid_auc``, ties going to the lower depth and then the lower rate. ``setting``
     is the place in ``settings``.
     """
-    data = prepare_training(samples, min(setting.min_leaf_share for setting in settings), seed)
+    prepared = {bins: prepare_training(samples, bins, seed) for bins in {setting.max_bins for setting in settings}}
 
     def fit_and_score(number: int):
         setting = settings[number]
+        data = prepared[setting.max_bins]
         model = fit_model(data, setting)
         return model, with_score(data.samples.where("held_out"), model.trees).select(
             F.lit(number).alias("setting"),

@@ -1,65 +1,44 @@
-"""Fitting boosted trees on sparse samples with Spark ML, and turning them into a table of nodes."""
+"""Fitting boosted trees on sparse samples: binning every key, stopping early, and the resulting table of nodes.
 
-import math
-import re
+Every key can be split on, however rare. The table of keys and their bins stays distributed; only the rows of the keys
+that the trees use are ever looked up.
+"""
+
+import sys
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidegauge.cluster import materialize, side_by_side
 from tidegauge.functions.common import is_binary_label
-from tidegauge.functions.sparse import KEY, TEXT, ml_vector
+from tidegauge.functions.sparse import KEY, TEXT, entries
 from tidegauge.operators.holdout import with_holdout
-from tidegauge.operators.ranking import class_totals
-from tidegauge.operators.sparse import build_dictionary, encode_vectors, key_counts
-from tidegauge.operators.trees import PATIENCE, auc_by_round, stop_early
-
-_LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
-_NODE = pa.schema(
-    [
-        ("tree_no", pa.int32()),
-        ("node_no", pa.int32()),
-        (KEY, pa.string()),
-        ("threshold", pa.float64()),
-        ("absent_left", pa.bool_()),
-        ("weight", pa.float64()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class BoostingParameters:
-    """``min_leaf_share`` is the least share of the fitted rows in a leaf; ``subsample`` that used per tree."""
+from tidegauge.operators.lookup import join_lookup
+from tidegauge.operators.quantiles import accumulate_by_value, value_counts
+from tidegauge.operators.sparse import build_dictionary
+from tidegauge.operators.tree_growing import BoostingParameters, Tree, grow_trees
+from tidegauge.operators.trees import auc_by_round
 
-    max_depth: int = 3
-    learning_rate: float = 0.3
-    max_rounds: int = 20
-    patience: int = PATIENCE
-    min_leaf_share: float = 0.01
-    max_bins: int = 32
-    subsample: float = 1.0
+_NODES = f"tree_no int, node_no int, {KEY} string, threshold double, absent_left boolean, weight double"
+_ROUNDS = "round_no int, auc double, is_best boolean"
 
-    def __post_init__(self):
-        if not 0 < self.min_leaf_share < 0.5:
-            raise ValueError("min_leaf_share must lie above 0 and below 0.5")
-        if min(self.max_rounds, self.patience) < 1:
-            raise ValueError("max_rounds and patience must be at least 1")
+# No value lies below this threshold, so a split at it only asks whether the key is present.
+_ANY_VALUE = -sys.float_info.max
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """What several fits can share. Column i of ``vectors`` holds the key ``columns[i]``."""
+    """What several fits can share. ``bins`` holds each key's ``edges``, and ``matrix`` the fitted rows' ``cells``."""
 
     samples: DataFrame
     dictionary: DataFrame
-    columns: list[str]
-    vectors: DataFrame
-    positives: int
-    negatives: int
+    bins: DataFrame
+    matrix: DataFrame
+    max_bins: int
     seed: int
 
 
@@ -74,93 +53,78 @@ class FittedModel:
     seed: int
 
 
+def _bin_edges(pairs: DataFrame, max_bins: int) -> DataFrame:
+    """The lowest value of each of a key's bins.
+
+    Half of the cuts divide its rows evenly and half its distinct values, so a rare value next to a frequent one, such
+    as an explicit zero, gets a bin of its own wherever a key has few values.
+    """
+    counts = value_counts(pairs.where(F.isnotnull(KEY)), [KEY]).withColumn("one", F.lit(1))
+    by_rows, by_values = (F.expr(f"({n}_through - {n}) * {max_bins // 2} div {n}_total") for n in ("cnt", "one"))
+    lowest = accumulate_by_value(counts, [KEY], ["cnt", "one"]).groupBy(KEY, by_rows + by_values)
+    edges = lowest.agg(F.min("value").alias("edge"))
+    return edges.groupBy(KEY).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+
 def prepare_training(
-    samples: DataFrame, min_leaf_share: float, seed: int = 0, allowed_keys: DataFrame | None = None
+    samples: DataFrame, max_bins: int, seed: int = 0, allowed_keys: DataFrame | None = None
 ) -> TrainingData:
-    """Hold out a tenth of the labelled samples, build the dictionary and encode the other samples.
+    """Hold out a tenth of the labelled samples, build the dictionary, and bin the other samples' values."""
 
-    A key named by fewer rows than a leaf needs can never be split on. Such keys stay in the dictionary but get
-    no vector column. That changes no tree, and it bounds the columns by the mean number of keys per sample
-    over ``min_leaf_share``, however long the tail of rare keys grows.
-    """
-    labelled = samples.where(is_binary_label("label")).select("sample_id", "label", TEXT)
-    split = with_holdout(labelled, "sample_id", seed=seed)
-    fitted = split.where(~F.col("held_out"))
-    positives, negatives = fitted.agg(*class_totals()).first()
-    leaf_rows = min_leaf_share * (positives + negatives)
-    splittable = key_counts(fitted, allowed_keys).where(F.col("sample_count") >= leaf_rows)
-    columns = sorted(row[KEY] for row in splittable.collect()) if positives and negatives else []
-    steps = [lambda: build_dictionary(samples, allowed_keys), lambda: _vectors(fitted, columns)]
-    dictionary, vectors = side_by_side(samples.sparkSession, lambda step: materialize(step()), steps)
-    return TrainingData(split, dictionary, columns, vectors, positives, negatives, seed)
-
-
-def _vectors(samples: DataFrame, columns: list[str]) -> DataFrame:
-    """``label`` and ``features`` for Spark ML, in a fixed order so that its seeded sampling is repeatable."""
-    numbers = pa.array(range(len(columns)), pa.int32())
-    positions = pa.table({KEY: pa.array(columns, pa.string()), "feature_position": numbers})
-    return (
-        encode_vectors(samples, samples.sparkSession.createDataFrame(positions), ["label"])
-        .sortWithinPartitions("sample_id")
-        .select("label", ml_vector(len(columns), "indices", "vector_values").alias("features"))
-    )
+    def split_and_bin() -> tuple[DataFrame, ...]:
+        labelled = samples.where(is_binary_label("label")).select("sample_id", "label", TEXT)
+        split = with_holdout(labelled, "sample_id", seed=seed)
+        parsed = materialize(split.where(~F.col("held_out")).select("sample_id", "label", entries(TEXT).alias("pairs")))
+        pairs = parsed.select("sample_id", "label", F.inline_outer("pairs"))
+        return split, pairs, _bin_edges(pairs, max_bins)
+
+    steps = [split_and_bin, lambda: materialize(build_dictionary(samples, allowed_keys))]
+    (split, pairs, edges), dictionary = side_by_side(samples.sparkSession, lambda step: step(), steps)
+    bins = materialize(edges.join(dictionary.select(KEY, "feature_position"), KEY))
+    bin_no = F.array_size(F.filter("edges", lambda edge: edge <= F.col("value"))) - 1
+    cell = F.col("feature_position") * max_bins + bin_no
+    matrix = join_lookup(pairs, bins, [KEY]).groupBy("sample_id", "label").agg(F.collect_list(cell).alias("cells"))
+    return TrainingData(split, dictionary, bins, materialize(matrix), max_bins, seed)
 
 
 def fit_model(data: TrainingData, parameters: BoostingParameters) -> FittedModel:
     """Boost until the round limit, or until ``patience`` rounds bring no better held-out AUC.
 
-    Spark ML can neither watch AUC nor continue a model. So the rounds are replayed on the held-out rows
-    after a fit, and a fit that ends before either stop is repeated with twice the rounds.
-    """
-    round_count = min(parameters.max_rounds, 2 * parameters.patience)
-    while True:
-        trees = _fit_trees(data, parameters, round_count)
-        history = auc_by_round(data.samples.where("held_out"), trees)
-        rounds = materialize(stop_early(history, parameters.patience))
-        last, best = rounds.agg(F.max("round_no"), F.max(F.when(F.col("is_best"), F.col("round_no")))).first()
-        if best is None or last - best >= parameters.patience or round_count == parameters.max_rounds:
-            kept = trees if best is None else trees.where(F.col("tree_no") < best)
-            return FittedModel(kept, rounds, data.dictionary, parameters, data.seed)
-        round_count = min(parameters.max_rounds, 2 * round_count)
-
-
-def _fit_trees(data: TrainingData, parameters: BoostingParameters, round_count: int) -> DataFrame:
-    spark = data.samples.sparkSession
-    if data.columns:
-        classifier = GBTClassifier(
-            maxIter=round_count,
-            maxDepth=parameters.max_depth,
-            stepSize=parameters.learning_rate,
-            minWeightFractionPerNode=parameters.min_leaf_share,
-            maxBins=parameters.max_bins,
-            subsamplingRate=parameters.subsample,
-            seed=data.seed,
-        )
-        return node_table(spark, classifier.fit(data.vectors), data.columns)
-    # With one class, or nothing to split on, all that can be learned is the share of positives.
-    return _node_frame(spark, [(0, 0, None, 0.0, False, math.log((data.positives + 0.5) / (data.negatives + 0.5)))])
-
-
-def node_table(spark: SparkSession, model: GBTClassificationModel, columns: list[str]) -> DataFrame:
-    """The nodes of a Spark ML model whose feature i is the key ``columns[i]``; they give its probabilities.
-
-    Spark ML reads an absent key as 0, sends values up to and including a threshold left, and works in half
-    log-odds.
+    Trees are grown up to the earliest round at which the fit could stop. One pass over the held-out rows then gives the
+    AUC of all rounds so far, and the fit goes on if the best has moved. No tree is grown twice or beyond the stop.
     """
-    nodes = []
-    for tree, (listing, tree_weight) in enumerate(zip(model.toDebugString.split("  Tree ")[1:], model.treeWeights)):
-        # A tree is listed depth first, left before right.
-        waiting = [0]
-        for column, highest_left, prediction in _LISTED_NODE.findall(listing):
-            number = waiting.pop()
-            if prediction:
-                nodes.append((tree, number, None, 0.0, False, 2 * tree_weight * float(prediction)))
-            else:
-                threshold = math.nextafter(float(highest_left), math.inf)
-                nodes.append((tree, number, columns[int(column)], threshold, threshold > 0, 0.0))
-                waiting += [2 * number + 2, 2 * number + 1]
-    return _node_frame(spark, nodes)
-
-
-def _node_frame(spark: SparkSession, nodes: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(pa.table(list(zip(*nodes)), schema=_NODE))
+    if parameters.max_bins != data.max_bins:
+        raise ValueError(f"the samples were prepared for {data.max_bins} bins, not {parameters.max_bins}")
+    growing, grown, best = grow_trees(data.matrix, parameters, data.seed), [], 1
+    while len(grown) < (stop := min(best + parameters.patience, parameters.max_rounds)):
+        grown += islice(growing, stop - len(grown))
+        trees = node_table(data, grown)
+        aucs = dict(auc_by_round(data.samples.where("held_out"), trees).collect())
+        best = min(aucs, key=lambda number: (-aucs[number], number))
+    rounds = _frame(data, [(number, aucs[number], number == best) for number in sorted(aucs)], _ROUNDS)
+    return FittedModel(trees.where(F.col("tree_no") < best), rounds, data.dictionary, parameters, data.seed)
+
+
+def node_table(data: TrainingData, trees: list[Tree]) -> DataFrame:
+    """The trees in the form that scoring reads, with keys and thresholds in place of cells."""
+    used = {node.cell // data.max_bins for tree in trees for node in tree.values() if node.cell is not None}
+    is_used = f"feature_position IN ({', '.join(map(str, used)) or 'NULL'})"
+    bins = {row.feature_position: row for row in data.bins.where(is_used).collect()}
+
+    def condition(cell: int | None) -> tuple[str | None, float]:
+        if cell is None:
+            return None, 0.0
+        position, bin_no = divmod(cell, data.max_bins)
+        return bins[position][KEY], bins[position].edges[bin_no] if bin_no else _ANY_VALUE
+
+    nodes = [
+        (tree_no, node_no, *condition(node.cell), node.absent_left, node.weight)
+        for tree_no, tree in enumerate(trees)
+        for node_no, node in tree.items()
+    ]
+    return _frame(data, nodes, _NODES)
+
+
+def _frame(data: TrainingData, rows: list[tuple], schema: str) -> DataFrame:
+    table = pa.table([list(values) for values in zip(*rows)], StructType.fromDDL(schema).names)
+    return data.samples.sparkSession.createDataFrame(table, schema)

@@ -7,7 +7,7 @@ Spark parses the text; the tasks then move whole batches through all trees at on
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ class _Forest:
             for row, ((tree, number), splits) in enumerate(zip(ids, nodes[KEY].is_valid().to_pylist()))
             for side in (1, 2)
         ]
+        self.names = nodes.select(["tree_no", "node_no"])
         self.children = np.array(children, dtype=np.intp)
         self.roots = np.flatnonzero(nodes["node_no"].to_numpy() == 0)
         self.depth = max((number + 1).bit_length() - 1 for _, number in ids)
@@ -48,8 +49,8 @@ class _Forest:
         # Every key has two columns, in which absence reads as +inf and -inf; a node picks the one it needs.
         self.column = 2 * pc.index_in(nodes[KEY], self.keys).to_numpy() + nodes["absent_left"].to_numpy()
 
-    def _running_margins(self, samples: pa.ListArray, start: np.ndarray) -> Iterator[np.ndarray]:
-        """The margin after each tree, beginning at ``start``, for one cache-sized run of samples at a time."""
+    def _stops(self, samples: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The node at which each sample stops in each tree, for one cache-sized run of samples at a time."""
         pairs = samples.flatten()
         found = pc.index_in(pairs.field(KEY), self.keys)
         known = found.is_valid().to_numpy(zero_copy_only=False)
@@ -67,10 +68,25 @@ class _Forest:
             for _ in range(self.depth):
                 goes_right = matrix.take(row_starts + self.column.take(node)) >= self.threshold.take(node)
                 node = self.children.take(2 * node + goes_right)
-            weights = self.weight.take(node)
-            weights[:, 0] += start[first : first + count]
+            yield slice(first, first + count), node
+
+    def _running_margins(self, samples: pa.ListArray, start: np.ndarray) -> Iterator[np.ndarray]:
+        """The margin after each tree, beginning at ``start``, for one run of samples at a time."""
+        for run, nodes in self._stops(samples):
+            weights = self.weight.take(nodes)
+            weights[:, 0] += start[run]
             yield np.cumsum(weights, axis=1)
 
+    def count_stops(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each batch, how many samples of each ``group`` stop at each node."""
+        for batch in batches:
+            for group in batch["group"].unique():
+                counts = np.zeros(len(self.weight), np.int64)
+                for _, nodes in self._stops(batch["_entries"].filter(pc.equal(batch["group"], group))):
+                    np.add.at(counts, nodes.ravel(), 1)
+                stops = self.names.append_column("row_count", pa.array(counts)).filter(counts > 0)
+                yield from stops.append_column("group", pa.repeat(group, len(stops))).to_batches()
+
     def add_to_margin(self, samples: pa.ListArray, margin: pa.Array) -> pa.Array:
         """Each sample's ``margin`` plus the weights of these trees."""
         runs = self._running_margins(samples, margin.to_numpy())
@@ -137,6 +153,20 @@ def with_score(samples: DataFrame, trees: DataFrame) -> DataFrame:
     return with_margin(samples, trees).withColumn("score", 1 / (1 + F.exp(-F.col("margin")))).drop("margin")
 
 
+def node_visits(samples: DataFrame, trees: DataFrame, group: Column) -> DataFrame:
+    """``row_count`` by the non-null integer ``group``, ``tree_no`` and ``node_no``: the samples that reach the node.
+
+    Tasks send only the counts of the nodes at which samples stop; those are then credited to the nodes above.
+    """
+    rows = samples.select(group.cast("bigint").alias("group"), entries(TEXT).alias("_entries"))
+    schema = "tree_no int, node_no int, row_count bigint, group bigint"
+    parts = [rows.mapInArrow(forest.count_stops, schema) for forest in _forests(trees)]
+    stops = reduce(DataFrame.union, parts or [samples.sparkSession.createDataFrame([], schema)])
+    path = F.expr("transform(sequence(0, length(bin(node_no + 1L)) - 1), up -> int(shiftright(node_no + 1L, up) - 1))")
+    passed = stops.withColumn("node_no", F.explode(path))
+    return passed.groupBy("group", "tree_no", "node_no").agg(F.sum("row_count").alias("row_count"))
+
+
 def comparable_margin(margin: ColumnOrName) -> Column:
     """The margin at nine decimals, so that sums which differ only by rounding noise tie."""
     margin = as_column(margin)

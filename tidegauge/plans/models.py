@@ -10,12 +10,14 @@ from tidegauge.functions.common import is_binary_label
 from tidegauge.functions.sparse import TEXT
 from tidegauge.jobs import training
 from tidegauge.operators import trees
-from tidegauge.operators.boosting import BoostingParameters
+from tidegauge.operators.attribution import margin_shift_by_key
 from tidegauge.operators.holdout import HELD_OUT_SHARE, with_holdout
 from tidegauge.operators.ranking import evaluate_groups
+from tidegauge.operators.tree_growing import BoostingParameters
 from tidegauge.sources.inputs import load
 
 SEARCH_GRID = tuple(BoostingParameters(depth, rate) for depth in (3, 5) for rate in (0.1, 0.3))
+WEIGHTED_TREES = BoostingParameters(max_depth=4, min_leaf_rows=5, positive_weight=3.0)
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,12 @@ def stored_model_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.stop_early(trees.auc_by_round(_later(spark, data_dir), load(spark, data_dir, "model_trees")))
 
 
+def score_shift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each key has moved the stored model's mean log-odds, in each later month against the training rows."""
+    model = load(spark, data_dir, "model_trees")
+    return margin_shift_by_key(_training(spark, data_dir), _later(spark, data_dir), model)
+
+
 def train_classifier_job(
     spark: SparkSession, data_dir: str, parameters: BoostingParameters = training.DEFAULT_PARAMETERS, seed: int = 0
 ) -> DataFrame:
@@ -61,6 +69,13 @@ def train_classifier_job(
     return trees.with_score(samples, model.trees())
 
 
+def train_tree_table_job(
+    spark: SparkSession, data_dir: str, parameters: BoostingParameters = WEIGHTED_TREES, seed: int = 0
+) -> DataFrame:
+    """Train with weighted classes and publish the model as a node table, with the rows that reach each node."""
+    return training.publish_tree_table(_training(spark, data_dir), new_run_folder(spark, "model"), parameters, seed)
+
+
 def train_score_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole model cycle: train on past rows, score the later ones, evaluate by test group."""
     folder = new_run_folder(spark, "model-cycle")

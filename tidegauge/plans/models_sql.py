@@ -2,11 +2,14 @@
 
 from tidegauge.plans.shared_sql import entries_of, metrics_of
 
-_TREE_WEIGHTS = f"""(
-    WITH RECURSIVE present AS {entries_of("predict_samples")},
+
+def _visits(samples: str) -> str:
+    """Each sample with every node that it reaches."""
+    return f"""(
+    WITH RECURSIVE present AS {entries_of(samples)},
     visits AS (
         SELECT sample_id, root.*
-        FROM (SELECT sample_id, 0 AS node_no FROM predict_samples) JOIN model_trees AS root USING (node_no)
+        FROM (SELECT sample_id, 0 AS node_no FROM {samples}) JOIN model_trees AS root USING (node_no)
         UNION ALL
         SELECT sample_id, child.*
         FROM (
@@ -17,7 +20,27 @@ _TREE_WEIGHTS = f"""(
         ) AS step
         JOIN model_trees AS child ON child.tree_no = step.tree_no AND child.node_no = step.next_no
     )
-    SELECT sample_id, tree_no, arg_max(weight, node_no) AS weight FROM visits GROUP BY ALL)"""
+    FROM visits)"""
+
+
+def _credits(samples: str) -> str:
+    """Each sample's ``credit`` for each key on its paths."""
+    return f"""(
+    SELECT sample_id, parent.feature_key, sum(child.weight - parent.weight) AS credit
+    FROM {_visits(samples)} AS child
+    JOIN model_trees AS parent ON parent.tree_no = child.tree_no AND parent.node_no = (child.node_no - 1) // 2
+    WHERE child.node_no > 0 GROUP BY ALL)"""
+
+
+def _contributions(samples: str) -> str:
+    return f"""(
+    SELECT ds, feature_key, coalesce(credit, 0) AS credit
+    FROM (SELECT *, unnest((SELECT list(DISTINCT feature_key) FROM model_trees)) AS feature_key FROM {samples})
+    LEFT JOIN {_credits(samples)} USING (sample_id, feature_key) WHERE feature_key IS NOT NULL)"""
+
+
+_TREE_WEIGHTS = f"""(
+    SELECT sample_id, tree_no, arg_max(weight, node_no) AS weight FROM {_visits("predict_samples")} GROUP BY ALL)"""
 
 SCORED_SAMPLES = f"""(
     SELECT *, 1 / (1 + exp(-margin)) AS score
@@ -50,3 +73,10 @@ SELECT round_no, auc, round_no = max(best) OVER () AS is_best
 FROM led
 WHERE round_no <= (SELECT coalesce(min(round_no) FILTER (round_no = best + 100), max(round_no)) FROM led)
 """
+
+SCORE_SHIFT_ATTRIBUTION = f"""
+SELECT ds, feature_key, base_mean, month_mean, month_mean - base_mean AS mean_shift
+FROM (SELECT ds, feature_key, avg(credit) AS month_mean FROM {_contributions("predict_samples")} GROUP BY ALL)
+LEFT JOIN (SELECT feature_key, avg(credit) AS base_mean FROM {_contributions("train_samples")} GROUP BY ALL)
+USING (feature_key)
+"""

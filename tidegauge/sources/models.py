@@ -1,12 +1,13 @@
 """Saved models. Each version of a model folder holds a dictionary, trees, AUC by round and parameters."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import side_by_side
 from tidegauge.operators.boosting import FittedModel
+from tidegauge.operators.tree_growing import BoostingParameters
 from tidegauge.sources import files
 from tidegauge.sources.inputs import SCHEMAS
 from tidegauge.sources.tables import conform
@@ -14,24 +15,15 @@ from tidegauge.sources.versions import list_versions, new_version
 
 DICTIONARY_SCHEMA = "feature_key string, feature_position bigint, sample_count bigint"
 
+_PARAMETERS = [f"{field.name} {'int' if field.type is int else 'double'}" for field in fields(BoostingParameters)]
 _PARTS = {
     "dictionary": DICTIONARY_SCHEMA,
-    "trees": (
-        "tree_no int, node_no int, feature_position bigint, threshold double, absent_left boolean, weight double"
-    ),
+    "trees": SCHEMAS["model_trees"],
     "rounds": "round_no int, auc double, is_best boolean",
-    "parameters": (
-        "max_depth int, learning_rate double, max_rounds int, patience int, min_leaf_share double, "
-        "max_bins int, subsample double, seed bigint"
-    ),
+    "parameters": ", ".join([*_PARAMETERS, "seed bigint"]),
 }
 
 
-def _with_dictionary(nodes: DataFrame, dictionary: DataFrame, on: str) -> DataFrame:
-    """Add the dictionary's columns to the splits. In an inner join Spark can broadcast the few nodes."""
-    return nodes.join(dictionary, on).unionByName(nodes.where(F.isnull(on)), allowMissingColumns=True)
-
-
 @dataclass(frozen=True)
 class SavedModel:
     """One finished version of a model. It is plain Parquet, which any session can read."""
@@ -46,9 +38,8 @@ class SavedModel:
         return self._part("dictionary")
 
     def trees(self) -> DataFrame:
-        """The table of nodes, with the dictionary's keys in place of the stored positions."""
-        nodes = _with_dictionary(self._part("trees"), self.dictionary(), "feature_position")
-        return conform(nodes, SCHEMAS["model_trees"])
+        """The table of nodes, which scoring reads like that of any other model."""
+        return self._part("trees")
 
     def rounds(self) -> DataFrame:
         return self._part("rounds")
@@ -63,8 +54,8 @@ def save_model(model: FittedModel, folder: str) -> SavedModel:
     settings = asdict(model.parameters) | {"seed": model.seed}
     parts = {
         "dictionary": model.dictionary,
-        "trees": _with_dictionary(model.trees, model.dictionary, "feature_key").repartition(1),
-        "rounds": model.rounds,
+        "trees": model.trees.coalesce(1),
+        "rounds": model.rounds.coalesce(1),
         "parameters": spark.range(1, numPartitions=1).withColumns({k: F.lit(v) for k, v in settings.items()}),
     }
     writers = {name: conform(rows, _PARTS[name]).write for name, rows in parts.items()}
