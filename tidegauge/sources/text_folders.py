@@ -3,106 +3,210 @@
 import codecs
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import PurePosixPath
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import new_run_folder
+from tidegauge.cluster import materialize, new_run_folder, task_count
 from tidegauge.operators.running import with_row_numbers
 from tidegauge.sources import files
 
-_PART_LISTING = "path string, modificationTime timestamp, length long, content binary, folder string, file_name string"
+# Paths that Spark's text reader skips, cannot open, or takes for compressed.
+_AWKWARD_PATH = r"(^|/)_|:|\._COPYING_$|(?i:\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$)"
+# How truly compressed files begin.
+_CODECS = {b"\x1f\x8b\x08": "gzip", b"\x28\xb5\x2f\xfd": "zstd"} | {b"BZh%d1AY&SY" % n: "bz2" for n in range(1, 10)}
+_CHUNK_BYTES = 4 * 1024 * 1024
 
 
-def scan_text_folders(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
-    """One row per line of the files in the folders under ``root``, or in the named ones only, without a shuffle.
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return system, path.rstrip("/")
 
-    Lines end with LF or CRLF. ``file_name`` is the path within the folder, and ``line_id`` sorts a file's lines: it
-    holds the byte offset of the line's ``split`` and a number that rises within the split.
-    """
+
+def _list_files(spark: SparkSession, root: str, folders: Sequence[str] | None) -> DataFrame:
+    """``path`` below ``root`` and ``size`` of each visible file that is not empty."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _locate(root)
+        waiting = [f"{base}/{folder}".rstrip("/") for batch in batches for folder in batch[0].to_pylist()]
+        while waiting:
+            found = [one for one in system.get_file_info(FileSelector(waiting.pop())) if one.base_name[0] != "."]
+            waiting += [one.path for one in found if not one.is_file]
+            if sizes := {one.path[len(base) + 1 :]: one.size for one in found if one.size}:
+                yield pa.record_batch({"path": list(sizes), "size": list(sizes.values())})
+
+    tops = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(folders or [""]))))
+    return tops.mapInArrow(walk, "path string, size bigint")
+
+
+def _scan_natively(spark: SparkSession, root: str, folders: Sequence[str] | None) -> DataFrame:
     paths = [files.literal_pattern(f"{root}/{folder}") for folder in folders or [""]]
     depth = len(PurePosixPath(urlsplit(files.qualified(spark, root)).path).parts) - 1
     below_root = F.regexp_extract("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
-    # Paths are percent-encoded, but unlike in a form, a plus sign in them stands for itself.
-    relative = F.split(F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))), "/", 2)
-    line_id = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("nth"))
-    text = F.col("value")
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.get(relative, 0).alias("folder"),
-        F.get(relative, 1).alias("file_name"),
-        line_id.alias("line_id"),
+        # Paths are percent-encoded, but unlike in a form, a plus sign in them stands for itself.
+        F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("nth"),
+        "value",
+    )
+
+
+def _lines_of_split(file: pa.NativeFile, start: int, end: float) -> Iterator[list[bytes]]:
+    """The lines that begin from byte ``start`` up to ``end``. A compressed file belongs to its first split."""
+    head = file.read_at(16, 0)
+    codec = next((name for magic, name in _CODECS.items() if head.startswith(magic)), None)
+    if codec and start:
+        return
+    position = file.seek(max(start - 1, 0))
+    stream, end, rest = (pa.CompressedInputStream(file, codec), float("inf"), b"") if codec else (file, end, b"")
+    while position < end and (chunk := stream.read(_CHUNK_BYTES) or (rest and b"\n")):
+        *complete, rest = (rest + chunk).split(b"\n")
+        own = []
+        for line in complete:
+            if start <= position < end:
+                own.append(line if position else line.removeprefix(codecs.BOM_UTF8))
+            position += len(line) + 1
+        yield own
+
+
+def _scan_by_ranges(listing: DataFrame, root: str, split_bytes: int) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _locate(root)
+        for path, split in chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches):
+            with system.open_input_file(f"{base}/{path}") as file:
+                for lines in _lines_of_split(file, split, split + split_bytes):
+                    place = [pa.repeat(value, len(lines)) for value in (path, split)]
+                    yield pa.record_batch([*place, pa.array(lines, pa.binary())], ["path", "split", "value"])
+
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
+    splits = listing.select("path", F.explode(starts).alias("split")).repartition(task_count(listing.sparkSession))
+    lines = splits.mapInArrow(read, "path string, split bigint, value binary")
+    return lines.withColumns({"nth": F.monotonically_increasing_id(), "value": F.col("value").cast("string")})
+
+
+def scan_text_folders(
+    spark: SparkSession, root: str, folders: Sequence[str] | None = None, split_bytes: int = 64 * 1024 * 1024
+) -> DataFrame:
+    """One row per line of the files under ``root``, or in the named ``folders`` of it only. No line is shuffled.
+
+    Lines end with LF or CRLF. ``file_name`` is the path within the folder, and a file directly under ``root`` has the
+    empty folder. ``line_id`` sorts a file's lines: it holds the byte offset of the line's ``split`` and a number that
+    rises within the split. Only hidden names, which begin with a dot, are passed over.
+
+    Spark's text reader does the work unless some name would mislead it, such as ``_notes.txt``, ``a:b.txt`` or plain
+    text called ``log.gz``. Then the files are read in ranges of ``split_bytes``, and compression is told from content.
+    """
+    uri = files.qualified(spark, root)
+    listing = materialize(_list_files(spark, uri, folders))
+    is_ordinary = listing.where(F.col("path").rlike(_AWKWARD_PATH)).isEmpty()
+    lines = _scan_natively(spark, root, folders) if is_ordinary else _scan_by_ranges(listing, uri, split_bytes)
+    parts, text = F.split("path", "/", 2), F.col("value")
+    return lines.select(
+        F.when(F.size(parts) == 2, parts[0]).otherwise("").alias("folder"),
+        F.element_at(parts, -1).alias("file_name"),
+        F.struct("split", "nth").alias("line_id"),
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
     )
 
 
-def read_text_folders(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+def read_text_folders(
+    spark: SparkSession, root: str, folders: Sequence[str] | None = None, **options: int
+) -> DataFrame:
     """:func:`scan_text_folders` with ``line_no``, which counts from 0 in each file.
 
     A large file is read by many tasks: its splits are the slices in which the lines are counted.
     """
-    lines, file = scan_text_folders(spark, root, folders), ["folder", "file_name"]
+    lines, file = scan_text_folders(spark, root, folders, **options), ["folder", "file_name"]
     numbered = with_row_numbers(lines, file, ["line_id"], "line_no", slices=F.col("line_id.split"))
     return numbered.select(*file, "line_no", "text")
 
 
+def _publish(root: str, path: str, sources: Iterable[pa.NativeFile]) -> None:
+    """The file gets its name only when it is whole, so a lost or repeated task leaves nothing half done."""
+    system, base = _locate(root)
+    folder = f"{base}/{path}".rpartition("/")[0]
+    system.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as output:
+        for source in sources:
+            with source:
+                head = source.read(len(codecs.BOM_UTF8))
+                # Readers drop a leading byte order mark, so text that begins with one needs a second.
+                output.write(head * 2 if head == codecs.BOM_UTF8 and output.tell() == 0 else head)
+                shutil.copyfileobj(source, output)
+    system.move(draft, f"{base}/{path}")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The path and the joined lines of each run of one file within a batch."""
+    for batch in batches:
+        paths, lines = pc.run_end_encode(batch["path"]), batch["line"].to_pylist()
+        ends = paths.run_ends.to_pylist()
+        for path, first, end in zip(paths.values.to_pylist(), [0, *ends], ends):
+            yield path, b"".join(lines[first:end])
+
+
+def _write_sorted(batches: Iterator[pa.RecordBatch], root: str, staging: str) -> Iterator[pa.RecordBatch]:
+    """Publish the small files that lie wholly within this task, and stage a part for each of the others."""
+    system, base = _locate(staging)
+
+    def staged(path: str, chunks: Iterable[bytes]) -> pa.RecordBatch:
+        name = uuid.uuid4().hex
+        with system.open_output_stream(f"{base}/{name}", compression=None) as output:
+            output.writelines(chunks)
+        return pa.record_batch({"path": [path], "task": [TaskContext.get().partitionId()], "name": [name]})
+
+    held = None
+    for number, (path, run) in enumerate(groupby(_chunks(batches), itemgetter(0))):
+        if held:
+            _publish(root, held[0], map(pa.BufferReader, held[1]))
+        chunks, first, size = map(itemgetter(1), run), [], 0
+        while size <= _CHUNK_BYTES and (chunk := next(chunks, None)):
+            first.append(chunk)
+            size += len(chunk)
+        held = (path, first) if number and size <= _CHUNK_BYTES else None
+        if not held:
+            yield staged(path, chain(first, chunks))
+    if held:
+        yield staged(*held)
+
+
 def write_text_folders(lines: DataFrame, root: str, order: str = "line_no") -> None:
     """Write ``text`` to ``{root}/{folder}/{file_name}`` in ``order``, each line ended by a line feed. ``root`` is new.
 
-    Spark sorts the lines and writes them as parts of even size in the shared folder. Only the last step, which
-    streams a file's finished parts together byte by byte, works file by file.
+    Ordinary files are written in one sorted pass. Only large ones, and those at the ends of a task's range, are first
+    written as parts in the shared folder, which are then streamed together byte by byte.
     """
     spark = lines.sparkSession
     if files.exists(spark, root):
         raise FileExistsError(f"{root} exists already")
     staging = new_run_folder(spark, "text-parts")
-    in_order = ["folder", "file_name", order]
-    (
-        lines.repartitionByRange(*in_order)
-        .sortWithinPartitions(*in_order)
-        .select("folder", "file_name", "text")
-        .write.partitionBy("folder", "file_name")
-        .text(staging, compression="none", lineSep="\n")
-    )
-    files.create_folder(spark, root)
-    if lines.isEmpty():
-        return
-    part_number = F.regexp_extract("path", "/part-([0-9]+)-[^/]*$", 1).cast("bigint")
-    parts = (
-        spark.read.load(files.literal_pattern(staging), "binaryFile", _PART_LISTING)
-        .groupBy("folder", "file_name")
-        .agg(F.sort_array(F.collect_list(F.struct(part_number, "path")))["path"].alias("parts"))
-    )
-    target = files.qualified(spark, root)
+    for folder in (root, staging):
+        files.create_folder(spark, folder)
+    root, staging = files.qualified(spark, root), files.qualified(spark, staging)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _locate(staging)
         for batch in batches:
             for file in batch.to_pylist():
-                _concatenate(file["parts"], target, file["folder"], file["file_name"])
+                _publish(root, file["path"], (system.open_input_file(f"{base}/{name}") for name in file["names"]))
             yield batch
 
-    parts.repartition(spark.sparkContext.defaultParallelism).mapInArrow(assemble, parts.schema).count()
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _concatenate(parts: list[str], root: str, folder: str, file_name: str) -> None:
-    """The file gets its name only when it is whole, so a lost or repeated task leaves nothing half done."""
-    system, base = _locate(root)
-    system.create_dir(f"{base}/{folder}")
-    draft = f"{base}/{folder}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as output:
-        for part in parts:
-            part_system, path = _locate(quote(part, safe=":/@"))
-            with part_system.open_input_stream(path, compression=None) as source:
-                head = source.read(len(codecs.BOM_UTF8))
-                # Readers drop a leading byte order mark, so text that begins with one needs a second.
-                output.write(head * 2 if head == codecs.BOM_UTF8 and output.tell() == 0 else head)
-                shutil.copyfileobj(source, output)
-    system.move(draft, f"{base}/{folder}/{file_name}")
+    path = F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name").alias("path")
+    rows = lines.select(path, F.col(order).alias("place"), F.concat("text", F.lit("\n")).cast("binary").alias("line"))
+    ordered = rows.repartitionByRange("path", "place").sortWithinPartitions("path", "place").drop("place")
+    write = partial(_write_sorted, root=root, staging=staging)
+    parts = ordered.mapInArrow(write, "path string, task bigint, name string")
+    by_file = parts.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("task", "name")))["name"].alias("names"))
+    by_file.repartition(spark.sparkContext.defaultParallelism).mapInArrow(assemble, by_file.schema).count()
