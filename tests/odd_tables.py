@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import arrow_table
+from tests.support import arrow_table, word_tokenizer_json
 from tidegauge.sources.inputs import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -188,6 +188,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "corpus_lines": _corpus_lines(draw),
         "token_pieces": [(piece, 2 + 5 * number) for number, piece in enumerate(pieces)],
         "token_lists": _token_lists(draw),
+        "tokenizer_files": [("tokenizer.json", word_tokenizer_json()), ("notes.txt", "")],
     }
     for name, rows in tables.items():
         draw.shuffle(rows)

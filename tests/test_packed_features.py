@@ -70,6 +70,19 @@ def test_load_separates_rows_and_a_rerun_replaces_them(spark, tmp_path):
     assert stored() == ([(202301, "5_6"), (202302, "1_")], [(202302, "1", "wrong_dimension")])
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_reload_empties_the_partitions_that_now_have_no_rows(spark, tmp_path, in_catalog):
+    tables = [name if in_catalog else f"{tmp_path}/{name}" for name in ("reloaded_rows", "reloaded_rejects")]
+    first = packed_rows(spark, {202301: ["1", None], 202302: ["2", None]}, "it's a/b")
+    load_packed_rows(first.union(packed_rows(spark, {202301: ["3", None], 202302: ["4"]}, "")), *tables)
+    second = packed_rows(spark, {202301: [None], 202302: ["5"]}, "it's a/b")
+    load_packed_rows(second.union(packed_rows(spark, {202302: [None]}, "")), *tables)
+
+    loaded, rejected = (spark.table(name) if in_catalog else spark.read.parquet(name) for name in tables)
+    assert tuples(loaded.select("ds", "features")) == [(202301, "3"), (202302, "5")]
+    assert tuples(rejected.select("ds", "source")) == [(202301, None), (202301, "it's a/b"), (202302, None)]
+
+
 def test_loads_into_catalog_tables_keep_earlier_months(spark):
     for ds in (202301, 202302):
         load_packed_rows(packed_rows(spark, {ds: ["1", None]}), "loaded_rows", "rejected_rows")

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import frame, tuples
 from tidegauge.cluster import SHARED_FOLDER_SETTING, new_run_folder, session_settings, shared_folder
-from tidegauge.sources.inputs import read_input
+from tidegauge.sources.inputs import PACKED_EXTRAS, read_input
 from tidegauge.sources.tables import PSI_SCHEMA, packed_table, psi_table, quantile_table
 from tidegauge.sources.versions import VersionedTable, new_version
 
@@ -31,7 +31,7 @@ def test_a_catalog_table_is_replaced_by_partition(spark):
 def test_an_existing_table_may_lack_optional_columns(spark):
     frame(spark, "ds string, source string, features string", [("202301", "a", "1_2")]).createTempView("few_columns")
     expected = [(None, None, "1_2", 202301, "a", None)]
-    assert tuples(read_input(spark, "few_columns", "packed_features")) == expected
+    assert tuples(read_input(spark, "few_columns", "packed_features", PACKED_EXTRAS)) == expected
     assert tuples(packed_table(spark, "few_columns").read()) == expected
 
 

@@ -1,6 +1,6 @@
 """Load raw packed rows into a partitioned table, setting aside those that would fail a dimension check."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import materialize, side_by_side, task_count
@@ -10,14 +10,12 @@ from tidegauge.operators.packed import usual_dimensions
 from tidegauge.sources.tables import PartitionedTable, packed_quarantine, packed_table
 
 _PARTITION = ["ds", "source"]
-_CLEARED = "cleared"
 
 
 def load_packed_rows(raw: DataFrame, table: str, quarantine: str, rows_per_file: int = 2_000_000) -> DataFrame:
     """Write the rows that have their month's and source's usual length, and quarantine the others.
 
-    Both tables are replaced partition by partition. If a corrected delivery has no rejects, one row with the
-    reason ``cleared`` replaces its earlier ones; a delivery without any features leaves the loaded rows alone.
+    Every month and source of ``raw`` is replaced in both tables, even where it now has no rows for one of them.
     Returns ``dimension, loaded_rows, null_rows, wrong_rows`` per month and source.
     """
     spark = raw.sparkSession
@@ -28,17 +26,16 @@ def load_packed_rows(raw: DataFrame, table: str, quarantine: str, rows_per_file:
     rejected_rows = F.col("null_rows") + F.col("wrong_rows")
     sizes = report.select(*_PARTITION, "dimension", "loaded_rows", rejected_rows.alias("rejected_rows"))
     judged = join_lookup(raw, sizes, _PARTITION).withColumn("reason", reason)
-    rejects, rejected = packed_quarantine(spark, quarantine), judged.where(F.isnotnull("reason"))
-    if rejects.exists():
-        corrected = report.where(rejected_rows == 0).join(rejects.read().select(*_PARTITION).distinct(), _PARTITION)
-        cleared = materialize(corrected.select(*_PARTITION, F.lit(_CLEARED).alias("reason")))
-        rejected = rejected.unionByName(cleared, allowMissingColumns=True)
+
+    def replace(target: PartitionedTable, belongs: Column, size: str) -> None:
+        target.replace_with_nothing(sizes.where(F.col(size) == 0))
+        target.replace_partitions(_into_files(judged.where(belongs), size, rows_per_file))
 
     writes = [
-        (packed_table(spark, table), _into_files(judged.where(F.isnull("reason")), "loaded_rows", rows_per_file)),
-        (rejects, _into_files(rejected, "rejected_rows", rows_per_file)),
+        (packed_table(spark, table), F.isnull("reason"), "loaded_rows"),
+        (packed_quarantine(spark, quarantine), F.isnotnull("reason"), "rejected_rows"),
     ]
-    side_by_side(spark, lambda write: PartitionedTable.replace_partitions(*write), writes)
+    side_by_side(spark, lambda write: replace(*write), writes)
     return report
 
 
@@ -51,4 +48,4 @@ def _into_files(rows: DataFrame, partition_size: str, rows_per_file: int) -> Dat
 
 def read_rejected_rows(spark: SparkSession, quarantine: str) -> DataFrame:
     """The rows that the latest load of each month and source set aside."""
-    return packed_quarantine(spark, quarantine).read().where(F.col("reason") != _CLEARED)
+    return packed_quarantine(spark, quarantine).read()

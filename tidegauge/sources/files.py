@@ -1,6 +1,7 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads and writes through."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -42,7 +43,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(target, False).close()
 
 
-def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that hold a file named ``marker``."""
-    system, pattern = _resolve(spark, f"{literal_pattern(parent)}/*/{marker}")
-    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
+def marked_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:
+    """The names of the folders in ``parent`` that hold a file named ``marker``, last name first.
+
+    A folder is looked into only when its turn comes, so finding the last few costs one listing.
+    """
+    system, pattern = _resolve(spark, f"{literal_pattern(parent)}/*")
+    for status in reversed(system.globStatus(pattern) or []):
+        name = status.getPath().getName()
+        if exists(spark, f"{parent}/{name}/{marker}"):
+            yield name

@@ -1,5 +1,9 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Collection
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,18 +33,34 @@ SCHEMAS = {
     "corpus_lines": "line_id bigint, folder string, file_name string, text string",
     "token_pieces": "piece string, token_code int",
     "token_lists": "seq_id bigint, shard string, input_ids array<int>, attention_mask array<int>",
+    "tokenizer_files": "file_name string, content string",
 }
 
+# The columns of packed rows that loading, quantiles and drift can do without.
+PACKED_EXTRAS = ("user_id", "phone_enc", "loaded_at")
+
 
 def is_path(location: str) -> bool:
     """A location with a slash is a path; any other names a table in the catalog."""
     return "/" in location
 
 
-def read_catalog_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
-    """A table or view in the columns and types of ``schema``. Columns that it lacks read as null."""
-    table = spark.table(name)
+def all_but(kind: str, *needed: str) -> list[str]:
+    """The columns of ``kind`` that are optional for a job that needs only these."""
+    return [name for name in StructType.fromDDL(SCHEMAS[kind]).names if name not in needed]
+
+
+def _require_columns(table: DataFrame, location: str, schema: str, optional: Collection[str]) -> set[str]:
     present = {column.lower() for column in table.columns}
+    if missing := [name for name in StructType.fromDDL(schema).names if name not in {*present, *optional}]:
+        raise ValueError(f"{location} lacks the columns {missing}")
+    return present
+
+
+def read_catalog_table(spark: SparkSession, name: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
+    """A table or view in the columns and types of ``schema``. Missing ``optional`` columns read as null."""
+    table = spark.table(name)
+    present = _require_columns(table, name, schema, optional)
     return table.select(
         *[
             (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
@@ -49,11 +69,19 @@ def read_catalog_table(spark: SparkSession, name: str, schema: str) -> DataFrame
     )
 
 
-def read_input(spark: SparkSession, location: str, kind: str) -> DataFrame:
-    """Read a Parquet path or a catalog table with the schema of ``kind``."""
-    if is_path(location):
-        return spark.read.schema(SCHEMAS[kind]).parquet(location)
-    return read_catalog_table(spark, location, SCHEMAS[kind])
+def read_input(spark: SparkSession, location: str, kind: str, optional: Collection[str] = ()) -> DataFrame:
+    """Read a Parquet path or a catalog table with the schema of ``kind``.
+
+    A missing column is an error unless it is ``optional``. Spark alone would read it as null, and a job would then
+    report on nothing.
+    """
+    if not is_path(location):
+        return read_catalog_table(spark, location, SCHEMAS[kind], optional)
+    # One file's footer tells the columns. If that file is unreadable, it is left to the scan, which may never need it.
+    with suppress(AnalysisException):
+        as_stored = spark.read.option("ignoreCorruptFiles", True).parquet(location)
+        _require_columns(as_stored, location, SCHEMAS[kind], optional)
+    return spark.read.schema(SCHEMAS[kind]).parquet(location)
 
 
 def load(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Partitioned output tables, kept at a path or in the catalog, whose partitions are replaced as a whole."""
 
 import threading
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegauge.cluster import session_settings
+from tidegauge.cluster import materialize, session_settings
 from tidegauge.sources import files
-from tidegauge.sources.inputs import SCHEMAS, is_path, read_catalog_table
+from tidegauge.sources.inputs import PACKED_EXTRAS, SCHEMAS, is_path, read_catalog_table
 
 PSI_SCHEMA = "feature_index string, psi_between string, psi_score double, ds bigint, source string"
 
@@ -18,10 +19,8 @@ PSI_SCHEMA = "feature_index string, psi_between string, psi_score double, ds big
 _PSI_TEXT_OPTIONS = {"sep": "|", "nullValue": "\\N", "header": "false"}
 
 # What an insert needs to replace only its own partitions, in Spark's table formats and in Hive's.
-_DYNAMIC_PARTITIONS = {
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "hive.exec.dynamic.partition.mode": "nonstrict",
-}
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_DYNAMIC_PARTITIONS = {_OVERWRITE_MODE: "dynamic", "hive.exec.dynamic.partition.mode": "nonstrict"}
 _INSERTING = threading.Lock()
 
 
@@ -53,12 +52,17 @@ class PartitionedTable:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     one_file_per_partition: bool = False
+    optional: Collection[str] = ()
 
     def exists(self) -> bool:
         if is_path(self.location):
             return files.exists(self.spark, self.location)
         return self.spark.catalog.tableExists(self.location)
 
+    def _scan_path(self) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(**self.options)
+        return reader.load(files.literal_pattern(self.location), self.format)
+
     def read(self, required: bool = False) -> DataFrame:
         """All rows. A table that has not been written yet has none, or is an error if it is ``required``."""
         if not self.exists():
@@ -66,10 +70,9 @@ class PartitionedTable:
                 raise FileNotFoundError(f"there is no table at {self.location}")
             return empty_frame(self.spark, self.schema)
         if is_path(self.location):
-            reader = self.spark.read.schema(self.schema).options(**self.options)
-            rows = reader.load(files.literal_pattern(self.location), self.format)
+            rows = self._scan_path()
         else:
-            rows = read_catalog_table(self.spark, self.location, self.schema)
+            rows = read_catalog_table(self.spark, self.location, self.schema, self.optional)
         # Spark stores an empty partition value as null.
         return conform(rows, self.schema).fillna("", list(self.partition_by))
 
@@ -86,6 +89,30 @@ class PartitionedTable:
         else:
             writer.saveAsTable(self.location)
 
+    def replace_with_nothing(self, partitions: DataFrame) -> None:
+        """Overwrite the listed partitions with no rows, for a rerun whose result for them has become empty.
+
+        :meth:`replace_partitions` cannot do that, since it learns its partitions from the rows.
+        """
+        names = list(self.partition_by)
+        if not self.exists() or partitions.isEmpty():
+            return
+        stale = materialize(self.read().select(*names).distinct().join(partitions, names, "left_semi"))
+        for partition in stale.toLocalIterator():
+            if is_path(self.location):
+                view = f"table_{uuid.uuid4().hex}"
+                self._scan_path().createTempView(view)
+                self._insert_nothing(view, partition.asDict())
+                self.spark.catalog.dropTempView(view)
+            else:
+                self._insert_nothing(self.location, partition.asDict())
+
+    def _insert_nothing(self, table: str, partition: dict) -> None:
+        spec = ", ".join(f"{name} = " + ("NULL" if value == "" else f"{{{name}}}") for name, value in partition.items())
+        nulls = ", ".join(["NULL"] * (len(self.spark.table(table).columns) - len(partition)))
+        with _INSERTING, session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
+            self.spark.sql(f"INSERT OVERWRITE {table} PARTITION ({spec}) SELECT {nulls} WHERE false", **partition)
+
     def _insert(self, rows: DataFrame) -> None:
         """Inserts match columns by position and take their overwrite mode from the session.
 
@@ -112,9 +139,15 @@ def psi_table(spark: SparkSession, location: str) -> PartitionedTable:
 
 def packed_table(spark: SparkSession, location: str) -> PartitionedTable:
     """Packed feature rows by month and source."""
-    return PartitionedTable(spark, location, SCHEMAS["packed_features"], ("ds", "source"))
+    return PartitionedTable(spark, location, SCHEMAS["packed_features"], ("ds", "source"), optional=PACKED_EXTRAS)
 
 
 def packed_quarantine(spark: SparkSession, location: str) -> PartitionedTable:
     """Rejected packed rows with their ``reason``."""
     return PartitionedTable(spark, location, SCHEMAS["packed_features"] + ", reason string", ("ds", "source"))
+
+
+def sparse_row_table(spark: SparkSession, location: str) -> PartitionedTable:
+    """Each user's monthly features as the sparse text that training and scoring read."""
+    schema = "user_id bigint, ds bigint, source_count int, libsvm_feature string"
+    return PartitionedTable(spark, location, schema, ["ds"])

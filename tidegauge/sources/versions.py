@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby, islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -25,17 +26,20 @@ class Version(NamedTuple):
     path: str
 
 
+def newest_first(spark: SparkSession, root: str) -> Iterator[Version]:
+    """The finished versions in ``root``. A number that was written twice counts once."""
+    for number, names in groupby(files.marked_folders(spark, root, _MARKER), lambda name: int(name.split("-")[0])):
+        name = min(names)
+        yield Version(number, unquote(name.split("-", 2)[2]), f"{root}/{name}")
+
+
 def list_versions(spark: SparkSession, root: str) -> list[Version]:
-    """The finished versions in ``root``, oldest first. A number that was written twice counts once."""
-    found: dict[int, Version] = {}
-    for name in files.marked_folders(spark, root, _MARKER):
-        number, _, label = name.split("-", 2)
-        found.setdefault(int(number), Version(int(number), unquote(label), f"{root}/{name}"))
-    return sorted(found.values())
+    """All finished versions in ``root``, oldest first."""
+    return sorted(newest_first(spark, root))
 
 
 def next_number(spark: SparkSession, root: str) -> int:
-    return max((version.number + 1 for version in list_versions(spark, root)), default=0)
+    return next((version.number + 1 for version in newest_first(spark, root)), 0)
 
 
 @contextmanager
@@ -74,5 +78,5 @@ class VersionedTable:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest with a number below ``before``; no rows if there is none."""
-        earlier = [version for version in self.versions() if before is None or version.number < before]
-        return self.read(earlier[-1:])
+        earlier = (one for one in newest_first(self.spark, self.root) if before is None or one.number < before)
+        return self.read(list(islice(earlier, 1)))
