@@ -9,11 +9,13 @@ import urllib.response
 from dataclasses import replace
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import chat_reply
 from tests.support import RecordedCalls, evaluate, frame, prompts_of, tuples
 from tidegauge.functions.chat import reply_content
+from tidegauge.jobs import enrichment
 from tidegauge.jobs.enrichment import enrich_distinct_prompts, enrich_prompts, resume_enrichment
 from tidegauge.operators.enrichment import ChatService, ask
 from tidegauge.plans.enrichment import STAND_IN, chat_request_bodies
@@ -32,7 +34,9 @@ def test_request_bodies_give_back_their_prompts(spark, odd_dir):
 def test_only_strict_json_with_text_content_is_usable(spark):
     good = chat_reply("yes")
     usable = [good, f" {good}\n", chat_reply("yes", None), good.replace("}]", "}, 5]"), good[:-1] + ', "n": 1e999}']
-    unusable = [good + tail for tail in ("}", ",", good, f",{good}", '],"closed":true}')]
+    usable += [good.replace("}]", '}, {"a": 1, "a": 2}]'), good.replace('"message"', '"n": 1, "n": 2, "message"')]
+    unusable = [json.dumps({"choices": [json.dumps({"message": {"content": "yes"}})]})]
+    unusable += [good + tail for tail in ("}", ",", good, f",{good}", '],"closed":true}')]
     unusable += [good.replace('"', "'"), good.replace("}]", "},]"), good.replace("yes", "y\nes"), f"[{good}]"]
     unusable += [good[:-1] + ', "n": NaN}', good[:-1] + ', "n": 01}', good.replace("choices", "Choices")]
     unusable += [chat_reply(True), chat_reply(1.5), '{"choices": {"0": {"message": {"content": "yes"}}}}', '"yes"']
@@ -55,6 +59,31 @@ def test_only_errors_are_retried_and_reading_answers_makes_no_calls(spark, tmp_p
     assert calls.counts() == {"a b\n\tc": 1, "always bad": 3, "bad at once": 3, "no": 1, None: 1}
 
 
+def test_a_stopped_job_repeats_at_most_one_step_of_calls(spark, tmp_path, monkeypatch):
+    calls, texts = RecordedCalls(tmp_path / "calls"), [f"ask {number}" for number in range(30)]
+    arguments, steps = (prompts_of(spark, *texts), calls.service(), str(tmp_path / "answers")), []
+
+    def stop_within_the_second_step(prompts, service):
+        steps.append(prompts.count())
+        if len(steps) == 2:
+            ask(prompts, service).collect()
+            raise InterruptedError
+        return ask(prompts, service)
+
+    monkeypatch.setattr(enrichment, "ask", stop_within_the_second_step)
+    with pytest.raises(InterruptedError):
+        enrich_prompts(*arguments, prompts_per_step=10)
+    answers = enrich_prompts(*arguments, prompts_per_step=30)
+    assert tuples(answers.select("prompt_id", "source")) == list(enumerate(texts))
+    assert steps[0] > 0 and calls.counts().total() == 30 + steps[1]
+
+
+def test_a_reply_without_text_is_final(spark):
+    reply = chat_reply(None)
+    (answer,) = ask(prompts_of(spark, "one"), ChatService(lambda: lambda _: (200, reply), pause_seconds=0)).collect()
+    assert (answer.response, answer.status, answer.attempts) == ("None", "error", 1)
+
+
 def test_the_prompt_builder_shapes_what_is_sent(spark):
     service = replace(STAND_IN, build_prompt=lambda text: F.concat(F.lit("Name "), text))
     answers = ask(prompts_of(spark, "one"), service)

@@ -12,8 +12,10 @@ DEFAULT_MODEL = "deepseek-v3"
 
 HTTP_OK = 200
 
-# Choices are read as variants, since a string field would also accept a number or an object as content.
-REPLY_SCHEMA = "struct<choices: array<variant>>"
+# Choices are kept as text, so that nothing in a later one can spoil the first. Its content is read as a variant,
+# since a string field would also accept a number or an object.
+REPLY_SCHEMA = "struct<choices: array<string>>"
+CHOICE_SCHEMA = "struct<message: struct<content: variant>>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -43,8 +45,10 @@ def reply_content(http_status: ColumnOrName, body: ColumnOrName) -> Column:
 
     def text_of(parsed: Column) -> Column:
         choice = F.get(F.get(parsed["replies"], 0)["choices"], 0)
-        content = F.try_variant_get(choice, "$.message.content", "variant")
-        whole = (parsed["seal"] == seal) & (F.array_size(parsed["replies"]) == 1)
+        content = F.from_json(choice, CHOICE_SCHEMA)["message"]["content"]
+        # A choice that is itself a string has lost its quotes by now, and could pass for an object.
+        is_object = F.isnotnull(F.get_json_object(body, "$.choices[0].message"))
+        whole = (parsed["seal"] == seal) & (F.array_size(parsed["replies"]) == 1) & is_object
         return F.when(whole & (F.schema_of_variant(content) == "STRING"), content.cast("string"))
 
     return F.when(as_column(http_status) == HTTP_OK, bind(envelope, text_of))

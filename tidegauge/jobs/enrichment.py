@@ -13,26 +13,53 @@ from tidegauge.sources.tables import PartitionedTable
 from tidegauge.sources.versions import VersionedTable, next_number
 
 OUTPUT_VIEW = "output_data"
+PROMPTS_PER_STEP = 100_000
 
 _ANSWER = "source string, response string, status string, attempts int, error_text string"
 
 
-def enrich_prompts(prompts: DataFrame, service: ChatService, folder: str, view: str = OUTPUT_VIEW) -> DataFrame:
-    """Ask once per row, store the answers, and publish ``source`` and ``response`` as a session view."""
+def _ask_in_steps(prompts: DataFrame, service: ChatService, folder: str, prompts_per_step: int) -> DataFrame:
+    """The stored answers to ``prompts``. Those that ``folder`` lacks are asked for and committed step by step."""
     stored = VersionedTable(prompts.sparkSession, folder, f"prompt_id bigint, {_ANSWER}")
-    answers = stored.add(ask(prompts, service).withColumnRenamed(PROMPT, "source"))
+    prompts, is_resumed = prompts.select("prompt_id", PROMPT), bool(stored.versions())
+
+    def same_prompt(answers: DataFrame) -> Column:
+        return answers.prompt_id.eqNullSafe(prompts.prompt_id) & answers.source.eqNullSafe(prompts[PROMPT])
+
+    earlier = stored.read()
+    for step in _steps(prompts.join(earlier, same_prompt(earlier), "left_anti"), prompts_per_step):
+        stored.add(ask(step, service).withColumnRenamed(PROMPT, "source"))
+    answers = stored.read()
+    return answers.join(prompts, same_prompt(answers), "left_semi") if is_resumed else answers
+
+
+def enrich_prompts(
+    prompts: DataFrame,
+    service: ChatService,
+    folder: str,
+    view: str = OUTPUT_VIEW,
+    prompts_per_step: int = PROMPTS_PER_STEP,
+) -> DataFrame:
+    """Ask once per row, store the answers, and publish ``source`` and ``response`` as a session view.
+
+    Answers are committed about ``prompts_per_step`` at a time. A lost task repeats its share of one step, and a job
+    that is started again with the same folder repeats at most one step.
+    """
+    answers = _ask_in_steps(prompts, service, folder, prompts_per_step)
     answers.select("source", "response").createOrReplaceTempView(view)
     return answers
 
 
-def enrich_distinct_prompts(prompts: DataFrame, service: ChatService, folder: str) -> DataFrame:
+def enrich_distinct_prompts(
+    prompts: DataFrame, service: ChatService, folder: str, prompts_per_step: int = PROMPTS_PER_STEP
+) -> DataFrame:
     """Ask once per distinct prompt, store those answers, and share each among the rows with that prompt.
 
-    ``asked_id`` is the lowest id with the prompt, and only its row carries the ``calls`` made.
+    ``asked_id`` is the lowest id with the prompt, and only its row carries the ``calls`` made. Answers are committed in
+    steps, as in :func:`enrich_prompts`.
     """
-    stored = VersionedTable(prompts.sparkSession, folder, f"asked_id bigint, {_ANSWER}")
-    distinct = prompts.groupBy(PROMPT).agg(F.min("prompt_id").alias("asked_id"))
-    answers = stored.add(ask(distinct, service).withColumnRenamed(PROMPT, "source"))
+    distinct = prompts.groupBy(PROMPT).agg(F.min("prompt_id").alias("prompt_id"))
+    answers = _ask_in_steps(distinct, service, folder, prompts_per_step).withColumnRenamed("prompt_id", "asked_id")
 
     def digest(text: str) -> Column:
         return F.coalesce(F.sha2(text, 256), F.lit("")).alias("digest")
@@ -57,7 +84,11 @@ def stored_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_enrichment(
-    prompts: DataFrame, reply_log: DataFrame, service: ChatService, folder: str, prompts_per_step: int = 1_000_000
+    prompts: DataFrame,
+    reply_log: DataFrame,
+    service: ChatService,
+    folder: str,
+    prompts_per_step: int = PROMPTS_PER_STEP,
 ) -> DataFrame:
     """Finish a stopped run: take the answers in its log, and ask only for prompts that still have none.
 

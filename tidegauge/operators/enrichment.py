@@ -58,7 +58,7 @@ def _storable(text: str) -> str:
 
 
 def _call(client: ChatClient, body: str, max_attempts: int, pause_seconds: float) -> tuple:
-    """Errors and unreadable replies are tried again; a refusal is final."""
+    """Errors and unreadable replies are tried again; a refusal is final, and so is a reply without text."""
     for attempt in range(1, max_attempts + 1):
         if attempt > 1 and pause_seconds:
             time.sleep(pause_seconds)
@@ -66,7 +66,10 @@ def _call(client: ChatClient, body: str, max_attempts: int, pause_seconds: float
             status, reply = client(body)
             if status != HTTP_OK:
                 return "failed", attempt, None, f"HTTP {status}"
-            return "ok", attempt, _storable(json.loads(reply)["choices"][0]["message"]["content"]), None
+            content = json.loads(reply)["choices"][0]["message"]["content"]
+            if not isinstance(content, str):
+                return "error", attempt, None, "the reply holds no text"
+            return "ok", attempt, _storable(content), None
         except Exception as error:
             problem = _storable(f"{type(error).__name__}: {error}")
     return "error", max_attempts, None, problem
