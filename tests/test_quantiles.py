@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import data_dir, data_files, frame, packed_rows, run_sql, tuples
+from tests.support import data_dir, data_files, evaluate, frame, packed_rows, run_sql, tuples
+from tidegauge.functions.bins import float_at_or_below
 from tidegauge.jobs.quantiles import backfill_ledger, backfill_quantiles, store_quantiles
 from tidegauge.operators.packed import DimensionError
 from tidegauge.operators.quantiles import exact_quantiles, sketched_quantiles, value_counts, with_quantile_bins
@@ -95,3 +98,13 @@ def test_a_backfill_keeps_finished_partitions_and_redoes_half_written_ones(spark
         (202302, "app", "refused", [1, 3]),
         (202303, "app", "written", [2]),
     ]
+
+
+def test_a_boundary_is_stored_as_the_largest_float_not_above_it(spark):
+    draw, largest = random.Random(13), float(np.finfo(np.float32).max)
+    sizes = [0.0, 1e-320, 1e-44, 1 - 1e-12, 1.0, 1 + 1e-12, 2 - 1e-7]
+    sizes += [2 ** draw.uniform(-150, 127) for _ in range(500)]
+    values = [sign * size for size in sizes for sign in (1, -1)]
+    stored = evaluate(spark, "value double", [*values, 1e308, -1e308], float_at_or_below(F.col("value")))
+    assert all(edge <= value < float(np.nextafter(np.float32(edge), np.inf)) for value, edge in zip(values, stored))
+    assert stored[-2:] == [largest, -largest]

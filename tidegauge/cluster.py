@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,14 @@ def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> It
                 spark.conf.set(name, value)
 
 
+def sketches_in_memory(spark: SparkSession, groups: int) -> AbstractContextManager[None]:
+    """A block in which a task keeps this many groups' sketches before it falls back on sorting its values.
+
+    Spark's default of 128 is less than the features of one wide source.
+    """
+    return session_settings(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": groups})
+
+
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable, parallelism: int = 4) -> list:
     """``job(argument)`` for each argument, submitted together so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(parallelism) as pool:

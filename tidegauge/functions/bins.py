@@ -9,6 +9,8 @@ MISSING_BIN = -1
 
 _LONGEST_UNROLLED = 32
 
+_SMALLEST_FLOAT, _LARGEST_FLOAT = 2.0**-149, 2.0**128 - 2.0**104
+
 
 def bin_number(value: ColumnOrName, boundaries: ColumnOrName, longest: int | None = None) -> Column:
     """The count of boundaries <= value, or ``MISSING_BIN`` if the value or the list is null.
@@ -42,3 +44,14 @@ def psi_term(share: ColumnOrName, other_share: ColumnOrName) -> Column:
     """(a - b) * ln(a / b). It is null, and so adds nothing to a sum, unless the bin occurs on both sides."""
     a, b = as_column(share), as_column(other_share)
     return (a - b) * F.log(a / b)
+
+
+def float_at_or_below(value: Column) -> Column:
+    """The largest finite 32-bit float that does not exceed a finite double, or the lowest one if all do.
+
+    A boundary that was rounded up would leave the values that equal it one bin too low.
+    """
+    nearest = F.greatest(F.least(value, F.lit(_LARGEST_FLOAT)), F.lit(-_LARGEST_FLOAT)).cast("float").cast("double")
+    # More than half the gap to the next float, and less than one and a half.
+    step = F.greatest(F.abs(nearest) * (1.25 * 2.0**-24), F.lit(_SMALLEST_FLOAT))
+    return F.when((nearest > value) & (nearest > -_LARGEST_FLOAT), nearest - step).otherwise(nearest).cast("float")

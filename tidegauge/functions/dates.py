@@ -65,6 +65,11 @@ def month_of(key: ColumnOrName) -> Column:
     return F.when(date_of(key).isNotNull(), as_column(key).cast("string").substr(1, 6))
 
 
+def in_months(key: ColumnOrName, first: int, last: int) -> Column:
+    """A plain range that holds all text keys of the months ``first`` to ``last``, and that a scan can push down."""
+    return (as_column(key) >= str(first)) & (as_column(key) < str(last + 1))
+
+
 def month_end(key: ColumnOrName, pattern: str | None = DAY_KEY) -> Column:
     """The last day of the month of a month or day key."""
     return format_day(F.last_day(date_of(key)), pattern)

@@ -1,4 +1,6 @@
-"""Jobs that measure the drift of packed features against a base month and store the scores."""
+"""Jobs that measure the drift of packed features or of wide tables against a base month and store the scores."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +8,28 @@ from pyspark.sql import functions as F
 from tidegauge.cluster import materialize
 from tidegauge.functions.month_windows import DEFAULT_FURTHER_MONTHS, DEFAULT_START, list_compare_months
 from tidegauge.functions.packed import feature_name
-from tidegauge.jobs.quantiles import read_quantiles, store_quantiles
+from tidegauge.jobs.quantiles import read_quantiles, store_column_quantiles, store_quantiles
 from tidegauge.operators.binning import bin_packed, count_bins, packed_bin_counts
-from tidegauge.operators.drift import FEATURE_MONTH
+from tidegauge.operators.drift import FEATURE_MONTH, column_drift, dated_rows
 from tidegauge.operators.packed import require_one_dimension
 from tidegauge.operators.psi import psi_long
 from tidegauge.sources.tables import psi_table
 from tidegauge.sources.versions import VersionedTable
 
 
+def _window(base: int, start: int | str, further_months: int) -> list[int]:
+    months = list_compare_months(base, start, further_months)
+    if not months:
+        raise ValueError(f"{start} and the {further_months} months after it hold no month after {base}")
+    return months
+
+
+def _store_scores(scores: DataFrame, table: str, base: int, source: str) -> DataFrame:
+    stored = psi_table(scores.sparkSession, table)
+    stored.replace_partitions(scores.withColumns({"ds": F.lit(base), "source": F.lit(source)}))
+    return stored.read().where((F.col("ds") == base) & (F.col("source") == source))
+
+
 def store_monthly_psi(
     packed: DataFrame,
     boundaries: DataFrame,
@@ -30,9 +45,7 @@ def store_monthly_psi(
     month. Raises ``DimensionError``, before anything is written, if those months and the base have no rows
     or rows of different lengths.
     """
-    months = list_compare_months(base, start, further_months)
-    if not months:
-        raise ValueError(f"{start} and the {further_months} months after it hold no month after {base}")
+    months = _window(base, start, further_months)
     needed = (F.col("ds") == base) | F.col("ds").between(months[0], months[-1])
     rows = packed.where(needed & (F.col("source") == source))
     binned = bin_packed(rows, boundaries.where(F.col("source_name") == source), base, ["ds"])
@@ -41,11 +54,7 @@ def store_monthly_psi(
     require_one_dimension(positions, f"source {source!r} in {base} and {months[0]} to {months[-1]}")
 
     scores = psi_long(counts, ["position"], base, months)
-    stored = psi_table(packed.sparkSession, table)
-    stored.replace_partitions(
-        scores.withColumns({"feature_index": feature_name(), "ds": F.lit(base), "source": F.lit(source)})
-    )
-    return stored.read().where((F.col("ds") == base) & (F.col("source") == source))
+    return _store_scores(scores.withColumn("feature_index", feature_name()), table, base, source)
 
 
 def set_up_monitoring(
@@ -70,6 +79,30 @@ def set_up_monitoring(
     return scores.join(boundaries.select("feature_index", "quantiles"), "feature_index", "left")
 
 
+def monitor_columns(
+    wide: DataFrame,
+    columns: Sequence[str],
+    date_key: str,
+    quantile_table: str,
+    score_table: str,
+    base: int,
+    source: str,
+    start: int | str = DEFAULT_START,
+    further_months: int = DEFAULT_FURTHER_MONTHS,
+    relearn: bool = False,
+) -> DataFrame:
+    """:func:`set_up_monitoring` for the numeric ``columns`` of a wide table of features or scores.
+
+    Rows are dated by the month or day key in the column ``date_key``. Returns the PSI partition as read back.
+    """
+    months = _window(base, start, further_months)
+    boundaries = read_quantiles(wide.sparkSession, quantile_table, base, source)
+    if relearn or boundaries.where(F.col("feature_index").isin(*columns)).count() < len(columns):
+        boundaries = store_column_quantiles(dated_rows(wide, date_key, [base]), columns, quantile_table, base, source)
+    scores = column_drift(dated_rows(wide, date_key, [base, *months]), columns, "ds", base, months, boundaries, source)
+    return _store_scores(scores.withColumnRenamed("feature", "feature_index"), score_table, base, source)
+
+
 def bin_count_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Bin counts, with one version per merged delivery."""
     return VersionedTable(spark, folder, "source string, ds bigint, position int, bin_no int, cnt bigint")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize
+from tidegauge.cluster import materialize, spread
 from tidegauge.operators.requests import requested_psi, review_requests
 from tidegauge.sources.tables import psi_table
 from tidegauge.sources.versions import VersionedTable
@@ -42,7 +42,8 @@ def run_requests(
             sources, earliest = step["source_name"].unique().to_pylist(), min(step["ds"].to_pylist())
             rows = packed.where(F.col("source").isin(sources) & (F.col("ds") >= earliest))
             reviewed = materialize(review_requests(spark.createDataFrame(step), rows))
-            stored.replace_partitions(requested_psi(materialize(_owners(reviewed, finished)), rows, boundaries))
+            owners = materialize(_owners(reviewed, finished))
+            stored.replace_partitions(requested_psi(owners, spread(rows), boundaries))
             ledger.add(reviewed)
         if step.num_rows < requests_per_step:
             return stored.read()

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize
+from tidegauge.cluster import materialize, sketches_in_memory
+from tidegauge.functions.bins import float_at_or_below
 from tidegauge.functions.packed import feature_name
 from tidegauge.operators.binning import column_values
 from tidegauge.operators.lookup import join_lookup
 from tidegauge.operators.packed import DimensionError, explode_features, lengths_from_positions, require_one_dimension
-from tidegauge.operators.quantiles import exact_quantiles, sketched_quantiles
+from tidegauge.operators.quantiles import SKETCHES_PER_TASK, exact_quantiles, sketched_quantiles
 from tidegauge.sources.tables import quantile_table
 from tidegauge.sources.versions import VersionedTable
 
@@ -18,14 +19,12 @@ METHODS = {"exact": exact_quantiles, "sketch": sketched_quantiles}
 
 _PARTITION = ["ds", "source"]
 
-# Stored boundaries are finite 32-bit floats.
-_LARGEST_FLOAT = 3.4028234e38
-
 
 def _learn(packed: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
     if method not in METHODS:
         raise ValueError(f"method must be one of {sorted(METHODS)}, not {method!r}")
-    return METHODS[method](explode_features(packed, keys), [*keys, "position"])
+    with sketches_in_memory(packed.sparkSession, SKETCHES_PER_TASK):
+        return materialize(METHODS[method](explode_features(packed, keys), [*keys, "position"]))
 
 
 def _table_rows(learned: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def store_quantiles(packed: DataFrame, table: str, ds: int, source: str, method:
     Raises ``DimensionError``, before anything is written, if there are no rows or their lengths differ.
     """
     month = packed.where((F.col("ds") == ds) & (F.col("source") == source))
-    learned = materialize(_learn(month, [], method))
+    learned = _learn(month, [], method)
     require_one_dimension(learned, f"source {source!r} in {ds}")
     partition = learned.withColumns({"ds": F.lit(ds), "source": F.lit(source)})
     quantile_table(packed.sparkSession, table).replace_partitions(_table_rows(partition))
@@ -55,10 +54,9 @@ def store_column_quantiles(month: DataFrame, columns: Sequence[str], table: str,
     learned = materialize(exact_quantiles(column_values(month, [], columns), ["feature"]))
     if learned.isEmpty():
         raise DimensionError(f"source {source!r} in {ds} has no rows")
-    largest = F.lit(_LARGEST_FLOAT)
     partition = learned.select(
         F.col("feature").alias("feature_index"),
-        F.transform("quantiles", lambda edge: F.greatest(F.least(edge, largest), -largest)).alias("quantiles"),
+        F.transform("quantiles", float_at_or_below).alias("quantiles"),
         F.lit(ds).alias("ds"),
         F.lit(source).alias("source_name"),
     )
@@ -103,7 +101,7 @@ def backfill_quantiles(
     for first in range(0, len(months), months_per_step):
         in_step = F.col("ds").isin(months[first : first + months_per_step])
         rows = join_lookup(packed.where(in_step), pending, _PARTITION, "left_semi")
-        learned = materialize(_learn(rows, _PARTITION, method))
+        learned = _learn(rows, _PARTITION, method)
         outcomes = (
             pending.where(in_step)
             .join(lengths_from_positions(learned, _PARTITION), _PARTITION, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.common import finite_or_null
-from tidegauge.functions.dates import add_to_month, day_of, format_day
+from tidegauge.functions.dates import add_to_month, day_of, format_day, in_months, month_of
 from tidegauge.functions.packed import feature_name
 from tidegauge.operators import psi
 from tidegauge.operators.binning import bin_columns, bin_packed, count_bins, packed_bin_counts
@@ -108,6 +108,12 @@ def retained_user_drift(packed: DataFrame, quantile_table: DataFrame, base: int)
     )
 
 
+def dated_rows(table: DataFrame, date_key: str, months: Sequence[int]) -> DataFrame:
+    """The rows whose month or day key lies in one of ``months``, with that month as ``ds``."""
+    near = table.where(in_months(F.col(date_key).cast("string"), min(months), max(months)))
+    return near.withColumn("ds", month_of(date_key).cast("bigint")).where(F.col("ds").isin(*months))
+
+
 def column_drift(
     table: DataFrame,
     columns: Sequence[str],

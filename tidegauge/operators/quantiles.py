@@ -7,7 +7,7 @@ ceil(j * n / bins)-th smallest of the n non-null values.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -18,6 +18,7 @@ from tidegauge.operators.running import integer_slices, with_running_sums
 
 DECILES = 10
 RANK_ERROR = 0.0001
+SKETCHES_PER_TASK = 16_384
 
 
 def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,12 +38,11 @@ def _with_ranks(counts: DataFrame, keys: Sequence[str], weight: str) -> DataFram
     return accumulate_by_value(counts.withColumn("ranked", ranked), keys, ["ranked"])
 
 
-def _boundaries(counts: DataFrame, keys: Sequence[str], bins: int, *extra: Column) -> DataFrame:
+def _boundaries(ranked: DataFrame, keys: Sequence[str], bins: int, *extra: Column) -> DataFrame:
     reached, total = F.col("ranked_through") * bins, F.col("ranked_total")
     boundaries = [F.min(F.when(reached >= total * j, F.col("value"))) for j in range(1, bins)]
     return (
-        _with_ranks(counts, keys, "cnt")
-        .groupBy(*keys)
+        ranked.groupBy(*keys)
         .agg(*extra, F.sum("ranked").alias("value_count"), F.array(*boundaries).alias("quantiles"))
         .withColumn("quantiles", F.array_compact("quantiles"))
     )
@@ -50,7 +50,8 @@ def _boundaries(counts: DataFrame, keys: Sequence[str], bins: int, *extra: Colum
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], bins: int = DECILES) -> DataFrame:
     """Per group: ``row_count``, the non-null ``value_count`` and ``quantiles``, empty if there are none."""
-    return _boundaries(value_counts(values, keys), keys, bins, F.sum("cnt").alias("row_count"))
+    ranked = _with_ranks(value_counts(values, keys), keys, "cnt")
+    return _boundaries(ranked, keys, bins, F.sum("cnt").alias("row_count"))
 
 
 def sketched_quantiles(
@@ -69,12 +70,33 @@ def sketched_quantiles(
 
 
 def trailing_quantiles(values: DataFrame, keys: Sequence[str], months: int, bins: int = DECILES) -> DataFrame:
-    """Exact ``quantiles`` for each group and ``ds``, pooled over the ``months`` that end with ``ds``."""
-    counts = value_counts(values, [*keys, "ds"])
-    lent = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-    pooled = lent.withColumn("ds", add_to_month("ds", F.col("age")))
-    found = _boundaries(pooled, [*keys, "ds"], bins, F.min("age").alias("age"))
-    return found.where(F.col("age") == 0).drop("age")
+    """Exact ``quantiles`` of integers for each non-null group and ``ds``, pooled over the ``months`` that end with it.
+
+    The counts are shuffled once, by group and slice of the values, and only then lent to the months after their own.
+    """
+
+    def lent(rows: DataFrame) -> DataFrame:
+        aged = rows.withColumn("age", F.explode(F.lit(list(range(months)))))
+        return aged.withColumn("ds", add_to_month("ds", F.col("age")))
+
+    ranked = F.when(F.isnotnull("value"), F.col("cnt")).otherwise(0)
+    added = {"ranked": ranked, "slice": F.zeroifnull(integer_slices("value"))}
+    counts = materialize(value_counts(values, [*keys, "ds"]).withColumns(added).drop("cnt"))
+
+    pool, amount = Window.partitionBy(*keys, "ds"), F.sum("ranked").alias("ranked")
+    sizes = lent(counts.groupBy(*keys, "ds", "slice").agg(amount)).repartition(*keys)
+    pooled = sizes.groupBy(*keys, "ds", "slice").agg(amount, F.min("age").alias("age"))
+    before = F.sum("ranked").over(pool.orderBy("slice")) - F.col("ranked")
+    place = F.struct(before.alias("before"), F.sum("ranked").over(pool).alias("total"))
+    placed = pooled.withColumns({"place": place, "age": F.min("age").over(pool)}).where("age = 0")
+    by_month = F.map_from_entries(F.collect_list(F.struct("ds", "place")))
+    places = placed.groupBy(*keys, "slice").agg(by_month.alias("places"))
+
+    rows = lent(counts.repartition(*keys, "slice").join(places, [*keys, "slice"]))
+    rows = rows.withColumn("place", F.try_element_at("places", "ds")).where(F.isnotnull("place"))
+    within = F.sum("ranked").over(Window.partitionBy(*keys, "slice", "ds").orderBy("value"))
+    ranks = {"ranked_through": F.col("place.before") + within, "ranked_total": F.col("place.total")}
+    return _boundaries(rows.withColumns(ranks), [*keys, "ds"], bins)
 
 
 def with_quantile_bins(

@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import new_run_folder, spread
 from tidegauge.functions.bins import bin_label
-from tidegauge.functions.dates import month_of
 from tidegauge.functions.month_windows import list_compare_months
 from tidegauge.functions.packed import feature_name
-from tidegauge.jobs.drift import merge_delivery, set_up_monitoring, store_monthly_psi
+from tidegauge.jobs.drift import merge_delivery, monitor_columns, set_up_monitoring, store_monthly_psi
 from tidegauge.jobs.drift_requests import run_requests
 from tidegauge.operators import drift
 from tidegauge.operators.binning import bin_columns, boundary_coverage, packed_bin_counts
@@ -21,20 +20,27 @@ from tidegauge.plans.defaults import BASE_MONTH, MAIN_SOURCE, NEW_BASE_MONTH, SC
 from tidegauge.sources.inputs import load
 
 
-def _packed_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return spread(load(spark, data_dir, "packed_features")), load(spark, data_dir, "bin_edges")
+def _packed_and_edges(spark: SparkSession, data_dir: str, needed: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    packed = load(spark, data_dir, "packed_features")
+    return spread(packed if needed is None else packed.where(needed)), load(spark, data_dir, "bin_edges")
+
+
+def _since(base: int, source: str) -> Column:
+    return (F.col("ds") >= base) & (F.col("source") == source)
 
 
 def monthly_psi_job(spark: SparkSession, data_dir: str, base: int = BASE_MONTH, source: str = MAIN_SOURCE) -> DataFrame:
     """Store each feature's PSI in the months after a base month, using stored boundaries."""
-    return store_monthly_psi(*_packed_and_edges(spark, data_dir), new_run_folder(spark, "psi"), base, source)
+    packed, edges = _packed_and_edges(spark, data_dir, _since(base, source))
+    return store_monthly_psi(packed, edges, new_run_folder(spark, "psi"), base, source)
 
 
 def quantiles_then_psi_job(
     spark: SparkSession, data_dir: str, base: int = NEW_BASE_MONTH, source: str = MAIN_SOURCE
 ) -> DataFrame:
     """Set up a new base month: learn and store its boundaries, then measure later months with them."""
-    packed, folder = spread(load(spark, data_dir, "packed_features")), new_run_folder(spark, "monitoring")
+    packed = spread(load(spark, data_dir, "packed_features").where(_since(base, source)))
+    folder = new_run_folder(spark, "monitoring")
     scores = set_up_monitoring(packed, f"{folder}/quantiles", f"{folder}/psi", base, source)
     return scores.select("feature_index", "psi_between", "quantiles", "psi_score")
 
@@ -42,7 +48,8 @@ def quantiles_then_psi_job(
 def psi_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out all drift requests into one table, later requests replacing earlier ones."""
     requests, folder = load(spark, data_dir, "monitor_runs"), new_run_folder(spark, "requests")
-    table = run_requests(requests, *_packed_and_edges(spark, data_dir), f"{folder}/psi", f"{folder}/ledger")
+    packed, edges = load(spark, data_dir, "packed_features"), load(spark, data_dir, "bin_edges")
+    table = run_requests(requests, packed, edges, f"{folder}/psi", f"{folder}/ledger")
     return table.select("ds", "source", "feature_index", "psi_between", "psi_score")
 
 
@@ -80,7 +87,8 @@ def psi_wide_by_month(
     ordered: bool = False,
 ) -> DataFrame:
     """One report over all sources, with a row per feature and a column per compared month."""
-    return drift.wide_report(*_packed_and_edges(spark, data_dir), base, months, ordered)
+    packed, edges = _packed_and_edges(spark, data_dir, F.col("ds").isin(base, *months))
+    return drift.wide_report(packed, edges, base, months, ordered)
 
 
 def psi_bin_contributions(spark: SparkSession, data_dir: str, base: int = BASE_MONTH) -> DataFrame:
@@ -119,8 +127,8 @@ def score_bin_rows(spark: SparkSession, data_dir: str, base: int = BASE_MONTH) -
 
 
 def _score_drift(spark: SparkSession, data_dir: str, base: int, months: int, wide: bool) -> DataFrame:
-    scores = load(spark, data_dir, "model_scores").withColumn("ds", month_of("date_key").cast("bigint"))
     compared, edges = list_compare_months(base, base, months), load(spark, data_dir, "bin_edges")
+    scores = drift.dated_rows(load(spark, data_dir, "model_scores"), "date_key", [base, *compared])
     return drift.column_drift(scores, SCORE_COLUMNS, "ds", base, compared, edges, SCORE_SOURCE, wide)
 
 
@@ -134,6 +142,13 @@ def score_psi_wide(spark: SparkSession, data_dir: str, base: int = BASE_MONTH, m
     return _score_drift(spark, data_dir, base, months, wide=True)
 
 
+def score_monitoring_job(spark: SparkSession, data_dir: str, base: int = BASE_MONTH) -> DataFrame:
+    """Learn and store both models' score deciles in a base month, and store the later months' drift on them."""
+    scores, folder = load(spark, data_dir, "model_scores"), new_run_folder(spark, "score-monitoring")
+    tables = f"{folder}/quantiles", f"{folder}/psi"
+    return monitor_columns(scores, SCORE_COLUMNS, "date_key", *tables, base, SCORE_SOURCE)
+
+
 def score_psi_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test group's daily scores against those of the same weekday a week earlier."""
     grouped = load(spark, data_dir, "model_scores").where(F.isnotnull("test_type"))

@@ -1,7 +1,7 @@
 """The results of the drift queries, stated in DuckDB SQL."""
 
 from tidegauge.plans.features_sql import LATEST_ROWS
-from tidegauge.plans.quantiles_sql import STORED_DECILES
+from tidegauge.plans.quantiles_sql import SCORE_QUANTILES_JOB, STORED_DECILES
 from tidegauge.plans.shared_sql import (
     DATE_OR_MONTH,
     DAY,
@@ -207,16 +207,30 @@ _BINNED_SCORES = f"""(
 
 SCORE_BIN_ROWS = f"SELECT score_id, feature, value, bin FROM {_BINNED_SCORES}"
 
-SCORE_PSI_MONTHLY = f"""
-WITH dated AS (SELECT feature, bin, strftime({DATE_OR_MONTH}, '%Y%m')::BIGINT AS ds FROM {_BINNED_SCORES}),
+
+def _score_drift(binned: str, last_month: int) -> str:
+    return f"""
+WITH dated AS (SELECT feature, bin, strftime({DATE_OR_MONTH}, '%Y%m')::BIGINT AS ds FROM {binned}),
 shares AS {shares_of("dated", "feature, ds")}
 SELECT feature, 'psi_202305_' || wanted.ds AS psi_between, sum({PSI_TERM}) AS psi_score
-FROM (SELECT ds, unnest(['score', 'challenger_score']) AS feature FROM {_months(202306, 202506)}) AS wanted
+FROM (SELECT ds, unnest(['score', 'challenger_score']) AS feature FROM {_months(202306, last_month)}) AS wanted
 LEFT JOIN shares AS m USING (feature, ds)
 LEFT JOIN (FROM shares WHERE ds = 202305) AS b USING (feature, bin)
 GROUP BY ALL
 """
 
+
+SCORE_PSI_MONTHLY = _score_drift(_BINNED_SCORES, 202506)
+
+_SCORES_IN_OWN_DECILES = f"""(
+    SELECT feature, date_key, {bin_of("value", "quantiles")} AS bin
+    FROM {SCORE_CELLS} JOIN ({SCORE_QUANTILES_JOB}) ON feature = feature_index)"""
+
+SCORE_MONITORING_JOB = f"""
+SELECT feature AS feature_index, psi_between, psi_score, 202305::BIGINT AS ds, 'model_scores' AS source
+FROM ({_score_drift(_SCORES_IN_OWN_DECILES, 202504)})
+"""
+
 _SCORE_COMPARISONS = [f"psi_202305_{ds}" for ds in range(202306, 202507) if 1 <= ds % 100 <= 12]
 
 SCORE_PSI_WIDE = f"""

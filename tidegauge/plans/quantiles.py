@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import new_run_folder, spread
-from tidegauge.functions.dates import month_of
 from tidegauge.functions.packed import feature_name
 from tidegauge.jobs.quantiles import backfill_quantiles, recompute_month, store_column_quantiles, store_quantiles
-from tidegauge.operators.drift import FEATURE, FEATURE_MONTH
+from tidegauge.operators.drift import FEATURE, FEATURE_MONTH, dated_rows
 from tidegauge.operators.packed import explode_features
 from tidegauge.operators.quantiles import exact_quantiles, trailing_quantiles
 from tidegauge.plans.defaults import BASE_MONTH, MAIN_SOURCE, NEW_BASE_MONTH, SCORE_COLUMNS, SCORE_SOURCE
@@ -36,7 +35,7 @@ def feature_quantiles_sketch_job(
 
 def score_quantiles_job(spark: SparkSession, data_dir: str, ds: int = BASE_MONTH) -> DataFrame:
     """Store the deciles of both models' scores in one month, for score drift and score bands to use."""
-    month = load(spark, data_dir, "model_scores").where(month_of("date_key") == str(ds))
+    month = dated_rows(load(spark, data_dir, "model_scores"), "date_key", [ds])
     return store_column_quantiles(month, SCORE_COLUMNS, new_run_folder(spark, "quantiles"), ds, SCORE_SOURCE)
 
 

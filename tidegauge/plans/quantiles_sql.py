@@ -10,10 +10,13 @@ STORED_DECILES = f"""(
 
 FEATURE_QUANTILES_JOB = f"SELECT * FROM {STORED_DECILES} WHERE ds = 202305 AND source_name = 'app_usage'"
 
+_LARGEST_FLOAT = "(pow(2, 128) - pow(2, 104))"
+_FLOAT_GAP = "pow(2, greatest(floor(log2(greatest(abs(edge), 1e-300))) - 23, -149))"
+_ROUNDED_DOWN = f"greatest(least(floor(edge / {_FLOAT_GAP}) * {_FLOAT_GAP}, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})"
+
 SCORE_QUANTILES_JOB = f"""
 WITH in_month AS (FROM {SCORE_CELLS} WHERE strftime({DATE_OR_MONTH}, '%Y%m') = '202305')
-SELECT feature AS feature_index,
-       list_transform(deciles, lambda edge: greatest(least(edge, 3.4028234e38), -3.4028234e38))::FLOAT[] AS quantiles,
+SELECT feature AS feature_index, list_transform(deciles, lambda edge: {_ROUNDED_DOWN})::FLOAT[] AS quantiles,
        202305::BIGINT AS ds, 'model_scores' AS source_name
 FROM {deciles_of("in_month", "feature")}
 """
