@@ -6,12 +6,23 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, broadcast_at_most, frame, packed_rows, plan_of, tuples
+from tests.support import assert_matches_sql, broadcast_at_most, count_nodes, frame, packed_rows, plan_of, tuples
 from tidegauge.cluster import session_settings
+from tidegauge.jobs import quantiles as quantile_jobs
 from tidegauge.jobs.quantiles import store_quantiles
 from tidegauge.operators.lookup import join_lookup
 from tidegauge.operators.running import with_row_numbers, with_running_sums
-from tidegauge.plans import drift, drift_sql, enrichment, enrichment_sql, evaluation, quantiles, sparse, sparse_sql
+from tidegauge.plans import (
+    drift,
+    drift_sql,
+    enrichment,
+    enrichment_sql,
+    evaluation,
+    features,
+    quantiles,
+    sparse,
+    sparse_sql,
+)
 from tidegauge.sources.tables import packed_table
 
 
@@ -90,6 +101,67 @@ def test_only_the_wanted_partitions_of_a_loaded_table_are_read(spark, tmp_path):
     assert store_quantiles(table.read(), str(tmp_path / "edges"), 202301, "app").first().quantiles == [1] * 9
 
 
+@pytest.mark.parametrize(
+    "query", [drift.monthly_psi_job, drift.quantiles_then_psi_job, drift.psi_wide_by_month, drift.psi_scheduled_runs]
+)
+def test_drift_queries_read_only_their_partitions(spark, tmp_path, query):
+    months = dict.fromkeys([202301, 202305, 202306, 202401, 202402, 202403], ["1", "2"])
+    table = packed_table(spark, f"{tmp_path}/packed_features.parquet")
+    table.replace_partitions(packed_rows(spark, months, "app_usage"))
+    frame(spark, "bin_edges", []).write.parquet(f"{tmp_path}/bin_edges.parquet")
+    request = (1, 202305, "app_usage", None, None)
+    frame(spark, "monitor_runs", [request]).write.parquet(f"{tmp_path}/monitor_runs.parquet")
+    for file in tmp_path.glob("packed_features.parquet/ds=202301/*/*.parquet"):
+        # Made up for the test: reading this file would fail the job.
+        file.write_text("corrupted")
+    assert any(0.0 in row for row in query(spark, str(tmp_path)).collect())
+
+
+def test_a_range_of_dates_reaches_the_scan_of_scores(spark, odd_dir):
+    plan = plan_of(drift.score_psi_monthly(spark, odd_dir, months=7))
+    assert "GreaterThanOrEqual(date_key,202305), LessThan(date_key,202313)" in plan
+
+
+def test_vectors_are_encoded_within_the_row_and_only_rare_keys_are_shuffled(spark, odd_dir):
+    inline = sparse.sparse_vectors(spark, odd_dir)
+    assert count_nodes(inline, "Scan") == 1 and "Join" not in plan_of(inline) and "Aggregate" not in plan_of(inline)
+    assert plan_of(inline).count("regexp_extract_all") == 1
+    with broadcast_at_most(spark, 300):
+        mixed = sparse.sparse_vectors(spark, odd_dir)
+    assert (count_nodes(mixed, "Scan parquet"), count_nodes(mixed, "Exchange")) == (0, 3)
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_feature_screening_reads_each_table_once(spark, odd_dir, limit):
+    with broadcast_at_most(spark, limit):
+        result = features.packed_feature_auc_ks(spark, odd_dir)
+    result.collect()
+    assert plan_of(result).split("== Initial Plan ==")[0].count("Scan parquet") == 2
+
+
+def test_pooled_months_are_expanded_after_the_shuffle(spark, odd_dir):
+    result = quantiles.trailing_quarter_quantiles(spark, odd_dir)
+    shuffled = [node for node in plan_of(result).split("\n\n") if ") Exchange" in node.partition("\n")[0]]
+    (with_values,) = [node for node in shuffled if " value#" in node]
+    assert "ds#" not in with_values.partition("hashpartitioning")[2]
+
+
+def test_a_task_keeps_the_sketches_of_a_wide_source_in_memory(spark, tmp_path, monkeypatch):
+    fallbacks = []
+
+    def measured(rows):
+        rows.collect()
+        partial = rows._jdf.queryExecution().executedPlan().child().child()
+        fallbacks.append(partial.metrics().apply("numTasksFallBacked").value())
+        return rows
+
+    monkeypatch.setattr(quantile_jobs, "materialize", measured)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        wide = packed_rows(spark, {202301: ["_".join("1" * 260)] * 40})
+        store_quantiles(wide, str(tmp_path / "edges"), 202301, "app", "sketch")
+    assert fallbacks == [0]
+
+
 @pytest.mark.parametrize(
     "query",
     [quantiles.feature_deciles_exact, drift.psi_stability_summary, sparse.sparse_vectors, evaluation.roc_curve_points],

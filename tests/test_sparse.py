@@ -51,11 +51,12 @@ def test_a_key_with_one_value_in_every_sample_cannot_be_judged(spark):
     assert tuples(key_auc_ks(frame(spark, "train_samples", rows))) == [("always", 2, 0, -1), ("often", 1, 1, 1)]
 
 
-def test_a_refresh_keeps_the_old_dictionary_readable(spark, tmp_path):
+def test_a_refresh_counts_once_and_keeps_the_old_dictionary_readable(spark, tmp_path):
     save_dictionary(samples(spark, "b:1 d:1 d:2"), str(tmp_path))
-    moves = refresh_dictionary(samples(spark, "a:1 d:1"), str(tmp_path))
+    for _ in range(2):
+        moves = refresh_dictionary(samples(spark, "a:1 d:1"), str(tmp_path), "july")
+        assert tuples(moves) == [("a", None, 0), ("b", 0, 1), ("d", 1, 2)]
     stored = dictionary_table(spark, str(tmp_path))
-    assert tuples(moves) == [("a", None, 0), ("b", 0, 1), ("d", 1, 2)]
     assert tuples(stored.latest(before=1)) == [("b", 0, 1), ("d", 1, 1)]
     assert tuples(stored.latest()) == [("a", 0, 1), ("b", 1, 1), ("d", 2, 2)]
 

@@ -1,13 +1,16 @@
-"""Jobs that turn sparse feature text into stored dictionaries and matrices."""
+"""Jobs that store sparse feature text, and the dictionaries and matrices made from it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.common import is_binary_label
 from tidegauge.functions.sparse import KEY
+from tidegauge.operators.packed import sparse_rows
 from tidegauge.operators.sparse import build_dictionary, extend_dictionary, stack_matrix, token_rejects
 from tidegauge.sources.models import DICTIONARY_SCHEMA
-from tidegauge.sources.tables import write_parquet
+from tidegauge.sources.tables import sparse_row_table, write_parquet
 from tidegauge.sources.versions import VersionedTable, new_version
 
 
@@ -21,14 +24,16 @@ def save_dictionary(samples: DataFrame, folder: str) -> DataFrame:
     return dictionary_table(samples.sparkSession, folder).add(build_dictionary(samples))
 
 
-def refresh_dictionary(samples: DataFrame, folder: str) -> DataFrame:
+def refresh_dictionary(samples: DataFrame, folder: str, delivery: str) -> DataFrame:
     """Store a new version with the keys of later samples, and map ``old_index`` to ``new_index``.
 
-    The earlier samples are not read again, and the old version stays for the models that use it.
+    The earlier samples are not read again, and the old version stays for the models that use it. The version carries
+    the name of the ``delivery``, so repeating a refresh counts nothing twice and gives the same map.
     """
     stored = dictionary_table(samples.sparkSession, folder)
-    old = stored.latest()
-    new = stored.add(extend_dictionary(old, samples))
+    done = [version for version in stored.versions() if version.label == delivery]
+    old = stored.latest(before=done[0].number if done else None)
+    new = stored.read(done) if done else stored.add(extend_dictionary(old, samples), label=delivery)
     return (
         new.withColumnRenamed("feature_position", "new_index")
         .join(old.select(KEY, F.col("feature_position").alias("old_index")), KEY, "left")
@@ -48,3 +53,20 @@ def quarantine_tokens(samples: DataFrame, folder: str) -> DataFrame:
     """Store the tokens that encoding would lose as the newest version in ``folder``, and return them."""
     schema = "sample_id bigint, token_no int, token string, reason string"
     return VersionedTable(samples.sparkSession, folder, schema).add(token_rejects(samples))
+
+
+def store_sparse_rows(
+    packed: DataFrame, table: str, months: Sequence[int] | None = None, sources: Sequence[str] | None = None
+) -> DataFrame:
+    """Store each user's monthly features of ``sources`` as one row of sparse text, and return the stored ``months``.
+
+    By default all months and sources of ``packed`` are taken. Each month is replaced, even if it now has no rows.
+    """
+    spark, stored = packed.sparkSession, sparse_row_table(packed.sparkSession, table)
+    in_months = F.lit(True) if months is None else F.col("ds").isin(list(months))
+    chosen = packed.where(in_months if sources is None else in_months & F.col("source").isin(list(sources)))
+    asked = packed.select("ds") if months is None else spark.createDataFrame([(ds,) for ds in months], "ds bigint")
+    filled = chosen.dropna(subset=["user_id", "features"]).select("ds")
+    stored.replace_with_nothing(asked.distinct().subtract(filled.distinct()))
+    stored.replace_partitions(sparse_rows(chosen))
+    return stored.read().where(in_months)

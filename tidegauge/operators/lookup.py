@@ -1,9 +1,11 @@
 """Joining many rows to a lookup table whose size is measured rather than assumed."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
 
 from tidegauge.cluster import materialize
 
@@ -11,6 +13,10 @@ BROADCAST_LIMIT_SETTING = "spark.tidegauge.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _MOST_FREQUENT_KEYS = 100_000
+_SALTS = 16
+
+# A table that becomes part of an expression is planned, and sent, with every stage that uses it.
+_INLINE_LIMIT = 1024 * 1024
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -32,6 +38,29 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits else table.hint("merge")
 
 
+def inline_limit(spark: SparkSession) -> int:
+    """The most bytes that a table for :func:`inline_lookup` may measure."""
+    return min(broadcast_limit(spark), _INLINE_LIMIT)
+
+
+def inline_lookup(table: DataFrame, size: int) -> Callable[[Column], Column]:
+    """A function from text key to value or null, for a table of ``size`` such rows within :func:`inline_limit`.
+
+    Unlike a join it works inside arrays. Spark searches a map from end to end, so the table becomes an array of tiny
+    maps, of which the key's hash picks one.
+    """
+    key, value = table.schema
+
+    def slot(text: Column) -> Column:
+        return F.pmod(F.hash(text), F.lit(size + 1))
+
+    maps: list[dict] = [{} for _ in range(size + 1)]
+    for place, text, found in table.select(slot(F.col(key.name)), "*").collect():
+        maps[place][text] = found
+    constant = F.from_json(F.lit(json.dumps(maps)), ArrayType(MapType(key.dataType, value.dataType)))
+    return lambda text: F.try_element_at(constant[slot(text)], text)
+
+
 def typical_rows(rows: DataFrame) -> DataFrame:
     """A random hundredth of a large table, which is enough to tell its frequent keys."""
     return rows.sample(0.01, seed=0)
@@ -53,15 +82,18 @@ def join_lookup(
 
     The table is read to measure it, unless ``table_bytes`` is given, so materialize a costly one first.
     """
-    on = list(on)
+    on, limit = list(on), broadcast_limit(rows.sparkSession)
     if table_bytes is None:
         table_bytes = table.agg(size_in_bytes(table)).first()[0]
-    if table_bytes <= broadcast_limit(rows.sparkSession):
+    if table_bytes <= limit:
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
-        return rows.join(table.hint("merge"), on, how)
+        # A stream's frequent keys are not known beforehand, so every key is dealt out to several tasks.
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(_SALTS)))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
-    frequent = materialize(_frequent_keys(typical_rows(rows) if typical is None else typical, table, on))
+    frequent = materialize(frequent_keys(typical_rows(rows) if typical is None else typical, table, on, limit))
     head = table.join(F.broadcast(frequent), on, "left_semi")
     marked = rows.join(F.broadcast(frequent.withColumn("_frequent", F.lit(True))), on, "left")
     # A null key matches nothing, so its rows need not move either.
@@ -71,11 +103,11 @@ def join_lookup(
     return in_place.unionByName(shuffled).drop("_frequent")
 
 
-def _frequent_keys(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """The keys with over a hundred-thousandth of the rows, as far as their part of the table fits the limit."""
+def frequent_keys(rows: DataFrame, table: DataFrame, on: list[str], limit: int) -> DataFrame:
+    """The keys with over a hundred-thousandth of the rows, as far as their part of the table fits ``limit`` bytes."""
     counts = materialize(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
     total = counts.agg(F.sum("_rows")).scalar()
     candidates = counts.where(F.col("_rows") > total / _MOST_FREQUENT_KEYS)
     sizes = candidates.join(table, on, "left").groupBy(*on, "_rows").agg(size_in_bytes(table).alias("_bytes"))
     running = sizes.withColumn("_bytes", F.sum("_bytes").over(Window.orderBy(F.desc("_rows"), *on)))
-    return running.where(F.col("_bytes") <= broadcast_limit(rows.sparkSession)).select(*on)
+    return running.where(F.col("_bytes") <= limit).select(*on)

@@ -5,11 +5,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize, session_settings
+from tidegauge.cluster import materialize, sketches_in_memory
 from tidegauge.functions.common import is_binary_label
 from tidegauge.functions.dates import add_to_month, days_after_month_end, month_end
 from tidegauge.functions.packed import NAME_PREFIX, feature_name, field_count, is_blank, parse_int, split_fields
-from tidegauge.operators.lookup import join_lookup
+from tidegauge.functions.sparse import TEXT
 from tidegauge.operators.ranking import auc_ks, class_totals, merge_class_counts
 
 GRACE_DAYS = 5
@@ -17,8 +17,7 @@ GRACE_DAYS = 5
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# Beyond this many groups, 128 by default, a task sorts its values. 4,096 pairs of sketches take 128 MB at most.
-_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+# This many pairs of sketches take 128 MB at most.
 _SKETCHES_PER_TASK = 4096
 
 
@@ -47,18 +46,35 @@ def wide_features(packed: DataFrame, keep: Sequence[str], positions: Iterable[in
     return split.select(*keep, *[parse_int(F.get("fields", i)).alias(f"{NAME_PREFIX}{i}") for i in positions])
 
 
-def latest_rows(packed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The features last loaded for each known user, source and month; ties go to the greatest text.
-
-    The ``keep`` columns must be the same in all of those rows.
-    """
+def latest_rows(packed: DataFrame) -> DataFrame:
+    """The features last loaded for each known user, source and month; ties go to the greatest text."""
     return (
         packed.dropna(subset=["user_id", "features"])
-        .groupBy("user_id", "source", "ds", *keep)
+        .groupBy("user_id", "source", "ds")
         .agg(F.max(F.struct("loaded_at", "features"))["features"].alias("features"))
     )
 
 
+def sparse_rows(packed: DataFrame) -> DataFrame:
+    """One row of sparse text per user and month, from the :func:`latest_rows` of its ``source_count`` sources.
+
+    Each readable field gives the token ``{source}.num{i}:{value}``, in the order of sources and fields. Spaces and
+    colons, which would break a token, are written as underscores in a source's name.
+    """
+
+    def token(field: Column, position: Column) -> Column:
+        return F.concat("prefix", position.cast("string"), F.lit(":"), parse_int(field).cast("string"))
+
+    # The packed text is far shorter than its tokens, so those are spelled out only after the last shuffle.
+    latest = latest_rows(packed).repartition("user_id", "ds")
+    named = latest.withColumn("prefix", F.concat(F.translate("source", " :", "__"), F.lit(f".{NAME_PREFIX}")))
+    spelled = named.withColumn("tokens", F.array_join(F.transform(split_fields("features"), token), " "))
+    by_source = F.sort_array(F.collect_list(F.struct("source", "tokens")))["tokens"]
+    return spelled.groupBy("user_id", "ds").agg(
+        F.count("*").cast("int").alias("source_count"), F.array_join(F.array_remove(by_source, ""), " ").alias(TEXT)
+    )
+
+
 def is_late(grace_days: int = GRACE_DAYS) -> Column:
     """Whether a row was loaded more than ``grace_days`` after its month ended."""
     return days_after_month_end("ds", "loaded_at") > grace_days
@@ -165,20 +181,17 @@ def estimate_cardinality(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
             distinct(F.when(F.isnotnull("value"), F.col("user_id"))).alias("distinct_users"),
         )
     )
-    with session_settings(packed.sparkSession, {_GROUPS_IN_MEMORY: _SKETCHES_PER_TASK}):
+    with sketches_in_memory(packed.sparkSession, _SKETCHES_PER_TASK):
         return materialize(estimates)
 
 
 def feature_auc_ks(samples: DataFrame, packed: DataFrame) -> DataFrame:
     """How well each feature's value in the month before predicts a labelled sample of the same user.
 
-    Samples are reduced to class counts per user and month before they meet the packed rows, so a shared id multiplies
-    nothing, and only the rows that some sample needs are shuffled to find the latest.
+    Both sides are reduced per user and month before they meet, so a shared id multiplies nothing and crowds no task.
     """
     labelled = samples.where(is_binary_label("label"))
-    outcomes = materialize(labelled.groupBy("user_id", add_to_month("ds", -1).alias("ds")).agg(*class_totals()))
-    rows = packed.select("user_id", "source", "ds", "loaded_at", "features")
-    matched = join_lookup(rows, outcomes, ["user_id", "ds"], "inner")
-    values = explode_features(latest_rows(matched, ["pos", "neg"]), ["source", "pos", "neg"])
+    outcomes = labelled.groupBy("user_id", add_to_month("ds", -1).alias("ds")).agg(*class_totals())
+    values = explode_features(latest_rows(packed).join(outcomes, ["user_id", "ds"]), ["source", "pos", "neg"])
     counts = merge_class_counts(values, ["source", "position"]).where(F.isnotnull("value"))
     return auc_ks(counts, ["source", "position"])

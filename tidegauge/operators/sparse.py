@@ -1,10 +1,10 @@
 """Dictionaries, vectors and per-key reports for samples with sparse text (``sample_id, libsvm_feature``).
 
 A dictionary is a table of ``feature_key, feature_position, sample_count``. It grows with the data, so it is
-numbered in slices and joined through ``join_lookup``, never collected.
+numbered in slices, and no more of it than a measured few megabytes is ever sent to every task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,14 @@ from tidegauge.cluster import materialize
 from tidegauge.functions.bins import MISSING_BIN
 from tidegauge.functions.common import ColumnOrName, is_binary_label
 from tidegauge.functions.sparse import KEY, TEXT, entries, named_keys, rejected_tokens
-from tidegauge.operators.lookup import join_lookup, size_in_bytes, typical_rows
+from tidegauge.operators.lookup import (
+    frequent_keys,
+    inline_limit,
+    inline_lookup,
+    join_lookup,
+    size_in_bytes,
+    typical_rows,
+)
 from tidegauge.operators.psi import psi_side_by_side
 from tidegauge.operators.quantiles import with_quantile_bins
 from tidegauge.operators.ranking import auc_ks, class_totals
@@ -55,25 +62,49 @@ def extend_dictionary(dictionary: DataFrame, samples: DataFrame) -> DataFrame:
     return _number_keys(both.groupBy(KEY).agg(F.sum("sample_count").alias("sample_count")))
 
 
+def _positioned(pairs: Column, position_of: Callable[[Column], Column]) -> Column:
+    """The ``feature_position, value`` of those ``pairs`` whose keys have a position of 0 or more."""
+
+    def place(pair: Column) -> Column:
+        return F.struct(position_of(pair[KEY]).alias("feature_position"), pair["value"].alias("value"))
+
+    return F.filter(F.transform(pairs, place), lambda pair: pair["feature_position"] >= 0)
+
+
+def _encode_with_rare_keys(samples: DataFrame, positions: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``vector``. Frequent keys are settled within the row, and only rows with other keys are shuffled."""
+    parsed = materialize(samples.select(*keep, entries(TEXT).alias("pairs")))
+    typical, limit = typical_rows(parsed).select(F.inline("pairs")), inline_limit(samples.sparkSession)
+    head = materialize(frequent_keys(typical, positions, [KEY], limit).join(positions, KEY, "left").fillna(-1))
+    position_of = inline_lookup(head, head.count())
+    rare = F.filter("pairs", lambda pair: F.isnull(position_of(pair[KEY])))
+    split = parsed.select(*keep, _positioned(F.col("pairs"), position_of).alias("vector"), rare.alias("rare"))
+
+    exploded = split.select(*keep, "vector", F.posexplode("rare").alias("nth", "pair"))
+    lean = exploded.select(*keep, "pair.*", F.when(F.col("nth") == 0, F.col("vector")).alias("vector"))
+    known = F.when(F.isnotnull("feature_position"), F.struct("feature_position", "value"))
+    whole = F.concat(F.flatten(F.collect_list("vector")), F.collect_list(known)).alias("vector")
+    completed = lean.join(positions.hint("merge"), KEY, "left").groupBy(*keep).agg(whole)
+    return split.where(F.size("rare") == 0).drop("rare").unionByName(completed)
+
+
 def encode_vectors(samples: DataFrame, dictionary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per sample: ``sample_id``, ``keep``, ``vector_size``, ascending ``indices``, ``vector_values``.
 
-    Keys outside the dictionary are dropped; a sample with nothing left keeps two empty lists.
+    Keys outside the dictionary are dropped; a sample with nothing left keeps two empty lists. The text is parsed once,
+    and with a small dictionary no row moves.
     """
-    positions = dictionary.select(KEY, F.col("feature_position").cast("int"))
+    positions, keep = dictionary.select(KEY, F.col("feature_position").cast("int")), ["sample_id", *keep]
     size, table_bytes = positions.agg(F.count("*"), size_in_bytes(positions)).first()
-    known = F.when(F.isnotnull("feature_position"), F.struct("feature_position", "value"))
-    return (
-        _look_up_keys(samples, ["sample_id", *keep, F.inline_outer(entries(TEXT))], positions, table_bytes)
-        .groupBy("sample_id", *keep)
-        .agg(F.sort_array(F.collect_list(known)).alias("vector"))
-        .select(
-            "sample_id",
-            *keep,
-            F.lit(size).alias("vector_size"),
-            F.col("vector.feature_position").alias("indices"),
-            F.col("vector.value").alias("vector_values"),
-        )
+    if table_bytes <= inline_limit(samples.sparkSession):
+        vectors = samples.select(*keep, _positioned(entries(TEXT), inline_lookup(positions, size)).alias("vector"))
+    else:
+        vectors = _encode_with_rare_keys(samples, positions, keep)
+    return vectors.withColumn("vector", F.sort_array("vector")).select(
+        *keep,
+        F.lit(size).alias("vector_size"),
+        F.col("vector.feature_position").alias("indices"),
+        F.col("vector.value").alias("vector_values"),
     )
 
 

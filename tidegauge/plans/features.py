@@ -1,10 +1,13 @@
 """Queries that load, parse and profile packed features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import new_run_folder, spread
 from tidegauge.functions.packed import feature_values
+from tidegauge.jobs.encoding import store_sparse_rows
 from tidegauge.jobs.loading import load_packed_rows
 from tidegauge.operators import packed as packed_rows
 from tidegauge.operators.packed import name_features
@@ -30,6 +33,14 @@ def feature_wide_columns(spark: SparkSession, data_dir: str, source: str = "devi
     return packed_rows.wide_features(own, ["user_id", "ds"], range(width))
 
 
+def monthly_sparse_rows_job(
+    spark: SparkSession, data_dir: str, months: Sequence[int] | None = None, sources: Sequence[str] | None = None
+) -> DataFrame:
+    """Store each user's packed features of all sources as one sparse row per month, for training and scoring."""
+    packed = load(spark, data_dir, "packed_features")
+    return store_sparse_rows(packed, new_run_folder(spark, "sparse-rows"), months, sources)
+
+
 def feature_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row lengths of every source and month, to find mismatches before a job fails on them."""
     return packed_rows.dimension_report(load(spark, data_dir, "packed_features"))

@@ -62,3 +62,10 @@ WITH matched AS (
 SELECT source, feature_index, positives + negatives AS sample_count, auc, ks
 FROM {metrics_of(fields_of("matched"), "source, feature_index", "value")}
 """
+
+MONTHLY_SPARSE_ROWS_JOB = f"""
+SELECT user_id, ds, count(DISTINCT source)::INTEGER AS source_count,
+       coalesce(string_agg(translate(source, ' :', '__') || '.num' || i || ':' || value, ' ' ORDER BY source, i), '')
+           AS libsvm_feature
+FROM {fields_of(LATEST_ROWS)} GROUP BY user_id, ds
+"""

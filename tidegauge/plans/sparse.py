@@ -25,7 +25,7 @@ def feature_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the training dictionary, extend it with the later rows' keys, and map old positions to new ones."""
     folder = new_run_folder(spark, "dictionary")
     encoding.save_dictionary(_training(spark, data_dir), folder)
-    return encoding.refresh_dictionary(_later(spark, data_dir), folder)
+    return encoding.refresh_dictionary(_later(spark, data_dir), folder, "later samples")
 
 
 def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
