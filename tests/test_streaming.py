@@ -6,11 +6,23 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.support import RecordedCalls, assert_matches_sql, data_dir, frame, packed_rows, prompts_of, run_sql, tuples
+from tests.support import (
+    RecordedCalls,
+    assert_matches_sql,
+    assert_same_rows,
+    broadcast_at_most,
+    data_dir,
+    frame,
+    packed_rows,
+    prompts_of,
+    run_sql,
+    tuples,
+)
 from tidegauge.plans import streams, streams_sql
 from tidegauge.plans.shared_sql import FIELDS
 from tidegauge.sources.inputs import SCHEMAS
-from tidegauge.streaming import enrichment, features, models
+from tidegauge.sources.versions import VersionedTable
+from tidegauge.streaming import enrichment, features, models, runner
 from tidegauge.streaming.runner import replay
 
 
@@ -75,6 +87,26 @@ def test_copies_in_later_batches_count_once(spark, tmp_path):
         assert tuples(models.current_auc_ks(spark, folder)) == [("all", *metrics)]
 
 
+def test_a_late_batch_reads_few_versions_and_keeps_the_groups_it_does_not_touch(spark, monkeypatch):
+    rows = [(n, "early" if n < 4 else "steady", n % 2, n * 7 % 5 / 5) for n in range(14)]
+    scores = frame(spark, "score_id bigint, test_type string, label int, score double", rows)
+    read, widths = VersionedTable.read, []
+    monkeypatch.setattr(models, "BATCHES_PER_COMPACTION", 3)
+    monkeypatch.setattr(runner, "_ROWS_PER_FILE", 2)
+    monkeypatch.setattr(VersionedTable, "read", lambda table, chosen: widths.append(len(chosen)) or read(table, chosen))
+
+    folder = replay(scores.coalesce(1), "score_id", models.track_auc_ks, deliveries=1, batch_bytes=1)
+
+    assert commit_file(folder, "6").exists() and max(widths) == 3
+    expected = [(g, *brute_force.auc_ks([row[2:] for row in rows if row[1] == g])) for g in ("early", "steady")]
+    assert_same_rows(models.current_auc_ks(spark, folder).select("test_type", "auc", "ks"), expected)
+
+
+def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, odd_dir):
+    with broadcast_at_most(spark, 0):
+        assert_matches_sql(streams.stream_dimension_check(spark, odd_dir), odd_dir, streams_sql.STREAM_DIMENSION_CHECK)
+
+
 def test_prompts_of_finished_batches_are_not_sent_again(spark, tmp_path):
     calls, texts = RecordedCalls(tmp_path / "calls"), [f"ask {number}" for number in range(9)]
     folder = replay(prompts_of(spark, *texts), "prompt_id", enrichment.enrich_stream, service=calls.service())

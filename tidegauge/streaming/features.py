@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.cluster import materialize
+from tidegauge.cluster import materialize, sketches_in_memory
 from tidegauge.functions.packed import feature_name, field_count
 from tidegauge.operators.binning import packed_bin_counts
 from tidegauge.operators.drift import FEATURE, FEATURE_MONTH
 from tidegauge.operators.lookup import join_lookup
 from tidegauge.operators.packed import explode_features, usual_dimensions
 from tidegauge.operators.psi import psi_against_base
-from tidegauge.operators.quantiles import sketched_quantiles
+from tidegauge.operators.quantiles import SKETCHES_PER_TASK, sketched_quantiles
 from tidegauge.sources.inputs import SCHEMAS
 from tidegauge.sources.versions import VersionedTable
 from tidegauge.streaming.runner import start
@@ -61,7 +61,8 @@ def track_quantiles(packed: DataFrame, folder: str, every: str | None = None) ->
         stored.add(changed.withColumns({"feature_index": feature_name(), "batch_id": F.lit(batch_id)}), batch_id)
 
     deciles = sketched_quantiles(explode_features(packed, ["source", "ds"]), FEATURE_MONTH)
-    return start(deciles.writeStream.outputMode("update").foreachBatch(publish), folder, every)
+    with sketches_in_memory(packed.sparkSession, SKETCHES_PER_TASK):
+        return start(deciles.writeStream.outputMode("update").foreachBatch(publish), folder, every)
 
 
 def current_quantiles(spark: SparkSession, folder: str) -> DataFrame:

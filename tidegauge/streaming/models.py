@@ -1,18 +1,25 @@
 """Scoring samples and judging scores as they arrive."""
 
+from collections.abc import Iterator
+from itertools import takewhile
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.cluster import session_settings
+from tidegauge.cluster import materialize, session_settings
 from tidegauge.functions.bins import bin_label
 from tidegauge.functions.sparse import TEXT
 from tidegauge.operators.binning import bin_columns
+from tidegauge.operators.lookup import join_lookup
 from tidegauge.operators.ranking import auc_ks, class_counts, counted_rows, merge_class_counts
 from tidegauge.operators.trees import with_score
-from tidegauge.sources.versions import VersionedTable
+from tidegauge.sources.versions import VersionedTable, newest_first
 from tidegauge.streaming.runner import append_to_table, read_appended, start
 
+BATCHES_PER_COMPACTION = 8
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,30 +57,47 @@ def _metrics(spark: SparkSession, folder: str) -> VersionedTable:
 def track_auc_ks(scores: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Store every test group's exact AUC and KS after each batch, counting each ``score_id`` once.
 
-    A copy may come at any distance, so every id is remembered, in RocksDB rather than in memory. Each batch adds
-    its class counts per score, and the metrics come from those counts, never from earlier rows.
+    A copy may come at any distance, so every id is remembered, in RocksDB rather than in memory. Each batch stores
+    its class counts per score, and every eighth folds all earlier counts into its own, so a batch never reads more than
+    eight versions. Only the groups that a batch touches are measured again.
     """
-    spark = scores.sparkSession
+    spark, group = scores.sparkSession, ["test_type"]
     counts = VersionedTable(spark, f"{folder}/counts", "test_type string, value double, pos bigint, neg bigint")
+    metrics = _metrics(spark, folder)
+
+    def counts_through(batch_id: int) -> DataFrame:
+        compacted = batch_id - batch_id % BATCHES_PER_COMPACTION
+        recent = takewhile(lambda version: version.number >= compacted, newest_first(spark, counts.root))
+        return counts.read([version for version in recent if version.number <= batch_id])
 
     def publish(fresh: DataFrame, batch_id: int) -> None:
-        counts.add(class_counts(fresh, ["test_type"]), batch_id)
-        _metrics(spark, folder).add(auc_ks(merge_class_counts(counts.read(), ["test_type"]), ["test_type"]), batch_id)
+        added = materialize(class_counts(fresh, group))
+        if batch_id % BATCHES_PER_COMPACTION:
+            counts.add(added, batch_id)
+        else:
+            counts.add(merge_class_counts(counts_through(batch_id - 1).unionByName(added), group), batch_id)
+        touched = added.select(*group).distinct()
+        changed = merge_class_counts(join_lookup(counts_through(batch_id), touched, group, "left_semi"), group)
+        unchanged = metrics.latest(before=batch_id).join(touched, group, "left_anti")
+        metrics.add(auc_ks(changed, group).unionByName(unchanged), batch_id)
 
     usable = counted_rows(scores, "score").where(F.isnotnull("test_type"))
     once = _first_deliveries(usable.select("score_id", "test_type", "label", "score"))
     with session_settings(spark, _STATE_ON_DISK):
-        return start(once.writeStream.outputMode("update").foreachBatch(publish), folder, every)
+        return start(once.writeStream.foreachBatch(publish), folder, every)
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """In update mode, each distinct row in the batch that first brings it.
+    """Each ``score_id`` in the batch that first brings it.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them overloads no task.
+    Copies that are read together are merged before the shuffle, so a flood of them overloads no task.
     """
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable()).dropDuplicates(["score_id"])
 
 
 def current_auc_ks(spark: SparkSession, folder: str) -> DataFrame:
