@@ -1,5 +1,6 @@
 """Text folders, tokenizers and block packing. All text is made up for the tests."""
 
+import gzip
 import random
 from functools import partial
 
@@ -11,7 +12,7 @@ from tests.support import broadcast_at_most, data_dir, frame, tuples, word_token
 from tidegauge.cluster import session_settings
 from tidegauge.jobs.corpus import store_text_folder_blocks
 from tidegauge.operators.packing import pack_blocks, pack_lines
-from tidegauge.operators.tokenizing import encoder_from_json, piece_tokenizer, pretrained_tokenizer, unigram_definition
+from tidegauge.operators.tokenizing import encoder_from_json, piece_tokenizer, pretrained_tokenizer
 from tidegauge.plans.corpus import tokenize_with_pretrained_model
 from tidegauge.sources.inputs import load
 from tidegauge.sources.text_folders import read_text_folders, write_text_folders
@@ -59,6 +60,22 @@ def test_a_large_file_makes_the_round_trip_through_many_tasks(spark, tmp_path):
         assert tuples(read_text_folders(spark, str(tmp_path / "root"))) == rows
 
 
+def test_awkward_names_and_files_without_a_folder_make_the_round_trip(spark, tmp_path):
+    names = [("a", "_notes.txt"), ("a", "a:b.txt"), ("a", "log.gz"), ("_b", "plain.txt"), ("", "flat.txt")]
+    texts = ["\ufeffmarked", *random_texts(60), "x" * 700, ""]
+    rows = [(*name, number, text) for name in names for number, text in enumerate(texts)]
+    write_text_folders(frame(spark, LINES, rows), str(tmp_path / "root"))
+    write_file(tmp_path / "root/a/real.gz", gzip.compress("\r\n".join(texts[1:-1]).encode()))
+    write_file(tmp_path / "root/a/.hidden", b"passed over")
+    rows += [("a", "real.gz", number, text) for number, text in enumerate(texts[1:-1])]
+    assert tuples(read_text_folders(spark, str(tmp_path / "root"), split_bytes=37)) == sorted(rows)
+
+
+def test_files_directly_under_the_root_have_the_empty_folder(spark, tmp_path):
+    write_file(tmp_path / "a.txt", b"x\n")
+    assert tuples(read_text_folders(spark, str(tmp_path))) == [("", "a.txt", 0, "x")]
+
+
 def test_an_empty_corpus_makes_the_round_trip(spark, tmp_path):
     write_text_folders(frame(spark, LINES, []), str(tmp_path / "root"))
     assert tuples(read_text_folders(spark, str(tmp_path / "root"))) == []
@@ -102,7 +119,7 @@ def test_a_tokenizer_file_neither_cuts_nor_pads(spark):
 
 def test_the_corpus_is_tokenized_as_by_the_model_line_by_line(spark, odd_dir):
     for folder in (odd_dir, data_dir("sf0.01")):
-        model = tokenizers.Tokenizer.from_str(unigram_definition(load(spark, folder, "token_pieces")))
+        model = tokenizers.Tokenizer.from_str(dict(load(spark, folder, "tokenizer_files").collect())["tokenizer.json"])
         encoded = [(line, model.encode(line.text)) for line in load(spark, folder, "corpus_lines").collect()]
         expected = [(line.line_id, line.folder, tokens.ids, tokens.attention_mask) for line, tokens in encoded]
         assert tuples(tokenize_with_pretrained_model(spark, folder)) == sorted(expected)

@@ -127,23 +127,6 @@ def pretrained_tokenizer(load: Callable[[], BatchEncoder]) -> Tokenizer:
     return tokenize
 
 
-def unigram_definition(pieces: DataFrame) -> str:
-    """A vocabulary as the ``tokenizer.json`` text of a model that covers a line with as few pieces as it can.
-
-    After the unknown and the start token, its ids number the pieces in the order of their codes. Every task loads
-    such a model whole, so the vocabulary must fit the broadcast limit; :func:`piece_tokenizer` takes any size.
-    """
-    import tokenizers
-
-    if pieces.agg(size_in_bytes(pieces)).first()[0] > broadcast_limit(pieces.sparkSession):
-        raise ValueError("the vocabulary is too large to send to every task")
-    stored = sorted(pieces.where(F.col("piece") != "").select("token_code", "piece").collect())
-    scored = [(piece, -1.0) for piece in ["<unk>", "<s>", *(row.piece for row in stored)]]
-    model = tokenizers.Tokenizer(tokenizers.models.Unigram(scored, unk_id=UNKNOWN_TOKEN))
-    model.post_processor = tokenizers.processors.TemplateProcessing("<s> $A", special_tokens=[("<s>", START_TOKEN)])
-    return model.to_str()
-
-
 def encoder_from_json(definition: str) -> BatchEncoder:
     """An encoder from the text of a ``tokenizer.json`` file, without truncation or padding.
 

@@ -14,7 +14,6 @@ from tidegauge.operators.tokenizing import (
     encoder_from_json,
     piece_tokenizer,
     pretrained_tokenizer,
-    unigram_definition,
 )
 from tidegauge.sources.inputs import load
 from tidegauge.sources.text_folders import read_text_folders, write_text_folders
@@ -41,9 +40,13 @@ def tokenize_with_pretrained_model(
 ) -> DataFrame:
     """Every corpus line as the token lists of the user's own tokenizer.
 
-    Without ``load_model``, the stored vocabulary serves as a unigram model of the ``tokenizers`` package.
+    Without ``load_model``, that is the ``tokenizer.json`` in the table ``tokenizer_files``.
     """
-    load_model = load_model or partial(encoder_from_json, unigram_definition(load(spark, data_dir, "token_pieces")))
+    if load_model is None:
+        stored = load(spark, data_dir, "tokenizer_files").where("file_name = 'tokenizer.json'").first()
+        if stored is None:
+            raise FileNotFoundError("tokenizer_files holds no tokenizer.json")
+        load_model = partial(encoder_from_json, stored.content)
     return pretrained_tokenizer(load_model)(_lines(spark, data_dir))
 
 
