@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests import brute_force
 from tests.support import frame, packed_rows, prompts_of, tuples, word_tokenizer_json
 from tidegauge.cli import build_parser, main
 
@@ -39,6 +40,39 @@ def test_training_scoring_and_evaluation(spark, tmp_path, run):
     assert tuples(run("evaluate --scores @scores --by-group")) == [("all", 20, 20, 1.0, 1.0)]
 
 
+def test_a_missing_column_is_an_error(spark, tmp_path, run):
+    scores = frame(spark, "test_type string, label int, prob double", [("all", 1, 0.5)])
+    scores.createOrReplaceTempView("misnamed")
+    scores.write.parquet(f"{tmp_path}/misnamed")
+    for location in ("misnamed", "@misnamed"):
+        with pytest.raises(ValueError, match=r"lacks the columns \['score'\]"):
+            run(f"evaluate --scores {location}")
+
+
+def test_monitoring_scores_sees_drift_between_neighbouring_values_and_a_rerun_adds_nothing(spark, tmp_path, run):
+    base = [tenth / 10 for tenth in range(1, 11)]
+    later = [*base, 0.5, 0.5, 0.7]
+    rows = [("20230115", score) for score in base] + [("202302", score) for score in later] + [("20230199", 5.0)]
+    frame(spark, "date_key string, risk double", rows).write.parquet(f"{tmp_path}/scores")
+    command = "monitor-columns --table @scores --columns risk --quantile-table @edges --psi-table @psi"
+    for _ in range(2):
+        (row,) = run(f"{command} --ds 202301 --source risk --ds-start 202302 --ds-len 0").collect()
+        assert row.psi_score == pytest.approx(brute_force.psi(base, later, base[:9]))
+    edges = spark.read.orc(f"{tmp_path}/edges").first().quantiles
+    assert len({sum(edge <= score for edge in edges) for score in base}) == 9
+
+
+def test_sparse_rows_replace_their_months(spark, tmp_path, run):
+    packed = [("0_x_-7.9", 202301, "a b"), ("+05", 202301, "c"), ("1", 202302, "a b")]
+    rows = [(1, None, *row, None) for row in packed]
+    frame(spark, "packed_features", rows).write.parquet(f"{tmp_path}/raw")
+    assert tuples(run("sparse-rows --features @raw --output @rows")) == [
+        (1, 202301, 2, "a_b.num0:0 a_b.num2:-7 c.num0:5"),
+        (1, 202302, 1, "a_b.num0:1"),
+    ]
+    assert tuples(run("sparse-rows --features @raw --output @rows --sources c")) == [(1, 202301, 1, "c.num0:5")]
+
+
 def test_scoring_with_a_table_of_nodes(odd_dir, run):
     inputs = f"--samples {odd_dir}/predict_samples.parquet --trees {odd_dir}/model_trees.parquet"
     assert run(f"score {inputs} --output @scores").where("score BETWEEN 0 AND 1").count() == 120

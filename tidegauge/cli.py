@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.functions.chat import DEFAULT_MODEL
 from tidegauge.functions.month_windows import DEFAULT_FURTHER_MONTHS, DEFAULT_START
-from tidegauge.jobs import corpus, drift, drift_requests, enrichment, loading, quantiles, training
+from tidegauge.jobs import corpus, drift, drift_requests, encoding, enrichment, loading, quantiles, training
 from tidegauge.operators import ranking, tokenizing
-from tidegauge.operators.boosting import BoostingParameters
 from tidegauge.operators.enrichment import ChatService
 from tidegauge.operators.packing import BLOCK_LENGTH
+from tidegauge.operators.tree_growing import BoostingParameters
 from tidegauge.operators.trees import with_score
 from tidegauge.plans.catalog import named_queries, query_purposes
 from tidegauge.plans.enrichment import STAND_IN
 from tidegauge.sources.chat_clients import HttpChatClient
-from tidegauge.sources.inputs import read_input
+from tidegauge.sources.inputs import PACKED_EXTRAS, all_but, is_path, read_input
 from tidegauge.sources.models import find_model
 from tidegauge.sources.tables import packed_table, quantile_table, write_parquet
 
@@ -40,7 +40,8 @@ def _boundaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load raw packed rows by month and source, and quarantine those of the wrong length."""
-    return loading.load_packed_rows(read_input(spark, args.raw, "packed_features"), args.features, args.quarantine)
+    raw = read_input(spark, args.raw, "packed_features", PACKED_EXTRAS)
+    return loading.load_packed_rows(raw, args.features, args.quarantine)
 
 
 def _quantiles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,16 +67,29 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return drift.set_up_monitoring(_features(spark, args), args.quantile_table, args.psi_table, *window)
 
 
+def _monitor_columns(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the boundaries and the monthly drift of score or feature columns of a wide table."""
+    wide = spark.read.parquet(args.table) if is_path(args.table) else spark.table(args.table)
+    window = (args.ds, args.source, args.ds_start, args.ds_len)
+    return drift.monitor_columns(wide, args.columns, args.date_key, args.quantile_table, args.psi_table, *window)
+
+
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Carry out the drift requests that the ledger does not list yet."""
     inputs = (read_input(spark, args.requests, "monitor_runs"), _features(spark, args), _boundaries(spark, args))
     return drift_requests.run_requests(*inputs, args.psi_table, args.ledger)
 
 
+def _sparse_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge each user's packed features into one sparse row per month, for training and scoring."""
+    packed = read_input(spark, args.features, "packed_features", ["phone_enc"])
+    return encoding.store_sparse_rows(packed, args.output, args.months, args.sources)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and save a boosted-tree classifier, and show its held-out AUC after each tree."""
     parameters = BoostingParameters(**{field.name: getattr(args, field.name) for field in fields(BoostingParameters)})
-    samples = read_input(spark, args.samples, "train_samples")
+    samples = read_input(spark, args.samples, "train_samples", ["user_id", "ds"])
     model, _ = training.train_classifier(samples, args.model, parameters, args.seed)
     return model.rounds().orderBy("round_no")
 
@@ -88,21 +102,23 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         trees = model.trees()
     else:
         raise FileNotFoundError(f"{args.model} holds no finished model")
-    return write_parquet(with_score(read_input(spark, args.samples, "predict_samples"), trees), args.output)
+    samples = read_input(spark, args.samples, "predict_samples", all_but("predict_samples", "libsvm_feature"))
+    return write_parquet(with_score(samples, trees), args.output)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the mean AUC and KS over the test groups of a score table."""
-    groups = ranking.evaluate_groups(read_input(spark, args.scores, "model_scores"))
+    optional = all_but("model_scores", "test_type", "label", "score")
+    groups = ranking.evaluate_groups(read_input(spark, args.scores, "model_scores", optional))
     return groups if args.by_group else ranking.mean_over_groups(groups)
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Send every prompt to a chat service and store the answers."""
+    """Send every prompt to a chat service and store the answers, going on from those already stored."""
     client = partial(HttpChatClient, args.url, args.token_variable)
     service = STAND_IN if args.stand_in else ChatService(client, model=args.chat_model, callers=args.callers)
     job = enrichment.enrich_distinct_prompts if args.distinct else enrichment.enrich_prompts
-    return job(read_input(spark, args.prompts, "prompt_inputs"), service, args.output)
+    return job(read_input(spark, args.prompts, "prompt_inputs", ["prompt_id", "queued_at"]), service, args.output)
 
 
 def _blocks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -139,16 +155,22 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--before", type=int, help="leave out this month and later ones")
     psi = add("psi", _psi, "features", "quantile-table", "psi-table")
     monitor = add("monitor", _monitor, "features", "quantile-table", "psi-table")
+    wide = add("monitor-columns", _monitor_columns, "table", "quantile-table", "psi-table")
+    wide.add_argument("--columns", nargs="+", required=True, help="the numeric columns to watch")
+    wide.add_argument("--date-key", default="date_key", help="the column with each row's yyyyMM or yyyyMMdd")
     add("requests", _requests, "requests", "features", "quantile-table", "psi-table", "ledger")
     for command in (learn, backfill):
         command.add_argument("--method", choices=sorted(quantiles.METHODS), default="exact")
-    for command in (learn, psi, monitor):
+    for command in (learn, psi, monitor, wide):
         command.add_argument("--ds", type=int, required=True, help="the base month, as yyyyMM")
         command.add_argument("--source", required=True, help="the feature set")
-    for command in (psi, monitor):
+    for command in (psi, monitor, wide):
         command.add_argument("--ds-start", default=DEFAULT_START, help="the first month of the window")
         command.add_argument("--ds-len", type=int, default=DEFAULT_FURTHER_MONTHS, help="its further months")
 
+    merge = add("sparse-rows", _sparse_rows, "features", "output")
+    merge.add_argument("--months", type=int, nargs="+", help="the months to replace (default: all)")
+    merge.add_argument("--sources", nargs="+", help="the feature sets to merge (default: all)")
     train = add("train", _train, "samples", "model")
     train.add_argument("--seed", type=int, default=0)
     for field in fields(BoostingParameters):
