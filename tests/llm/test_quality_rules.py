@@ -44,6 +44,13 @@ def test_texts_unlike_the_trusted_ones_go_at_any_length(spark):
     assert plan_of(kept.select("doc_id")).count("ArrowEvalPython (") == 1
 
 
+def test_a_good_text_stays_however_often_it_is_copied(spark):
+    chance = random.Random(3)
+    texts = [prose(chance, 200) for _ in range(100)]
+    raw = documents(spark, texts + [texts[98]] * 100 + [f"{texts[99]} copy {number}" for number in range(100)])
+    assert all(row.kept for row in judge_quality(raw, fit_log_ratios(documents(spark, texts[:50]), raw)).collect())
+
+
 def test_the_ratios_compare_two_smoothed_multinomials(spark):
     ratios = fit_log_ratios(documents(spark, ["a"] * 4), documents(spark, ["a", "b"] * 4 + [None]), pseudo_count=1)
     scores = {row.text: row.log_ratio for row in judge_quality(documents(spark, ["a", "b", "a b"]), ratios).collect()}

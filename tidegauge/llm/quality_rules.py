@@ -9,10 +9,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import occurrences
+from tidegauge.llm.arrays import occurrences, runs, scramble
 from tidegauge.llm.batches import map_texts, with_text_columns
 from tidegauge.llm.texts import Hashed, Texts
 
@@ -21,37 +22,70 @@ REPEAT_WINDOW = 8
 MOST_BUCKETS = 1 << 22
 
 _NGRAM_ORDERS = (1, 2)
+_MARKS_PER_TEXT, _MOST_CROWDS = 4, 50_000
+# Weights are whole numbers, so that their sums do not depend on the order of the tasks.
+_FULL_WEIGHT = 1 << 16
 _IS_SYMBOL = bytes(chr(byte) in SYMBOLS for byte in range(256))
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, log_ratio double"
 )
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
-    """How often each bucket is hit in all texts. A task sends at most one row per bucket."""
+def _marks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A few min-hashes of each text's word windows, of which near copies share at least one, and their texts."""
+    windows = texts.words().ngrams(REPEAT_WINDOW)
+    starts, _ = runs(windows.owners)
+    factors = scramble(np.arange(_MARKS_PER_TEXT)) | np.uint64(1)
+    marks = [np.minimum.reduceat(windows.hashes * factor, starts) for factor in factors]
+    return np.concatenate(marks).view(np.int64), np.tile(windows.owners[starts], _MARKS_PER_TEXT)
+
+
+def _crowds(docs: DataFrame) -> dict[int, int]:
+    """The marks of over a 50,000th of the texts, which are 200,000 at most, with their numbers of texts.
+
+    A smaller group of copies is lost in the other counts of its buckets.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]):
+        return (_marks(Texts(batch["text"]))[:1] for batch in batches)
+
+    counts = map_texts(docs.select("text"), mark, "mark bigint").groupBy("mark").count()
+    crowded = counts.where(F.col("count") > max(docs.count() / _MOST_CROWDS, 1)).toArrow()
+    return dict(zip(*crowded.to_pydict().values()))
+
+
+def _bucket_counts(docs: DataFrame, buckets: int, crowds: Broadcast) -> np.ndarray:
+    """How often each bucket is hit in all texts, a crowd weighing as one. A task sends at most one row per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]):
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            counts += np.bincount(Texts(batch["text"]).term_buckets(buckets, _NGRAM_ORDERS)[0], minlength=buckets)
+            texts, copies = Texts(batch["text"]), np.ones(len(batch))
+            marks, marked = _marks(texts)
+            np.maximum.at(copies, marked, [crowds.value.get(mark, 1) for mark in marks.tolist()])
+            hit, owners = texts.term_buckets(buckets, _NGRAM_ORDERS)
+            counts += np.bincount(hit, np.rint(_FULL_WEIGHT / copies)[owners], buckets).astype(np.int64)
         yield np.flatnonzero(counts), counts[counts > 0]
 
     by_task = map_texts(docs.select("text"), count, "bucket bigint, hits bigint")
     totals = by_task.groupBy("bucket").agg(F.sum("hits").alias("hits")).toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["hits"].to_numpy()
-    return counts
+    return counts / _FULL_WEIGHT
 
 
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, pseudo_count: float = 2.0) -> np.ndarray:
     """``log p_trusted - log p_raw`` for each bucket of unigrams and bigrams, from all texts of both frames.
 
     The raw counts are scaled to the trusted total before both get ``pseudo_count``, so an n-gram too rare to be
-    expected among the trusted texts says little. If either frame has no words, all ratios are 0.
+    expected among the trusted texts says little. The members of a crowd of copies or near copies share the weight of
+    one text, or else a good text would look like junk merely for being copied. If either frame has no words, all
+    ratios are 0.
     """
     if not 0 < buckets <= MOST_BUCKETS or pseudo_count <= 0:
         raise ValueError(f"buckets must lie between 1 and {MOST_BUCKETS}, and pseudo_count be positive")
-    target, background = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
+    crowds = raw.sparkSession.sparkContext.broadcast(_crowds(raw))
+    target, background = _bucket_counts(trusted, buckets, crowds), _bucket_counts(raw, buckets, crowds)
     if not background.any():
         return np.zeros(buckets)
     expected = background * (target.sum() / background.sum())
