@@ -114,7 +114,7 @@ def test_drift_queries_read_only_their_partitions(spark, tmp_path, query):
     for file in tmp_path.glob("packed_features.parquet/ds=202301/*/*.parquet"):
         # Made up for the test: reading this file would fail the job.
         file.write_text("corrupted")
-    assert any(0.0 in row for row in query(spark, str(tmp_path)).collect())
+    assert any(0.0 in row for row in tuples(query(spark, str(tmp_path))))
 
 
 def test_a_range_of_dates_reaches_the_scan_of_scores(spark, odd_dir):
