@@ -16,6 +16,7 @@ from tidegauge.functions.common import is_finite
 from tidegauge.llm.arrays import bounds_of, runs
 from tidegauge.llm.batches import binary_column, flat_values, map_texts, with_text_columns
 from tidegauge.llm.ordinal import fit_cumulative_link, sigmoid
+from tidegauge.llm.sampling import lowest_draws
 from tidegauge.llm.texts import Texts
 
 _BUCKET_BITS = 20
@@ -53,8 +54,8 @@ def _training_rows(docs: DataFrame, ratings: DataFrame, max_ratings: int, max_fe
             yield batch["draw"], batch["grade"], sizes, *packed
 
     usable = ratings.select("doc_id", F.col("grade").cast("double")).where(F.isnotnull("doc_id") & is_finite("grade"))
-    drawn = usable.withColumn("draw", F.xxhash64("doc_id", "grade")).orderBy("draw").limit(max_ratings).distinct()
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    drawn = lowest_draws(usable.withColumn("draw", F.xxhash64("doc_id", "grade")), F.col("draw"), max_ratings)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn.distinct()), "doc_id")
     rows = map_texts(texts, featurize, "draw bigint, grade double, size bigint, buckets binary, amounts binary")
     first = rows.where("size > 0").orderBy("draw", "buckets").limit(max_ratings)
     so_far = F.sum("size").over(Window.orderBy("draw", "buckets").rowsBetween(Window.unboundedPreceding, -1))
