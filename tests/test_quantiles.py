@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.support import data_dir, data_files, evaluate, frame, packed_rows, run_sql, tuples
 from tidegauge.functions.bins import float_at_or_below
 from tidegauge.jobs.quantiles import backfill_ledger, backfill_quantiles, store_quantiles
+from tidegauge.operators import quantiles
 from tidegauge.operators.packed import DimensionError
 from tidegauge.operators.quantiles import exact_quantiles, sketched_quantiles, value_counts, with_quantile_bins
 from tidegauge.plans.quantiles import feature_quantiles_sketch_job
@@ -108,3 +109,12 @@ def test_a_boundary_is_stored_as_the_largest_float_not_above_it(spark):
     stored = evaluate(spark, "value double", [*values, 1e308, -1e308], float_at_or_below(F.col("value")))
     assert all(edge <= value < float(np.nextafter(np.float32(edge), np.inf)) for value, edge in zip(values, stored))
     assert stored[-2:] == [largest, -largest]
+
+
+def test_sketches_merged_in_two_levels_keep_their_rank_error(spark, groups, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCHES_PER_MERGE", 2)
+    chosen = {"wide": groups["wide"], "few": [3, None, 1, 2, 2], "none": [None] * 3}
+    rows = frame(spark, "name string, value int", [(name, value) for name in chosen for value in chosen[name]])
+    found = sketched_quantiles(rows.repartition(7), ["name"]).collect()
+    assert sorted(row[:3] for row in found) == [("few", 5, 4), ("none", 3, 0), ("wide", 60_002, 60_002)]
+    assert all(brute_force.are_near_deciles(row.quantiles, chosen[row.name]) for row in found)

@@ -19,6 +19,7 @@ from tidegauge.operators.running import integer_slices, with_running_sums
 DECILES = 10
 RANK_ERROR = 0.0001
 SKETCHES_PER_TASK = 16_384
+SKETCHES_PER_MERGE = 256
 
 
 def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,13 +55,28 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], bins: int = DECILES)
     return _boundaries(ranked, keys, bins, F.sum("cnt").alias("row_count"))
 
 
+def _sketch_in_two_levels(values: DataFrame, keys: Sequence[str], bins: int, accuracy: int) -> DataFrame:
+    """Sum up each bundle of tasks by ``accuracy`` evenly ranked values, and take the exact quantiles of those."""
+    shares = F.from_json(F.lit(str([(step + 0.5) / accuracy for step in range(accuracy)])), "array<double>")
+    bundled = values.withColumn("bundle", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+    sizes = F.count("*").alias("all"), F.count("value").alias("cnt")
+    summaries = bundled.groupBy(*keys, "bundle").agg(*sizes, F.percentile_approx("value", shares, accuracy).alias("at"))
+    points = materialize(summaries).select(*keys, "all", "cnt", F.posexplode_outer("at").alias("nth", "value"))
+    row_count = F.sum(F.when(F.zeroifnull("nth") == 0, F.col("all"))).alias("row_count")
+    found = _boundaries(_with_ranks(points, keys, "cnt"), keys, bins, row_count)
+    return found.withColumn("value_count", F.expr(f"value_count div {accuracy}"))
+
+
 def sketched_quantiles(
     values: DataFrame, keys: Sequence[str], bins: int = DECILES, rank_error: float = RANK_ERROR
 ) -> DataFrame:
     """Like :func:`exact_quantiles`, but each boundary may be off by ``rank_error`` * n places.
 
-    A group's state stays small however many distinct values it has, and the input may be a stream.
+    A group's state stays small however many distinct values it has, and the input may be a stream. The sketches of
+    a scan with very many tasks are merged in two levels.
     """
+    if not values.isStreaming and values.rdd.getNumPartitions() > SKETCHES_PER_MERGE:
+        return _sketch_in_two_levels(values, keys, bins, round(2 / rank_error))
     found = F.percentile_approx("value", [j / bins for j in range(1, bins)], round(2 / rank_error))
     return values.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
