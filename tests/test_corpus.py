@@ -120,6 +120,8 @@ def test_a_tokenizer_file_neither_cuts_nor_pads(spark):
 def test_the_corpus_is_tokenized_as_by_the_model_line_by_line(spark, odd_dir):
     for folder in (odd_dir, data_dir("sf0.01")):
         model = tokenizers.Tokenizer.from_str(dict(load(spark, folder, "tokenizer_files").collect())["tokenizer.json"])
+        model.no_padding()
+        model.no_truncation()
         encoded = [(line, model.encode(line.text)) for line in load(spark, folder, "corpus_lines").collect()]
         expected = [(line.line_id, line.folder, tokens.ids, tokens.attention_mask) for line, tokens in encoded]
         assert tuples(tokenize_with_pretrained_model(spark, folder)) == sorted(expected)

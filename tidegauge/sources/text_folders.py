@@ -2,13 +2,14 @@
 
 import codecs
 import shutil
+import string
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import PurePosixPath
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,7 +30,7 @@ _CHUNK_BYTES = 4 * 1024 * 1024
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    system, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation))
     return system, path.rstrip("/")
 
 
