@@ -18,6 +18,7 @@ from tidegauge.functions.common import is_finite
 from tidegauge.llm.arrays import owners_of, places_in, runs
 from tidegauge.llm.batches import map_batches
 from tidegauge.llm.cross_polytope import CrossPolytope
+from tidegauge.llm.sampling import lowest_draws
 from tidegauge.operators.lookup import broadcast_if_small, join_lookup
 
 _VECTORS_AT_ONCE = 1024
@@ -51,11 +52,15 @@ def _matrix(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
 def _with_buckets(vectors: DataFrame, family: CrossPolytope, probes: int) -> DataFrame:
     step = max(min(_VECTORS_AT_ONCE, _CELLS_AT_ONCE // (probes * family.tables)), 1)
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]):
-        for batch in (whole.slice(first, step) for whole in batches for first in range(0, len(whole), step)):
+        for batch in _at_most(batches, step):
             buckets = family.probes(_matrix(batch["embedding"], family.dimension), probes)
             lists = pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
             yield batch["vec_id"], batch["embedding"], lists
@@ -93,7 +98,10 @@ def _rerank(queries: pa.Table, rows: pa.Table, k: int, dimension: int) -> pa.Tab
     for some in (slice(first, first + step) for first in range(0, len(near), step)):
         scores[some] = (left[near[some]] * right[found[some]]).sum(axis=1)
     scores /= left_norms[near] * right_norms[found]
-    pairs = pa.table({"query_id": asking[near], "vec_id": ids[found], "score": scores})
+    return _top(pa.table({"query_id": asking[near], "vec_id": ids[found], "score": scores}), k)
+
+
+def _top(pairs: pa.Table, k: int) -> pa.Table:
     best = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
     best = best.rename_columns({"score_max": "score"}).select(pairs.column_names)
     best = best.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
@@ -139,14 +147,14 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     The sample is drawn by hash, and its true neighbours come from one pass over all rows.
     """
     family = index.family
-    drawn = _usable(queries).orderBy(F.xxhash64("vec_id", "embedding")).limit(sample).toArrow()
+    drawn = lowest_draws(_usable(queries), F.xxhash64("vec_id", "embedding"), sample).toArrow()
     drawn = drawn.take(np.unique(drawn["vec_id"].to_numpy(), return_index=True)[1])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 4 * _VECTORS_AT_ONCE):
-                rows = pa.table(batch.slice(first, 4 * _VECTORS_AT_ONCE))
-                yield from _rerank(drawn, rows, k, family.dimension).to_batches()
+        best = []
+        for batch in _at_most(batches, 4 * _VECTORS_AT_ONCE):
+            best = [_top(pa.concat_tables([*best, _rerank(drawn, pa.table(batch), k, family.dimension)]), k)]
+        return iter(best[0].to_batches() if best else [])
 
     truth = _nearest(index.rows.drop("buckets").mapInArrow(compare, _MATCHES), k)
     located = index.rows.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.min("buckets"))
