@@ -70,5 +70,13 @@ def test_all_that_is_left_is_packed(results):
     assert sum(row.length for row in results["packing"]) == sum(size for _, size in sizes)
 
 
+@pytest.mark.parametrize("function", [function for _, function in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_keeps_odd_rows_that_it_is_given(spark, tmp_path, function):
+    rows = [(None, "no id", None), *((n, text, None) for n, text in enumerate(ODD_TEXTS) if text != "one two\n")]
+    folder = write_tables(spark, tmp_path, rows, range(0))
+    result = function(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert ids_of(result.collect()) == {row[0] for row in rows}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], range(0))).collect() == []
