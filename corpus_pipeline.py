@@ -5,7 +5,8 @@ written as Parquet to the shared folder and read back as the next stage's ``docs
 than its share of one stage. All stages but the last return the columns of ``documents``; any other column is dropped.
 
 Null and empty texts go in the first stage. Of rows that share an id, one is left after the third. Null ids, languages
-and sources pass through, and an empty table gives an empty result.
+and sources pass through, and an empty table gives an empty result. A later stage that is given a null or empty text
+keeps it as a document of one token, the end id. Texts of any length are taken whole, and ties go by id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
