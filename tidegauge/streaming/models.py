@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.cluster import materialize, session_settings
+from tidegauge.cluster import session_settings
 from tidegauge.functions.bins import bin_label
 from tidegauge.functions.sparse import TEXT
 from tidegauge.operators.binning import bin_columns
@@ -58,26 +58,22 @@ def track_auc_ks(scores: DataFrame, folder: str, every: str | None = None) -> St
     """Store every test group's exact AUC and KS after each batch, counting each ``score_id`` once.
 
     A copy may come at any distance, so every id is remembered, in RocksDB rather than in memory. Each batch stores
-    its class counts per score, and every eighth folds all earlier counts into its own, so a batch never reads more than
-    eight versions. Only the groups that a batch touches are measured again.
+    its class counts per score, and every eighth folds all counts so far into one table, so a batch reads that table
+    and at most eight versions. Only the groups that a batch touches are measured again.
     """
     spark, group = scores.sparkSession, ["test_type"]
-    counts = VersionedTable(spark, f"{folder}/counts", "test_type string, value double, pos bigint, neg bigint")
+    schema = "test_type string, value double, pos bigint, neg bigint"
+    batches, compacted = (VersionedTable(spark, f"{folder}/{name}", schema) for name in ("counts", "compacted"))
     metrics = _metrics(spark, folder)
 
-    def counts_through(batch_id: int) -> DataFrame:
-        compacted = batch_id - batch_id % BATCHES_PER_COMPACTION
-        recent = takewhile(lambda version: version.number >= compacted, newest_first(spark, counts.root))
-        return counts.read([version for version in recent if version.number <= batch_id])
-
     def publish(fresh: DataFrame, batch_id: int) -> None:
-        added = materialize(class_counts(fresh, group))
-        if batch_id % BATCHES_PER_COMPACTION:
-            counts.add(added, batch_id)
-        else:
-            counts.add(merge_class_counts(counts_through(batch_id - 1).unionByName(added), group), batch_id)
-        touched = added.select(*group).distinct()
-        changed = merge_class_counts(join_lookup(counts_through(batch_id), touched, group, "left_semi"), group)
+        touched = batches.add(class_counts(fresh, group), batch_id).select(*group).distinct()
+        first = batch_id - batch_id % BATCHES_PER_COMPACTION
+        recent = takewhile(lambda version: version.number >= first, newest_first(spark, batches.root))
+        counts = compacted.latest(before=first).unionByName(batches.read(list(recent)))
+        if batch_id == first + BATCHES_PER_COMPACTION - 1:
+            counts = compacted.add(merge_class_counts(counts, group), batch_id)
+        changed = merge_class_counts(join_lookup(counts, touched, group, "left_semi"), group)
         unchanged = metrics.latest(before=batch_id).join(touched, group, "left_anti")
         metrics.add(auc_ks(changed, group).unionByName(unchanged), batch_id)
 
