@@ -90,14 +90,30 @@ def test_pairs_equal_brute_force_without_any_broadcast(spark):
     assert tuples(copies) == [(n, sets.index(one)) for n, one in enumerate(sets) if one and sets.index(one) != n]
 
 
-def test_a_crowd_of_near_copies_is_never_compared_pair_by_pair(spark, monkeypatch):
-    chance, compare, sent = random.Random(10), jaccard._compare, []
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """How many texts each pass of exact comparisons moves."""
+    compare, counts = jaccard._compare, []
 
     def counting(docs, tiles, *rest):
-        sent.append(tiles.count())
+        counts.append(tiles.count())
         return compare(docs, tiles, *rest)
 
     monkeypatch.setattr(jaccard, "_compare", counting)
+    return counts
+
+
+def test_strangers_that_share_a_passage_are_signed_again_and_lose_no_link(spark, sent):
+    chance, similarity = random.Random(12), Similarity(block_load=1200)
+    passage = prose(chance, 34)
+    texts = [f"{passage} {prose(chance, 66)}" for _ in range(700)]
+    texts += [edited(text, chance, 2) for text in texts[:300]]
+    assert_same_rows(similar_groups(documents(spark, texts), similarity), brute_force(texts, similarity))
+    assert len(sent) > 2 and sum(sent) < 8 * len(texts)
+
+
+def test_a_crowd_of_near_copies_is_never_compared_pair_by_pair(spark, sent):
+    chance = random.Random(10)
     original = prose(chance, 200)
     docs = documents(spark, [edited(original, chance, 1) for _ in range(1500)])
     assert {row.component_id for row in similar_groups(docs, Similarity(block_load=14_000)).collect()} == {0}

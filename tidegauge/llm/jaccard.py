@@ -6,6 +6,8 @@
 3. Texts of one circle are brought together in *tiles* of bounded size and compared exactly.
 4. For groups, a circle too large for one tile is first compared with its hub. Only members that this leaves outside the
    circle's main group are then compared with all others, so a huge group of near copies takes linear work.
+5. A line or passage that very many documents share can fill a circle with strangers. Their signatures matched by
+   chance, so the members of such circles are signed again under a new partition, for as long as that thins them out.
 
 Shingles are compared as 64-bit hashes and whole sets as 128-bit fingerprints.
 """
@@ -32,6 +34,7 @@ _SIGNATURES_AT_ONCE = 1 << 20
 _CROWD = 32
 _CROWDED = np.uint64(1)
 _DOCUMENT_LOAD = 512
+_MOST_OPEN_BLOCKS, _WORTHWHILE_SHARE = 8, 0.8
 _LINKS_AT_ONCE = 1 << 16
 
 
@@ -97,7 +100,7 @@ def _find_hubs(bucket: pa.Table) -> pa.Table:
     return pa.concat_tables([pairs.aggregate([]), undecided], promote_options="default")
 
 
-def _circles(docs: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+def _circles(docs: DataFrame, originals: DataFrame, similarity: Similarity, seed: int = 0) -> DataFrame:
     """``hub, doc_id, is_hub, load`` for each representative in each of its circles."""
     width, threshold = similarity.width, similarity.ratio()
     shingles, sets = originals.agg(F.zeroifnull(F.sum("n_shingles")), F.count("*")).first()
@@ -110,7 +113,7 @@ def _circles(docs: DataFrame, originals: DataFrame, similarity: Similarity) -> D
             sets = shingle_sets(batch["text"], width)
             keys = sets.fingerprints(0)
             new = occurrences(keys)[1] & ~np.isin(keys, seen)
-            found, owners = signatures_of(sets.select(new), threshold)
+            found, owners = signatures_of(sets.select(new), threshold, seed)
             signatures.append(found)
             members.append(keys[new][owners])
             seen = np.append(seen, keys[new])
@@ -147,14 +150,17 @@ def _hub_tiles(circles: DataFrame, large: DataFrame) -> DataFrame:
     return sized.select("doc_id", "hub", F.explode(blocks).alias("low")).withColumn("high", F.col("low"))
 
 
-def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id, hub, low, high``: tiles in which each two members of a circle meet, unless both are ``settled``."""
+def _open_circles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the circles in which not all are ``settled``, with the circle's ``open`` and total ``blocks``."""
     open_load = F.sum(F.when(~F.col("settled"), F.col("load")))
     open_blocks = _block_count(open_load, similarity)
     settled_blocks = _block_count(F.sum("load") - open_load, similarity)
     counts = members.groupBy("hub").agg(open_blocks.alias("open"), (open_blocks + settled_blocks).alias("blocks"))
-    sized = join_lookup(members, stage(counts.where("open > 0"), "open-circles"), ["hub"], "inner")
+    return join_lookup(members, stage(counts.where("open > 0"), "open-circles"), ["hub"], "inner")
+
 
+def _open_tiles(sized: DataFrame) -> DataFrame:
+    """``doc_id, hub, low, high``: tiles in which each two members of a circle meet, unless both are ``settled``."""
     settled, blocks, first_settled = F.col("settled"), F.col("blocks"), F.col("open")
     own = F.when(settled, first_settled + _block_of(blocks - first_settled)).otherwise(_block_of(first_settled))
     others = F.sequence(F.lit(0), F.when(settled, first_settled).otherwise(blocks) - 1)
@@ -210,16 +216,19 @@ def _compare(docs: DataFrame, tiles: DataFrame, similarity: Similarity, report:
     return map_texts(texts.repartition(*tile).sortWithinPartitions(*tile, "doc_id"), compare, schema)
 
 
-def _components(docs: DataFrame, circles: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id, component`` of each document that is linked to a smaller id."""
+def _components(
+    docs: DataFrame, originals: DataFrame, known: DataFrame, similarity: Similarity, seed: int = 0
+) -> DataFrame:
+    """``doc_id, component`` of each document that the ``known`` links and all others connect with a smaller id."""
 
-    def merged(known: DataFrame, tiles: DataFrame) -> DataFrame:
+    def merged(earlier: DataFrame, tiles: DataFrame) -> DataFrame:
         links = _compare(docs, tiles, similarity, _spanning_links, "doc_id bigint, other_id bigint")
-        return connected_components(known.union(links)).withColumnRenamed("node", "doc_id")
+        return connected_components(earlier.union(links)).withColumnRenamed("node", "doc_id")
 
+    circles = _circles(docs, originals, similarity, seed)
     counted = circles.groupBy("hub").agg(_block_count(F.sum("load"), similarity).alias("blocks"))
     large = stage(counted.where("blocks > 1"), "large-circles")
-    components = merged(copies, stage(_hub_tiles(circles, large), "tiles"))
+    components = merged(known, stage(_hub_tiles(circles, large), "tiles"))
     if large.isEmpty():
         return components
 
@@ -228,8 +237,15 @@ def _components(docs: DataFrame, circles: DataFrame, copies: DataFrame, similari
     loads = labelled.groupBy("hub", "component").agg(F.sum("load").alias("load"))
     main = loads.groupBy("hub").agg(F.max(F.struct("load", "component"))["component"].alias("main"))
     members = join_lookup(labelled, stage(main, "main-groups"), ["hub"])
-    tiles = stage(_open_tiles(members.withColumn("settled", F.expr("component = main")), similarity), "tiles")
-    return components if tiles.isEmpty() else merged(components, tiles)
+    unsettled = _open_circles(members.withColumn("settled", F.expr("component = main")), similarity)
+    most_open, left = unsettled.agg(F.max("open"), F.count_distinct("doc_id")).first()
+    if not left:
+        return components
+    if most_open <= _MOST_OPEN_BLOCKS or left >= _WORTHWHILE_SHARE * originals.select("doc_id").distinct().count():
+        return merged(components, stage(_open_tiles(unsettled), "tiles"))
+    ids = broadcast_if_small(stage(unsettled.select("doc_id").distinct(), "unsettled-ids"))
+    remaining = (stage(rows.join(ids, "doc_id", "left_semi"), "unsettled") for rows in (docs, originals))
+    return _components(*remaining, components, similarity, seed + 1)
 
 
 def _representatives(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -254,7 +270,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = _sets(docs, similarity.width)
     originals, copies = _representatives(sets)
-    components = _components(docs, _circles(docs, originals, similarity), copies, similarity)
+    components = _components(docs, originals, copies, similarity)
     labelled = sets.join(broadcast_if_small(components), "doc_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
@@ -269,7 +285,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     originals, copies = _representatives(_sets(docs, similarity.width))
     members = _circles(docs, originals, similarity).withColumn("settled", F.lit(False))
-    tiles = stage(_open_tiles(members, similarity), "tiles")
+    tiles = stage(_open_tiles(_open_circles(members, similarity)), "tiles")
     links = _compare(docs, tiles, similarity, _all_links, "doc_id bigint, other_id bigint, similarity double")
     return links.distinct(), copies.distinct()
 

@@ -104,8 +104,13 @@ def _band_signatures(
     return signatures[kept], owners[kept]
 
 
-def signatures_of(sets: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures and the number of the set that each belongs to. Sets that reach ``threshold`` share one."""
+def signatures_of(sets: ShingleSets, threshold: Fraction, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures and the number of the set that each belongs to.
+
+    Each ``seed`` partitions the domain anew, and under every one of them sets that reach ``threshold`` share one.
+    """
+    if seed:
+        sets = sets._replace(hashes=scramble(sets.hashes + np.uint64(seed)))
     tops = _band_tops(int(sets.sizes.max(initial=0)), threshold)
     bands = np.searchsorted(tops, sets.sizes)
     below = tops[np.maximum(bands - 1, 0)]
