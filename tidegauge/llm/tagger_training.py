@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidegauge.cluster import stage
 from tidegauge.llm.batches import map_texts
+from tidegauge.llm.sampling import lowest_draws
 from tidegauge.llm.tagger import PADDING, SYMBOLS, Tagger, emissions, symbols_of
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string>>"
@@ -131,9 +133,9 @@ def _windows(batches: Iterator[pa.RecordBatch]):
 
 def _sample_windows(labelled: DataFrame, max_windows: int, seed: int) -> list[Row]:
     usable = labelled.select("text", "spans").where(F.length("text") > 0)
-    windows = map_texts(usable, _windows, "symbols binary, tags binary, kinds array<string>")
+    windows = stage(map_texts(usable, _windows, "symbols binary, tags binary, kinds array<string>"), "windows")
     draw, half = F.xxhash64(F.lit(seed), *windows.columns), -(-max_windows // 2)
-    marked, plain = (windows.where(f"size(kinds) {test} 0").orderBy(draw).limit(half) for test in (">", "="))
+    marked, plain = (lowest_draws(windows.where(f"size(kinds) {test} 0"), draw, half) for test in (">", "="))
     return sorted(marked.union(plain).distinct().collect())
 
 
