@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 # A kernel takes all batches of one task, and yields the columns of its result as arrays or lists, batch by batch.
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
@@ -46,10 +47,19 @@ def _record_batches(results: Iterable[Sequence], schema: pa.Schema) -> Iterator[
             for column, field in zip(columns, schema, strict=True)
         ]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+    # The worker outlives the task, and would keep what Arrow has set aside.
+    pa.default_memory_pool().release_unused()
+
+
+def _prefer_small_batches(rows: DataFrame) -> None:
+    """Bound Arrow batches unless the session does. Each of Spark's 64 MB is held several times outside the heap."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """The rows that ``kernel`` makes of each partition."""
+    _prefer_small_batches(rows)
     target = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: _record_batches(kernel(batches), target), schema)
 
@@ -64,6 +74,7 @@ def with_text_columns(docs: DataFrame, kernel: Kernel, schema: str, slice_bytes:
 
     Only the text goes to Python, and it does not come back.
     """
+    _prefer_small_batches(docs)
     fields = StructType.fromDDL(schema)
     target = to_arrow_schema(fields)
 

@@ -5,6 +5,7 @@ import re
 import string
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from tidegauge.llm.texts import Texts
 TOKEN_SLICE_BYTES = 2 << 20
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES, _CACHE_ENTRY_BYTES = 96 << 20, 120
+_CACHE_BYTES, _CACHE_ENTRY_BYTES = 40 << 20, 120
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x130))))
 _LARGEST_DEFINITION = 128 << 20
 _PROBES = [
@@ -108,7 +109,9 @@ class _Encoder:
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+            # Frequent words are met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = sum(len(word) + len(ids) + _CACHE_ENTRY_BYTES for word, ids in self._known.items())
         known, model, whole = self._known, self._tokenizer.model.tokenize, self._tokenizer.encode
         found = list(map(known.get, words))
         for place in [place for place, ids in enumerate(found) if ids is None]:
