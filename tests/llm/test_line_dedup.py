@@ -38,7 +38,7 @@ def odd_rows() -> list[tuple]:
     return [*enumerate([*texts, *ODD_TEXTS, long_text]), *four_ids, (None, footer), (99, footer), (99, f"x\n{footer}")]
 
 
-@pytest.mark.parametrize(("keep", "choose", "limit"), [("first", min, 1 << 20), ("last", max, 8)])
+@pytest.mark.parametrize(("keep", "choose", "limit"), [("first", min, 1 << 20), ("last", max, 256), ("last", max, 8)])
 def test_lines_are_dropped_as_by_brute_force_even_behind_a_full_filter(spark, keep, choose, limit):
     rows = odd_rows()
     with broadcast_at_most(spark, limit):

@@ -28,6 +28,7 @@ from tidegauge.llm.arrays import hash_range, occurrences, runs, scramble
 from tidegauge.llm.batches import binary_column, flat_values, map_texts, scratch_name
 from tidegauge.llm.components import connected_components
 from tidegauge.llm.partenum import intersection_sizes, shingle_sets, signatures_of
+from tidegauge.llm.selective_join import join_listed
 from tidegauge.operators.lookup import broadcast_if_small, join_lookup
 
 _SIGNATURES_AT_ONCE = 1 << 20
@@ -212,7 +213,7 @@ def _compare(docs: DataFrame, tiles: DataFrame, similarity: Similarity, report:
         if found:
             yield [np.concatenate(column) for column in zip(*found)]
 
-    texts = docs.join(broadcast_if_small(tiles), "doc_id")
+    texts = join_listed(docs, tiles, "doc_id", "inner")
     return map_texts(texts.repartition(*tile).sortWithinPartitions(*tile, "doc_id"), compare, schema)
 
 
@@ -243,8 +244,8 @@ def _components(
         return components
     if most_open <= _MOST_OPEN_BLOCKS or left >= _WORTHWHILE_SHARE * originals.select("doc_id").distinct().count():
         return merged(components, stage(_open_tiles(unsettled), "tiles"))
-    ids = broadcast_if_small(stage(unsettled.select("doc_id").distinct(), "unsettled-ids"))
-    remaining = (stage(rows.join(ids, "doc_id", "left_semi"), "unsettled") for rows in (docs, originals))
+    ids = stage(unsettled.select("doc_id").distinct(), "unsettled-ids")
+    remaining = (stage(join_listed(rows, ids, "doc_id", "left_semi"), "unsettled") for rows in (docs, originals))
     return _components(*remaining, components, similarity, seed + 1)
 
 
@@ -299,12 +300,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     by_id = similar_groups(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", stays.alias("stays")).count()
     special = stage(by_id.where("NOT stays OR count > 1"), "surplus-ids")
     key = scratch_name("id")
-    is_listed = F.col("doc_id") == F.col(key)
-    plain = docs.join(broadcast_if_small(special.select(F.col("doc_id").alias(key))), is_listed, "left_anti")
+    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
+    plain = join_listed(keyed, special.select(F.col("doc_id").alias(key)), key, "left_anti").drop(key)
     repeated = special.where("stays").select(F.col("doc_id").alias(key))
     if repeated.isEmpty():
         return plain
-    rivals = docs.join(broadcast_if_small(repeated), is_listed, "left_semi")
+    rivals = join_listed(keyed, repeated, key, "left_semi").drop(key)
     by_id = rivals.select("doc_id", F.struct("*").alias("row")).groupBy("doc_id")
     winners = by_id.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return plain.union(winners.select("row.*"))

@@ -21,8 +21,9 @@ from tidegauge.functions.common import bind
 from tidegauge.llm.arrays import owners_of, places_in, runs
 from tidegauge.llm.batches import binary_column, flat_values, map_texts, scratch_name, whole_text
 from tidegauge.llm.bloom import RepeatFilter, may_repeat
+from tidegauge.llm.selective_join import join_listed
 from tidegauge.llm.texts import WHITE_SPACE
-from tidegauge.operators.lookup import broadcast_if_small, broadcast_limit, join_lookup
+from tidegauge.operators.lookup import broadcast_limit, join_lookup
 
 _LINES_PER_WORD = 4
 _SEGMENT_WORDS = 1 << 16
@@ -119,7 +120,7 @@ def drop_shared_lines(
     row, dropped = scratch_name("row"), scratch_name("dropped")
     by_row = doomed.groupBy(F.struct("doc_id", "text_hash").alias(row)).agg(F.collect_set("line_no").alias(dropped))
     keyed = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text")).cast(by_row.schema[row].dataType))
-    marked = keyed.join(broadcast_if_small(stage(by_row, "dropped-lines")), row, "left")
+    marked = join_listed(keyed, stage(by_row, "dropped-lines"), row, "left")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
