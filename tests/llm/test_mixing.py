@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 
 from tests.llm.corpus import with_clashes
-from tests.support import frame, tuples
+from tests.support import broadcast_at_most, frame, tuples
 from tidegauge.llm.mixing import draw_schedule, plan_mixture, take_drawn
 
 SIZED = "doc_id bigint, source string, n_tokens bigint"
@@ -61,6 +61,8 @@ def test_the_schedule_fills_each_quota_with_permuted_blocks(spark):
     uses = Counter((row.doc_id, row.source) for row in draws)
     expected = [(*row, *["mine"] * 4) for row in rows for _ in range(uses[row[:2]])]
     assert tuples(take_drawn(sized, schedule)) == tuples(expected)
+    with broadcast_at_most(spark, 2048):
+        assert tuples(take_drawn(sized, schedule)) == tuples(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", 5), (2, "a", 6)], [(1, "a", 7), (2, "b", 7), (3, "c", 7)]], ids=len)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.cluster import stage
 from tidegauge.llm.batches import scratch_name
-from tidegauge.operators.lookup import broadcast_if_small, join_lookup
+from tidegauge.llm.selective_join import join_listed
+from tidegauge.operators.lookup import join_lookup
 from tidegauge.operators.running import with_running_sums
 
 _BISECTION_STEPS = 60
@@ -130,9 +131,14 @@ def draw_schedule(mixture: Mixture, block_tokens: int = 65_536, seed: int = 0) -
 
 
 def take_drawn(docs: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as ``schedule`` draws its id and source."""
+    """Each row of ``docs``, with all its columns, as often as ``schedule`` draws its id and source.
+
+    Only the documents that are not drawn exactly once are listed for the join, so the other texts need not move.
+    """
     key, uses = scratch_name("key"), scratch_name("uses")
     identity = F.struct("doc_id", "source")
-    counts = stage(schedule.groupBy(identity.alias(key)).agg(F.count("*").alias(uses)), "uses")
-    matched = docs.withColumn(key, identity).join(broadcast_if_small(counts), key)
-    return matched.withColumn(uses, F.explode(F.sequence(F.lit(1), uses))).drop(key, uses)
+    draws = schedule.select(identity.alias(key), F.lit(1).alias(uses)).union(docs.select(identity, F.lit(0)))
+    exceptions = stage(draws.groupBy(key).agg(F.sum(uses).alias(uses)).where(F.col(uses) != 1), "uses")
+    matched = join_listed(docs.withColumn(key, identity), exceptions, key, "left")
+    copies = F.array_repeat(F.lit(0), F.coalesce(uses, F.lit(1)).cast("int"))
+    return matched.withColumn(uses, F.explode(copies)).drop(key, uses)
