@@ -6,8 +6,9 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose
 from tests.support import assert_same_rows, broadcast_at_most
+from tidegauge.llm import line_dedup
 from tidegauge.llm.arrays import scramble
-from tidegauge.llm.bloom import RepeatFilter, may_repeat
+from tidegauge.llm.bloom import RepeatFilter, may_repeat, used_words
 from tidegauge.llm.line_dedup import drop_shared_lines, suspected_lines
 
 
@@ -47,13 +48,33 @@ def test_lines_are_dropped_as_by_brute_force_even_behind_a_full_filter(spark, ke
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped", "digest", "keeper"), expected)
 
 
-def test_hardly_any_unique_line_is_shuffled(spark):
+@pytest.mark.parametrize("limit", [1 << 20, 1200], ids=["16 bits a line", "under 1 bit a line"])
+def test_hardly_any_unique_line_is_shuffled(spark, limit):
     line = "line {} of document {} is like no other line at all"
     texts = ["\n".join(line.format(n, doc) for n in range(50)) for doc in range(200)]
-    suspects = suspected_lines(documents(spark, [*texts, texts[0]]), 40).collect()
+    with broadcast_at_most(spark, limit):
+        suspects = suspected_lines(documents(spark, [*texts, texts[0]]), 40).collect()
     assert sum(row.doc_id in (0, 200) for row in suspects) == 100 and len(suspects) < 100 + 0.02 * 10_000
 
 
+def test_repeats_are_found_across_segments_and_across_the_parts_that_one_task_sends(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_HASHES_AT_ONCE", 1000)
+    lines = [f"line number {n} is like no other line in this table" for n in range(60_000)]
+    texts = ["\n".join(lines[first : first + 1000]) for first in range(0, len(lines), 1000)]
+    docs = documents(spark, [*texts, "\n".join(lines[::100])]).coalesce(1)
+    with broadcast_at_most(spark, 8000):
+        assert line_dedup.twice_seen_filter(docs, 40).nbytes == 8000
+        suspects = suspected_lines(docs, 40).collect()
+    repeated = sum(row.doc_id == 60 or row.line_no % 100 == 0 for row in suspects)
+    assert repeated == 1200 and len(suspects) < repeated + 0.02 * len(lines)
+
+
+@pytest.mark.parametrize("size", [1, 1000, 1 << 23, (1 << 28) - 1])
+def test_a_folded_word_is_the_one_that_the_small_filter_reads(size):
+    hashes, fold = scramble(np.arange(5000)), line_dedup._fold(10**12, size)
+    assert np.unique(used_words(hashes, size * fold)[0] // fold).tolist() == used_words(hashes, size)[0].tolist()
+
+
 def test_filters_of_parts_merge_into_the_filter_of_the_whole():
     values = np.random.default_rng(4).integers(3000, size=2000)
     whole, merged = RepeatFilter(300), RepeatFilter(300)

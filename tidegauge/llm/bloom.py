@@ -25,22 +25,31 @@ def may_repeat(twice: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return twice[hash_range(hashes, len(twice))] & masks == masks
 
 
+def used_words(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending positions that ``hashes`` touch in filters of ``size`` words, with ``once`` and ``twice`` there."""
+    distinct, counts = np.unique(hashes, return_counts=True)
+    words, once = hash_range(distinct, size), _bits(distinct)
+    twice = np.where(counts > 1, once, np.uint64(0))
+    # Hashes that share a word are neighbours. Merging ever longer stretches leaves the result at the last one.
+    reach = 1
+    while len(later := np.flatnonzero(words[reach:] == words[:-reach]) + reach):
+        twice[later] |= twice[later - reach] | (once[later] & once[later - reach])
+        once[later] |= once[later - reach]
+        reach *= 2
+    last = np.diff(words, append=-1) != 0
+    return words[last], once[last], twice[last]
+
+
 class RepeatFilter:
     def __init__(self, words: int):
         self.once, self.twice = np.zeros(words, np.uint64), np.zeros(words, np.uint64)
 
     def add(self, hashes: np.ndarray) -> None:
-        distinct, counts = np.unique(hashes, return_counts=True)
-        words, once = hash_range(distinct, len(self.once)), _bits(distinct)
-        twice = np.where(counts > 1, once, np.uint64(0))
-        # Hashes that share a word are neighbours. Folding ever longer stretches leaves their merger at the last one.
-        reach = 1
-        while len(later := np.flatnonzero(words[reach:] == words[:-reach]) + reach):
-            twice[later] |= twice[later - reach] | (once[later] & once[later - reach])
-            once[later] |= once[later - reach]
-            reach *= 2
-        last = np.diff(words, append=-1) != 0
-        self.merge(words[last], once[last], twice[last])
+        self.merge(*used_words(hashes, len(self.once)))
+
+    def folded_twice(self, fold: int) -> np.ndarray:
+        """``twice`` with each ``fold`` neighbouring words laid over one another. Every repeated hash still passes."""
+        return np.bitwise_or.reduce(self.twice.reshape(-1, fold), axis=1)
 
     def merge(self, words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
         """Take in another filter's contents at the distinct positions ``words``."""

@@ -20,13 +20,15 @@ from tidegauge.cluster import stage
 from tidegauge.functions.common import bind
 from tidegauge.llm.arrays import owners_of, places_in, runs
 from tidegauge.llm.batches import binary_column, flat_values, map_texts, scratch_name, whole_text
-from tidegauge.llm.bloom import RepeatFilter, may_repeat
+from tidegauge.llm.bloom import RepeatFilter, may_repeat, used_words
 from tidegauge.llm.selective_join import join_listed
 from tidegauge.llm.texts import WHITE_SPACE
 from tidegauge.operators.lookup import broadcast_limit, join_lookup
 
 _LINES_PER_WORD = 4
 _SEGMENT_WORDS = 1 << 16
+_LARGEST_FOLD, _ADDRESSABLE_WORDS = 256, 1 << 32
+_HASHES_AT_ONCE = 1 << 19
 
 
 def _line_keys(texts: pa.Array, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,41 +46,58 @@ def _line_count() -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1).cast("long")
 
 
-def _merge_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged = RepeatFilter(_SEGMENT_WORDS)
-    for batch in batches:
-        segment = batch["segment"][:1]
-        (words, bounds), (once, _) = flat_values(batch["words"], np.uint16), flat_values(batch["once"], np.uint64)
-        twice, _ = flat_values(batch["twice"], np.uint64)
-        for start, end in zip(bounds, bounds[1:]):
-            merged.merge(words[start:end], once[start:end], twice[start:end])
-    yield pa.record_batch({"segment": segment, "twice": [merged.twice.tobytes()]})
+def _fold(wanted: int, size: int) -> int:
+    """A power of two that grows with the square of the overload, as chance collisions do."""
+    needed = 1 << ((wanted**2 - 1) // size**2).bit_length()
+    return max(min(needed, _LARGEST_FOLD, _ADDRESSABLE_WORDS >> size.bit_length()), 1)
+
+
+def _by_segment(hashes: np.ndarray, size: int) -> tuple:
+    """One row per segment with only the words in use, so that a task's memory and output follow its own lines."""
+    used, once, twice = used_words(hashes, size)
+    segments, words = np.divmod(used, _SEGMENT_WORDS)
+    starts, _ = runs(segments)
+    bounds = np.append(starts, len(used))
+    return segments[starts], *(binary_column(part, bounds) for part in (words.astype(np.uint16), once, twice))
 
 
 def twice_seen_filter(docs: DataFrame, min_length: int) -> np.ndarray:
     """The twice-seen filter of all line keys: 16 bits a line, but never more than the broadcast limit.
 
+    Where that limit binds, both filters are built up to 256 times as large, a segment at a time, and only the
+    finished twice-seen one is folded to fit. It then fills with the keys that repeat rather than with all lines.
     A fuller filter only lets more lines through to the exact count.
     """
-    lines = docs.agg(F.sum(_line_count())).first()[0] or 0
-    size = max(min(lines // _LINES_PER_WORD, broadcast_limit(docs.sparkSession) // 8), 1)
+    wanted = max((docs.agg(F.sum(_line_count())).first()[0] or 0) // _LINES_PER_WORD, 1)
+    size = max(min(wanted, broadcast_limit(docs.sparkSession) // 8), 1)
+    fold = _fold(wanted, size)
 
     def fill(batches: Iterator[pa.RecordBatch]):
-        seen = RepeatFilter(size)
+        pending, count = [], 0
+        for batch in batches:
+            pending.append(_line_keys(batch["text"], min_length)[1])
+            count += len(pending[-1])
+            if count >= _HASHES_AT_ONCE:
+                yield _by_segment(np.concatenate(pending), size * fold)
+                pending, count = [], 0
+        if count:
+            yield _by_segment(np.concatenate(pending), size * fold)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = RepeatFilter(_SEGMENT_WORDS)
         for batch in batches:
-            seen.add(_line_keys(batch["text"], min_length)[1])
-        # Only the words in use are sent, so a task's output follows its own lines and not the size of the filter.
-        used = np.flatnonzero(seen.once)
-        segments, words = np.divmod(used, _SEGMENT_WORDS)
-        starts, _ = runs(segments)
-        parts = words.astype(np.uint16), seen.once[used], seen.twice[used]
-        yield segments[starts], *(binary_column(part, np.append(starts, len(used))) for part in parts)
+            segment = batch["segment"][:1]
+            (words, bounds), (once, _) = flat_values(batch["words"], np.uint16), flat_values(batch["once"], np.uint64)
+            twice, _ = flat_values(batch["twice"], np.uint64)
+            for start, end in zip(bounds, bounds[1:]):
+                merged.merge(words[start:end], once[start:end], twice[start:end])
+        yield pa.record_batch({"segment": segment, "twice": [merged.folded_twice(fold).tobytes()]})
 
     by_task = map_texts(docs.select("text"), fill, "segment bigint, words binary, once binary, twice binary")
-    twice = np.zeros((-(-size // _SEGMENT_WORDS), _SEGMENT_WORDS), np.uint64)
-    for row in by_task.groupBy("segment").applyInArrow(_merge_segment, "segment bigint, twice binary").collect():
-        twice[row.segment] = np.frombuffer(row.twice, np.uint64)
-    return twice.ravel()[:size]
+    folded = np.zeros((-(-size * fold // _SEGMENT_WORDS), _SEGMENT_WORDS // fold), np.uint64)
+    for row in by_task.groupBy("segment").applyInArrow(merge, "segment bigint, twice binary").collect():
+        folded[row.segment] = np.frombuffer(row.twice, np.uint64)
+    return folded.ravel()[:size]
 
 
 def suspected_lines(docs: DataFrame, min_length: int) -> DataFrame:
