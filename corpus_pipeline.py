@@ -19,6 +19,7 @@ from tidegauge.llm.mixing import take_drawn
 from tidegauge.llm.queries import load
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+MIXING_SHARE = 0.95
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -44,9 +45,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources to their tempered weights. One epoch is the limit, so no copies come back."""
+    """Thin out the large sources towards their tempered weights, keeping at least :data:`MIXING_SHARE` of the tokens.
+
+    One epoch is the limit, so no copies come back: a source that runs out stays whole, and the others fill its quota.
+    """
     docs = _documents(docs)
-    return take_drawn(docs, recipes.tempered_schedule(docs, max_epochs=1))
+    return take_drawn(docs, recipes.tempered_schedule(docs, max_epochs=1, min_share=MIXING_SHARE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,6 +64,17 @@ def test_mixing_thins_only_the_larger_sources(results):
     assert None not in {row.source for row in before - after}
 
 
+def test_a_source_of_one_document_barely_changes_what_mixing_keeps(spark):
+    text = prose(random.Random(25), 40)
+    rows = [(n, text, None, "web" if n % 4 else "books", None) for n in range(400)]
+    before, after = (
+        corpus_pipeline.mix_sources(spark, frame(spark, DOCUMENTS, corpus), "").collect()
+        for corpus in (rows, [*rows, (400, "rare", None, None, None)])
+    )
+    assert len(before) == pytest.approx(380, abs=1) and len(after) == pytest.approx(len(before), abs=2)
+    assert {400, *range(0, 400, 4)} <= ids_of(after) and len(after) == len(ids_of(after))
+
+
 def test_all_that_is_left_is_packed(results):
     sizes = [(row.doc_id, len(token_ids(row.text, "byte_bpe_50k.json", 0))) for row in results["mixing"]]
     assert tuples([(row.doc_id, row.doc_tokens) for row in results["packing"] if row.start == 0]) == tuples(sizes)

@@ -33,7 +33,7 @@ class Mixture(NamedTuple):
 
 
 class _Shares:
-    """Source sizes as a histogram. Of sizes that sum to T, fewer than ``sqrt(2 * T)`` can be distinct."""
+    """Source sizes as an ascending histogram. Of sizes that sum to T, fewer than ``sqrt(2 * T)`` can be distinct."""
 
     def __init__(self, sizes: np.ndarray, counts: np.ndarray):
         self.sizes, self.counts = sizes.astype(float), counts
@@ -46,9 +46,19 @@ class _Shares:
         return self.sizes**exponent / self.normaliser(exponent)
 
     def entropy(self, exponent: float) -> float:
-        weights = self.weights(exponent)
+        return self.entropy_of(self.weights(exponent))
+
+    def entropy_of(self, weights: np.ndarray) -> float:
         return float(-(weights * np.log2(weights)) @ self.counts)
 
+    def scale(self, exponent: float, most_per_token: float) -> float:
+        """The factor at which the weights ``min(factor * size ** exponent, most_per_token * size)`` sum to 1.
+
+        Sources run out smallest first. Holding too few or too many of them at their limit gives too low a factor.
+        """
+        limits, tempered = most_per_token * self.sizes * self.counts, self.sizes**exponent * self.counts
+        return float(((1 - (np.cumsum(limits) - limits)) / np.cumsum(tempered[::-1])[::-1]).max())
+
     def most_epochs(self, exponent: float, budget: float) -> float:
         return float(budget * (self.weights(exponent) / self.sizes).max())
 
@@ -63,19 +73,27 @@ def _lowest_exponent(holds: Callable[[float], bool]) -> float:
 
 
 def plan_mixture(
-    sized: DataFrame, entropy_bits: float | None = None, max_epochs: float = 4.0, budget: int | None = None
+    sized: DataFrame,
+    entropy_bits: float | None = None,
+    max_epochs: float = 4.0,
+    budget: int | None = None,
+    min_share: float = 0.0,
 ) -> Mixture:
     """Weights and token quotas for the sources of ``sized``, which has ``doc_id``, ``source`` and ``n_tokens``.
 
     The weights get the entropy nearest to ``entropy_bits``, by default halfway between that of the corpus and that of
     equal weights. No source is read more than ``max_epochs`` times: with a ``budget`` of tokens the exponent is raised
-    as far as that needs, and without one the budget is the size of the corpus, or as much of it as the limit allows.
+    as far as that needs. Without one the budget is the size of the corpus, and shrinks for the sake of the weights only
+    down to ``min_share`` of it. A source that still runs out is held at the limit, and the others share its unmet quota
+    by their weights. ``weight`` and the returned entropy are those after this. A budget that cannot be filled raises.
 
     Null is a source like any other. Rows equal in id and source, null ids included, form one document. Rows with a
     null or non-positive ``n_tokens`` take no part, other columns are ignored, and an empty table plans nothing.
     """
     if max_epochs <= 0 or (budget is not None and budget < 0):
         raise ValueError("max_epochs must be positive, and the budget not negative")
+    if not 0 <= min_share <= 1:
+        raise ValueError("min_share must lie between 0 and 1")
     counted = sized.where(F.col("n_tokens") > 0).groupBy("doc_id", "source").agg(F.sum("n_tokens").alias("n_tokens"))
     documents = stage(counted, "document-sizes")
     sources = stage(documents.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")), "source-sizes")
@@ -89,16 +107,20 @@ def plan_mixture(
         entropy_bits = (shares.entropy(0.0) + shares.entropy(1.0)) / 2
     exponent = _lowest_exponent(lambda value: shares.entropy(value) <= entropy_bits)
     if budget is None:
-        budget = min(shares.total, math.ceil(max_epochs / shares.most_epochs(exponent, 1)))
-    elif budget > max_epochs * shares.total:
-        raise ValueError(f"{max_epochs} epochs of {shares.total} tokens cannot fill a budget of {budget}")
+        within_limit = min(shares.total, math.ceil(max_epochs / shares.most_epochs(exponent, 1)))
+        budget = max(min(within_limit, int(max_epochs * shares.total)), int(min_share * shares.total))
     else:
         exponent = max(exponent, _lowest_exponent(lambda value: shares.most_epochs(value, budget) <= max_epochs))
+    if budget > max_epochs * shares.total:
+        raise ValueError(f"{max_epochs} epochs of {shares.total} tokens cannot fill a budget of {budget}")
 
-    weight = F.pow("source_tokens", exponent) / shares.normaliser(exponent)
+    most_per_token = max_epochs / budget if budget else 1.0
+    scale = shares.scale(exponent, most_per_token)
+    weight = F.least(F.pow("source_tokens", exponent) * scale, F.col("source_tokens") * most_per_token)
     quota = F.least(F.round(weight * budget).cast("long"), F.floor(F.col("source_tokens") * float(max_epochs)))
     planned = sources.withColumns({"weight": weight, "quota": quota})
-    return Mixture(documents, planned, exponent, shares.entropy(exponent), budget)
+    entropy = shares.entropy_of(np.minimum(shares.sizes**exponent * scale, shares.sizes * most_per_token))
+    return Mixture(documents, planned, exponent, entropy, budget)
 
 
 def draw_schedule(mixture: Mixture, block_tokens: int = 65_536, seed: int = 0) -> DataFrame:

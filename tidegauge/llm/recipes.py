@@ -29,10 +29,13 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     return drop_shared_lines(docs, min_length=40, min_documents=5, keep="last")
 
 
-def tempered_schedule(docs: DataFrame, max_epochs: float) -> DataFrame:
-    """Draws that take the sources' token shares halfway, in entropy, to equal shares."""
+def tempered_schedule(docs: DataFrame, max_epochs: float, min_share: float = 0.0) -> DataFrame:
+    """Draws that take the sources' token shares halfway, in entropy, to equal shares, as far as ``max_epochs`` allows.
+
+    They hold at least ``min_share`` of the corpus's number of tokens.
+    """
     sized = with_token_counts(docs.select("doc_id", "source", "text"), _training_vocabulary(docs))
-    return draw_schedule(plan_mixture(sized, max_epochs=max_epochs))
+    return draw_schedule(plan_mixture(sized, max_epochs=max_epochs, min_share=min_share))
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
