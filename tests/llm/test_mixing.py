@@ -27,15 +27,27 @@ def test_the_exponent_meets_the_target_entropy(spark):
     assert sum(row.quota for row in sources.values()) == pytest.approx(100_000, abs=2)
 
 
-def test_the_repetition_limit_raises_the_exponent_or_lowers_the_budget(spark):
+def test_the_repetition_limit_raises_the_exponent_or_passes_quota_on(spark):
     mixture, sources = plan_of_totals(spark, entropy_bits=9, max_epochs=3, budget=100_000)
     assert 0 < mixture.exponent < 1 and sources["code"].quota == 3000
     mixture, sources = plan_of_totals(spark, entropy_bits=9, max_epochs=3)
-    assert mixture.exponent == 0 and {row.quota for row in sources.values()} == {3000}
+    quotas = {name: row.quota for name, row in sources.items()}
+    assert mixture.exponent == 0 and quotas == {"web": 42_500, "books": 42_500, None: 12_000, "code": 3000}
+    assert all(row.weight == pytest.approx(row.quota / 100_000) for row in sources.values())
+    assert mixture.entropy_bits == pytest.approx(-sum(row.weight * math.log2(row.weight) for row in sources.values()))
     with pytest.raises(ValueError, match="cannot fill"):
         plan_of_totals(spark, max_epochs=3, budget=300_001)
 
 
+def test_the_schedule_stays_as_long_as_the_corpus_when_a_source_has_one_token(spark):
+    rows = [*((n, "web" if n % 4 else "books", 10) for n in range(1000)), (1000, None, 1)]
+    draws = draw_schedule(plan_mixture(frame(spark, SIZED, rows), max_epochs=4)).collect()
+    assert sum(row.n_tokens for row in draws) == pytest.approx(10_001, abs=20)
+    uses = Counter(row.doc_id for row in draws)
+    assert uses[1000] == max(uses.values()) == 4
+    assert sum(row.source == "books" for row in draws) > 300
+
+
 def test_the_schedule_fills_each_quota_with_permuted_blocks(spark):
     chance = random.Random(16)
     rows = [(n, chance.choices(list(TOTALS), [12, 4, 2, 1])[0], chance.randint(1, 50)) for n in range(1500)]

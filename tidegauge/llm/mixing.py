@@ -77,7 +77,7 @@ def plan_mixture(
     entropy_bits: float | None = None,
     max_epochs: float = 4.0,
     budget: int | None = None,
-    min_share: float = 0.0,
+    min_share: float = 1.0,
 ) -> Mixture:
     """Weights and token quotas for the sources of ``sized``, which has ``doc_id``, ``source`` and ``n_tokens``.
 

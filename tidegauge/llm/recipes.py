@@ -29,7 +29,7 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     return drop_shared_lines(docs, min_length=40, min_documents=5, keep="last")
 
 
-def tempered_schedule(docs: DataFrame, max_epochs: float, min_share: float = 0.0) -> DataFrame:
+def tempered_schedule(docs: DataFrame, max_epochs: float, min_share: float = 1.0) -> DataFrame:
     """Draws that take the sources' token shares halfway, in entropy, to equal shares, as far as ``max_epochs`` allows.
 
     They hold at least ``min_share`` of the corpus's number of tokens.
