@@ -54,8 +54,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in sequences of 1,024; a row is a piece of a document."""
-    return recipes.packing_layout(_documents(docs))
+    """Place every token of every document in sequences of 1,024; a row is a piece of a document with its ``ids``.
+
+    :func:`tidegauge.llm.packing.assemble_sequences` joins these rows to padded sequences without the texts.
+    """
+    return recipes.packed_tokens(_documents(docs))
 
 
 STAGES = [

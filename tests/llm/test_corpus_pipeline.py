@@ -3,9 +3,10 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, prose, token_ids, with_clashes
+from tests.llm.corpus import ODD_TEXTS, prose, token_ids, unpacked, with_clashes
 from tests.support import frame, tuples
 from tidegauge.cluster import stage
+from tidegauge.llm.packing import assemble_sequences
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FOOTER = "this made-up footer stands at the end of a good many documents"
@@ -81,6 +82,15 @@ def test_all_that_is_left_is_packed(results):
     assert sum(row.length for row in results["packing"]) == sum(size for _, size in sizes)
 
 
+def test_the_packed_pieces_assemble_to_sequences_that_hold_every_token_id(spark, results):
+    assembled = assemble_sequences(spark.createDataFrame(results["packing"])).collect()
+    sequences = {row.sequence_id: unpacked(row.ids) for row in assembled}
+    found = {doc_id: [] for doc_id in ids_of(results["packing"])}
+    for piece in sorted(results["packing"], key=lambda row: row.start):
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    assert found == {row.doc_id: token_ids(row.text, "byte_bpe_50k.json", 0) for row in results["mixing"]}
+
+
 @pytest.mark.parametrize("function", [function for _, function in corpus_pipeline.STAGES[1:]])
 def test_each_later_stage_keeps_odd_rows_that_it_is_given(spark, tmp_path, function):
     rows = [(None, "no id", None), *((n, text, None) for n, text in enumerate(ODD_TEXTS) if text != "one two\n")]

@@ -38,6 +38,11 @@ def tempered_schedule(docs: DataFrame, max_epochs: float, min_share: float = 1.0
     return draw_schedule(plan_mixture(sized, max_epochs=max_epochs, min_share=min_share))
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Each piece with its token ids and its place in the training sequences."""
+    return place_pieces(cut_documents(docs, _training_vocabulary(docs), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The place of each piece in the training sequences, with a checksum standing for its ids."""
     pieces = cut_documents(docs, _training_vocabulary(docs), SEQUENCE_TOKENS)
