@@ -51,6 +51,21 @@ def test_a_good_text_stays_however_often_it_is_copied(spark):
     assert all(row.kept for row in judge_quality(raw, fit_log_ratios(documents(spark, texts[:50]), raw)).collect())
 
 
+def test_copies_weigh_as_one_text_in_small_and_huge_crowds(spark):
+    texts = [" ".join(f"{letter}{n}" for n in range(8)) for letter in "abc"]
+    trusted, once = documents(spark, texts[:2]), documents(spark, texts)
+    copies = spark.range(140_000).selectExpr("id", f"'{texts[0]}'").union(documents(spark, [texts[1]]))
+    assert np.allclose(fit_log_ratios(trusted, once.union(copies)), fit_log_ratios(trusted, once))
+
+
+def test_texts_that_share_only_a_footer_weigh_fully(spark):
+    footer = " ".join(f"footer{n}" for n in range(20))
+    texts = [" ".join([*(f"w{number}x{n}" for n in range(40)), footer]) for number in range(100)]
+    ratios = fit_log_ratios(documents(spark, ["a"]), documents(spark, [*texts, "a"]), buckets=1 << 20, pseudo_count=1)
+    terms = 100 * (60 + 59) + 1
+    assert ratios.max() == pytest.approx(np.log(2) - np.log(1 + 1 / terms), abs=1e-9)
+
+
 def test_the_ratios_compare_two_smoothed_multinomials(spark):
     ratios = fit_log_ratios(documents(spark, ["a"] * 4), documents(spark, ["a", "b"] * 4 + [None]), pseudo_count=1)
     scores = {row.text: row.log_ratio for row in judge_quality(documents(spark, ["a", "b", "a b"]), ratios).collect()}

@@ -9,22 +9,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.cluster import stage
 from tidegauge.llm.arrays import occurrences, runs, scramble
 from tidegauge.llm.batches import map_texts, with_text_columns
+from tidegauge.llm.selective_join import join_listed
 from tidegauge.llm.texts import Hashed, Texts
+from tidegauge.operators.lookup import join_lookup
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 MOST_BUCKETS = 1 << 22
 
 _NGRAM_ORDERS = (1, 2)
-_MARKS_PER_TEXT, _MOST_CROWDS = 4, 50_000
-# Weights are whole numbers, so that their sums do not depend on the order of the tasks.
-_FULL_WEIGHT = 1 << 16
+_MARKS_PER_TEXT, _HASHES_PER_MARK = 6, 10
+# Weights are whole numbers, so that their sums do not depend on the order of the tasks. Each is summed as two digits.
+_WEIGHT_BASE = 1 << 24
+_FULL_WEIGHT = _WEIGHT_BASE**2
 _IS_SYMBOL = bytes(chr(byte) in SYMBOLS for byte in range(256))
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, log_ratio double"
@@ -32,44 +35,55 @@ _MEASURES = (
 
 
 def _marks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """A few min-hashes of each text's word windows, of which near copies share at least one, and their texts."""
+    """A few marks of each text, and their texts. A mark joins several min-hashes of the text's word windows.
+
+    Copies share all marks and near copies mostly one or more, but texts that have only a passage in common hardly ever.
+    """
     windows = texts.words().ngrams(REPEAT_WINDOW)
     starts, _ = runs(windows.owners)
-    factors = scramble(np.arange(_MARKS_PER_TEXT)) | np.uint64(1)
-    marks = [np.minimum.reduceat(windows.hashes * factor, starts) for factor in factors]
-    return np.concatenate(marks).view(np.int64), np.tile(windows.owners[starts], _MARKS_PER_TEXT)
+    factors = scramble(np.arange(_MARKS_PER_TEXT * _HASHES_PER_MARK)) | np.uint64(1)
+    least = np.concatenate([np.minimum.reduceat(windows.hashes * factor, starts) for factor in factors])
+    marks = scramble(least).reshape(_HASHES_PER_MARK, _MARKS_PER_TEXT * len(starts)).sum(axis=0)
+    return marks.view(np.int64), np.tile(windows.owners[starts], _MARKS_PER_TEXT)
 
 
-def _crowds(docs: DataFrame) -> dict[int, int]:
-    """The marks of over a 50,000th of the texts, which are 200,000 at most, with their numbers of texts.
-
-    A smaller group of copies is lost in the other counts of its buckets.
-    """
+def _with_copies(docs: DataFrame) -> DataFrame:
+    """Each ``text`` with ``copies``: the most rows, itself included, that share one of its marks."""
 
     def mark(batches: Iterator[pa.RecordBatch]):
-        return (_marks(Texts(batch["text"]))[:1] for batch in batches)
+        for batch in batches:
+            marks, owners = _marks(Texts(batch["text"]))
+            yield batch["digest"].take(owners), marks
+
+    texts = docs.select("text", F.xxhash64("text").alias("digest"))
+    marked = stage(map_texts(texts, mark, "digest bigint, mark bigint"), "marks")
+    shared = stage(marked.groupBy("mark").count().where(F.col("count") > 1), "shared-marks")
+    copied = join_lookup(marked, shared, ["mark"], "inner").groupBy("digest").agg(F.max("count").alias("copies"))
+    counted = join_listed(texts, stage(copied, "copies"), "digest", "left")
+    return counted.select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+
 
-    counts = map_texts(docs.select("text"), mark, "mark bigint").groupBy("mark").count()
-    crowded = counts.where(F.col("count") > max(docs.count() / _MOST_CROWDS, 1)).toArrow()
-    return dict(zip(*crowded.to_pydict().values()))
+def _weighted_hits(texts: Texts, copies: np.ndarray, buckets: int) -> np.ndarray:
+    """The high and the low digits of each bucket's hits, of which each weighs a full weight over its text's copies."""
+    hit, owners = texts.term_buckets(buckets, _NGRAM_ORDERS)
+    digits = np.divmod(-(-_FULL_WEIGHT // copies), _WEIGHT_BASE)
+    return np.array([np.bincount(hit, digit[owners], buckets) for digit in digits], np.int64)
 
 
-def _bucket_counts(docs: DataFrame, buckets: int, crowds: Broadcast) -> np.ndarray:
+def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     """How often each bucket is hit in all texts, a crowd weighing as one. A task sends at most one row per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]):
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros((2, buckets), np.int64)
         for batch in batches:
-            texts, copies = Texts(batch["text"]), np.ones(len(batch))
-            marks, marked = _marks(texts)
-            np.maximum.at(copies, marked, [crowds.value.get(mark, 1) for mark in marks.tolist()])
-            hit, owners = texts.term_buckets(buckets, _NGRAM_ORDERS)
-            counts += np.bincount(hit, np.rint(_FULL_WEIGHT / copies)[owners], buckets).astype(np.int64)
-        yield np.flatnonzero(counts), counts[counts > 0]
-
-    by_task = map_texts(docs.select("text"), count, "bucket bigint, hits bigint")
-    totals = by_task.groupBy("bucket").agg(F.sum("hits").alias("hits")).toArrow()
-    counts = np.zeros(buckets, np.int64)
+            counts += _weighted_hits(Texts(batch["text"]), batch["copies"].to_numpy(), buckets)
+        used = np.flatnonzero(counts.any(axis=0))
+        yield used, *counts[:, used]
+
+    by_task = map_texts(_with_copies(docs), count, "bucket bigint, high bigint, low bigint")
+    hits = F.sum(F.col("high").cast("decimal(20, 0)") * _WEIGHT_BASE + F.col("low")).cast("double")
+    totals = by_task.groupBy("bucket").agg(hits.alias("hits")).toArrow()
+    counts = np.zeros(buckets)
     counts[totals["bucket"].to_numpy()] = totals["hits"].to_numpy()
     return counts / _FULL_WEIGHT
 
@@ -79,13 +93,12 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, p
 
     The raw counts are scaled to the trusted total before both get ``pseudo_count``, so an n-gram too rare to be
     expected among the trusted texts says little. The members of a crowd of copies or near copies share the weight of
-    one text, or else a good text would look like junk merely for being copied. If either frame has no words, all
-    ratios are 0.
+    one text, or else a good text would look like junk merely for being copied. Crowds of any size are counted, in each
+    frame separately; a text of under 8 words always weighs fully. If either frame has no words, all ratios are 0.
     """
     if not 0 < buckets <= MOST_BUCKETS or pseudo_count <= 0:
         raise ValueError(f"buckets must lie between 1 and {MOST_BUCKETS}, and pseudo_count be positive")
-    crowds = raw.sparkSession.sparkContext.broadcast(_crowds(raw))
-    target, background = _bucket_counts(trusted, buckets, crowds), _bucket_counts(raw, buckets, crowds)
+    target, background = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
     if not background.any():
         return np.zeros(buckets)
     expected = background * (target.sum() / background.sum())
