@@ -15,7 +15,7 @@ from tidegauge.operators.packing import pack_blocks, pack_lines
 from tidegauge.operators.tokenizing import encoder_from_json, piece_tokenizer, pretrained_tokenizer
 from tidegauge.plans.corpus import tokenize_with_pretrained_model
 from tidegauge.sources.inputs import load
-from tidegauge.sources.text_folders import read_text_folders, write_text_folders
+from tidegauge.sources.text_folders import read_text_folders, scan_text_folders, write_text_folders
 
 CODES = {"a": 2, "ab": 3, "abab ": 4, " ": 5, "b😀": 6, ".*": 7, "": 8}
 LINES = "folder string, file_name string, line_no bigint, text string"
@@ -71,6 +71,17 @@ def test_awkward_names_and_files_without_a_folder_make_the_round_trip(spark, tmp
     assert tuples(read_text_folders(spark, str(tmp_path / "root"), split_bytes=37)) == sorted(rows)
 
 
+@pytest.mark.parametrize("folders", [None, ["a", "_b", "c:d"]], ids=["all", "named"])
+def test_only_the_awkward_files_are_read_in_ranges(spark, tmp_path, folders):
+    awkward = [("a", "_notes.txt"), ("a", "a:b.txt"), ("a", "log.gz"), ("_b", "x.txt"), ("c:d", "x.txt")]
+    ordinary = [("a", "plain.txt"), ("a", "deep/er/plain.txt")]
+    for folder, name in awkward + ordinary:
+        write_file(tmp_path / folder / name, b"one\ntwo\n")
+    lines = scan_text_folders(spark, str(tmp_path), folders, split_bytes=4).where("text = 'two'")
+    expected = [(*file, 4) for file in awkward] + [(*file, 0) for file in ordinary]
+    assert tuples(lines.select("folder", "file_name", "line_id.split")) == sorted(expected)
+
+
 def test_files_directly_under_the_root_have_the_empty_folder(spark, tmp_path):
     write_file(tmp_path / "a.txt", b"x\n")
     assert tuples(read_text_folders(spark, str(tmp_path))) == [("", "a.txt", 0, "x")]

@@ -5,7 +5,7 @@ import shutil
 import string
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import PurePosixPath
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.cluster import materialize, new_run_folder, task_count
@@ -35,32 +35,39 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 
 def _list_files(spark: SparkSession, root: str, folders: Sequence[str] | None) -> DataFrame:
-    """``path`` below ``root`` and ``size`` of each visible file that is not empty."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _locate(root)
-        waiting = [f"{base}/{folder}".rstrip("/") for batch in batches for folder in batch[0].to_pylist()]
-        while waiting:
-            found = [one for one in system.get_file_info(FileSelector(waiting.pop())) if one.base_name[0] != "."]
-            waiting += [one.path for one in found if not one.is_file]
-            if sizes := {one.path[len(base) + 1 :]: one.size for one in found if one.size}:
-                yield pa.record_batch({"path": list(sizes), "size": list(sizes.values())})
-
-    tops = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(folders or [""]))))
-    return tops.mapInArrow(walk, "path string, size bigint")
+    """``path`` below ``root`` and ``size`` of each visible file that is not empty.
 
+    The tree is listed level by level, and the folders of a level are dealt out to the tasks.
+    """
 
-def _scan_natively(spark: SparkSession, root: str, folders: Sequence[str] | None) -> DataFrame:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _locate(root)
+        for folder in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            found = system.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/")))
+            visible = [one for one in found if one.base_name[0] != "." and (one.size or not one.is_file)]
+            if sizes := {one.path[len(base) + 1 :]: one.size if one.is_file else None for one in visible}:
+                yield pa.record_batch({"path": list(sizes), "size": pa.array(sizes.values(), pa.int64())})
+
+    waiting, levels = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(folders or [""]))).alias("path")), []
+    while not levels or not waiting.isEmpty():
+        dealt = waiting.repartition(spark.sparkContext.defaultParallelism)
+        level = materialize(dealt.mapInArrow(entries, "path string, size bigint"))
+        levels.append(level.where("size IS NOT NULL"))
+        waiting = level.where("size IS NULL").select("path")
+    return reduce(lambda upper, lower: upper.union(lower), levels)
+
+
+def _scan_natively(spark: SparkSession, root: str, folders: Sequence[str] | None, wanted: Column) -> DataFrame:
     paths = [files.literal_pattern(f"{root}/{folder}") for folder in folders or [""]]
     depth = len(PurePosixPath(urlsplit(files.qualified(spark, root)).path).parts) - 1
     below_root = F.regexp_extract("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         # Paths are percent-encoded, but unlike in a form, a plus sign in them stands for itself.
         F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("nth"),
         "value",
     )
+    return lines.where(wanted).withColumn("nth", F.monotonically_increasing_id())
 
 
 def _lines_of_split(file: pa.NativeFile, start: int, end: float) -> Iterator[list[bytes]]:
@@ -105,13 +112,16 @@ def scan_text_folders(
     empty folder. ``line_id`` sorts a file's lines: it holds the byte offset of the line's ``split`` and a number that
     rises within the split. Only hidden names, which begin with a dot, are passed over.
 
-    Spark's text reader does the work unless some name would mislead it, such as ``_notes.txt``, ``a:b.txt`` or plain
-    text called ``log.gz``. Then the files are read in ranges of ``split_bytes``, and compression is told from content.
+    Spark's text reader takes every file but those whose names would mislead it, such as ``_notes.txt``, ``a:b.txt`` or
+    plain text called ``log.gz``. Only these are read in ranges of ``split_bytes``, with compression told from content.
     """
     uri = files.qualified(spark, root)
-    listing = materialize(_list_files(spark, uri, folders))
-    is_ordinary = listing.where(F.col("path").rlike(_AWKWARD_PATH)).isEmpty()
-    lines = _scan_natively(spark, root, folders) if is_ordinary else _scan_by_ranges(listing, uri, split_bytes)
+    is_awkward = F.col("path").rlike(_AWKWARD_PATH)
+    awkward = _list_files(spark, uri, folders).where(is_awkward)
+    # The path comes from file metadata alone, so Spark drops the awkward files before it opens any.
+    lines = _scan_natively(spark, root, folders, ~is_awkward)
+    if not awkward.isEmpty():
+        lines = lines.unionByName(_scan_by_ranges(awkward, uri, split_bytes))
     parts, text = F.split("path", "/", 2), F.col("value")
     return lines.select(
         F.when(F.size(parts) == 2, parts[0]).otherwise("").alias("folder"),
