@@ -117,6 +117,27 @@ def test_the_report_keeps_the_base_spans_and_covers_odd_rows(spark, tagger):
     assert tuples(mask_personal_data(docs, tagger)) == tuples([(*row, "mine", "mine", "mine") for row in masked])
 
 
+def marking_tagger(characters: str, kind: str) -> Tagger:
+    """A tagger without memory that takes each run of ``characters`` for a span."""
+    model = Tagger((kind,), *map(np.zeros_like, new_tagger((kind,), 1, 1, np.random.default_rng(0))[1:]))
+    model.embedding[0, symbols_of(characters.encode())] = 1
+    model.gates[:, :3, -1], model.gates[:, 3, 1] = [1000, -1000, 1000], 1000
+    model.output[:], model.bias[:] = 10, -5
+    return model
+
+
+def test_a_span_need_only_be_as_long_as_its_kind_can_be(spark):
+    docs = documents(spark, ["password=471 or call 555-1234"])
+    masked = [mask_personal_data(docs, marking_tagger("0-", kind)).first().text for kind in ("secret", "phone")]
+    assert masked == ["password=[SECRET] or call [SECRET]", "password=471 or call [PHONE]"]
+
+
+def test_the_parts_of_a_span_outside_the_base_spans_count(spark):
+    docs, model = documents(spark, ["é password=XY!10.0.0.1!X end"]), marking_tagger("XY!0.", "secret")
+    assert personal_data_report(docs, model).first().spans == "secret:11:14,ip:14:22,secret:22:24"
+    assert mask_personal_data(docs, model).first().text == "é password=[SECRET][IP][SECRET] end"
+
+
 def test_empty_tables_give_a_tagger_that_adds_nothing(spark):
     idle = train_tagger(frame(spark, LABELLED, []))
     assert personal_data_report(documents(spark, ["a@b.example (212) 555-0142"]), idle).first().spans == "email:0:11"

@@ -1,6 +1,6 @@
 """Finding and masking personal data: patterns find the well-formed cases, and a trained tagger adds the others."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,8 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# The shortest that a kind can be, as in a@b.c, ::1 or a local number. Other kinds, such as secrets, have any length.
+MIN_LENGTHS = {"email": 5, "ip": 3, "card": 12, "phone": 5}
 
 
 class Span(NamedTuple):
@@ -49,7 +51,15 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
-def _find(column: pa.Array, tagger: Tagger | None, min_length: int) -> tuple[list[list[Span]], list[list[Span]]]:
+def _free_parts(span: Span, taken: np.ndarray) -> list[Span]:
+    """The stretches of ``span`` that are not flagged in ``taken``."""
+    edges = span.start + np.flatnonzero(np.diff(taken[span.start : span.end], prepend=True, append=True))
+    return [Span(start, end, span.kind) for start, end in edges.reshape(-1, 2).tolist()]
+
+
+def _find(
+    column: pa.Array, tagger: Tagger | None, min_lengths: Mapping[str, int]
+) -> tuple[list[list[Span]], list[list[Span]]]:
     """For each text the spans of the patterns, and those together with the tagger's."""
     texts = Texts(column)
     base: list[list[Span]] = [[] for _ in range(len(texts))]
@@ -63,25 +73,27 @@ def _find(column: pa.Array, tagger: Tagger | None, min_length: int) -> tuple[lis
 
     combined = [list(spans) for spans in base]
     for row, start, end, kind in tag_spans(tagger, texts) if tagger else ():
-        if end - start >= min_length and not taken[texts.bounds[row] :][start:end].any():
-            combined[row].append(Span(start, end, kind))
+        if end - start >= min_lengths.get(kind, 1):
+            combined[row] += _free_parts(Span(start, end, kind), taken[texts.bounds[row] :])
     return base, [sorted(spans, key=lambda span: span.start) for spans in combined]
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger | None = None, min_length: int = 9) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, tagger: Tagger | None = None, min_lengths: Mapping[str, int] = MIN_LENGTHS
+) -> DataFrame:
     """Add ``base_spans``, from :data:`PATTERNS`, and ``spans``, which also holds those that only ``tagger`` finds.
 
     A span has ``start`` and ``end`` (code points, end exclusive) and ``kind``. Addresses need parts of at most 255,
     cards 12 to 19 digits that pass the Luhn check, and phones 9 to 15 digits. The tagger reads every character of every
-    text; its spans count if they have ``min_length`` characters and touch no base span. Without a tagger, the result
-    can serve as labels to train one.
+    text; its spans count unless they are shorter than ``min_lengths`` says for their kind. Of one that overlaps base
+    spans, the parts outside them are added. Without a tagger, the result can serve as labels to train one.
 
     Every row is read alone, so ids may be null or repeated. A null or empty text has no spans. Columns of these two
     names are replaced, all others stay, and an empty table gives an empty one.
     """
 
     def find(batches: Iterator[pa.RecordBatch]):
-        return (_find(batch["text"], tagger, min_length) for batch in batches)
+        return (_find(batch["text"], tagger, min_lengths) for batch in batches)
 
     return with_text_columns(docs, find, f"base_spans {SPANS_TYPE}, spans {SPANS_TYPE}")
 
@@ -95,7 +107,9 @@ def _masked(text: str | None, spans: list[Span]) -> str | None:
     return text and "".join(pieces) + text[done:]
 
 
-def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None, min_length: int = 9) -> DataFrame:
+def mask_personal_data(
+    docs: DataFrame, tagger: Tagger | None = None, min_lengths: Mapping[str, int] = MIN_LENGTHS
+) -> DataFrame:
     """Replace each span of :func:`find_personal_data` in ``text`` by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one mark. A null text stays null, and all other columns stay as they are.
@@ -103,7 +117,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None, min_length
 
     def mask(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            yield [list(map(_masked, batch["text"].to_pylist(), _find(batch["text"], tagger, min_length)[1]))]
+            yield [list(map(_masked, batch["text"].to_pylist(), _find(batch["text"], tagger, min_lengths)[1]))]
 
     return with_text_columns(docs, mask, "text string")
 
