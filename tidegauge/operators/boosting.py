@@ -5,6 +5,7 @@ that the trees use are ever looked up.
 """
 
 import sys
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import islice
 
@@ -95,12 +96,13 @@ def fit_model(data: TrainingData, parameters: BoostingParameters) -> FittedModel
     """
     if parameters.max_bins != data.max_bins:
         raise ValueError(f"the samples were prepared for {data.max_bins} bins, not {parameters.max_bins}")
-    growing, grown, best = grow_trees(data.matrix, parameters, data.seed), [], 1
-    while len(grown) < (stop := min(best + parameters.patience, parameters.max_rounds)):
-        grown += islice(growing, stop - len(grown))
-        trees = node_table(data, grown)
-        aucs = dict(auc_by_round(data.samples.where("held_out"), trees).collect())
-        best = min(aucs, key=lambda number: (-aucs[number], number))
+    grown, best = [], 1
+    with closing(grow_trees(data.matrix, parameters, data.seed)) as growing:
+        while len(grown) < (stop := min(best + parameters.patience, parameters.max_rounds)):
+            grown += islice(growing, stop - len(grown))
+            trees = node_table(data, grown)
+            aucs = dict(auc_by_round(data.samples.where("held_out"), trees).collect())
+            best = min(aucs, key=lambda number: (-aucs[number], number))
     rounds = _frame(data, [(number, aucs[number], number == best) for number in sorted(aucs)], _ROUNDS)
     return FittedModel(trees.where(F.col("tree_no") < best), rounds, data.dictionary, parameters, data.seed)
 

@@ -4,30 +4,44 @@ The method is the sparsity-aware one of Chen and Guestrin (2016). A row lists it
 times ``max_bins`` plus a bin. Only cells that occur are summed; the rows that lack a key are the rest of the node, and
 are tried on both sides of every split. The work therefore follows the entries, however many keys there are.
 
-On a large table a level is one Spark job: tasks sum their rows by node and cell, the sums meet by key, and only each
-node's best split comes back. Rows that measure within the broadcast limit are held in memory instead, which spares
-hundreds of tiny jobs. Gradients are rounded so that their sums are exact, and both ways grow the very same trees.
+A large table is sorted once into compact blocks that the executors cache, and a level is one Spark job over them. While
+the tasks' sums fit the broadcast limit they are fetched, and of two siblings only the smaller is summed. Otherwise the
+sums meet by key, and only each node's best split comes back. Rows that measure within the limit are held in memory
+instead, which spares hundreds of tiny jobs. Gradients are rounded so that their sums are exact, and all these ways grow
+the very same trees.
 """
 
-from collections.abc import Iterator, Sequence
+import gc
+import math
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.cluster import materialize, task_count
+from tidegauge.cluster import shared_folder
 from tidegauge.operators.lookup import broadcast_limit
 from tidegauge.operators.trees import PATIENCE
 
-_SUMS = ["gradient", "hessian", "rows"]
-_HISTOGRAM = "node bigint, cell bigint, gradient double, hessian double, rows double"
-_SPLITS = "node bigint, gain double, cell bigint, absent_left boolean, gradient double, hessian double, rows double"
 _RESOLUTION = 2.0**20
 _LARGEST_STEP = 4.0
-_TREES_PER_CHECKPOINT = 10
+_TREES_PER_CACHE = 5
+_TREES_PER_CHECKPOINT = 50
+_ROWS_PER_BLOCK = 65_535
+_ENTRIES_PER_RUN = 65_536
+_ENTRIES_PER_BLOCK = 1_000_000
+_ENTRIES_PER_TASK = 16_000_000
+_BYTES_PER_CELL = 32
+
+# Every row is given this cell, so a histogram begins with the totals of its node.
+_ALL_ROWS = -1
 
 
 @dataclass(frozen=True)
@@ -79,75 +93,59 @@ def _drawn(ids: np.ndarray, share: float, seed: int, tree_no: int) -> np.ndarray
     return draws <= share * 2.0**64
 
 
-class _Block:
-    """Some rows, with their entries sorted by cell so that each key's entries lie together."""
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be in range. Leaving out the check halves the time."""
+    return values.take(places, mode="clip")
 
-    def __init__(self, batch: pa.RecordBatch, parameters: BoostingParameters, seed: int):
-        self.parameters, self.seed = parameters, seed
-        self.ids, self.labels = batch["sample_id"].to_numpy(), batch["label"].to_numpy()
-        self.margins = batch["margin"].to_numpy().copy()
-        cells = batch["cells"].flatten().to_numpy()
-        order = np.argsort(cells, kind="stable")
-        self.cells, self.owners = cells[order], np.repeat(np.arange(len(batch)), batch["cells"].value_lengths())[order]
-        self.distinct, self.places = np.unique(self.cells, return_inverse=True)
 
-    def _nodes(self, tree: Tree) -> np.ndarray:
-        """The node at which each row ends."""
-        nodes, bins = np.zeros(len(self.ids), np.int64), self.parameters.max_bins
-        for number, (_, cell, absent_left) in tree.items():
-            if cell is not None:
-                first, end = np.searchsorted(self.cells, [cell - cell % bins, cell - cell % bins + bins])
-                goes_left = np.full(len(nodes), absent_left)
-                goes_left[self.owners[first:end]] = self.cells[first:end] < cell
-                nodes = np.where(nodes == number, 2 * number + 2 - goes_left, nodes)
-        return nodes
+class _Histogram(NamedTuple):
+    """The ascending cells that occur at one node, and three rows of ``sums``: gradients, hessians and counts."""
 
-    def add_tree(self, tree: Tree) -> None:
-        numbers = sorted(tree)
-        weights = np.array([tree[number].weight for number in numbers])
-        self.margins += weights[np.searchsorted(numbers, self._nodes(tree))]
-
-    def begin_tree(self, tree_no: int) -> np.ndarray:
-        """Work out each row's gradient, hessian and count for this tree, and return their totals."""
-        counted = _drawn(self.ids, self.parameters.subsample, self.seed, tree_no)
-        weights = np.where(self.labels == 1, self.parameters.positive_weight, 1) * counted
-        scores = (1 + np.tanh(self.margins / 2)) / 2
-        exact = np.stack([weights * (scores - self.labels), weights * scores * (1 - scores), counted])
-        self.tree_no, self.amounts = tree_no, np.rint(exact * _RESOLUTION) / _RESOLUTION
-        self.entry_amounts = self.amounts.take(self.owners, axis=1)
-        return self.amounts.sum(axis=1)
-
-    def histogram(self, tree: Tree, level: Sequence[int]) -> pa.Table:
-        """The sums by node of the ascending ``level`` and by cell, in that order."""
-        nodes, width = self._nodes(tree), len(self.distinct)
-        slots = np.where(nodes >= level[0], np.searchsorted(level, nodes), len(level))
-        keys = (slots * width).take(self.owners) + self.places
-        listed = np.arange((len(level) + 1) * width) if len(level) * width <= 4 * len(keys) else None
-        if listed is None:
-            listed, keys = np.unique(keys, return_inverse=True)
-        sums = np.array([np.bincount(keys, amounts, len(listed)) for amounts in self.entry_amounts], float)
-        used = (sums[2] > 0) & (listed < len(level) * width)
-        slots, places = np.divmod(listed[used], max(width, 1))
-        return pa.table([np.array(level)[slots], self.distinct[places], *sums[:, used]], ["node", "cell", *_SUMS])
-
-    def best_splits(self, tree: Tree, totals: dict[int, np.ndarray]) -> list[dict]:
-        histogram = self.histogram(tree, sorted(totals))
-        return _best_splits(histogram, totals, self.parameters, self.seed, self.tree_no).to_pylist()
-
-
-def _best_splits(
-    histogram: pa.Table, totals: dict[int, np.ndarray], parameters: BoostingParameters, seed: int, tree_no: int
-) -> pa.Table:
-    """Each node's best split among the whole keys in a sorted histogram, with the sums of its left side.
-
-    Ties go to the lower cell, and then to sending absent keys right.
-    """
-    nodes, cells, level = histogram["node"].to_numpy(), histogram["cell"].to_numpy(), sorted(totals)
-    positions = cells // parameters.max_bins
-    before = np.pad(np.cumsum([histogram[name].to_numpy() for name in _SUMS], axis=1), ((0, 0), (1, 0)))
-    edges = np.flatnonzero(np.diff(nodes, prepend=-1, append=-1) | np.diff(positions, prepend=-1, append=-1))
+    cells: np.ndarray
+    sums: np.ndarray
+
+    def only(self, wanted: np.ndarray) -> "_Histogram":
+        places = np.flatnonzero(wanted)
+        return _Histogram(self.cells.take(places), self.sums.take(places, axis=1))
+
+    def minus(self, child: "_Histogram") -> "_Histogram":
+        sums = self.sums.copy()
+        sums[:, np.searchsorted(self.cells, child.cells)] -= child.sums
+        return _Histogram(self.cells, sums).only(sums[2] > 0)
+
+
+def _merged(*histograms: tuple) -> tuple:
+    """The ``cells, sums`` of several histograms together."""
+    cells, sums = (np.concatenate(parts, axis=-1) for parts in zip(*histograms))
+    order = np.argsort(cells, kind="stable")
+    starts = np.flatnonzero(np.diff(cells.take(order), prepend=_ALL_ROWS - 1))
+    return cells[order[starts]], np.add.reduceat(sums.take(order, axis=1), starts, axis=1)
+
+
+def _merged_by_node(parts: Iterable[dict[int, tuple]]) -> dict[int, tuple]:
+    by_node = defaultdict(list)
+    for part in parts:
+        for node, histogram in part.items():
+            by_node[node].append(histogram)
+    return {node: _merged(*histograms) for node, histograms in by_node.items()}
+
+
+class _Split(NamedTuple):
+    """A split with the sums of its left side and of its whole node. The better of two splits is the lesser."""
+
+    loss_change: float
+    cell: int
+    absent_left: bool
+    left: list[float]
+    whole: list[float]
+
+
+def _best_split(histogram: _Histogram, parameters: BoostingParameters, seed: int, tree_no: int) -> _Split:
+    """The best split among the whole keys in a histogram. Ties go to the lower cell, then to absence going right."""
+    positions, whole = histogram.cells // parameters.max_bins, histogram.sums[:, :1]
+    before = np.hstack([np.zeros((3, 1)), np.cumsum(histogram.sums, axis=1)])
+    edges = np.flatnonzero(np.concatenate([[True], positions[1:] != positions[:-1], [True]]))
     key_start, key_end = (np.repeat(before[:, bound], np.diff(edges), axis=1) for bound in (edges[:-1], edges[1:]))
-    whole = np.array([totals[node] for node in level]).T.take(np.searchsorted(level, nodes), axis=1)
     left = np.stack([before[:, :-1] - key_start, whole - (key_end - before[:, :-1])], axis=1)
     right = whole[:, None] - left
 
@@ -156,103 +154,281 @@ def _best_splits(
 
     gains = worth(left) + worth(right) - worth(whole)
     gains[np.minimum(left[2], right[2]) < parameters.min_leaf_rows] = 0
-    gains[:, ~_drawn(positions, parameters.column_share, seed + 1, tree_no)] = 0
-    best, bounds = gains.max(axis=0), np.flatnonzero(np.diff(nodes, prepend=-1, append=-1))
-    chosen = np.array([first + best[first:end].argmax() for first, end in zip(bounds, bounds[1:])], np.int64)
-    chosen = chosen[best[chosen] > parameters.min_gain]
-    sides = gains[:, chosen].argmax(axis=0)
-    columns = [nodes[chosen], best[chosen], cells[chosen], sides == 1, *left[:, sides, chosen]]
-    return pa.table(columns, ["node", "gain", "cell", "absent_left", *_SUMS])
+    if parameters.column_share < 1:
+        gains[:, ~_drawn(positions, parameters.column_share, seed + 1, tree_no)] = 0
+    place = gains.max(axis=0).argmax()
+    side = gains[:, place].argmax()
+    sums = left[:, side, place].tolist(), whole[:, 0].tolist()
+    return _Split(-float(gains[side, place]), int(histogram.cells[place]), bool(side), *sums)
+
+
+class _Block:
+    """Some rows, stored by cell: ``owners`` lists the rows that hold each of the ``cells``, from its start on.
+
+    The keys that a quarter of the rows have are also kept as ``columns`` of bins from 1, with 0 for absence.
+    """
+
+    def __init__(self, rows: pa.Table, parameters: BoostingParameters, seed: int):
+        self.parameters, self.seed = parameters, seed
+        self.ids = rows["sample_id"].to_numpy() if parameters.subsample < 1 else None
+        self.labels, self.margins = rows["label"].to_numpy().astype(np.int8), np.zeros(len(rows))
+        lists, numbers = rows["cells"].combine_chunks(), np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
+        cells = np.append(np.full(len(rows), _ALL_ROWS), lists.flatten().to_numpy())
+        order = np.argsort(cells, kind="stable")
+        self.owners = np.append(numbers, np.repeat(numbers, lists.value_lengths().to_numpy()))[order]
+        starts = np.flatnonzero(np.diff(cells[order], prepend=_ALL_ROWS - 1))
+        self.cells, self.starts = cells[order[starts]], np.append(starts, len(cells))
+        self.runs = [*np.flatnonzero(np.diff(starts // _ENTRIES_PER_RUN, prepend=-1)).tolist(), len(starts)]
+
+        positions, places = np.unique(self.cells[1:] // parameters.max_bins, return_inverse=True)
+        frequent = positions[4 * np.bincount(places, np.diff(self.starts[1:])) >= len(rows)]
+        self.columns = {position: self._column(position) for position in frequent.tolist()}
+
+    def fields(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "parameters"}
+
+    @classmethod
+    def from_fields(cls, fields: dict, parameters: BoostingParameters) -> "_Block":
+        block = cls.__new__(cls)
+        vars(block).update(fields, parameters=parameters)
+        return block
+
+    def _column(self, position: int) -> np.ndarray:
+        bins = self.parameters.max_bins
+        first, end = self.cells.searchsorted([position * bins, (position + 1) * bins])
+        column, starts = np.zeros(len(self.labels), np.min_scalar_type(bins)), self.starts[first : end + 1]
+        column[self.owners[starts[0] : starts[-1]]] = np.repeat(self.cells[first:end] % bins + 1, np.diff(starts))
+        return column
+
+    def _look_up(self, tree: Tree, value: Callable[[int], float]) -> np.ndarray:
+        """For each row, the ``value`` of the node at which it ends."""
+        places = {number: place for place, number in enumerate(sorted(tree))}
+        ends = np.zeros(len(self.labels), np.min_scalar_type(len(tree)))
+        for number, (_, cell, absent_left) in tree.items():
+            if cell is not None:
+                position, bin_no = divmod(cell, self.parameters.max_bins)
+                column = self.columns[position] if position in self.columns else self._column(position)
+                goes_right = column > bin_no if absent_left else (column > bin_no) | (column == 0)
+                step = ends.dtype.type(places[2 * number + 1] - places[number])
+                ends += (ends == places[number]) * (goes_right.astype(ends.dtype) + step)
+        return _at(np.array([value(number) for number in places]), ends)
+
+    def add_tree(self, tree: Tree) -> None:
+        self.margins = self.margins + self._look_up(tree, lambda number: tree[number].weight)
+
+    def _derivatives(self, rows: np.ndarray | slice) -> np.ndarray:
+        """The rows' gradients and hessians as the two parts of complex numbers, so that one pass moves both."""
+        labels = self.labels[rows]
+        scores = (1 + np.tanh(self.margins[rows] * 0.5)) * 0.5
+        weights = _at(_RESOLUTION * np.array([1, self.parameters.positive_weight]), labels)
+        both = np.empty(len(labels), complex)
+        both.real = np.rint(weights * (scores - labels)) * (1 / _RESOLUTION)
+        both.imag = np.rint(weights * scores * (1 - scores)) * (1 / _RESOLUTION)
+        return both
+
+    def _runs_of_cells(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``owners`` in cache-sized runs of whole cells, each with the bounds of its cells."""
+        for first, end in zip(self.runs, self.runs[1:]):
+            bounds = self.starts[first : end + 1]
+            yield self.owners[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+    def histograms(self, tree: Tree, tree_no: int, nodes: Sequence[int]) -> dict[int, _Histogram]:
+        """The histograms of those leaves among ``nodes`` that any row drawn for this tree reaches."""
+        if not len(self.labels):
+            return {}
+        if len(tree) == 1 and self.ids is None:
+            amounts = self._derivatives(slice(None))
+            sums = [np.add.reduceat(_at(amounts, owners), bounds[:-1]) for owners, bounds in self._runs_of_cells()]
+            sums = np.concatenate(sums)
+            return {0: _Histogram(self.cells, np.array([sums.real, sums.imag, np.diff(self.starts)]))}
+
+        slot_of = {node: slot for slot, node in enumerate(nodes)}
+        row_slots = self._look_up(tree, lambda number: slot_of.get(number, -1))
+        counted = row_slots >= 0
+        if self.ids is not None:
+            counted &= _drawn(self.ids, self.parameters.subsample, self.seed, tree_no)
+        amounts, rows = np.empty(len(counted), complex), np.flatnonzero(counted)
+        amounts[rows] = self._derivatives(rows)
+
+        parts = []
+        for first, (owners, bounds) in zip(self.runs, self._runs_of_cells()):
+            entries = np.flatnonzero(_at(counted, owners))
+            owners, size = _at(owners, entries).astype(np.intp), (len(bounds) - 1) * len(nodes)
+            keys = np.repeat(np.arange(0, size, len(nodes)), np.diff(entries.searchsorted(bounds)))
+            keys, sums, counts = _sums_by_key(keys + _at(row_slots, owners), _at(amounts, owners), size)
+            parts.append((keys + first * len(nodes), sums, counts))
+        keys, sums, counts = map(np.concatenate, zip(*parts))
+        places, slots = np.divmod(keys, len(nodes))
+        mixed = _Histogram(self.cells[places], np.array([sums.real, sums.imag, counts]))
+        return {nodes[slot]: mixed.only(slots == slot) for slot in slots[places == 0]}
+
+
+def _sums_by_key(keys: np.ndarray, amounts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The distinct ``keys``, which lie below ``size``, with the sum and the count of their ``amounts``."""
+    listed, places = (np.arange(size), keys) if size <= 16 * len(keys) else np.unique(keys, return_inverse=True)
+    sums, counts = np.zeros(len(listed), amounts.dtype), np.bincount(places, minlength=len(listed))
+    np.add.at(sums, places, amounts)
+    used = np.flatnonzero(counts > 0)
+    return listed[used], sums[used], counts[used]
+
+
+def _runs_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches, joined for as long as they fit one block."""
+    run, rows, entries = [], 0, 0
+    for batch in batches:
+        more = len(batch["cells"].flatten())
+        if run and (rows + len(batch) > _ROWS_PER_BLOCK or entries + more > _ENTRIES_PER_BLOCK):
+            yield pa.Table.from_batches(run)
+            run, rows, entries = [], 0, 0
+        run.append(batch)
+        rows, entries = rows + len(batch), entries + more
+    if run:
+        yield pa.Table.from_batches(run)
 
 
 class _SpreadRows:
-    """The same three operations as a :class:`_Block`, on rows that stay on the cluster."""
+    """Blocks that stay on the cluster. They form an RDD, which spares planning a query for each of hundreds of levels.
 
-    def __init__(self, rows: DataFrame, parameters: BoostingParameters, seed: int):
-        self.rows, self.parameters, self.seed = rows, parameters, seed
-        self.recent: list[Tree] = []
+    Tasks add the ``recent`` trees to the cached margins. Every few trees the result is cached in their place, and now
+    and then it is written to the shared folder, so that a lost executor costs only the trees since.
 
-    def _map_blocks(self, function, schema) -> DataFrame:
-        parameters, seed, recent = self.parameters, self.seed, list(self.recent)
+    Tasks give out plain dicts and tuples, because an instance of one of this library's classes would carry its code.
+    """
+
+    def __init__(self, rows: DataFrame, entries: int, parameters: BoostingParameters, seed: int):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in _runs_of_rows(batches):
+                yield pa.record_batch({"block": [pickle.dumps(_Block(run, parameters, seed).fields())]})
+
+        def count_cells(blocks: Iterator[_Block]) -> list[int]:
+            return [len(np.unique(np.concatenate([[_ALL_ROWS], *(block.cells for block in blocks)])))]
 
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = _Block(batch, parameters, seed)
+        spark, self.parameters, self.seed = rows.sparkSession, parameters, seed
+        cores = spark.sparkContext.defaultParallelism
+        tasks = cores * max(1, math.ceil(entries / (cores * _ENTRIES_PER_TASK)))
+        packed = rows.repartition(tasks, "sample_id").mapInArrow(pack, "block binary")
+        self.cached: list[RDD] = []
+        self.recent: list[Tree] = []
+        self.tree_count = 0
+        shared_folder(spark)
+        self._cache(packed.rdd.map(lambda row: pickle.loads(row.block)), durable=True)
+        cell_count = self._blocks().mapPartitions(count_cells).sum()
+        self.most_fetched_nodes = broadcast_limit(spark) // (_BYTES_PER_CELL * max(cell_count, 1))
+
+    def _cache(self, blocks: RDD, durable: bool) -> None:
+        self.cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        self.recent = []
+        if durable:
+            blocks.checkpoint()
+
+    def _release(self, keep: int) -> None:
+        while len(self.cached) > keep:
+            self.cached.pop(0).unpersist()
+
+    def close(self) -> None:
+        self._release(keep=0)
+
+    def _blocks(self) -> RDD:
+        parameters, recent = self.parameters, list(self.recent)
+
+        def update(stored: Iterator[dict]) -> Iterator[_Block]:
+            # A worker collects garbage after each task, and walking its imported modules takes as long as a level.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            for fields in stored:
+                block = _Block.from_fields(fields, parameters)
                 for tree in recent:
                     block.add_tree(tree)
-                yield from function(block, pa.table(batch)).to_batches()
+                yield block
 
-        return self.rows.mapInArrow(apply, schema)
+        return self.cached[-1].mapPartitions(update)
 
     def add_tree(self, tree: Tree) -> None:
-        def with_margins(block: _Block, rows: pa.Table) -> pa.Table:
-            return rows.set_column(rows.schema.get_field_index("margin"), "margin", pa.array(block.margins))
-
         self.recent.append(tree)
-        if len(self.recent) == _TREES_PER_CHECKPOINT:
-            self.rows, self.recent = materialize(self._map_blocks(with_margins, self.rows.schema.toNullable())), []
+        self.tree_count += 1
+        durable = self.tree_count % _TREES_PER_CHECKPOINT == 0
+        if durable or len(self.recent) == _TREES_PER_CACHE:
+            self._cache(self._blocks().map(_Block.fields), durable)
 
-    def begin_tree(self, tree_no: int) -> np.ndarray:
-        self.tree_no = tree_no
-        schema = ", ".join(f"{name} double" for name in _SUMS)
-        by_block = self._map_blocks(lambda block, _: pa.table(list(block.begin_tree(tree_no)[:, None]), _SUMS), schema)
-        return np.array(by_block.agg(*[F.zeroifnull(F.sum(name)) for name in _SUMS]).first())
+    def histograms(self, tree: Tree, tree_no: int, nodes: Sequence[int]) -> dict[int, _Histogram]:
+        """The histograms of up to ``most_fetched_nodes``, from one job without a shuffle."""
 
-    def best_splits(self, tree: Tree, totals: dict[int, np.ndarray]) -> list[dict]:
-        parameters, seed, tree_no = self.parameters, self.seed, self.tree_no
+        def add_up(blocks: Iterator[_Block]) -> list[dict[int, tuple]]:
+            return [_merged_by_node(block.histograms(tree, tree_no, nodes) for block in blocks)]
 
-        def histogram(block: _Block, _) -> pa.Table:
-            block.begin_tree(tree_no)
-            return block.histogram(tree, sorted(totals))
+        by_task = self._blocks().mapPartitions(add_up).collect()
+        self._release(keep=1)
+        return {node: _Histogram(*merged) for node, merged in _merged_by_node(by_task).items()}
 
-        def choose(sums: pa.Table) -> pa.Table:
-            ordered = sums.sort_by([("node", "ascending"), ("cell", "ascending")])
-            return _best_splits(ordered, totals, parameters, seed, tree_no)
+    def best_splits(self, tree: Tree, tree_no: int, nodes: Sequence[int]) -> dict[int, _Split]:
+        """The best split of each of any number of nodes. The keys are dealt out to tasks, each with the totals."""
+        parameters, seed, tasks = self.parameters, self.seed, self.cached[-1].getNumPartitions()
 
-        by_cell = self._map_blocks(histogram, _HISTOGRAM).groupBy("node", "cell")
-        sums = by_cell.agg(*[F.sum(name).alias(name) for name in _SUMS])
-        share = F.expr(f"cell div {parameters.max_bins} % {task_count(self.rows.sparkSession)}")
-        splits = sums.withColumn("share", share).groupBy("share").applyInArrow(choose, _SPLITS)
-        best = F.min_by(F.struct(*splits.columns), F.struct(-F.col("gain"), "cell", "absent_left"))
-        return [split.asDict() for _, split in splits.groupBy("node").agg(best).collect()]
+        def deal(block: _Block) -> Iterator[tuple]:
+            for node, histogram in block.histograms(tree, tree_no, nodes).items():
+                shares, is_total = histogram.cells // parameters.max_bins % tasks, histogram.cells == _ALL_ROWS
+                for share in range(tasks):
+                    yield (node, share), tuple(histogram.only((shares == share) | is_total))
+
+        def choose(item: tuple) -> tuple:
+            (node, _), merged = item
+            return node, tuple(_best_split(_Histogram(*merged), parameters, seed, tree_no))
+
+        sums = self._blocks().flatMap(deal).reduceByKey(_merged, tasks, lambda key: key[1])
+        best = sums.map(choose).reduceByKeyLocally(min)
+        self._release(keep=1)
+        return {node: _Split(*split) for node, split in best.items()}
 
 
 def grow_trees(rows: DataFrame, parameters: BoostingParameters, seed: int) -> Iterator[Tree]:
     """One tree after another, without end, for materialized rows of ``sample_id, label, cells``.
 
-    The first tree also holds the log-odds of the weighted labels, and is not shrunk by the learning rate.
+    The first tree also holds the log-odds of the weighted labels, and is not shrunk by the learning rate. Closing the
+    generator frees what the executors have cached for it.
     """
     sizes = F.count_if(F.col("label") == 1), F.count("*"), F.zeroifnull(F.sum(F.size("cells")))
     positives, count, entries = rows.agg(*sizes).first()
     prior = float(np.log((parameters.positive_weight * positives + 0.5) / (count - positives + 0.5)))
-    rows = rows.withColumn("margin", F.lit(0.0))
-    if 8 * entries + 32 * count <= broadcast_limit(rows.sparkSession):
-        table = rows.toArrow()
-        batch = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
-        data = _Block(batch, parameters, seed)
-    else:
-        data = _SpreadRows(rows, parameters, seed)
-    data.add_tree({0: Node(prior)})
-
-    for tree_no in range(2**31):
-        tree = _grow(data, tree_no, parameters)
-        data.add_tree(tree)
-        yield tree if tree_no else {number: node._replace(weight=prior + node.weight) for number, node in tree.items()}
-
-
-def _grow(data: _Block | _SpreadRows, tree_no: int, parameters: BoostingParameters) -> Tree:
-    def leaf(sums: np.ndarray) -> Node:
+    with ExitStack() as stack:
+        if 8 * entries + 32 * count <= broadcast_limit(rows.sparkSession):
+            data = _Block(rows.toArrow(), parameters, seed)
+        else:
+            data = stack.enter_context(closing(_SpreadRows(rows, entries + count, parameters, seed)))
+        data.add_tree({0: Node(prior)})
+
+        for tree_no in range(2**31):
+            tree = _grow(data, tree_no, parameters, seed)
+            data.add_tree(tree)
+            yield tree if tree_no else {n: node._replace(weight=prior + node.weight) for n, node in tree.items()}
+
+
+def _grow(data: _Block | _SpreadRows, tree_no: int, parameters: BoostingParameters, seed: int) -> Tree:
+    def leaf(sums: Sequence[float]) -> Node:
         step = np.clip(-sums[0] / (sums[1] + parameters.l2_penalty), -_LARGEST_STEP, _LARGEST_STEP)
         return Node(float(step) * (parameters.learning_rate if tree_no else 1))
 
-    totals = {0: data.begin_tree(tree_no)}
-    tree = {0: leaf(totals[0])}
+    # A level's nodes are either summed, or derived from their parent and their smaller sibling.
+    tree, summed, derived, histograms = {0: leaf(np.zeros(3))}, [0], {}, {}
+    shuffled = False
     for _ in range(parameters.max_depth):
-        children = {}
-        for split in data.best_splits(tree, totals) if totals else []:
-            number, left = split["node"], np.array([split[name] for name in _SUMS])
-            tree[number] = Node(tree[number].weight, split["cell"], split["absent_left"])
-            children |= {2 * number + 1: left, 2 * number + 2: totals[number] - left}
-        totals = children
-        tree |= {number: leaf(sums) for number, sums in totals.items()}
+        shuffled |= isinstance(data, _SpreadRows) and len(summed) > data.most_fetched_nodes
+        if shuffled:
+            splits = data.best_splits(tree, tree_no, [*summed, *derived])
+        else:
+            parents, histograms = histograms, data.histograms(tree, tree_no, summed)
+            histograms |= {n: parents[(n - 1) // 2].minus(histograms[sibling]) for n, sibling in derived.items()}
+            splits = {n: _best_split(histogram, parameters, seed, tree_no) for n, histogram in histograms.items()}
+
+        summed, derived = [], {}
+        for number, split in sorted(splits.items()):
+            tree[number] = leaf(split.whole)
+            if -split.loss_change > parameters.min_gain:
+                tree[number] = Node(tree[number].weight, split.cell, split.absent_left)
+                children = {2 * number + 1: split.left, 2 * number + 2: np.subtract(split.whole, split.left)}
+                tree |= {child: leaf(sums) for child, sums in children.items()}
+                smaller, larger = sorted(children, key=lambda child: children[child][2])
+                summed.append(smaller)
+                derived[larger] = smaller
+        if not summed:
+            break
     return tree
