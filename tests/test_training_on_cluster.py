@@ -48,3 +48,12 @@ def test_a_level_is_one_job_without_a_shuffle(spark, tall):
         trees = list(islice(watched(tall, parameters, 0, stages), 7))
     assert stages == [1] * 18
     assert trees == first_trees(tall, parameters, 7)
+
+
+def test_only_the_levels_whose_sums_outgrow_the_limit_are_shuffled(spark, tall):
+    parameters, stages = BoostingParameters(max_depth=3), []
+    room_for_one_node = 32 * (1 + 7 + 11 + 60) * spark.sparkContext.defaultParallelism
+    with broadcast_at_most(spark, room_for_one_node):
+        trees = list(islice(watched(tall, parameters, 0, stages), 2))
+    assert sorted(stages) == [1, 1, 2]
+    assert trees == first_trees(tall, parameters, 2)
