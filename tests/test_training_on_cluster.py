@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import broadcast_at_most
+from tidegauge.cluster import side_by_side
 from tidegauge.operators.tree_growing import BoostingParameters, Tree, grow_trees
 
 ROOM_FOR_HISTOGRAMS = 1_000_000
@@ -57,3 +58,16 @@ def test_only_the_levels_whose_sums_outgrow_the_limit_are_shuffled(spark, tall):
         trees = list(islice(watched(tall, parameters, 0, stages), 2))
     assert sorted(stages) == [1, 1, 2]
     assert trees == first_trees(tall, parameters, 2)
+
+
+def test_fits_side_by_side_each_cache_one_copy_and_free_it(spark, tall):
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    settings, before = [BoostingParameters(1, 0.1), BoostingParameters(2, 0.3)], cached()
+    fits = [grow_trees(tall, setting, 0) for setting in settings]
+    with broadcast_at_most(spark, ROOM_FOR_HISTOGRAMS), closing(fits[0]), closing(fits[1]):
+        trees = side_by_side(spark, lambda growing: list(islice(growing, 6)), fits)
+        assert len(cached() - before) == 2
+    assert cached() <= before
+    assert trees == [first_trees(tall, setting, 6) for setting in settings]
