@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import broadcast_at_most
 from tidegauge.cluster import side_by_side
+from tidegauge.operators import tree_growing
 from tidegauge.operators.tree_growing import BoostingParameters, Tree, grow_trees
 
 ROOM_FOR_HISTOGRAMS = 1_000_000
@@ -71,3 +72,18 @@ def test_fits_side_by_side_each_cache_one_copy_and_free_it(spark, tall):
         assert len(cached() - before) == 2
     assert cached() <= before
     assert trees == [first_trees(tall, setting, 6) for setting in settings]
+
+
+def test_deep_weighted_trees_sum_only_the_smaller_siblings(spark, tall, monkeypatch):
+    parameters, summed_rows = BoostingParameters(max_depth=4, positive_weight=3.0), []
+    expected, histograms = first_trees(tall, parameters, 1), tree_growing._SpreadRows.histograms
+
+    def counting(*given):
+        found = histograms(*given)
+        summed_rows.append(sum(histogram.sums[2, 0] for histogram in found.values()))
+        return found
+
+    monkeypatch.setattr(tree_growing._SpreadRows, "histograms", counting)
+    with broadcast_at_most(spark, ROOM_FOR_HISTOGRAMS):
+        assert first_trees(tall, parameters, 1) == expected
+    assert len(summed_rows) == 4 and summed_rows[0] == 20_000 and max(summed_rows[1:]) <= 10_000
