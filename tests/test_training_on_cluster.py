@@ -8,8 +8,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import broadcast_at_most
+from tests.support import broadcast_at_most, frame, tuples
 from tidegauge.cluster import side_by_side
+from tidegauge.jobs import training
 from tidegauge.operators import tree_growing
 from tidegauge.operators.tree_growing import BoostingParameters, Tree, grow_trees
 
@@ -87,3 +88,24 @@ def test_deep_weighted_trees_sum_only_the_smaller_siblings(spark, tall, monkeypa
     with broadcast_at_most(spark, ROOM_FOR_HISTOGRAMS):
         assert first_trees(tall, parameters, 1) == expected
     assert len(summed_rows) == 4 and summed_rows[0] == 20_000 and max(summed_rows[1:]) <= 10_000
+
+
+@pytest.fixture
+def stages(spark, monkeypatch):
+    """The stages of a training job's levels, under a limit that a thousand samples exceed."""
+    noted = []
+    monkeypatch.setattr(boosting, "grow_trees", lambda *given: watched(*given, noted))
+    with broadcast_at_most(spark, 30_000):
+        yield noted
+
+
+def alternating(spark, negative: str, positive: str, count: int):
+    rows = [(n, None, 202301, "all", (negative, positive)[n % 2], n % 2) for n in range(count)]
+    return frame(spark, "predict_samples", rows)
+
+
+def test_the_model_cycle_trains_in_plain_jobs(spark, stages, tmp_path):
+    past, later = alternating(spark, "a:1", "a:2", 1000), alternating(spark, "a:1", "a:2 unknown:1", 10)
+    rows = training.train_score_evaluate(past, later, str(tmp_path), BoostingParameters(1, max_rounds=3))
+    assert stages == [1, 1]
+    assert tuples(rows.select("avg_auc", "avg_ks")) == [(1.0, 1.0)] * 10
