@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import broadcast_at_most, frame, tuples
 from tidegauge.cluster import side_by_side
 from tidegauge.jobs import training
-from tidegauge.operators import tree_growing
+from tidegauge.operators import boosting, tree_growing
 from tidegauge.operators.tree_growing import BoostingParameters, Tree, grow_trees
 
 ROOM_FOR_HISTOGRAMS = 1_000_000
@@ -109,3 +109,10 @@ def test_the_model_cycle_trains_in_plain_jobs(spark, stages, tmp_path):
     rows = training.train_score_evaluate(past, later, str(tmp_path), BoostingParameters(1, max_rounds=3))
     assert stages == [1, 1]
     assert tuples(rows.select("avg_auc", "avg_ks")) == [(1.0, 1.0)] * 10
+
+
+def test_retraining_takes_plain_jobs_and_counts_rows_left_without_keys(spark, stages, tmp_path):
+    past, later = alternating(spark, "gone:1", "a:2 gone:2", 1000), alternating(spark, "", "a:2", 10)
+    rows = training.retrain_on_stable_keys(past, later, str(tmp_path), parameters=BoostingParameters(1, max_rounds=3))
+    assert stages == [1, 1]
+    assert {(row.label, row.stable_keys, round(row.score, 1)) for row in rows.collect()} == {(0, 0, 0.1), (1, 1, 0.9)}
