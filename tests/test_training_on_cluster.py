@@ -5,6 +5,7 @@ from contextlib import closing
 from itertools import islice
 from uuid import uuid4
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,16 @@ def test_retraining_takes_plain_jobs_and_counts_rows_left_without_keys(spark, st
     rows = training.retrain_on_stable_keys(past, later, str(tmp_path), parameters=BoostingParameters(1, max_rounds=3))
     assert stages == [1, 1]
     assert {(row.label, row.stable_keys, round(row.score, 1)) for row in rows.collect()} == {(0, 0, 0.1), (1, 1, 0.9)}
+
+
+def test_summing_a_small_node_does_not_read_the_entries_of_other_rows(monkeypatch):
+    cells = [[int(row >= 10), *(64 * (1 + (row + 7 * n) % 500) for n in range(50))] for row in range(2000)]
+    block = tree_growing._Block(pa.table({"label": [0, 1] * 1000, "cells": cells}), BoostingParameters(), 0)
+    tree, read = {0: tree_growing.Node(0.0, 1), 1: tree_growing.Node(0.0), 2: tree_growing.Node(0.0)}, []
+    monkeypatch.setattr(tree_growing, "_at", lambda values, places: read.append(len(places)) or values[places])
+    found = block.histograms(tree, 0, [1])[1]
+
+    holders = {cell: [row for row in range(10) if cell in [-1, *cells[row]]] for cell in sum(cells[:10], [-1])}
+    sums = {cell: [sum(0.5 - row % 2 for row in rows), len(rows) / 4, len(rows)] for cell, rows in holders.items()}
+    assert list(zip(found.cells.tolist(), found.sums.T.tolist())) == sorted(sums.items())
+    assert sum(read) < sum(map(len, cells)) / 10

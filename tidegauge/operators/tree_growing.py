@@ -163,9 +163,10 @@ def _best_split(histogram: _Histogram, parameters: BoostingParameters, seed: int
 
 
 class _Block:
-    """Some rows, stored by cell: ``owners`` lists the rows that hold each of the ``cells``, from its start on.
+    """Some rows. The keys that a quarter of them have are ``columns`` of bins from 1, with 0 for absence.
 
-    The keys that a quarter of the rows have are also kept as ``columns`` of bins from 1, with 0 for absence.
+    The other keys' ``cells`` are stored both ways. By cell, ``owners`` lists the rows that hold each, from its start
+    on. By row, ``places`` lists where in ``cells`` its own are, so that summing a node reads only that node's rows.
     """
 
     def __init__(self, rows: pa.Table, parameters: BoostingParameters, seed: int):
@@ -173,17 +174,24 @@ class _Block:
         self.ids = rows["sample_id"].to_numpy() if parameters.subsample < 1 else None
         self.labels, self.margins = rows["label"].to_numpy().astype(np.int8), np.zeros(len(rows))
         lists, numbers = rows["cells"].combine_chunks(), np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
-        cells = np.append(np.full(len(rows), _ALL_ROWS), lists.flatten().to_numpy())
+        cells, owners = lists.flatten().to_numpy(), np.repeat(numbers, lists.value_lengths().to_numpy())
+        self._store_by_cell(cells, owners)
+        positions, places = np.unique(self.cells // parameters.max_bins, return_inverse=True)
+        frequent = positions[4 * np.bincount(places, np.diff(self.starts)) >= len(rows)]
+        self.columns = {position: self._column(position) for position in frequent.tolist()}
+
+        rare = ~np.isin(cells // parameters.max_bins, frequent)
+        self._store_by_cell(cells[rare], owners[rare])
+        self.places = self.cells.searchsorted(cells[rare]).astype(np.min_scalar_type(len(self.cells)))
+        row_starts = np.append(0, np.cumsum(np.bincount(owners[rare], minlength=len(rows))))
+        self.row_starts = row_starts.astype(np.min_scalar_type(len(self.places)))
+
+    def _store_by_cell(self, cells: np.ndarray, owners: np.ndarray) -> None:
         order = np.argsort(cells, kind="stable")
-        self.owners = np.append(numbers, np.repeat(numbers, lists.value_lengths().to_numpy()))[order]
-        starts = np.flatnonzero(np.diff(cells[order], prepend=_ALL_ROWS - 1))
-        self.cells, self.starts = cells[order[starts]], np.append(starts, len(cells))
+        starts = np.flatnonzero(np.diff(cells[order], prepend=_ALL_ROWS))
+        self.cells, self.starts, self.owners = cells[order[starts]], np.append(starts, len(cells)), owners[order]
         self.runs = [*np.flatnonzero(np.diff(starts // _ENTRIES_PER_RUN, prepend=-1)).tolist(), len(starts)]
 
-        positions, places = np.unique(self.cells[1:] // parameters.max_bins, return_inverse=True)
-        frequent = positions[4 * np.bincount(places, np.diff(self.starts[1:])) >= len(rows)]
-        self.columns = {position: self._column(position) for position in frequent.tolist()}
-
     def fields(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "parameters"}
 
@@ -209,8 +217,9 @@ class _Block:
                 position, bin_no = divmod(cell, self.parameters.max_bins)
                 column = self.columns[position] if position in self.columns else self._column(position)
                 goes_right = column > bin_no if absent_left else (column > bin_no) | (column == 0)
-                step = ends.dtype.type(places[2 * number + 1] - places[number])
-                ends += (ends == places[number]) * (goes_right.astype(ends.dtype) + step)
+                # Flags are viewed as bytes, since converting them would take longer than the arithmetic.
+                steps = np.add(goes_right.view(np.uint8), places[2 * number + 1] - places[number], dtype=ends.dtype)
+                ends += steps * (ends == places[number]).view(np.uint8)
         return _at(np.array([value(number) for number in places]), ends)
 
     def add_tree(self, tree: Tree) -> None:
@@ -226,41 +235,49 @@ class _Block:
         both.imag = np.rint(weights * scores * (1 - scores)) * (1 / _RESOLUTION)
         return both
 
-    def _runs_of_cells(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ``owners`` in cache-sized runs of whole cells, each with the bounds of its cells."""
+    def _rare_sums_of_all(self, amounts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """``cells, slots, sums, counts`` with all rows in slot 0, in cache-sized runs of whole cells."""
         for first, end in zip(self.runs, self.runs[1:]):
             bounds = self.starts[first : end + 1]
-            yield self.owners[bounds[0] : bounds[-1]], bounds - bounds[0]
+            sums = np.add.reduceat(_at(amounts, self.owners[bounds[0] : bounds[-1]]), bounds[:-1] - bounds[0])
+            yield self.cells[first:end], np.zeros(end - first, np.intp), sums, np.diff(bounds)
+
+    def _rare_sums(self, rows: np.ndarray, slots: np.ndarray, amounts: np.ndarray, slot_count: int) -> tuple:
+        """``cells, slots, sums, counts`` of some ``rows``, each of which has a slot and an amount."""
+        starts, ends = (_at(self.row_starts, bound).astype(np.intp) for bound in (rows, rows + 1))
+        owners, width = np.repeat(np.arange(len(rows)), ends - starts), len(self.cells)
+        places = _at(self.places, np.arange(len(owners)) + _at(ends - np.cumsum(ends - starts), owners))
+        keys, sums, counts = _sums_by_key(_at(slots * width, owners) + places, _at(amounts, owners), slot_count * width)
+        return self.cells[keys % width], keys // width, sums, counts
 
     def histograms(self, tree: Tree, tree_no: int, nodes: Sequence[int]) -> dict[int, _Histogram]:
         """The histograms of those leaves among ``nodes`` that any row drawn for this tree reaches."""
-        if not len(self.labels):
-            return {}
         if len(tree) == 1 and self.ids is None:
-            amounts = self._derivatives(slice(None))
-            sums = [np.add.reduceat(_at(amounts, owners), bounds[:-1]) for owners, bounds in self._runs_of_cells()]
-            sums = np.concatenate(sums)
-            return {0: _Histogram(self.cells, np.array([sums.real, sums.imag, np.diff(self.starts)]))}
-
-        slot_of = {node: slot for slot, node in enumerate(nodes)}
-        row_slots = self._look_up(tree, lambda number: slot_of.get(number, -1))
-        counted = row_slots >= 0
-        if self.ids is not None:
-            counted &= _drawn(self.ids, self.parameters.subsample, self.seed, tree_no)
-        amounts, rows = np.empty(len(counted), complex), np.flatnonzero(counted)
-        amounts[rows] = self._derivatives(rows)
-
-        parts = []
-        for first, (owners, bounds) in zip(self.runs, self._runs_of_cells()):
-            entries = np.flatnonzero(_at(counted, owners))
-            owners, size = _at(owners, entries).astype(np.intp), (len(bounds) - 1) * len(nodes)
-            keys = np.repeat(np.arange(0, size, len(nodes)), np.diff(entries.searchsorted(bounds)))
-            keys, sums, counts = _sums_by_key(keys + _at(row_slots, owners), _at(amounts, owners), size)
-            parts.append((keys + first * len(nodes), sums, counts))
-        keys, sums, counts = map(np.concatenate, zip(*parts))
-        places, slots = np.divmod(keys, len(nodes))
-        mixed = _Histogram(self.cells[places], np.array([sums.real, sums.imag, counts]))
-        return {nodes[slot]: mixed.only(slots == slot) for slot in slots[places == 0]}
+            rows, slots, amounts = None, np.zeros(len(self.labels), np.intp), self._derivatives(slice(None))
+            parts = list(self._rare_sums_of_all(amounts))
+        else:
+            slot_of = {node: slot for slot, node in enumerate(nodes)}
+            slots = self._look_up(tree, lambda number: slot_of.get(number, -1))
+            rows = np.flatnonzero(slots >= 0)
+            if self.ids is not None:
+                rows = rows[_drawn(self.ids[rows], self.parameters.subsample, self.seed, tree_no)]
+            slots, amounts = _at(slots, rows), self._derivatives(rows)
+            parts = [self._rare_sums(rows, slots, amounts, len(nodes))]
+
+        reached, sums, counts = _sums_by_key(slots, amounts, len(nodes))
+        parts.append((np.full(len(reached), _ALL_ROWS), reached, sums, counts))
+        width = self.parameters.max_bins + 1
+        slot_starts = slots * width
+        for position, column in self.columns.items():
+            keys = column.astype(np.intp) if rows is None else slot_starts + _at(column, rows)
+            keys, sums, counts = _sums_by_key(keys, amounts, len(nodes) * width)
+            cells, present = position * self.parameters.max_bins + keys % width - 1, np.flatnonzero(keys % width)
+            parts.append((cells[present], keys[present] // width, sums[present], counts[present]))
+
+        cells, slots, sums, counts = map(np.concatenate, zip(*parts))
+        order = np.lexsort((cells, slots))
+        sums, by_slot = np.array([sums.real, sums.imag, counts]), np.split(order, slots[order].searchsorted(reached))
+        return {nodes[slot]: _Histogram(cells[own], sums.take(own, axis=1)) for slot, own in zip(reached, by_slot[1:])}
 
 
 def _sums_by_key(keys: np.ndarray, amounts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
