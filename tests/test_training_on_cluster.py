@@ -1,5 +1,6 @@
 """Training on rows beyond the broadcast limit gives the same models as in memory, for one plain job a level."""
 
+import gc
 from collections.abc import Iterator
 from contextlib import closing
 from itertools import islice
@@ -130,3 +131,13 @@ def test_summing_a_small_node_does_not_read_the_entries_of_other_rows(monkeypatc
     sums = {cell: [sum(0.5 - row % 2 for row in rows), len(rows) / 4, len(rows)] for cell, rows in holders.items()}
     assert list(zip(found.cells.tolist(), found.sums.T.tolist())) == sorted(sums.items())
     assert sum(read) < sum(map(len, cells)) / 10
+
+
+def test_a_worker_stops_walking_what_it_loaded_after_an_earlier_level(tall):
+    def load_more(stored: Iterator[dict]) -> Iterator[dict]:
+        gc.freeze()
+        return (fields for fields, _ in zip(stored, [[] for _ in range(50_000)]))
+
+    with closing(tree_growing._SpreadRows(tall, 80_000, BoostingParameters(), 0)) as rows:
+        rows.cached.append(rows.cached[-1].mapPartitions(load_more))
+        assert rows._blocks().map(lambda _: len(gc.get_objects())).max() < 10_000

@@ -39,6 +39,7 @@ _ENTRIES_PER_RUN = 65_536
 _ENTRIES_PER_BLOCK = 1_000_000
 _ENTRIES_PER_TASK = 16_000_000
 _BYTES_PER_CELL = 32
+_MOST_WALKED_OBJECTS = 20_000
 
 # Every row is given this cell, so a histogram begins with the totals of its node.
 _ALL_ROWS = -1
@@ -350,7 +351,7 @@ class _SpreadRows:
 
         def update(stored: Iterator[dict]) -> Iterator[_Block]:
             # A worker collects garbage after each task, and walking its imported modules takes as long as a level.
-            if not gc.get_freeze_count():
+            if len(gc.get_objects()) > _MOST_WALKED_OBJECTS:
                 gc.freeze()
             for fields in stored:
                 block = _Block.from_fields(fields, parameters)
