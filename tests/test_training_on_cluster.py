@@ -15,6 +15,7 @@ from tidegauge.cluster import side_by_side
 from tidegauge.jobs import training
 from tidegauge.operators import boosting, tree_growing
 from tidegauge.operators.tree_growing import BoostingParameters, Tree, grow_trees
+from tidegauge.operators.trees import auc_by_round
 
 ROOM_FOR_HISTOGRAMS = 1_000_000
 
@@ -141,3 +142,13 @@ def test_a_worker_stops_walking_what_it_loaded_after_an_earlier_level(tall):
     with closing(tree_growing._SpreadRows(tall, 80_000, BoostingParameters(), 0)) as rows:
         rows.cached.append(rows.cached[-1].mapPartitions(load_more))
         assert rows._blocks().map(lambda _: len(gc.get_objects())).max() < 10_000
+
+
+def test_a_fit_that_goes_on_judges_each_round_once(spark, monkeypatch):
+    texts = [" ".join(f"k{bit}:{1 + (n >> bit) % 2}" for bit in range(7)) for n in range(3000)]
+    rows = [(n, None, 202301, "all", text, int(text.count(":2") > 3)) for n, text in enumerate(texts)]
+    data, passes = boosting.prepare_training(frame(spark, "predict_samples", rows), 64), []
+    monkeypatch.setattr(boosting, "auc_by_round", lambda *given: passes.append(given) or auc_by_round(*given))
+    model = boosting.fit_model(data, BoostingParameters(max_depth=1, max_rounds=5, patience=2))
+    assert [[number for number, _ in tuples(auc_by_round(*given))] for given in passes] == [[1, 2, 3], [4, 5]]
+    assert tuples(model.rounds.drop("is_best")) == tuples(auc_by_round(*passes[-1][:2]))

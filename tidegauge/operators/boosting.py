@@ -92,16 +92,16 @@ def fit_model(data: TrainingData, parameters: BoostingParameters) -> FittedModel
     """Boost until the round limit, or until ``patience`` rounds bring no better held-out AUC.
 
     Trees are grown up to the earliest round at which the fit could stop. One pass over the held-out rows then gives the
-    AUC of all rounds so far, and the fit goes on if the best has moved. No tree is grown twice or beyond the stop.
+    AUC of the new rounds, and the fit goes on if the best has moved. No tree is grown twice or beyond the stop.
     """
     if parameters.max_bins != data.max_bins:
         raise ValueError(f"the samples were prepared for {data.max_bins} bins, not {parameters.max_bins}")
-    grown, best = [], 1
+    grown, aucs, best = [], {}, 1
     with closing(grow_trees(data.matrix, parameters, data.seed)) as growing:
         while len(grown) < (stop := min(best + parameters.patience, parameters.max_rounds)):
             grown += islice(growing, stop - len(grown))
             trees = node_table(data, grown)
-            aucs = dict(auc_by_round(data.samples.where("held_out"), trees).collect())
+            aucs |= dict(auc_by_round(data.samples.where("held_out"), trees, len(aucs)).collect())
             best = min(aucs, key=lambda number: (-aucs[number], number))
     rounds = _frame(data, [(number, aucs[number], number == best) for number in sorted(aucs)], _ROUNDS)
     return FittedModel(trees.where(F.col("tree_no") < best), rounds, data.dictionary, parameters, data.seed)

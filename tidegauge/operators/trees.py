@@ -173,15 +173,17 @@ def comparable_margin(margin: ColumnOrName) -> Column:
     return F.when(F.abs(margin) < 1e9, F.rint(margin * 1e9) / 1e9).otherwise(margin)
 
 
-def auc_by_round(samples: DataFrame, trees: DataFrame) -> DataFrame:
-    """The labelled samples' ``auc`` under the first ``round_no`` trees, for every round, from one pass."""
-    rounds = trees.where(F.col("node_no") == 0).count()
+def auc_by_round(samples: DataFrame, trees: DataFrame, after: int = 0) -> DataFrame:
+    """The labelled samples' ``auc`` under the first ``round_no`` trees, for each round past ``after``, in one pass."""
+    rounds = max(trees.where(F.col("node_no") == 0).count() - after, 0)
 
     def score(rows: DataFrame) -> DataFrame:
         staged = _through_trees(rows, trees, "margins", F.lit([0.0]), _Forest.extend_margins)
-        return staged.select("label", F.transform(F.slice("margins", 2, rounds), comparable_margin).alias("scores"))
+        scores = F.transform(F.slice("margins", after + 2, rounds), comparable_margin)
+        return staged.select("label", scores.alias("scores"))
 
-    return staged_auc(samples.where(is_binary_label("label")).select("label", TEXT), score, rounds)
+    aucs = staged_auc(samples.where(is_binary_label("label")).select("label", TEXT), score, rounds)
+    return aucs.withColumn("round_no", F.col("round_no") + after)
 
 
 def stop_early(rounds: DataFrame, patience: int = PATIENCE) -> DataFrame:
