@@ -1,6 +1,7 @@
 """Training on rows beyond the broadcast limit gives the same models as in memory, for one plain job a level."""
 
 import gc
+from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import closing
 from itertools import islice
@@ -152,3 +153,20 @@ def test_a_fit_that_goes_on_judges_each_round_once(spark, monkeypatch):
     model = boosting.fit_model(data, BoostingParameters(max_depth=1, max_rounds=5, patience=2))
     assert [[number for number, _ in tuples(auc_by_round(*given))] for given in passes] == [[1, 2, 3], [4, 5]]
     assert tuples(model.rounds.drop("is_best")) == tuples(auc_by_round(*passes[-1][:2]))
+
+
+@pytest.mark.parametrize("max_bins", [5, 64])
+def test_values_are_binned_by_search_before_they_are_grouped(spark, monkeypatch, capsys, max_bins):
+    values, materialize = [1 + n**3 // 200_000 for n in range(400)], boosting.materialize
+    samples = frame(spark, "predict_samples", [(n, None, 202301, "all", f"a:{v}", n % 2) for n, v in enumerate(values)])
+
+    def explained(rows):
+        if "cells" in rows.columns:
+            rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(boosting, "materialize", explained)
+    data = boosting.prepare_training(samples, max_bins)
+    plan, edges, rows = capsys.readouterr().out, data.bins.first().edges, data.matrix.collect()
+    assert "partial_collect_list(cell#" in plan and "lambdafunction" not in plan
+    assert len(rows) == 360 and all(row.cells == [bisect_right(edges, values[row.sample_id]) - 1] for row in rows)

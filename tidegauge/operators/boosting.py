@@ -67,6 +67,19 @@ def _bin_edges(pairs: DataFrame, max_bins: int) -> DataFrame:
     return edges.groupBy(KEY).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
+def _cells(pairs: DataFrame, max_bins: int) -> DataFrame:
+    """``sample_id, label, cell`` of pairs with their key's bins, of which the first begins at or below the value.
+
+    Each step of the binary search is a projection in generated code. The edges are dropped here, because grouping the
+    pairs by sample would sort a copy of them with every pair.
+    """
+    pairs, bin_no = pairs.withColumn("bin_no", F.lit(0)), F.col("bin_no")
+    for power in reversed(range((max_bins - 1).bit_length())):
+        reached = F.get("edges", bin_no + 2**power) <= F.col("value")
+        pairs = pairs.withColumn("bin_no", bin_no + F.when(reached, 2**power).otherwise(0))
+    return pairs.select("sample_id", "label", (F.col("feature_position") * max_bins + bin_no).alias("cell"))
+
+
 def prepare_training(
     samples: DataFrame, max_bins: int, seed: int = 0, allowed_keys: DataFrame | None = None
 ) -> TrainingData:
@@ -82,9 +95,8 @@ def prepare_training(
     steps = [split_and_bin, lambda: materialize(build_dictionary(samples, allowed_keys))]
     (split, pairs, edges), dictionary = side_by_side(samples.sparkSession, lambda step: step(), steps)
     bins = materialize(edges.join(dictionary.select(KEY, "feature_position"), KEY))
-    bin_no = F.array_size(F.filter("edges", lambda edge: edge <= F.col("value"))) - 1
-    cell = F.col("feature_position") * max_bins + bin_no
-    matrix = join_lookup(pairs, bins, [KEY]).groupBy("sample_id", "label").agg(F.collect_list(cell).alias("cells"))
+    cells = _cells(join_lookup(pairs, bins, [KEY]), max_bins)
+    matrix = cells.groupBy("sample_id", "label").agg(F.collect_list("cell").alias("cells"))
     return TrainingData(split, dictionary, bins, materialize(matrix), max_bins, seed)
 
 
