@@ -145,6 +145,22 @@ def test_a_worker_stops_walking_what_it_loaded_after_an_earlier_level(tall):
         assert rows._blocks().map(lambda _: len(gc.get_objects())).max() < 10_000
 
 
+def test_the_levels_of_a_deep_tree_do_not_serialize_the_block_code_again(spark, tall, monkeypatch):
+    parameters, serialized = BoostingParameters(max_depth=4, positive_weight=3.0), []
+    expected = first_trees(tall, parameters, 2)
+
+    class Witness:
+        def __reduce__(self):
+            serialized.append(self)
+            return tuple, ()
+
+    monkeypatch.setattr(tree_growing._Block, "witness", Witness(), raising=False)
+    with broadcast_at_most(spark, ROOM_FOR_HISTOGRAMS), closing(grow_trees(tall, parameters, 0)) as growing:
+        first, at_the_start = next(growing), len(serialized)
+        assert [first, next(growing)] == expected
+    assert len(serialized) == at_the_start > 0
+
+
 def test_a_fit_that_goes_on_judges_each_round_once(spark, monkeypatch):
     texts = [" ".join(f"k{bit}:{1 + (n >> bit) % 2}" for bit in range(7)) for n in range(3000)]
     rows = [(n, None, 202301, "all", text, int(text.count(":2") > 3)) for n, text in enumerate(texts)]

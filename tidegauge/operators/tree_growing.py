@@ -18,11 +18,12 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -224,7 +225,8 @@ class _Block:
         return _at(np.array([value(number) for number in places]), ends)
 
     def add_tree(self, tree: Tree) -> None:
-        self.margins = self.margins + self._look_up(tree, lambda number: tree[number].weight)
+        weights = {number: weight for number, (weight, _, _) in tree.items()}
+        self.margins = self.margins + self._look_up(tree, weights.get)
 
     def _derivatives(self, rows: np.ndarray | slice) -> np.ndarray:
         """The rows' gradients and hessians as the two parts of complex numbers, so that one pass moves both."""
@@ -304,13 +306,18 @@ def _runs_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(run)
 
 
+def _plain(tree: Tree) -> dict[int, tuple]:
+    return {number: tuple(node) for number, node in tree.items()}
+
+
 class _SpreadRows:
     """Blocks that stay on the cluster. They form an RDD, which spares planning a query for each of hundreds of levels.
 
     Tasks add the ``recent`` trees to the cached margins. Every few trees the result is cached in their place, and now
     and then it is written to the shared folder, so that a lost executor costs only the trees since.
 
-    Tasks give out plain dicts and tuples, because an instance of one of this library's classes would carry its code.
+    Tasks take and give plain dicts and tuples, because an instance of one of this library's classes would carry its
+    code. The code of the blocks is serialized once for all levels, which is also why the tasks' annotations are quoted.
     """
 
     def __init__(self, rows: DataFrame, entries: int, parameters: BoostingParameters, seed: int):
@@ -328,6 +335,7 @@ class _SpreadRows:
         self.cached: list[RDD] = []
         self.recent: list[Tree] = []
         self.tree_count = 0
+        self.code = cloudpickle.dumps(partial(_Block.from_fields, parameters=parameters))
         shared_folder(spark)
         self._cache(packed.rdd.map(lambda row: pickle.loads(row.block)), durable=True)
         cell_count = self._blocks().mapPartitions(count_cells).sum()
@@ -347,14 +355,13 @@ class _SpreadRows:
         self._release(keep=0)
 
     def _blocks(self) -> RDD:
-        parameters, recent = self.parameters, list(self.recent)
+        code, recent = self.code, [_plain(tree) for tree in self.recent]
 
-        def update(stored: Iterator[dict]) -> Iterator[_Block]:
+        def update(stored: Iterator[dict]) -> "Iterator[_Block]":
             # A worker collects garbage after each task, and walking its imported modules takes as long as a level.
             if len(gc.get_objects()) > _MOST_WALKED_OBJECTS:
                 gc.freeze()
-            for fields in stored:
-                block = _Block.from_fields(fields, parameters)
+            for block in map(pickle.loads(code), stored):
                 for tree in recent:
                     block.add_tree(tree)
                 yield block
@@ -370,8 +377,9 @@ class _SpreadRows:
 
     def histograms(self, tree: Tree, tree_no: int, nodes: Sequence[int]) -> dict[int, _Histogram]:
         """The histograms of up to ``most_fetched_nodes``, from one job without a shuffle."""
+        tree = _plain(tree)
 
-        def add_up(blocks: Iterator[_Block]) -> list[dict[int, tuple]]:
+        def add_up(blocks: "Iterator[_Block]") -> list[dict[int, tuple]]:
             return [_merged_by_node(block.histograms(tree, tree_no, nodes) for block in blocks)]
 
         by_task = self._blocks().mapPartitions(add_up).collect()
