@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import groupby, product
 
 import numpy as np
@@ -75,6 +76,40 @@ def test_the_gradients_match_finite_differences():
         assert moved - loss == pytest.approx((gradient * step).sum(), rel=1e-3), name
 
 
+def plain_scores(model: Tagger, symbols: np.ndarray, way: int) -> np.ndarray:
+    """What one direction adds to the scores (position, kind) of one window."""
+    state = cell = np.zeros(model.output.shape[2])
+    scores = []
+    for symbol in symbols:
+        gates = model.gates[way] @ np.concatenate([state, model.embedding[:, symbol], [1]])
+        admit, forget, show, candidate = np.split(gates / (1 + np.abs(gates)), 4)
+        cell = (forget + 1) / 2 * cell + (admit + 1) / 2 * candidate
+        state = (show + 1) / 2 * cell / (1 + np.abs(cell))
+        scores.append(model.output[way] @ state)
+    return np.array(scores)
+
+
+@pytest.mark.parametrize("length", [7, 12, 13])
+def test_each_direction_stops_before_the_far_margin_and_scores_the_same(length):
+    chance, steps = np.random.default_rng(24), []
+    model, windows = new_tagger(("a", "b"), 5, 3, chance), chance.integers(PADDING + 1, size=(length, 4))
+    scores = emissions(model, windows, steps, margin=3)
+    assert len(steps) == length - 3 and np.array_equal(scores, emissions(model, windows)[3:-3])
+    for window, symbols in enumerate(windows.T):
+        expected = plain_scores(model, symbols, 0) + plain_scores(model, symbols[::-1], 1)[::-1] + model.bias.T
+        assert scores[:, :, window] == pytest.approx(expected[3:-3], abs=1e-5)
+
+
+def test_scoring_holds_its_scores_only_once():
+    model = new_tagger(tuple("abcde"), 12, 6, np.random.default_rng(25))
+    windows = np.full((CORE + 2 * MARGIN, 200), PADDING, np.uint8)
+    tracemalloc.start()
+    scores = emissions(model, windows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * scores.nbytes
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     chance, sizes = np.random.default_rng(21), np.array([3, 1, 6, 4])
     scores, moves = chance.normal(size=(14, 2)), chance.normal(size=(3, 3))
@@ -138,6 +173,14 @@ def test_the_parts_of_a_span_outside_the_base_spans_count(spark):
     assert mask_personal_data(docs, model).first().text == "é password=[SECRET][IP][SECRET] end"
 
 
+def test_first_and_last_characters_are_tagged_among_odd_and_repeated_rows(spark):
+    filled = "X" + "é" * (CORE - 2) + "X"
+    rows = [(1, None), (2, ""), (None, "X"), (3, filled), (3, filled), (4, filled + "X")]
+    report = personal_data_report(documents(spark, rows), marking_tagger("X", "key")).select("doc_id", "spans")
+    ends = [f"key:0:1,key:{CORE - 1}:{end}" for end in (CORE, CORE + 1)]
+    assert tuples(report) == tuples([(1, ""), (2, ""), (None, "key:0:1"), (3, ends[0]), (3, ends[0]), (4, ends[1])])
+
+
 def test_empty_tables_give_a_tagger_that_adds_nothing(spark):
     idle = train_tagger(frame(spark, LABELLED, []))
     assert personal_data_report(documents(spark, ["a@b.example (212) 555-0142"]), idle).first().spans == "email:0:11"

@@ -43,35 +43,46 @@ def symbols_of(utf8: bytes) -> np.ndarray:
     return np.frombuffer(utf8.translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES), np.uint8)
 
 
-def emissions(tagger: Tagger, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """The scores (position, kind, window) of symbols (position, window). ``trace`` receives each step's activations."""
-    (length, count), hidden = windows.shape, tagger.output.shape[2]
-    inputs = np.zeros((2, tagger.gates.shape[2], count), tagger.gates.dtype)
-    inputs[:, -1] = 1
-    state, cell = inputs[:, :hidden], np.zeros_like(inputs[:, :hidden])
-    gates, spare = np.empty((2, 2, 4 * hidden, count), inputs.dtype)
-    (admit, forget, show, candidate), sigmoids = np.split(gates, 4, axis=1), gates[:, : 3 * hidden]
-    squashed, scores = np.empty_like(cell), np.empty((length, 2, len(tagger.kinds), count), inputs.dtype)
-    windows = windows.astype(np.intp, order="C")
-
-    for step in range(length):
-        tagger.embedding.take(windows[step], axis=1, out=inputs[0, hidden:-1], mode="clip")
-        tagger.embedding.take(windows[-1 - step], axis=1, out=inputs[1, hidden:-1], mode="clip")
-        np.matmul(tagger.gates, inputs, out=gates)
+def emissions(tagger: Tagger, windows: np.ndarray, trace: list | None = None, margin: int = 0) -> np.ndarray:
+    """The scores (position, kind, window) of symbols (position, window). ``trace`` receives each step's activations.
+
+    The ``margin`` positions at either end are only context: they get no scores, so each direction stops short of the
+    far one.
+    """
+    (length, count), hidden, dtype = windows.shape, tagger.output.shape[2], tagger.gates.dtype
+    # Activations are (unit, direction, window), so that each gate is one contiguous block, which numpy passes fastest.
+    inputs = np.zeros((tagger.gates.shape[2], 2, count), dtype)
+    inputs[-1] = 1
+    state, embedded, cell = inputs[:hidden], inputs[hidden:-1], np.zeros_like(inputs[:hidden])
+    gates, spare = np.empty((2, 4 * hidden, 2, count), dtype)
+    (admit, forget, show, candidate), sigmoids = np.split(gates, 4), gates[: 3 * hidden]
+    inputs_by_way, gates_by_way, state_by_way = (array.swapaxes(0, 1) for array in (inputs, gates, state))
+    scores = np.zeros((length - 2 * margin, len(tagger.kinds), count), dtype)
+    one, half = np.array(1, dtype), np.array(0.5, dtype)
+
+    for place, symbols in enumerate(np.stack([windows, windows[::-1]], axis=1)[: length - margin], -margin):
+        tagger.embedding.take(symbols, axis=1, out=embedded, mode="clip")
+        np.matmul(tagger.gates, inputs_by_way, out=gates_by_way)
         np.abs(gates, out=spare)
-        spare += 1
+        spare += one
         gates /= spare
-        sigmoids += 1
-        sigmoids *= 0.5
+        sigmoids += one
+        sigmoids *= half
         if trace is not None:
-            trace.append((inputs.copy(), gates.copy(), cell.copy()))
+            trace.append((inputs_by_way.copy(), gates_by_way.copy(), cell.swapaxes(0, 1).copy()))
         cell *= forget
-        cell += np.multiply(admit, candidate, out=squashed)
-        np.abs(cell, out=squashed)
-        squashed += 1
-        np.multiply(show, np.divide(cell, squashed, out=squashed), out=state)
-        np.matmul(tagger.output, state, out=scores[step])
-    return scores[:, 0] + scores[::-1, 1] + tagger.bias
+        candidate *= admit
+        cell += candidate
+        np.abs(cell, out=state)
+        state += one
+        np.divide(cell, state, out=state)
+        state *= show
+        if place >= 0:
+            by_way = tagger.output @ state_by_way
+            scores[place] += by_way[0]
+            scores[-1 - place] += by_way[1]
+    scores += tagger.bias
+    return scores
 
 
 def _undecided(tagger: Tagger, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,7 +101,7 @@ def _undecided(tagger: Tagger, symbols: np.ndarray, bounds: np.ndarray) -> Itera
         positions = cores[some] + np.arange(-MARGIN, CORE + MARGIN)[:, None]
         inside = (positions >= starts[some]) & (positions < ends[some])
         windows = np.where(inside, symbols.take(positions, mode="clip"), np.uint8(PADDING))
-        scores = emissions(tagger, windows)[MARGIN:-MARGIN]
+        scores = emissions(tagger, windows, margin=MARGIN)
         possible = (scores > -most_gained[:, None]).any(axis=1) & inside[MARGIN:-MARGIN]
         window, place = np.nonzero(possible.T)
         yield cores[some][window] + place, scores[place, :, window]
