@@ -1,15 +1,19 @@
 """Bins, the Population Stability Index and the jobs that store it."""
 
+import random
+
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, data_files, evaluate, frame, packed_rows, tuples
+from tests.support import assert_same_rows, broadcast_at_most, data_files, evaluate, frame, packed_rows, tuples
 from tidegauge.functions.bins import bin_label, bin_number
 from tidegauge.jobs.drift import merge_delivery, set_up_monitoring, store_monthly_psi
 from tidegauge.jobs.drift_requests import request_ledger, run_requests
+from tidegauge.operators import drift
 from tidegauge.operators.binning import packed_bin_counts
-from tidegauge.operators.drift import column_drift, wide_report
+from tidegauge.operators.drift import column_drift, month_over_month, wide_report
 from tidegauge.operators.packed import DimensionError
+from tidegauge.operators.quantiles import with_quantile_bins
 
 MONTHS = {202301: ["1", "1", "3", "7", ""], 202302: ["1", "3", "3", "9"]}
 PSI = brute_force.psi([1, 1, 3, 7, None], [1, 3, 3, 9], [2, 5])
@@ -141,3 +145,54 @@ def test_merging_a_delivery_twice_changes_nothing(spark, edges, tmp_path):
     for _ in range(2):
         merged = merge_delivery(packed_rows(spark, {202301: ["1", ""]}), edges, 202301, str(tmp_path), "late/1")
         assert tuples(merged.select("bin_no", "cnt")) == [(-1, 1), (0, 2), (1, 1)]
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_month_over_month_is_exact_for_any_spread_of_values_and_odd_rows(spark, limit):
+    draw = random.Random(30)
+    powers = [sign * 2**bits + step for sign in (-1, 1) for bits in range(32) for step in (-1, 0, 1)]
+    choices = [
+        range(-(2**31), 2**31),
+        range(-70, 71),
+        range(31, 35),
+        range(1_700_000_000, 1_700_001_000),
+        powers,
+        [-(2**31), -(2**31) + 1, 2**31 - 2, 2**31 - 1],
+        ["", "x", *[1000] * 30, *range(995, 1005)],
+        [""],
+    ]
+    months = {ds: [[str(draw.choice(own)) for own in choices] for _ in range(300)] for ds in (202311, 202312, 202401)}
+    months[202311] = [["", *row[1:]] for row in months[202311]]
+    months[202312] += months[202312][:40] + [[""], ["5", "33"]]
+    texts = {ds: [None, *map("_".join, rows)] for ds, rows in months.items()} | {202403: ["1_2"]}
+
+    def values(ds: int, position: int) -> list:
+        return [brute_force.parse_int(row[position]) for row in months[ds] if position < len(row)]
+
+    expected = [
+        (source, ds, f"num{i}", base, brute_force.psi(earlier, values(ds, i), brute_force.deciles(earlier)))
+        for source in ("app", None)
+        for base, ds in [(202311, 202312), (202312, 202401)]
+        for i, earlier in enumerate(values(base, position) for position in range(len(choices)))
+    ]
+    with broadcast_at_most(spark, limit):
+        assert_same_rows(month_over_month(packed_rows(spark, texts).union(packed_rows(spark, texts, None))), expected)
+
+
+def test_month_over_month_takes_no_rows_and_rows_without_a_month(spark):
+    assert tuples(month_over_month(packed_rows(spark, {}))) == []
+    assert tuples(month_over_month(packed_rows(spark, {None: ["1000", "1001"]}))) == [("app", None, "num0", None, 0.0)]
+
+
+def test_month_over_month_ranks_only_the_values_near_a_decile(spark, monkeypatch):
+    ranked = []
+
+    def counted(counts, *arguments):
+        ranked.append(counts.count())
+        return with_quantile_bins(counts, *arguments)
+
+    monkeypatch.setattr(drift, "with_quantile_bins", counted)
+    base, later = ([round(start * 1.002**step) for step in range(5000)] for start in (1000, 1500))
+    result = month_over_month(packed_rows(spark, {202301: list(map(str, base)), 202302: list(map(str, later))}))
+    assert_same_rows(result, [("app", 202302, "num0", 202301, brute_force.psi(base, later, brute_force.deciles(base)))])
+    assert ranked[0] < len(base + later) / 10

psi_month_over_month: rank only values near a decile

Symptom: Month-over-month drift wrote 134 MB of shuffle and read 155 MB for 0.04 GB of input.
Evidence: One exchange carried 91 MB in 4.0 million rows: every distinct value went to the ranking window twice, for its own month and as the next month's base.
Fix: Store the value counts once, sum them in bands, and keep single values only in the bands that a decile splits. Those bands, at most nine for a feature and month, are broadcast only if they measure within the limit. Deciles and scores stay exact.
Effect: at 1 GB of input CPU 469 -> 418 s, shuffle 0.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.42 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 1665 -> 1411 s, shuffle 4.57 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 2.40 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 479 -> 427 s, shuffle 0.85 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.42 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.cluster import stage
 from tidegauge.functions.common import finite_or_null
 from tidegauge.functions.dates import add_to_month, day_of, format_day, in_months, month_of
 from tidegauge.functions.packed import feature_name
 from tidegauge.operators import psi
 from tidegauge.operators.binning import bin_columns, bin_packed, count_bins, packed_bin_counts
 from tidegauge.operators.packed import explode_features, latest_rows
-from tidegauge.operators.quantiles import value_counts, with_quantile_bins
+from tidegauge.operators.quantiles import merge_within_bins, value_counts, with_quantile_bins
 
 FEATURE = ("source", "position")
 FEATURE_MONTH = ("source", "ds", "position")
@@ -60,7 +61,7 @@ def wide_report(
 
 def month_over_month(packed: DataFrame) -> DataFrame:
     """Each month's PSI against the month before, on the exact deciles of that earlier month."""
-    counts = value_counts(explode_features(packed, ["source", "ds"]), FEATURE_MONTH)
+    counts = stage(value_counts(explode_features(packed, ["source", "ds"]), FEATURE_MONTH), "value-counts")
     # A month's value counts play two parts: its own values, and the base of the month after it.
     as_base = F.col("as_base")
     paired = counts.withColumn("as_base", F.explode(F.lit([0, 1]))).select(
@@ -71,7 +72,7 @@ def month_over_month(packed: DataFrame) -> DataFrame:
         (F.col("cnt") * (1 - as_base)).alias("cnt"),
     )
     per_bin = (
-        with_quantile_bins(paired, FEATURE_MONTH, "base_cnt")
+        with_quantile_bins(merge_within_bins(paired, FEATURE_MONTH, "base_cnt"), FEATURE_MONTH, "base_cnt")
         .groupBy(*FEATURE_MONTH, "bin_no")
         .agg(F.sum("base_cnt").alias("base_cnt"), F.sum("cnt").alias("cnt"))
     )

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tidegauge.cluster import materialize
+from tidegauge.cluster import materialize, task_count
 from tidegauge.functions.bins import MISSING_BIN
 from tidegauge.functions.dates import add_to_month
+from tidegauge.operators.lookup import broadcast_limit, size_in_bytes
 from tidegauge.operators.running import integer_slices, with_running_sums
 
 DECILES = 10
@@ -21,6 +22,9 @@ RANK_ERROR = 0.0001
 SKETCHES_PER_TASK = 16_384
 SKETCHES_PER_MERGE = 256
 
+# A band is a sixteenth of the way from one power of two to the next, so all 32-bit integers fall into under 900 bands.
+_BAND_BITS = 4
+
 
 def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``cnt`` by ``keys`` and ``value``, null included."""
@@ -115,6 +119,11 @@ def trailing_quantiles(values: DataFrame, keys: Sequence[str], months: int, bins
     return _boundaries(rows.withColumns(ranks), [*keys, "ds"], bins)
 
 
+def _bin_at_rank(rank: str, bins: int) -> Column:
+    passed = F.least(F.expr(f"{rank} * {bins} div ranked_total"), F.lit(bins - 1))
+    return F.when(F.isnull("value"), MISSING_BIN).when(F.col("ranked_total") == 0, 0).otherwise(passed).cast("int")
+
+
 def with_quantile_bins(
     counts: DataFrame, keys: Sequence[str], weight: str = "cnt", bins: int = DECILES
 ) -> DataFrame:
@@ -123,6 +132,46 @@ def with_quantile_bins(
     A value with c of the n weighted values at or below it has passed floor(bins * c / n) boundaries, so the
     boundaries are never listed or joined back. Rows of weight 0 are binned without moving a boundary.
     """
-    passed = F.least(F.expr(f"ranked_through * {bins} div ranked_total"), F.lit(bins - 1))
-    number = F.when(F.isnull("value"), MISSING_BIN).when(F.col("ranked_total") == 0, 0).otherwise(passed)
-    return _with_ranks(counts, keys, weight).select(*counts.columns, number.cast("int").alias("bin_no"))
+    number = _bin_at_rank("ranked_through", bins)
+    return _with_ranks(counts, keys, weight).select(*counts.columns, number.alias("bin_no"))
+
+
+def _band_width(column: str) -> Column:
+    dropped_bits = F.greatest(F.floor(F.log2(F.abs(F.col(column).cast("double")))) - _BAND_BITS, F.lit(0))
+    return F.call_function("shiftleft", F.lit(1), dropped_bits.cast("int"))
+
+
+def merge_within_bins(counts: DataFrame, keys: Sequence[str], weight: str = "cnt", bins: int = DECILES) -> DataFrame:
+    """Fewer rows than ``counts`` that give the same sums for each bin of :func:`with_quantile_bins`.
+
+    ``counts`` holds ``keys``, a 32-bit integer ``value`` and amounts. These are first summed over bands of neighbouring
+    values. Only a band that a boundary splits needs its single values; the others become one row per bin. A group has
+    fewer than ``bins`` split bands, whatever its size. Should they still be too many to broadcast, nothing is merged.
+
+    ``counts`` is read more than once, so store costly input first.
+    """
+    spark, amounts = counts.sparkSession, [name for name in counts.columns if name not in (*keys, "value")]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    band_start = F.col("value") - F.pmod("value", _band_width("value"))
+    bands = counts.groupBy(*keys, band_start.alias("value")).agg(*sums).repartition(task_count(spark), *keys)
+
+    # A group has few enough bands to be ranked in one task, without slices.
+    rising = Window.partitionBy(*keys).orderBy("value")
+    ranked = F.when(F.isnotnull("value"), F.col(weight)).otherwise(0)
+    ranks = {
+        "ranked_before": F.sum(ranked).over(rising) - ranked,
+        "ranked_through": F.sum(ranked).over(rising),
+        "ranked_total": F.sum(ranked).over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    reach = {"first_bin": _bin_at_rank("ranked_before", bins), "last_bin": _bin_at_rank("ranked_through", bins)}
+    runs = bands.withColumns(ranks).withColumns(reach).groupBy(*keys, *reach)
+    merged = materialize(runs.agg(F.min("value").alias("value"), *sums))
+
+    is_split = (F.col("first_bin") < F.col("last_bin")) & (_band_width("value") > 1)
+    split = merged.where(is_split).select(*keys, F.col("value").alias("band_start"))
+    if split.agg(size_in_bytes(split)).first()[0] > broadcast_limit(spark):
+        return counts
+    same_group = [F.col(f"own.{key}").eqNullSafe(F.col(f"split.{key}")) for key in keys]
+    in_band = [*same_group, band_start == F.col("split.band_start")]
+    single = counts.alias("own").join(F.broadcast(split.alias("split")), in_band, "left_semi")
+    return single.unionByName(merged.where(~is_split).select(*counts.columns))
