@@ -61,6 +61,11 @@ def test_the_patterns_match_as_their_plain_forms_do(text):
     assert pattern_spans(text) == plain_spans(text)
 
 
+@pytest.mark.parametrize("text", ["1.2.3.4", "a10.0.0.1.5.6.7.8", "7 .1.2.3 007.1.2.3", "1234.5.6.7 1..2.3.4.5."])
+def test_an_address_begins_at_the_first_digit_of_a_run_of_any_length(text):
+    assert pattern_spans(text) == plain_spans(text) != []
+
+
 def test_long_runs_take_linear_time():
     assert pattern_spans("a" * 500_000 + " @ " + "7" * 500_000 + ".1.1.1") == []
 

@@ -17,7 +17,8 @@ from tidegauge.llm.texts import Texts
 # The well-formed kinds, in the order that breaks ties. (*SKIP) changes no match, but keeps long runs linear.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]++(*SKIP)\.[0-9]+\.[0-9]+\.[0-9]+",
+    # With the first digit standing alone, the engine jumps from digit to digit instead of trying every character.
+    "ip": r"[0-9][0-9]*+(*SKIP)\.[0-9]+\.[0-9]+\.[0-9]+",
     "card": r"[0-9](?:[ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
